@@ -1,0 +1,45 @@
+"""Working space in the cluster's shared folder, where results outlive any executor."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="voicetally-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach.
+
+    A session on a single machine that names none gets a temporary one, which lasts as long as
+    the process.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _local_folder().name
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under this application's part of the shared folder."""
+    application = f"voicetally-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows that are needed more than once, and read them back.
+
+    This cuts the lineage, and lets the planner choose joins by the rows' real size.
+    """
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
