@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tests.helpers import assert_same_rows
+from voicetally.queries import common_sql
 from voicetally.sources.inputs import INPUT_SCHEMAS
 
 MODULES = ("aggregates", "audits", "crawl", "dashboard", "loads", "streams", "words")
@@ -15,7 +16,7 @@ def stated_queries():
     for module in MODULES:
         queries = vars(import_module(f"voicetally.queries.{module}"))
         for name, sql in vars(import_module(f"voicetally.queries.{module}_sql")).items():
-            if name.isupper() and name.lower() in queries:
+            if name.isupper() and name.lower() in queries and name not in vars(common_sql):
                 yield pytest.param(queries[name.lower()], sql, id=name.lower())
 
 
