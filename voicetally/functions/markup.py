@@ -16,13 +16,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points of Unicode white space.
-_SPACE_CODES = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-WHITE_SPACE = "".join(map(chr, (*_SPACE_CODES, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+# All of Unicode's white space. Python's own idea of it also takes in four control characters.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
+# Everything that is not text. A quoted attribute may hold a ">", and a page may end anywhere.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+(?:>|\Z)"""
 _MARKUP = re.compile(
-    r"(<(?:!--.*?(?:-->|\Z)"
+    r"(<(?:/div>"
+    r"|!--.*?(?:-->|\Z)"
     rf"|script(?=[\s/>]){_TAG_REST}.*?(?:</script\s*>|\Z)"
     rf"|style(?=[\s/>]){_TAG_REST}.*?(?:</style\s*>|\Z)"
     rf"|/?[a-z]{_TAG_REST}"
@@ -85,27 +89,28 @@ class DivScanner:
             if re.search(wanted.pattern, attributes.get(wanted.attribute, ""))
         ]
 
-    def scan(self, page: str) -> dict[str, list[dict]]:
-        """The divs of each selector in source order. Unclosed ones run to the page's end."""
+    def scan(self, page: str) -> dict[str, list[tuple[int, int, bool, str]]]:
+        """Each selector's divs in source order, as (start, end, closed, value).
+
+        `start` and `end` count tags. A div that is not closed runs to the page's end.
+        """
         pieces = _MARKUP.split(page)
-        texts = pieces[::2]
-        found = {name: [] for name in self.selectors}
-        open_divs = []
+        texts = [_decode(text) if "&" in text else text for text in pieces[::2]]
+        selected, open_divs, ends = [], [], {}
         for place, roles in enumerate(map(self._roles, pieces[1::2]), 1):
             if roles is _END_TAG:
-                for div in open_divs.pop() if open_divs else ():
-                    div["end"], div["closed"] = place, True
+                if open_divs:
+                    ends[open_divs.pop()] = place
             elif roles is not None:
-                open_divs.append([])
-                for name, value in roles:
-                    div = {"start": place, "end": len(texts), "closed": False, "value": value}
-                    found[name].append(div)
-                    open_divs[-1].append(div)
-        for divs in found.values():
-            for div in divs:
-                if div["value"] is None:
-                    inside = texts[div["start"] : div["end"]]
-                    div["value"] = "".join(map(_decode, inside)).strip(WHITE_SPACE)
+                open_divs.append(place)
+                if roles:
+                    selected.append((place, roles))
+        found = {name: [] for name in self.selectors}
+        for start, roles in selected:
+            end = ends.get(start, len(texts))
+            for name, attribute in roles:
+                value = attribute or "".join(texts[start:end]).strip(WHITE_SPACE)
+                found[name].append((start, end, start in ends, value))
         return found
 
 

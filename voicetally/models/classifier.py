@@ -1,6 +1,7 @@
 """A classifier over lists of string features, shared by the sentiment and the name model."""
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,6 +15,8 @@ from voicetally.sources.files import Files
 # Features are hashed, so the model that goes to every task has this size for any training set.
 FEATURE_SLOTS = 2**15
 MAX_ITERATIONS = 12
+# This file is written last, and so shows that a stored model is whole.
+DESCRIPTION = "classifier.json"
 
 
 def _hashed(rows: DataFrame, features: Column) -> DataFrame:
@@ -33,7 +36,7 @@ class Classifier:
     def train(
         cls, examples: DataFrame, features: Column, label: str, penalty: float, path: str
     ) -> "Classifier":
-        """Learn the column `label`, store the model in the new folder `path`, and load it again.
+        """Learn the column `label`, store the model under `path`, and load it again.
 
         `label` has few distinct values. `penalty` weighs the squared coefficients against the
         summed loss, so it matters less the more examples there are.
@@ -41,21 +44,27 @@ class Classifier:
         spark = examples.sparkSession
         counts = dict(examples.groupBy(label).count().collect())
         labels = sorted(counts)
-        if len(labels) > 1:
+        folder = uuid.uuid4().hex if len(labels) > 1 else None
+        if folder:
             index = F.array_position(F.lit(labels), F.col(label)) - 1.0
             training = _hashed(examples, features).select("features", index.alias("label"))
             regression = LogisticRegression(maxIter=MAX_ITERATIONS, standardization=False)
             regression.setRegParam(penalty / sum(counts.values()))
-            regression.fit(training).save(f"{path}/model")
-        # The labels come last and show that the model is whole.
-        Files(spark, path).publish_text(f"{path}/labels.json", json.dumps(labels))
+            regression.fit(training).save(f"{path}/{folder}")
+        description = json.dumps({"labels": labels, "folder": folder})
+        Files(spark, path).publish_text(f"{path}/{DESCRIPTION}", description)
         return cls.load(spark, path)
 
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        return Files(spark, path).exists(f"{path}/{DESCRIPTION}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        labels = json.loads(Files(spark, path).read_text(f"{path}/labels.json"))
-        model = LogisticRegressionModel.load(f"{path}/model") if len(labels) > 1 else None
-        return cls(labels, model)
+        stored = json.loads(Files(spark, path).read_text(f"{path}/{DESCRIPTION}"))
+        folder = stored["folder"]
+        model = LogisticRegressionModel.load(f"{path}/{folder}") if folder else None
+        return cls(stored["labels"], model)
 
     def predict(self, rows: DataFrame, features: Column) -> DataFrame:
         """Add the `predicted` label and a map of all labels' `probabilities`, with no shuffle."""

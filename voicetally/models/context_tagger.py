@@ -1,7 +1,7 @@
 """A grammatical tagger learned from tagged sentences: a decision list (Yarowsky, 1994).
 
 Training counts which tag goes with each clue, such as the word, its ending or its neighbour.
-Tagging follows the surest of a word's clues. Both are a grouping and a join, and the model is a
+Tagging follows the surest of a word's clues. Both are groupings and joins, and the model is a
 table, so neither the training set nor the model has to fit one machine.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.functions import text
-from voicetally.operators.joins import join_lookup, map_words
+from voicetally.operators.joins import join_lookup, map_words, with_neighbours
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import WORD_CLASSES, word_class
 from voicetally.schemas import BIGINT, DOUBLE, STRING, table_schema
@@ -18,38 +18,41 @@ RULES = table_schema(clue=BIGINT, tag=STRING, confidence=DOUBLE)
 # Every sentence whose id is divisible by this is kept out of training, to test the tagger on.
 HOLD_OUT_EVERY = 5
 
-# What each kind of clue consists of, and the doubt that is added to the number of its sightings.
-# Clues with the word itself are trusted sooner. The empty clue gives the commonest tag.
+# What the clues are made of. All sentence ends look alike as neighbours.
+TRAITS = {
+    "form": "lower(word)",
+    "before": "if(previous IS NULL OR previous IN ('!', '?'), '.', lower(previous))",
+    "after": "if(next IS NULL OR next IN ('!', '?'), '.', lower(next))",
+    "shape": """CASE WHEN word RLIKE '^[0-9]' THEN 'number'
+                     WHEN lower(word) = upper(word) THEN 'sign'
+                     WHEN word = lower(word) THEN 'lower'
+                     WHEN word = upper(word) THEN 'upper'
+                     ELSE 'mixed' END""",
+}
+
+# Each kind of clue, with the doubt that is added to the number of its sightings. Clues with the
+# word itself are trusted sooner. The last one holds for every word and gives the commonest tag.
 CLUES = {
-    ("form",): 0.2,
-    ("before", "form"): 0.2,
-    ("form", "after"): 0.3,
-    ("before", "right(form, 2)"): 0.5,
-    ("shape", "right(form, 3)"): 1.0,
-    ("shape", "right(form, 2)"): 1.0,
-    ("before", "shape", "right(form, 1)"): 1.0,
-    ("before", "shape"): 1.0,
-    ("shape",): 1.0,
-    (): 1.0,
+    "form": 0.2,
+    "before, form": 0.2,
+    "form, after": 0.3,
+    "before, right(form, 2)": 0.5,
+    "shape, right(form, 3)": 1.0,
+    "shape, right(form, 2)": 1.0,
+    "before, shape, right(form, 1)": 1.0,
+    "before, shape": 1.0,
+    "shape": 1.0,
+    "right(form, 0)": 1.0,
 }
 
 
-def _with_clues(rows: DataFrame) -> DataFrame:
-    """One row per row and kind of clue, with the clue's hash and its doubt."""
-    described = rows.selectExpr(
-        "*",
-        "lower(word) AS form",
-        "if(previous IS NULL OR previous IN ('!', '?'), '.', lower(previous)) AS before",
-        "if(next IS NULL OR next IN ('!', '?'), '.', lower(next)) AS after",
-        """CASE WHEN word RLIKE '^[0-9]' THEN 'number' WHEN lower(word) = upper(word) THEN 'sign'
-                WHEN word = lower(word) THEN 'lower' WHEN word = upper(word) THEN 'upper'
-                ELSE 'mixed' END AS shape""",
-    )
-    clues = ", ".join(
-        f"xxhash64({', '.join((str(kind), *parts))}), {doubt}D"
-        for kind, (parts, doubt) in enumerate(CLUES.items())
-    )
-    return described.selectExpr(*rows.columns, f"stack({len(CLUES)}, {clues}) AS (clue, doubt)")
+def _with_traits(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in TRAITS.items()))
+
+
+def _clues() -> dict[str, float]:
+    """The expression for the hash of each kind of clue, with its doubt."""
+    return {f"xxhash64({n}, {parts})": doubt for n, (parts, doubt) in enumerate(CLUES.items())}
 
 
 def is_held_out() -> Column:
@@ -58,28 +61,22 @@ def is_held_out() -> Column:
 
 def sentence_items(sentences: DataFrame) -> DataFrame:
     """One row per word of the tagged sentences, with its place, its tag and its neighbours."""
-    items = sentences.select("sentence_id", F.col("tokens.word").alias("words"), F.posexplode("tokens"))
-    return items.where("col.word IS NOT NULL").selectExpr(
-        "sentence_id",
-        "pos + 1L AS token_no",
-        "col.word",
-        "col.tag",
-        "get(words, pos - 1) AS previous",
-        "get(words, pos + 1) AS next",
+    lists = sentences.selectExpr("sentence_id", "tokens.word AS words", "tokens.tag AS tags")
+    items = with_neighbours(lists, "words", "sentence_id", "tags[place] AS tag")
+    return items.where("word IS NOT NULL").selectExpr(
+        "sentence_id", "place + 1L AS token_no", "word", "tag", "previous", "next"
     )
 
 
 def learn_rules(sentences: DataFrame) -> DataFrame:
     """For every clue in the sentences, its commonest tag and how far that can be trusted."""
-    examples = _with_clues(sentence_items(sentences).where("tag IS NOT NULL"))
-    return (
-        examples.groupBy("clue", "doubt", "tag")
-        .count()
-        .groupBy("clue")
-        .agg(
-            F.expr("min(struct(-count, tag)).tag AS tag"),
-            F.expr("max(count) / (sum(count) + max(doubt)) AS confidence"),
-        )
+    clues = ", ".join(f"{clue}, {doubt}D" for clue, doubt in _clues().items())
+    examples = _with_traits(sentence_items(sentences).where("tag IS NOT NULL"))
+    sightings = examples.selectExpr("tag", f"stack({len(CLUES)}, {clues}) AS (clue, doubt)")
+    per_tag = sightings.groupBy("clue", "doubt", "tag").count()
+    return per_tag.groupBy("clue").agg(
+        F.expr("min(struct(-count, tag)).tag AS tag"),
+        F.expr("max(count) / (sum(count) + max(doubt)) AS confidence"),
     )
 
 
@@ -87,50 +84,63 @@ class ContextTagger:
     """Tags words by a table of `RULES`."""
 
     def __init__(self, rules: DataFrame):
-        self.rules = rules.selectExpr("clue", "struct(confidence, tag) AS rule")
+        self.rules = rules.select(*RULES.names)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the `predicted` tag to distinct rows with `previous`, `word` and `next`."""
-        matches = join_lookup(_with_clues(rows), self.rules, ["clue"], "left")
-        return matches.groupBy(*rows.columns).agg(F.max("rule")["tag"].alias("predicted"))
+        """Add the `predicted` tag to rows with `previous`, `word` and `next`.
+
+        Each kind of clue is one lookup. While the rules are small, all share one broadcast.
+        """
+        found, verdicts = _with_traits(rows), []
+        for kind, clue in enumerate(_clues()):
+            rules = self.rules.toDF("clue", f"tag_{kind}", f"confidence_{kind}")
+            found = join_lookup(found.withColumn("clue", F.expr(clue)), rules, ["clue"], "left")
+            verdicts.append(f"struct(confidence_{kind} AS confidence, tag_{kind} AS tag)")
+        return found.selectExpr(*rows.columns, f"greatest({', '.join(verdicts)}).tag AS predicted")
 
     def tag_lists(self, rows: DataFrame) -> DataFrame:
         """Add `tags`, with one tag for each item of the list column `words`."""
-        return map_words(rows, "words", "predicted", self.predict).withColumnRenamed("predicted", "tags")
+        tagged = map_words(rows, "words", "predicted", self.predict)
+        return tagged.withColumnRenamed("predicted", "tags")
 
 
-def count_word_uses(responses: DataFrame, stop_words: StopWords, tagger: ContextTagger) -> DataFrame:
-    """How often each cleaned token is used as a noun, a verb, an adjective or anything else.
+def _tokens_in_context(responses: DataFrame, stop_words: StopWords) -> DataFrame:
+    """The `uses` of each cleaned token between each `previous` and `next` item.
 
-    Stop words and sentence marks are not counted but do serve as neighbours. Each distinct run of
-    three items is tagged once, however often it occurs.
+    Stop words and sentence marks are not counted but do serve as neighbours. Stop words are
+    recognised as written, so marks are split off only after those are gone.
     """
-    written = responses.select(text.words("response").alias("items"))
-    words = stop_words.drop_rows(_triples(written)).groupBy("previous", "word", "next").count()
-    before, after = F.try_element_at(text.tokens_and_marks("previous"), F.lit(-1)), F.get(
-        text.tokens_and_marks("next"), 0
-    )
-    split = words.select(text.tokens_and_marks("word").alias("items"), "count", before.alias("before"), after.alias("after"))
-    tokens = (
-        _triples(split, "count", "before", "after")
-        .where(~F.col("word").isin(*text.SENTENCE_MARKS))
-        .groupBy(F.expr("coalesce(previous, before) AS previous"), "word", F.expr("coalesce(next, after) AS next"))
-        .agg(F.sum("count").alias("uses"))
-    )
-    kind = F.coalesce(word_class(F.col("predicted")), F.lit("other"))
-    return (
-        tagger.predict(tokens)
-        .groupBy("word")
-        .agg(
-            F.sum("uses").alias("occurrences"),
-            *(
-                F.sum(F.when(kind == name, F.col("uses")).otherwise(0)).alias(f"as_{name}")
-                for name in (*WORD_CLASSES, "other")
-            ),
+    lists = responses.select(text.words("response").alias("items"))
+    written = stop_words.drop_rows(with_neighbours(lists, "items"))
+    split = (
+        written.groupBy("previous", "word", "next")
+        .agg(F.count("*").alias("uses"))
+        .select(
+            "uses",
+            text.tokens_and_marks("word").alias("items"),
+            F.try_element_at(text.tokens_and_marks("previous"), F.lit(-1)).alias("before_word"),
+            F.try_element_at(text.tokens_and_marks("next"), F.lit(1)).alias("after_word"),
         )
     )
+    items = with_neighbours(split, "items", "uses", "before_word", "after_word")
+    return items.where(~F.col("word").isin(*text.SENTENCE_MARKS)).selectExpr(
+        "coalesce(previous, before_word) AS previous",
+        "word",
+        "coalesce(next, after_word) AS next",
+        "uses",
+    )
 
 
-def _triples(lists: DataFrame, *keep: str) -> DataFrame:
-    items = lists.select("*", F.posexplode("items").alias("place", "word"))
-    return items.selectExpr(*keep, "get(items, place - 1) previous", "word", "get(items, place + 1) next")
+def count_word_uses(
+    responses: DataFrame, stop_words: StopWords, tagger: ContextTagger
+) -> DataFrame:
+    """How often each cleaned token is used as a noun, a verb, an adjective or anything else.
+
+    Each distinct run of three words is tagged once, however often it occurs.
+    """
+    tagged = tagger.predict(_tokens_in_context(responses, stop_words))
+    classed = tagged.withColumn("kind", F.coalesce(word_class(F.col("predicted")), F.lit("other")))
+    return classed.groupBy("word").agg(
+        F.sum("uses").alias("occurrences"),
+        *(F.expr(f"sum(if(kind = '{k}', uses, 0)) AS as_{k}") for k in (*WORD_CLASSES, "other")),
+    )

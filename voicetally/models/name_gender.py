@@ -20,7 +20,8 @@ def features() -> Column:
 
 def label_names(name_genders: DataFrame, recipients: DataFrame) -> DataFrame:
     """Every name of either table with its `split`, and a `label` if its verdicts agree."""
-    verdicts = name_genders.selectExpr("name", "if(gender IN ('female', 'male'), gender, NULL) label")
+    label = "if(gender IN ('female', 'male'), gender, NULL) AS label"
+    verdicts = name_genders.selectExpr("name", label)
     names = verdicts.unionByName(recipients.select("name"), allowMissingColumns=True)
     agreed = F.expr("if(min(label) = max(label), min(label), NULL) AS label")
     split = (

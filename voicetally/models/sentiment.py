@@ -40,7 +40,8 @@ def score(answers: DataFrame, model: Classifier) -> DataFrame:
 def accuracy_per_label(scored: DataFrame) -> dict[str, float]:
     """For each of the three sentiments, the share of its rated answers that were recognised."""
     rated = scored.where(F.col("sentiment").isin(*SENTIMENTS))
-    return dict(rated.groupBy("sentiment").agg(F.expr("avg(int(sentiment <=> predicted))")).collect())
+    recognised = F.expr("avg(int(sentiment <=> predicted))")
+    return dict(rated.groupBy("sentiment").agg(recognised).collect())
 
 
 def summarize(scored: DataFrame, *by: str) -> DataFrame:

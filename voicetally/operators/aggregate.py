@@ -8,9 +8,7 @@ per group joins a group's finished parts.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voicetally.functions.text import NOT_SPACE, SPACE
 from voicetally.operators.joins import join_lookup
-from voicetally.operators.ranking import with_rank
 from voicetally.operators.stop_words import StopWords
 from voicetally.sources.scratch import materialize
 
@@ -28,72 +26,68 @@ def plan_parts(responses: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     """Into how many `parts` to cut the groups that may exceed `part_bytes`; None if none may.
 
     Sizes are taken per payment, amount and question. That bounds the groups' own sizes without
-    needing their genders and campaigns.
+    needing their genders and campaigns. `part_answers` is the number of answers that fill a part.
     """
     sizes = responses.groupBy("payment", "usdollar", "question").agg(
         F.sum(F.octet_length("response") + 1).alias("bytes"), F.count("*").alias("answers")
     )
     parts = F.ceil(F.col("bytes") / part_bytes)
-    large = sizes.where(F.col("bytes") > part_bytes).select(
-        _survey_question(),
-        parts.alias("parts"),
-        F.ceil(F.col("bytes") / parts).alias("part_bytes"),
-        F.ceil(F.col("answers") / parts).alias("part_answers"),
+    large = materialize(
+        sizes.where(F.col("bytes") > part_bytes).select(
+            _survey_question(),
+            parts.alias("parts"),
+            F.ceil(F.col("answers") / parts).alias("part_answers"),
+        )
     )
-    return None if large.isEmpty() else materialize(large)
+    return None if large.isEmpty() else large
 
 
-def _with_plan(answers: DataFrame, plan: DataFrame) -> DataFrame:
+def with_plan(answers: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the columns of `plan_parts`; they are null for a group that needs no cutting."""
     return join_lookup(answers.select("*", _survey_question()), plan, ["survey_question"], "left")
 
 
-def _joined(texts: Column | str) -> Column:
-    return F.array_join(F.collect_list(texts), SEPARATOR)
+def _deal_out(answers: DataFrame, plan: DataFrame | None) -> DataFrame:
+    """Add each answer's `part`; null in a group that is not cut.
+
+    The part follows from the row's place in its task, so even copies of one text are spread.
+    Each task first sorts its rows, so that a retry makes the same choices.
+    """
+    if plan is None:
+        return answers.withColumn("part", F.lit(None).cast("bigint"))
+    steady_order = [F.xxhash64("response", *GROUP), "response", *GROUP]
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "parts")
+    return with_plan(answers, plan).sortWithinPartitions(*steady_order).withColumn("part", part)
+
+
+def build_parts(answers: DataFrame, stop_words: StopWords, plan: DataFrame | None) -> DataFrame:
+    """Clean joined answers and concatenate them per group, in the parts that `plan` asks for."""
+    texts = stop_words.clean(_deal_out(answers, plan)).selectExpr(
+        *GROUP, "part", "cleaned AS agg_response", "1L AS answers", "words"
+    )
+    return join_parts(texts, "part").withColumn("partial", F.isnotnull("part")).drop("part")
 
 
 def join_parts(parts: DataFrame, *also_by: str) -> DataFrame:
     """Join the texts and add up the counts of the parts of each group."""
     return parts.groupBy(*GROUP, *also_by).agg(
-        _joined("agg_response").alias("agg_response"),
+        F.array_join(F.collect_list("agg_response"), SEPARATOR).alias("agg_response"),
         F.sum("answers").alias("answers"),
         F.sum("words").alias("words"),
     )
 
 
+def whole_groups(parts: DataFrame) -> DataFrame:
+    """One row per group, with its whole text. Only the `partial` rows are shuffled."""
+    whole = parts.where("NOT partial").drop("partial")
+    return with_length(whole.unionByName(join_parts(parts.where("partial"))))
+
+
 def with_length(groups: DataFrame) -> DataFrame:
     """Add `chars`, the length of the text in code points."""
     return groups.withColumn("chars", F.length("agg_response").cast("bigint"))
 
 
-def build_parts(answers: DataFrame, stop_words: StopWords, plan: DataFrame | None) -> DataFrame:
-    """Clean joined answers and concatenate them per group, in the parts that `plan` asks for.
-
-    An answer's part follows from its text, so a retried task makes the same choice. Copies of
-    one text would all choose alike; they are counted first and then dealt out in bundles.
-    """
-    if plan is None:
-        texts = stop_words.clean(answers).selectExpr(
-            *GROUP, "cleaned AS agg_response", "1L AS answers", "words"
-        )
-        return join_parts(texts).withColumn("partial", F.lit(False))
-    distinct = answers.groupBy(*GROUP, "response").agg(F.count("*").alias("copies"))
-    per_bundle = "coalesce(1 + part_bytes DIV (octet_length(cleaned) + 1), copies) AS per_bundle"
-    bundles = (
-        _with_plan(stop_words.clean(distinct), plan)
-        .selectExpr("*", per_bundle)
-        .selectExpr("*", "explode(sequence(0L, copies - 1, per_bundle)) AS dealt")
-        .selectExpr("*", "least(per_bundle, copies - dealt) AS answers")
-        .selectExpr(
-            *GROUP,
-            "pmod(xxhash64(response, dealt), parts) AS part",
-            f"cleaned || repeat('{SEPARATOR}' || cleaned, answers - 1) AS agg_response",
-            "answers",
-            "words * answers AS words",
-        )
-    )
-    return join_parts(bundles, "part").withColumn("partial", F.isnotnull("part")).drop("part")
-
-
 def describe_merge(before: DataFrame, after: DataFrame) -> DataFrame:
     """The groups `after` a merge, each with its `action`, given the parts stored `before` it."""
     key = F.struct(*GROUP).alias("group")
@@ -105,61 +99,3 @@ def describe_merge(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     compared = after.select("*", key).join(earlier, "group", "left")
     return compared.select(*after.columns, action.alias("action"))
-
-
-def build_legacy(answers: DataFrame, stop_words: StopWords, plan: DataFrame | None) -> DataFrame:
-    """The aggregate of older exports: answers are sorted and joined first, and only then cleaned.
-
-    The comma glues an answer's last word to the next one's first, so such stop words stay.
-    """
-    in_order = F.array_join(F.sort_array(F.collect_list("response")), SEPARATOR)
-    totals = [in_order.alias("text"), F.count("*").alias("answers")]
-    if plan is None:
-        cleaned = stop_words.clean(answers.groupBy(*GROUP).agg(*totals), "text")
-        return cleaned.selectExpr(*GROUP, "cleaned AS agg_response", "answers", "words")
-    return _join_legacy_parts(_sorted_parts(answers, plan), stop_words)
-
-
-def _sorted_parts(answers: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each group's sorted and joined answers, in consecutive parts."""
-    distinct = answers.groupBy(*GROUP, "response").agg(F.count("*").alias("copies"))
-    ranked = _with_plan(with_rank(distinct, ["response"], "rank", GROUP), plan)
-    text = F.expr(f"response || repeat('{SEPARATOR}' || response, copies - 1) AS text")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", text)))["text"]
-    return ranked.groupBy(*GROUP, F.expr("rank DIV part_answers").alias("part")).agg(
-        F.array_join(in_order, SEPARATOR).alias("text"), F.sum("copies").alias("answers")
-    )
-
-
-def _join_legacy_parts(parts: DataFrame, stop_words: StopWords) -> DataFrame:
-    """Clean each part where it is, and string the results together.
-
-    The words at a part's two ends are glued to those of its neighbours. They are cut off, glued
-    and checked apart from the rest, and put back in between as seams.
-    """
-    ends = {
-        "head": F.regexp_extract("text", f"^{NOT_SPACE}*", 0),
-        "tail": F.regexp_extract("text", rf"{SPACE}({NOT_SPACE}*+)\z", 1),
-    }
-    inner = "substr(text, length(head) + 1, length(text) - length(head) - length(tail)) AS inner"
-    cut = parts.withColumns(ends).selectExpr(
-        *GROUP, "part", "answers", "if(head = text, head, head || ' ' || tail) AS ends", inner
-    )
-    cleaned = materialize(stop_words.clean(cut, "inner").drop("inner"))
-    glued = F.array_join(F.sort_array(F.collect_list(F.struct("part", "ends")))["ends"], SEPARATOR)
-    following = F.sort_array(F.collect_list(F.when(F.col("ends").contains(" "), F.col("part"))))
-    seams = (
-        cleaned.groupBy(*GROUP)
-        .agg(F.split(glued, " ").alias("word"), following.alias("part"))
-        .select(*GROUP, F.inline(F.arrays_zip("word", "part")))
-    )
-    pieces = cleaned.select(*GROUP, "part", "answers", "cleaned", "words").union(
-        stop_words.drop_rows(seams.where("word != ''")).selectExpr(*GROUP, "part", "0L", "word", "1L")
-    )
-    # A seam has no answers and so sorts before the part it opens. The last seam opens none.
-    piece = F.expr("if(words > 0, struct(part IS NULL, part, answers, cleaned), NULL)")
-    return pieces.groupBy(*GROUP).agg(
-        F.array_join(F.sort_array(F.collect_list(piece))["cleaned"], " ").alias("agg_response"),
-        F.sum("answers").alias("answers"),
-        F.sum("words").alias("words"),
-    )

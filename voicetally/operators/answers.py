@@ -1,10 +1,13 @@
 """Answers together with what is known about their recipients."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from voicetally.operators.genders import gender_pairs
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.recipients import current_rows
+from voicetally.sources.scratch import materialize
 
 
 def with_details(
@@ -15,12 +18,16 @@ def with_details(
 
 
 def gendered_profiles(
-    recipients: DataFrame, name_genders: DataFrame, details: tuple[str, ...] = ("campaign",)
+    recipients: DataFrame, name_genders: DataFrame, details: Sequence[str] = ("campaign",)
 ) -> DataFrame:
-    """Each recipient's current `details`, once per gender of the name; none without a gender."""
+    """Each recipient's current `details`, once per gender of the name; none without a gender.
+
+    The profiles are written down so that Spark knows their size. If they are small it broadcasts
+    them, and the answers are not shuffled at all.
+    """
     named = current_rows(recipients, "name", *details)
     profiles = join_lookup(named, gender_pairs(name_genders), ["name"])
-    return profiles.select("recipient_id", *details, "gender")
+    return materialize(profiles.select("recipient_id", *details, "gender"))
 
 
 def joined_answers(responses: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -30,4 +37,4 @@ def joined_answers(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     take part in this one join only.
     """
     joined = join_lookup(responses, profiles, ["recipient_id"])
-    return joined.select(*responses.columns, *profiles.columns[1:])
+    return joined.select(*responses.columns, *profiles.drop("recipient_id").columns)

@@ -9,8 +9,11 @@ from voicetally.operators.stop_words import StopWords
 from voicetally.sources.scratch import materialize
 
 DAMPING = 0.85
+ITERATIONS = 20
 # Scores are written down this often, which bounds the work that a lost executor undoes.
 ITERATIONS_PER_WRITE = 5
+# The scores of up to this many words, 16 bytes each, are sent to every task.
+BROADCAST_WORDS = 2_000_000
 
 
 def word_links(responses: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -24,23 +27,46 @@ def word_links(responses: DataFrame, stop_words: StopWords) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (word, neighbour)", "weight")
 
 
-def centrality(links: DataFrame, iterations: int = 20) -> DataFrame:
-    """Each linked word with its number of neighbours, its total link weight and its score."""
+def centrality(
+    links: DataFrame, iterations: int = ITERATIONS, broadcast_words: int = BROADCAST_WORDS
+) -> DataFrame:
+    """Each linked word with its number of neighbours, its total link weight and its score.
+
+    With few enough words, each word's links stay in one task and only the scores travel. With
+    more, every iteration is a shuffled join.
+    """
     links = materialize(links)
-    words = links.groupBy("word").agg(
-        F.count("*").alias("neighbours"), F.sum("weight").alias("strength"), F.lit(1.0).alias("score")
+    words = materialize(
+        links.groupBy("word")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_WRITE == 0:
-            words = materialize(words)
-        shares = words.selectExpr("word AS neighbour", "score / strength AS share")
-        words = (
-            join_lookup(links, shares, ["neighbour"], "left")
-            .groupBy("word")
-            .agg(
-                F.count("*").alias("neighbours"),
-                F.sum("weight").alias("strength"),
-                (1 - DAMPING + DAMPING * F.expr("sum(weight * share)")).alias("score"),
-            )
-        )
-    return words
+    flows = _flows(links, words)
+    scores = words.select("id", F.lit(1.0).alias("score"))
+    if words.count() <= broadcast_words:
+        kept = flows.repartition(links.sparkSession.sparkContext.defaultParallelism, "id").persist()
+        try:
+            scores = _iterate(kept, scores, iterations, "broadcast")
+        finally:
+            kept.unpersist()
+    else:
+        scores = _iterate(materialize(flows), scores, iterations, "merge")
+    return words.join(scores, "id").drop("id")
+
+
+def _flows(links: DataFrame, words: DataFrame) -> DataFrame:
+    """(id, source, share): the share of the source word's score that goes to the word `id`."""
+    sources = words.selectExpr("word AS neighbour", "id AS source", "strength")
+    numbered = join_lookup(links, words.select("word", "id"), ["word"], "left")
+    both = join_lookup(numbered, sources, ["neighbour"], "left")
+    return both.selectExpr("id", "source", "weight / strength AS share")
+
+
+def _iterate(flows: DataFrame, scores: DataFrame, iterations: int, join_hint: str) -> DataFrame:
+    score = (1 - DAMPING + DAMPING * F.expr("sum(share * score)")).alias("score")
+    for done in range(1, iterations + 1):
+        sources = scores.toDF("source", "score").hint(join_hint)
+        scores = join_lookup(flows, sources, ["source"], "left").groupBy("id").agg(score)
+        if done % ITERATIONS_PER_WRITE == 0 or done == iterations:
+            scores = materialize(scores)
+    return scores

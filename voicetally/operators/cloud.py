@@ -1,6 +1,8 @@
 """The terms of a word cloud: words with case and plurals merged, and two-word phrases.
 
-Every function works on many clouds at once; the columns in `by` tell them apart.
+A word and its plural share a stem. All counting is by stem, so that counts add up over any set
+of texts; whether the stem or only its plural was seen decides the term's name at the very end.
+The functions work on many clouds at once; the columns in `by` tell them apart.
 """
 
 from collections.abc import Sequence
@@ -9,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.functions import text
-from voicetally.operators.joins import join_lookup, with_totals
-from voicetally.operators.ranking import with_rank
+from voicetally.operators.joins import join_lookup, sum_by
+from voicetally.operators.ranking import top_per_group
 from voicetally.operators.stop_words import StopWords
 from voicetally.sources.scratch import materialize
 
@@ -26,115 +28,143 @@ def _runs(column: str) -> Column:
 
 def _word(run: str) -> Column:
     """A run without outer apostrophes and possessive; null if only digits or nothing is left."""
-    bare = f"btrim({run}, '\\'')"
-    word = F.expr(f"if(endswith({bare}, '\\'s'), left({bare}, length({bare}) - 2), {bare})")
+    bare = F.btrim(run, F.lit("'"))
+    word = F.when(bare.endswith("'s"), F.left(bare, F.length(bare) - 2)).otherwise(bare)
     return F.when(F.ltrim(word, F.lit("0123456789")) != "", word)
 
 
 def _stem(word: str) -> Column:
-    """The word without a plural "s". At most two words share a stem, and they make one term."""
+    """The word without a plural "s"."""
     is_plural = f"endswith({word}, 's') AND NOT endswith({word}, 'ss')"
     return F.expr(f"if({is_plural}, left({word}, length({word}) - 1), {word})")
 
 
+def _term() -> Column:
+    """The name of a row of `count_stems`: the singular if that was seen, else the plural."""
+    return F.expr("if(singulars > 0, stem, stem || 's')")
+
+
 def count_words(texts: DataFrame, column: str, stop_words: StopWords) -> DataFrame:
-    """The `occurrences` of each `word` of the texts that may appear in a cloud."""
+    """Like `count_neighbours`, for a cloud without phrases: `next` is always null."""
     runs = texts.select(F.explode(_runs(column)).alias("run")).groupBy("run").count()
-    words = runs.select(_word("run").alias("word"), F.col("count").alias("occurrences"))
-    return stop_words.lower_cased().drop_rows(words.where("word IS NOT NULL"))
+    words = runs.select(
+        _word("run").alias("word"),
+        F.lit(None).cast("string").alias("next"),
+        F.col("count").alias("occurrences"),
+    )
+    return stop_words.lower_cased().drop_rows(words.dropna(subset="word"))
 
 
 def count_neighbours(
     texts: DataFrame, column: str, stop_words: StopWords, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `count_words`, but apart for each `next` stem; that is null if no kept word follows.
+    """The `occurrences` of each `word` that may appear in a cloud, apart for each `next` word.
 
-    This one table holds all that terms and phrases need, and adds up over any set of texts.
+    `next` is null if no such word follows. A pair may have several rows. This is the only pass
+    over the texts, and it is written down; words are tidied per distinct pair, not per use.
     """
     stop_words = stop_words.lower_cased()
-    runs = texts.select(*by, _runs(column).alias("runs")).select(*by, F.inline(text.with_next("runs")))
-    words = runs.select(*by, _word("this").alias("word"), _word("next").alias("next"))
-    kept = stop_words.blank(stop_words.drop_rows(words.where("word IS NOT NULL")), "next")
-    return kept.groupBy(*by, "word", _stem("next").alias("next")).agg(
-        F.count("*").alias("occurrences")
+    lists = texts.select(*by, _runs(column).alias("runs"))
+    runs = lists.select(*by, F.inline(text.with_next("runs"))).groupBy(*by, "this", "next").count()
+    words = runs.select(
+        *by,
+        _word("this").alias("word"),
+        _word("next").alias("next"),
+        F.col("count").alias("occurrences"),
     )
+    return materialize(stop_words.blank(stop_words.drop_rows(words.dropna(subset="word")), "next"))
 
 
-def weighted_terms(words: DataFrame) -> DataFrame:
-    """Single-word terms with their occurrences, and their weight relative to the commonest."""
-    terms = materialize(
-        words.groupBy(_stem("word"))
-        .agg(F.min("word").alias("term"), F.sum("occurrences").alias("occurrences"))
-        .select("term", "occurrences")
+def count_stems(neighbours: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per `stem`: its occurrences, how many are singular, and how many open and close a pair."""
+    stems = neighbours.withColumns({"first": _stem("word"), "second": _stem("next")})
+    roles = stems.selectExpr(
+        *by,
+        """stack(2,
+               first, occurrences, if(first = word, occurrences, 0L),
+                      if(second IS NULL, 0L, occurrences), 0L,
+               second, 0L, 0L, 0L, occurrences
+           ) AS (stem, occurrences, singulars, as_first, as_second)""",
     )
-    return terms.withColumn("weight", F.col("occurrences") / terms.agg(F.max("occurrences")).scalar())
+    return sum_by(roles.where("stem IS NOT NULL"), *by, "stem")
 
 
-def _term_totals(neighbours: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per stem: its term, its occurrences, and in how many pairs it comes first and second."""
-    roles = neighbours.withColumn("first", _stem("word")).selectExpr(
-        *by,
-        """stack(2, first, word, occurrences, if(next IS NULL, 0L, occurrences), 0L,
-                    next, NULL, 0L, 0L, occurrences)
-           AS (stem, word, occurrences, as_first, as_second)""",
+def count_pairs(neighbours: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `occurrences` of each `first` stem followed by each `second` one."""
+    pairs = neighbours.where("next IS NOT NULL").select(
+        *by, _stem("word").alias("first"), _stem("next").alias("second"), "occurrences"
     )
-    sums = (F.sum(name).alias(name) for name in ("occurrences", "as_first", "as_second"))
-    return roles.where("stem IS NOT NULL").groupBy(*by, "stem").agg(F.min("word").alias("term"), *sums)
+    return sum_by(pairs, *by, "first", "second")
 
 
-def _phrases(neighbours: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataFrame:
-    pairs = (
-        neighbours.where("next IS NOT NULL")
-        .groupBy(*by, _stem("word").alias("stem"), "next")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    firsts = with_totals(terms, by, pairs="as_first").selectExpr(
-        *by, "stem", "term AS first_term", "as_first", "pairs"
-    )
-    seconds = terms.selectExpr(*by, "stem AS next", "term AS second_term", "as_second")
-    tables = join_lookup(join_lookup(pairs, firsts, [*by, "stem"]), seconds, [*by, "next"])
+def weighted_terms(stems: DataFrame) -> DataFrame:
+    """The single-word terms of one cloud, with their weight relative to the commonest."""
+    terms = materialize(stems.select(_term().alias("term"), "occurrences"))
+    greatest = terms.agg(F.max("occurrences")).scalar()
+    return terms.withColumn("weight", F.col("occurrences") / greatest)
+
+
+def _score() -> Column:
+    """The log-likelihood ratio of a pair's two-by-two table."""
     cells = [
         ("occurrences", "as_first", "as_second"),
         ("as_first - occurrences", "as_first", "pairs - as_second"),
         ("as_second - occurrences", "pairs - as_first", "as_second"),
         ("pairs - as_first - as_second + occurrences", "pairs - as_first", "pairs - as_second"),
     ]
-    score = " + ".join(
+    shares = (
         f"if({seen} > 0, ({seen}) * ln(({seen}) / (double({row}) * ({column}) / pairs)), 0)"
         for seen, row, column in cells
     )
+    return 2 * F.expr(" + ".join(shares))
+
+
+def _may_be_phrase(as_first: str) -> Column:
+    """Whether the score could pass if the second word occurred nowhere else: an upper bound."""
+    return F.expr(f"2 * occurrences * (1 + ln(pairs / {as_first})) > {PHRASE_SCORE}")
+
+
+def phrases(stems: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The pairs of terms that follow each other far more often than chance would have it.
+
+    Most pairs are too rare for that whatever their words' totals, and leave before each join.
+    `stems` is read three times.
+    """
+    if by:
+        totals = materialize(sum_by(stems.selectExpr(*by, "as_first AS pairs"), *by))
+        sized = join_lookup(pairs, totals, by)
+    else:
+        sized = pairs.withColumn("pairs", stems.agg(F.sum("as_first")).scalar())
+    candidates = sized.where(_may_be_phrase("occurrences"))
+    for place in ("first", "second"):
+        words = stems.select(
+            *by, F.col("stem").alias(place), _term().alias(f"{place}_term"), f"as_{place}"
+        )
+        candidates = join_lookup(candidates, words.hint("merge"), [*by, place])
     return (
-        tables.where("double(occurrences) * pairs > double(as_first) * as_second")
-        .selectExpr(*by, "first_term", "second_term", "occurrences", f"2 * ({score}) AS score")
+        candidates.where(_may_be_phrase("as_first"))
+        .where("double(occurrences) * pairs > double(as_first) * as_second")
+        .select(*by, "first_term", "second_term", "occurrences", _score().alias("score"))
         .where(F.col("score") > PHRASE_SCORE)
     )
 
 
-def phrases(neighbours: DataFrame) -> DataFrame:
-    """The pairs of terms that follow each other far more often than chance would have it."""
-    neighbours = materialize(neighbours)
-    return _phrases(neighbours, materialize(_term_totals(neighbours, [])), [])
-
-
-def cloud_terms(neighbours: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All words and phrases of each cloud, with rank and weight.
+def top_terms(stems: DataFrame, pairs: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """The `count` commonest words and phrases of each cloud, with rank and weight.
 
     A phrase's occurrences are taken away from its two words, so that no use counts twice.
     """
-    neighbours = materialize(neighbours)
-    terms = materialize(_term_totals(neighbours, by))
-    moved = _phrases(neighbours, terms, by).selectExpr(
+    stems = materialize(stems)
+    moved = phrases(stems, pairs, by).selectExpr(
         *by,
         """stack(3, first_term || ' ' || second_term, occurrences,
                     first_term, -occurrences, second_term, -occurrences) AS (term, occurrences)""",
     )
-    counts = (
-        moved.unionByName(terms.select(*moved.columns))
-        .groupBy(*by, "term")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .where("occurrences >= 1")
+    words = stems.select(*by, _term().alias("term"), "occurrences")
+    counts = sum_by(moved.unionByName(words), *by, "term").where("occurrences >= 1")
+    top = materialize(
+        top_per_group(counts, [F.desc("occurrences"), "term"], "term_rank", by, count)
     )
-    ranked = with_rank(counts, [F.desc("occurrences"), "term"], "term_rank", by)
-    greatest = ranked.groupBy(*by).agg(F.max("occurrences").alias("greatest"))
-    weighted = join_lookup(ranked, greatest, by)
-    return weighted.selectExpr(*ranked.columns, "occurrences / greatest AS weight")
+    greatest = top.where("term_rank = 1").selectExpr(*by, "occurrences AS greatest")
+    weighted = join_lookup(top, greatest, by)
+    return weighted.selectExpr(*top.columns, "occurrences / greatest AS weight")

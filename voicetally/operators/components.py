@@ -24,13 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = materialize(edges.where("a != b").select("a", "b"))
     while not edges.isEmpty():
-        ends = [F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("id")) for end in "ab"]
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("to"))
-        merges = offers.groupBy("node").agg(F.min("to")["id"].alias("component"))
+        merges = _choose_merges(edges, seed=len(steps))
         steps.append(merges)
         merged = relabel(relabel(edges, "a", merges), "b", merges).where("a != b")
-        edges = materialize(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-    components = edges.toDF("node", "component") if not steps else steps.pop()
+        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    components = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):
         components = relabel(merges, "component", components)
     return components.select("node", "component")
+
+
+def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, component): among each node and its neighbours, the one with the smallest hash."""
+    ends = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))

@@ -28,9 +28,10 @@ def group_sizes(responses: DataFrame, recipients: DataFrame) -> DataFrame:
         F.posexplode_outer(text.tokens("response")).alias("place", "token"),
     )
     opens_answer = F.expr("coalesce(place, 0) = 0")
+    recipient = F.when(opens_answer, F.col("recipient_id"))
     return uses.groupBy("campaign", "question").agg(
         F.count_if(opens_answer).alias("answers"),
-        _distinct_estimate(F.when(opens_answer, F.col("recipient_id"))).alias("recipients_estimate"),
+        _distinct_estimate(recipient).alias("recipients_estimate"),
         _distinct_estimate(F.col("token")).alias("vocabulary_estimate"),
     )
 

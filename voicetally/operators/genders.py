@@ -83,12 +83,12 @@ def reply_entries(replies: DataFrame) -> DataFrame:
     """One typed row per object in the list of each well-formed reply, with its place in it."""
     items = _with_items(replies).select("reply_id", "received_at", F.posexplode("items"))
     item = F.col("col")
-    return items.where(json_values.is_object(item)).select(
-        "reply_id",
-        "received_at",
-        F.expr("pos + 1L AS entry_no"),
-        *(json_values.member(item, REPLY_FIELDS[c.name], c.dataType).alias(c.name) for c in NAME_GENDERS),
+    verdict = (
+        json_values.member(item, field, NAME_GENDERS[column].dataType).alias(column)
+        for column, field in REPLY_FIELDS.items()
     )
+    entries = items.where(json_values.is_object(item))
+    return entries.select("reply_id", "received_at", F.expr("pos + 1L AS entry_no"), *verdict)
 
 
 def unreadable_replies(replies: DataFrame) -> DataFrame:

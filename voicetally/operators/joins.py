@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins and sums that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -21,12 +21,21 @@ def join_lookup(
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), [*keys], how)
 
 
-def with_totals(rows: DataFrame, by: Sequence[str], **totals: str) -> DataFrame:
-    """Add sums over each group, as in ``total="occurrences"``, with no window over the group."""
-    if not by:
-        return rows.withColumns({k: rows.agg(F.sum(v)).scalar() for k, v in totals.items()})
-    sums = rows.groupBy(*by).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    return join_lookup(rows, sums, by)
+def sum_by(counters: DataFrame, *keys: str) -> DataFrame:
+    """Add up all other columns per value of `keys`."""
+    sums = (F.sum(name).alias(name) for name in counters.columns if name not in keys)
+    return counters.groupBy(*keys).agg(*sums)
+
+
+def with_neighbours(lists: DataFrame, items: str, *keep: str) -> DataFrame:
+    """One row per item of a list column: its `place` from 0, `previous`, `word` and `next`."""
+    return lists.select("*", F.posexplode(items).alias("place", "word")).selectExpr(
+        *keep,
+        "place",
+        f"get({items}, place - 1) AS previous",
+        "word",
+        f"get({items}, place + 1) AS next",
+    )
 
 
 def map_words(
@@ -39,13 +48,7 @@ def map_words(
     """
     keyed = rows.withColumn("list_id", fingerprint(words))
     lists = keyed.select("list_id", words).dropDuplicates(["list_id"])
-    items = lists.select("*", F.posexplode(words).alias("place", "word")).select(
-        "list_id",
-        "place",
-        F.get(words, F.col("place") - 1).alias("previous"),
-        "word",
-        F.get(words, F.col("place") + 1).alias("next"),
-    )
+    items = with_neighbours(lists, words, "list_id")
     in_order = F.sort_array(F.collect_list(F.struct("place", output)))[output]
     described = describe(items).groupBy("list_id").agg(in_order.alias(output))
     return (

@@ -25,11 +25,15 @@ SURVEY = ["recipient_id", "payment"]
 
 @cache
 def _typed_rows() -> dict[str, Column]:
-    def typed(schema: StructType) -> Column:
-        record = F.col("record")
-        return F.struct(*(json_values.member(record, c.name, c.dataType).alias(c.name) for c in schema))
-
-    return {name: F.when(F.col("target") == name, typed(schema)) for name, schema in TARGETS.items()}
+    """For each target, the `record` as its row, with null for whatever does not fit."""
+    rows = {}
+    for target, schema in TARGETS.items():
+        values = (
+            json_values.member(F.col("record"), column.name, column.dataType).alias(column.name)
+            for column in schema
+        )
+        rows[target] = F.when(F.col("target") == target, F.struct(*values))
+    return rows
 
 
 @cache

@@ -8,36 +8,59 @@ from pyspark.sql import functions as F
 from voicetally.operators.joins import join_lookup
 from voicetally.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def with_rank(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+# Up to this many rows per group, Spark keeps only each task's best rows before a window's shuffle.
+WINDOW_LIMIT = 1_000
+
+
+def with_rank(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 in `order`, starting anew for each value of `within`.
 
     A window would sort each group in one task. Here all tasks share one sort, each numbers its
-    own slice, and only the slices' sizes are brought together to give their offsets. `order`
-    must leave no ties.
+    own slice, and only the slices' sizes are brought together to give their offsets. Rows that
+    tie in `order` are numbered in no particular order.
     """
     position = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*within, *order).withColumns(position))
     stretches = placed.groupBy(*within, "slice").agg(
         F.count("*").alias("size"), F.max("place").alias("last_place")
     )
+    if within:
+        shifted = _with_group_offsets(placed, stretches, within)
+    else:
+        shifted = placed.withColumn("offset", _slice_offset(stretches))
+    return shifted.select(*rows.columns, (F.col("place") + F.col("offset")).alias(name))
+
+
+def _slice_offset(slices: DataFrame) -> Column:
+    """What turns a place in a slice into a rank. `slices` has one row per task of the sort."""
+    offsets, last_rank = {}, 0
+    for number, size, last_place in sorted(slices.collect()):
+        last_rank += size
+        offsets[number] = last_rank - last_place
+    listed = ", ".join(f"{offsets.get(n, 0)}L" for n in range(max(offsets, default=0) + 1))
+    return F.expr(f"array({listed})[slice]")
+
+
+def _with_group_offsets(
+    placed: DataFrame, stretches: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    """Add the `offset` of the stretch that each row's group has in the row's slice."""
     last_rank = F.sum("size").over(Window.partitionBy(*within).orderBy("slice"))
     # A struct as the key lets a group whose value is null find its offset too.
     stretch = F.struct(*within, "slice").alias("stretch")
     offsets = stretches.select(stretch, (last_rank - F.col("last_place")).alias("offset"))
-    ranked = join_lookup(placed.select("*", stretch), offsets, ["stretch"])
-    return ranked.select(*rows.columns, (F.col("place") + F.col("offset")).alias(name))
+    return join_lookup(placed.select("*", stretch), offsets, ["stretch"], "left")
 
 
 def top_per_group(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str], count: int
+    rows: DataFrame, order: Order, name: str, within: Sequence[str], count: int
 ) -> DataFrame:
-    """The first `count` rows of each group, with their rank.
-
-    For a `count` of up to 1,000, Spark keeps only each task's best rows before the shuffle.
-    """
-    rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    top = rows.withColumn(name, rank).where(F.col(name) <= count)
-    return top.withColumn(name, F.col(name).cast("bigint"))
+    """The first `count` rows of each group, with their rank from 1."""
+    if count > WINDOW_LIMIT:
+        ranked = with_rank(rows, order, name, within)
+    else:
+        group = Window.partitionBy(*within).orderBy(*order)
+        ranked = rows.withColumn(name, F.row_number().over(group))
+    return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))

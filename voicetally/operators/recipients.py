@@ -40,4 +40,5 @@ def describe_merge(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("earlier") != whole_row, "updated")
         .otherwise("unchanged")
     )
-    return after.join(earlier, "recipient_id", "left").select(*after.columns, action.alias("action"))
+    compared = after.join(earlier, "recipient_id", "left")
+    return compared.select(*after.columns, action.alias("action"))

@@ -36,7 +36,8 @@ def legacy_cache_key() -> Column:
 def distinct_selections(requests: DataFrame) -> DataFrame:
     """One row per `selection`, under the smallest `request_id` that asks for it."""
     first = F.min(F.struct("request_id", *LISTS, *AMOUNTS)).alias("first")
-    return requests.groupBy(selection_key().alias("selection")).agg(first).select("selection", "first.*")
+    selections = requests.groupBy(selection_key().alias("selection")).agg(first)
+    return selections.select("selection", "first.*")
 
 
 def with_earliest(requests: DataFrame, key: str, name: str) -> DataFrame:
@@ -57,9 +58,8 @@ def audit_legacy_keys(requests: DataFrame) -> DataFrame:
     """What the older keys did to each request: hit, wrong_hit, miss or needless_miss."""
     keyed = requests.withColumns({"old_key": legacy_cache_key(), "key": cache_key()})
     earliest = F.min(F.struct("requested_at", "request_id", "key")).alias("server")
-    served = join_lookup(
-        with_earliest(keyed, "key", "first_equal"), keyed.groupBy("old_key").agg(earliest), ["old_key"]
-    )
+    servers = keyed.groupBy("old_key").agg(earliest)
+    served = join_lookup(with_earliest(keyed, "key", "first_equal"), servers, ["old_key"])
     return served.selectExpr(
         "request_id",
         "server.request_id AS served_by",

@@ -77,19 +77,30 @@ def _with_outcomes(read: DataFrame) -> DataFrame:
 
 
 def route_frontier(
-    frontier: DataFrame, raw_pages: DataFrame, recipients: DataFrame, responses: DataFrame
+    frontier: DataFrame,
+    raw_pages: DataFrame,
+    recipients: DataFrame,
+    responses: DataFrame,
+    last_run: DataFrame | None = None,
 ) -> DataFrame:
     """One row per frontier id: its newest page as read, its `outcome`, and each section's.
 
     `recipients` and `responses` say what is loaded already. The pages of completed ids and of
     ids outside the frontier are not scanned.
+
+    `last_run` is this function's result in the run before. A download that was skipped then stays
+    skipped, so repeating a run loads nothing even if a reopened id no longer counts as completed.
     """
-    skips = completed_ids(recipients).selectExpr("recipient_id AS rid", "true AS skip")
-    ids = _with_stored_payments(frontier.join(skips, "rid", "left"), responses)
-    fetched = ids.join(pages.newest_fetches(raw_pages), "rid", "left").withColumns(
-        {"skip": F.isnotnull("skip"), "html": F.when(F.isnull("skip"), F.col("html"))}
-    )
-    return _with_outcomes(pages.read_pages(fetched))
+    completed = completed_ids(recipients).selectExpr("recipient_id AS rid", "true AS skip")
+    ids = _with_stored_payments(frontier.join(completed, "rid", "left"), responses)
+    fetched = ids.join(pages.newest_fetches(raw_pages), "rid", "left")
+    skip = F.isnotnull("skip")
+    if last_run is not None:
+        skipped = last_run.where("outcome = 'skipped'").selectExpr("rid", "fetched_at skipped_at")
+        fetched = fetched.join(skipped, "rid", "left")
+        skip |= F.expr("(fetched_at = skipped_at) IS TRUE")
+    wanted = fetched.withColumns({"skip": skip, "html": F.when(~skip, F.col("html"))})
+    return _with_outcomes(pages.read_pages(wanted.drop("skipped_at")))
 
 
 def route_history(monthly_pages: DataFrame) -> DataFrame:
@@ -133,12 +144,14 @@ def pages_with_details(routed: DataFrame, ranges: DataFrame | None = None) -> Da
     if ranges is None:
         return offered
     batch = ["range_id", "batch_no"]
-    # Spark takes the ids for as few as the ranges they come from. The hint stops a broadcast.
-    members = join_lookup(batch_ids(ranges), offered.select("rid", "outcome").hint("merge"), ["rid"])
+    # Spark takes the ids for as few as the ranges they come from. The hints stop a broadcast.
+    outcomes = offered.select("rid", "outcome").hint("merge")
+    members = join_lookup(batch_ids(ranges), outcomes, ["rid"])
     loading = members.groupBy(*batch).agg(F.expr("any(outcome = 'parsed') AS loads")).where("loads")
-    sent = join_lookup(members, loading, batch, "semi").where("outcome = 'empty'").select("rid")
-    in_loading_batch = offered.where("outcome = 'empty'").join(sent.distinct().hint("merge"), "rid", "semi")
-    return offered.where("outcome = 'parsed'").unionByName(in_loading_batch)
+    carried = join_lookup(members, loading, batch, "semi").where("outcome = 'empty'")
+    carried_ids = carried.select("rid").distinct().hint("merge")
+    carried_pages = offered.where("outcome = 'empty'").join(carried_ids, "rid", "semi")
+    return offered.where("outcome = 'parsed'").unionByName(carried_pages)
 
 
 def section_outcomes(judged: DataFrame) -> DataFrame:

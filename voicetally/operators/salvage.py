@@ -42,10 +42,11 @@ def _items(divs: Column, boxes: Column) -> Column:
     """A page's details and answers as one list of (section, item_no, field, value, complete)."""
 
     def answers_in(found: Column) -> Column:
+        def item(pair: Column, place: Column) -> Column:
+            return _item(found["section"], place + 1, pair["question"]["value"], pair["response"])
+
         pairs = pages.paired(*(inside(divs[part], found["box"]) for part in ("prompts", "answers")))
-        return F.transform(
-            pairs, lambda p, i: _item(found["section"], i + 1, p["question"]["value"], p["response"])
-        )
+        return F.transform(pairs, item)
 
     details = [
         _item(F.lit(DETAILS), F.lit(number), F.lit(part), div)
@@ -96,7 +97,7 @@ def salvage(raw_pages: DataFrame) -> DataFrame:
     read = materialize(_read_tolerantly(raw_pages))
     damaged = read.dropna(subset="damage")
     donors = (
-        read.join(damaged.select("rid").distinct(), "rid", "semi")
+        join_lookup(read, damaged.select("rid").distinct(), ["rid"], "semi")
         .select(*pages.FETCH, F.inline("items"))
         .where("complete")
         .groupBy("rid", *ITEM)
@@ -115,7 +116,7 @@ def salvage(raw_pages: DataFrame) -> DataFrame:
     return (
         own.join(offers, [*pages.FETCH, "damage", *ITEM], "full")
         .withColumn("borrows", F.expr(f"({borrows}) IS TRUE"))
-        .where("borrows OR is_lost")
+        .where("borrows OR is_lost OR NOT complete")
         .selectExpr(
             *pages.FETCH,
             "damage",

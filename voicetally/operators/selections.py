@@ -4,11 +4,10 @@ A selection is three lists (`genders`, `questions`, `campaigns`; empty means any
 dollars. A cell is a combination of the four values that a selection looks at.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voicetally.operators.aggregate import GROUP
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.ranking import with_rank
 from voicetally.operators.requests import distinct_selections, selection_key
@@ -71,8 +70,8 @@ def match_cells(cells: DataFrame, selections: DataFrame, slack: int = 0) -> Data
         f"WHEN size({choices}) > 0 THEN transform(array_distinct({choices}), c -> '{name}:' || c)"
         for name, choices in FILTERS.items()
     )
-    top_amount = cells.agg(F.max("usdollar")).scalar()
-    at_rest = (F.col("min_amount") <= 1) & F.coalesce(F.col("max_amount") >= top_amount, F.lit(True))
+    top_amount = F.coalesce(cells.agg(F.max("usdollar")).scalar(), "max_amount")
+    at_rest = (F.col("min_amount") <= 1) & (F.col("max_amount") >= top_amount)
     filed = selections.select(
         "request_id",
         *FILTERS.values(),
@@ -89,11 +88,18 @@ def match_cells(cells: DataFrame, selections: DataFrame, slack: int = 0) -> Data
     )
     return (
         join_lookup(looking, filed, ["heading"])
-        .where(f"{chosen} AND (at_rest OR usdollar + {slack} >= min_amount AND usdollar <= max_amount)")
+        .where(chosen)
+        .where(f"at_rest OR (usdollar + {slack} >= min_amount AND usdollar <= max_amount)")
         .selectExpr(*cells.columns, "request_id", "at_rest OR usdollar >= min_amount AS in_range")
     )
 
 
+def selected_groups(dataset: DataFrame, requests: DataFrame) -> DataFrame:
+    """The groups that each distinct selection keeps, under its smallest `request_id`."""
+    groups = materialize(dataset.groupBy(*GROUP).agg(F.count("*").alias("answers")))
+    return match_cells(groups, distinct_selections(requests)).select("request_id", *groups.columns)
+
+
 def selection_sizes(dataset: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the answers and groups that it selects, and whether there are none.
 
@@ -120,35 +126,3 @@ def selection_sizes(dataset: DataFrame, requests: DataFrame) -> DataFrame:
     return sized.selectExpr(
         "request_id", "answers", "group_count", "answers = 0 AS too_narrow", "legacy_answers"
     )
-
-
-def count_per_selection(
-    dataset: DataFrame,
-    selections: DataFrame,
-    count: Callable[[DataFrame, Sequence[str]], DataFrame],
-) -> DataFrame:
-    """Count something in the texts of every selection, while reading each text only once.
-
-    Cells that exactly the same selections take form an audience, named by 128 hash bits of that
-    set. ``count(texts, by)`` gives `occurrences` per audience. Only these counts, whose number
-    levels off as the data grows, are then multiplied out and added up per `request_id`.
-    """
-    cell = F.struct(*CELL).alias("cell")
-    cells = materialize(dataset.select(*CELL).distinct())
-    matches = match_cells(cells, selections).select(cell, "request_id")
-    audience = ["audience_high", "audience_low"]
-    audiences = materialize(
-        matches.groupBy("cell").agg(
-            *(F.bit_xor(F.xxhash64(F.lit(half), "request_id")).alias(half) for half in audience)
-        )
-    )
-    texts = join_lookup(dataset.select("*", cell), audiences, ["cell"])
-    counts = count(texts, audience)
-    examples = audiences.groupBy(*audience).agg(F.min("cell").alias("cell"))
-    members = matches.join(examples, "cell").drop("cell")
-    counted = [name for name in counts.columns if name not in (*audience, "occurrences")]
-    return (
-        join_lookup(counts, members, audience)
-        .groupBy("request_id", *counted)
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )

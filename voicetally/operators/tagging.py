@@ -79,7 +79,8 @@ class DictionaryTagger:
                 for form in (word, word.lower()):
                     if form in known:
                         return known[form]
-                return next((t for p, t in FALLBACK_TAGS.items() if re.search(p, word)), DEFAULT_TAG)
+                shapes = (pattern for pattern in FALLBACK_TAGS if re.search(pattern, word))
+                return FALLBACK_TAGS.get(next(shapes, None), DEFAULT_TAG)
 
             for lists in batches:
                 coded = lists.flatten().dictionary_encode()

@@ -24,8 +24,19 @@ def shared_response_ids(responses: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_rows"),
         F.count_distinct("question").alias("questions"),
     )
-    cause = "CASE questions WHEN 1 THEN 'reloaded' WHEN row_count THEN 'shared_text' ELSE 'both' END"
-    return per_id.where("row_count > 1").withColumn("cause", F.expr(cause))
+    cause = F.expr(
+        "CASE questions WHEN 1 THEN 'reloaded' WHEN row_count THEN 'shared_text' ELSE 'both' END"
+    )
+    return per_id.where("row_count > 1").withColumn("cause", cause)
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """How many records were set aside for each fault, and when the first and last came in."""
+    return quarantine.groupBy("source", "target", "reason", "field").agg(
+        F.count("*").alias("records"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
 
 
 def payment_gaps(responses: DataFrame) -> DataFrame:

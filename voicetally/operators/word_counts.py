@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voicetally.functions import text
-from voicetally.operators.joins import join_lookup, with_totals
+from voicetally.operators.joins import join_lookup
 from voicetally.operators.ranking import top_per_group, with_rank
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import DictionaryTagger, classify
@@ -64,7 +64,8 @@ def word_index(answers: DataFrame, stop_words: StopWords, by: Sequence[str]) ->
         *by, "size(tokens) AS size", "posexplode(tokens || array_distinct(tokens)) AS (place, word)"
     )
     return uses.groupBy(*by, "word").agg(
-        F.expr("count_if(place < size) AS occurrences"), F.expr("count_if(place >= size) AS answers")
+        F.expr("count_if(place < size) AS occurrences"),
+        F.expr("count_if(place >= size) AS answers"),
     )
 
 
@@ -140,8 +141,8 @@ def compare_with_sample(responses: DataFrame, stop_words: StopWords, every: int
             F.expr("sum(if(sampled, occurrences, 0)) AS sample_count"),
         )
     )
-    return with_totals(counts, [], full_total="full_count", sample_total="sample_count").selectExpr(
-        *counts.columns,
-        "full_count / full_total AS full_share",
-        "try_divide(sample_count, sample_total) AS sample_share",
-    )
+    shares = {
+        f"{side}_share": F.try_divide(f"{side}_count", counts.agg(F.sum(f"{side}_count")).scalar())
+        for side in ("full", "sample")
+    }
+    return counts.withColumns(shares)

@@ -34,7 +34,7 @@ def _file_in_buckets(word_sets: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
         .selectExpr("id", "size(words) AS size", "words")
-        .selectExpr("id", "size", f"slice(words, 1, size - int(ceil({SIMILARITY} * size)) + 2) rare")
+        .withColumn("rare", F.expr(f"slice(words, 1, size - int(ceil({SIMILARITY} * size)) + 2)"))
     )
     pairs = """flatten(transform(rare, (second, i) -> transform(slice(rare, 1, i), first ->
                    struct(xxhash64(first, second) AS bucket, size - i + 1 AS reach))))"""
@@ -91,7 +91,8 @@ def similar_groups(word_sets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     leaders = members.groupBy("bucket").agg(F.min("member").alias("b"))
     led = join_lookup(members.withColumnRenamed("member", "a"), leaders, ["bucket"])
     first_links = connected_components(_links(led, word_sets))
-    groups = materialize(relabel(word_sets.selectExpr("id", "id component"), "component", first_links))
+    singles = word_sets.selectExpr("id", "id AS component")
+    groups = materialize(relabel(singles, "component", first_links))
     grouped = join_lookup(members.selectExpr("*", "member.id"), groups, ["id"])
     links = _links(_unsettled_pairs(grouped, block_size), word_sets)
     for end in "ab":

@@ -8,6 +8,7 @@ from voicetally.operators import aggregate
 from voicetally.operators.answers import gendered_profiles, joined_answers
 from voicetally.operators.stop_words import StopWords
 from voicetally.plans import loads
+from voicetally.sources.inputs import spread
 from voicetally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,22 +26,29 @@ def aggregate_parts(
     part_bytes: int = aggregate.PART_BYTES,
 ) -> DataFrame:
     """The rows that `responses` contribute to an aggregate table."""
-    plan = aggregate.plan_parts(responses, part_bytes)
-    return aggregate.build_parts(joined_answers(responses, profiles), stop_words, plan)
+    answers = joined_answers(spread(responses), profiles)
+    return aggregate.build_parts(answers, stop_words, aggregate.plan_parts(responses, part_bytes))
 
 
 def rebuild(warehouse: Warehouse, stop_words: StopWords) -> None:
     """Overwrite the aggregate from the stored answers, recipients and genders."""
-    responses, mark = warehouse.responses.read(), warehouse.responses.end_mark()
+    responses, mark = warehouse.responses.read_marked()
     parts = aggregate_parts(responses, stored_profiles(warehouse), stop_words)
     logger.info("aggregate: %d rows", warehouse.aggregate.replace(parts, mark))
 
 
-def catch_up(warehouse: Warehouse, stop_words: StopWords) -> None:
-    """Merge the answers appended since the last rebuild or merge into the aggregate."""
-    new, mark = warehouse.aggregate.unseen(warehouse.responses)
+def catch_up(
+    warehouse: Warehouse, stop_words: StopWords, profiles: DataFrame | None = None
+) -> None:
+    """Merge the answers appended since the last rebuild or merge into the aggregate.
+
+    A caller that does this often can pass the `stored_profiles` to save working them out anew.
+    """
+    responses, mark = warehouse.responses.read_new(warehouse.aggregate)
     if not warehouse.aggregate.has(mark):
-        warehouse.aggregate.append(aggregate_parts(new, stored_profiles(warehouse), stop_words), mark)
+        profiles = stored_profiles(warehouse) if profiles is None else profiles
+        parts = aggregate_parts(responses, profiles, stop_words)
+        logger.info("aggregate: %d rows added", warehouse.aggregate.append(parts, mark))
 
 
 def merge_queued(warehouse: Warehouse, queued: DataFrame, stop_words: StopWords) -> None:

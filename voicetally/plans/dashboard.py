@@ -1,9 +1,9 @@
 """Serve the dashboard: its dataset, word counts and clouds, each computed once a month."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,14 +11,18 @@ from voicetally import schemas
 from voicetally.functions.text import fingerprint
 from voicetally.operators import cloud
 from voicetally.operators.aggregate import GROUP
+from voicetally.operators.answers import joined_answers
+from voicetally.operators.audiences import AUDIENCE, find_audiences
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.requests import cache_key, selection_key, with_earliest
-from voicetally.operators.selections import count_per_selection
+from voicetally.operators.selections import AMOUNT_CAP, below_cap
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import WORD_CLASSES, DictionaryTagger
 from voicetally.operators.word_counts import count_word_classes, rank_words
+from voicetally.plans.aggregates import aggregate_parts, stored_profiles
 from voicetally.schemas import BIGINT, DOUBLE, STRING, table_schema
 from voicetally.sources.exports import NumberedTsv
+from voicetally.sources.inputs import spread
 from voicetally.sources.result_cache import RESULT_ID, ResultCache
 from voicetally.sources.warehouse import AggregateTable, Warehouse
 
@@ -29,95 +33,145 @@ DOWNLOAD = StructType(
 )
 
 
-def monthly_snapshot(
-    warehouse: Warehouse, compute: Callable[[], DataFrame], month: str | None = None
-) -> AggregateTable:
-    """The dataset stored under a YYYYMM month, by default this one; computed only if absent."""
-    month = month or f"{datetime.now(UTC):%Y%m}"
-    snapshot = AggregateTable(warehouse.spark, warehouse.folder(f"dashboard/dataset/{month}"))
-    if not snapshot.exists():
-        snapshot.replace(compute())
-    return snapshot
-
-
-def export_dataset(warehouse: Warehouse, groups: DataFrame) -> NumberedTsv:
-    """Replace the tab-separated download by these rows of the aggregate."""
-    export = NumberedTsv(warehouse.spark, warehouse.folder("dashboard/download"), DOWNLOAD)
-    export.replace(groups)
-    return export
-
-
-def word_tables(
-    dataset: DataFrame, selections: DataFrame, stop_words: StopWords, tagger: DictionaryTagger
-) -> DataFrame:
-    """The ranked nouns, verbs and adjectives of each selection, under its `request_id`."""
-
-    def count(answers: DataFrame, by: Sequence[str]) -> DataFrame:
-        return count_word_classes(answers, stop_words, tagger, by)
-
-    return rank_words(count_per_selection(dataset, selections, count), ["request_id", "word_class"])
-
-
-def clouds(dataset: DataFrame, selections: DataFrame, stop_words: StopWords) -> DataFrame:
-    """The `max_words` commonest words and phrases of each selection, under its `request_id`."""
-
-    def count(answers: DataFrame, by: Sequence[str]) -> DataFrame:
-        return cloud.count_neighbours(stop_words.clean(answers), "cleaned", stop_words, by)
-
-    keyed = selections.withColumn("selection", selection_key())
-    sizes = with_earliest(keyed, "selection", "counted_for")
-    counted = sizes.where("request_id = counted_for")
-    terms = cloud.cloud_terms(count_per_selection(dataset, counted, count), ["request_id"])
-    cuts = sizes.select("counted_for", "request_id", "max_words")
-    return (
-        join_lookup(terms.withColumnRenamed("request_id", "counted_for"), cuts, ["counted_for"])
-        .where("term_rank <= max_words")
-        .select("request_id", *CLOUD.names)
-    )
-
-
-def serve_clouds(
-    warehouse: Warehouse, dataset: DataFrame, requests: DataFrame, stop_words: StopWords
+def single_request(
+    spark: SparkSession,
+    kind: str,
+    *,
+    genders: Sequence[str] = (),
+    questions: Sequence[str] = (),
+    campaigns: Sequence[str] = (),
+    dollars: tuple[int, int] = (1, AMOUNT_CAP),
+    max_words: int | None = None,
 ) -> DataFrame:
-    """Each distinct cloud that was asked for, from the cache, under its smallest `request_id`."""
-    cache = ResultCache(warehouse.spark, warehouse.folder("dashboard/clouds"), CLOUD)
-    asked = (
-        requests.where("kind = 'cloud'")
-        .withColumn("cache_key", cache_key())
-        .fillna(cloud.DEFAULT_MAX_WORDS, ["max_words"])
-        .withColumn("analysis", fingerprint(selection_key(), "max_words"))
-    )
-    cache.fill(asked, lambda missing: clouds(dataset, missing, stop_words))
+    """A table with one request for a "count" or a "cloud", made now. An empty list means any."""
+    request = {
+        "request_id": 0,
+        "requested_at": datetime.now(UTC),
+        "kind": kind,
+        "genders": list(genders),
+        "questions": list(questions),
+        "campaigns": list(campaigns),
+        "min_amount": dollars[0],
+        "max_amount": dollars[1],
+        "max_words": max_words,
+    }
+    return spark.createDataFrame([request], schemas.DASHBOARD_REQUESTS)
+
+
+class Dashboard:
+    """The analyses of one warehouse. Requests come as a table, and are all answered in one pass.
+
+    Enrollment answers have no amount and are not shown, unless `keep_enrollment` is set. Then
+    they count for every selection that leaves the range of dollars open.
+    """
+
+    def __init__(self, warehouse: Warehouse, stop_words: StopWords, keep_enrollment: bool = False):
+        self.warehouse = warehouse
+        self.stop_words = stop_words
+        self.keep_enrollment = keep_enrollment
+        self.folder = warehouse.folder("dashboard/all" if keep_enrollment else "dashboard/paid")
+        self.word_cache = ResultCache(warehouse.spark, f"{self.folder}/word_tables", WORD_TABLES)
+        self.cloud_cache = ResultCache(warehouse.spark, f"{self.folder}/clouds", CLOUD)
+
+    def answers(self) -> DataFrame:
+        """The answers that the dashboard shows, with their recipient's campaign and gender."""
+        responses = spread(below_cap(self.warehouse.responses.read(), self.keep_enrollment))
+        return joined_answers(responses, stored_profiles(self.warehouse))
+
+    def dataset(self, month: str | None = None) -> DataFrame:
+        """The shown groups of the aggregate, from the snapshot of a YYYYMM month.
+
+        The first call for a month, by default this one, takes the snapshot.
+        """
+        month = month or f"{datetime.now(UTC):%Y%m}"
+        snapshot = AggregateTable(self.warehouse.spark, f"{self.folder}/dataset/{month}")
+        if not snapshot.exists():
+            snapshot.replace(self._shown_parts())
+        return snapshot.read_groups()
+
+    def export(self, month: str | None = None) -> NumberedTsv:
+        """Replace the tab-separated download by a month's `dataset`."""
+        download = NumberedTsv(self.warehouse.spark, f"{self.folder}/download", DOWNLOAD)
+        download.replace(self.dataset(month))
+        return download
+
+    def compute_word_tables(self, selections: DataFrame, tagger: DictionaryTagger) -> DataFrame:
+        """The ranked nouns, verbs and adjectives of each selection, under its `request_id`."""
+        audiences = find_audiences(self.answers(), selections)
+        counts = count_word_classes(audiences.answers, self.stop_words, tagger, AUDIENCE)
+        totals = audiences.add_up(counts, "word_class", "word")
+        return rank_words(totals, ["request_id", "word_class"])
+
+    def compute_clouds(self, requests: DataFrame) -> DataFrame:
+        """The `max_words` commonest words and phrases for each request, under its `request_id`.
+
+        Requests that differ only in size share one count, which is cut to each size.
+        """
+        sizes = with_earliest(requests.withColumn("key", selection_key()), "key", "counted_for")
+        audiences = find_audiences(self.answers(), sizes.where("request_id = counted_for"))
+        texts = self.stop_words.clean(audiences.answers)
+        neighbours = cloud.count_neighbours(texts, "cleaned", self.stop_words, AUDIENCE)
+        terms = cloud.top_terms(
+            audiences.add_up(cloud.count_stems(neighbours, AUDIENCE), "stem"),
+            audiences.add_up(cloud.count_pairs(neighbours, AUDIENCE), "first", "second"),
+            by=["request_id"],
+            count=requests.agg(F.max("max_words")).first()[0] or 0,
+        )
+        cuts = sizes.select("counted_for", "request_id", "max_words")
+        return (
+            join_lookup(terms.withColumnRenamed("request_id", "counted_for"), cuts, ["counted_for"])
+            .where("term_rank <= max_words")
+            .select("request_id", *CLOUD.names)
+        )
+
+    def clouds(self, requests: DataFrame) -> DataFrame:
+        """Each distinct cloud that is asked for, from the cache, under its smallest request id."""
+        asked = (
+            requests.where("kind = 'cloud'")
+            .withColumn("cache_key", cache_key())
+            .fillna(cloud.DEFAULT_MAX_WORDS, ["max_words"])
+            .withColumn("analysis", fingerprint(selection_key(), "max_words"))
+        )
+        self.cloud_cache.fill(asked, self.compute_clouds)
+        return self.cloud_cache.serve(_first_per_analysis(asked))
+
+    def word_tables(self, requests: DataFrame, tagger: DictionaryTagger) -> DataFrame:
+        """Each distinct count that is asked for, from the cache, under its smallest request id."""
+        return self.word_cache.serve(_first_per_analysis(self._cache_counts(requests, tagger)))
+
+    def word_totals(self, requests: DataFrame, tagger: DictionaryTagger) -> DataFrame:
+        """Sum up the cached word tables of every count request, and say whether it was a `hit`."""
+        known = self.word_cache.entries.read().selectExpr("cache_key", "true AS known")
+        asked = with_earliest(self._cache_counts(requests, tagger), "cache_key", "first")
+        turns = join_lookup(asked, known, ["cache_key"], "left").selectExpr(
+            "request_id", "cache_key", "known IS NOT NULL OR first != request_id AS hit"
+        )
+        totals = _sum_up_word_tables(self.word_cache.results.read())
+        served = join_lookup(self.word_cache.locate(turns), totals, RESULT_ID.names, "left")
+        return served.drop("cache_key", *RESULT_ID.names).fillna(0)
+
+    def _shown_parts(self) -> DataFrame:
+        if self.warehouse.aggregate.exists():
+            return below_cap(self.warehouse.aggregate.read(), self.keep_enrollment)
+        responses = below_cap(self.warehouse.responses.read(), self.keep_enrollment)
+        return aggregate_parts(responses, stored_profiles(self.warehouse), self.stop_words)
+
+    def _cache_counts(self, requests: DataFrame, tagger: DictionaryTagger) -> DataFrame:
+        """The count requests with their cache keys, all of which have an entry afterwards."""
+        keys = {"cache_key": cache_key(), "analysis": selection_key()}
+        asked = requests.where("kind = 'count'").withColumns(keys)
+        self.word_cache.fill(asked, lambda missing: self.compute_word_tables(missing, tagger))
+        return asked
+
+
+def _first_per_analysis(requests: DataFrame) -> DataFrame:
     first = F.min(F.struct("request_id", "cache_key")).alias("first")
-    return cache.serve(asked.groupBy("analysis").agg(first).select("first.*")).select(
-        "request_id", *CLOUD.names
-    )
+    return requests.groupBy("analysis").agg(first).select("first.*")
 
 
-def serve_word_counts(
-    warehouse: Warehouse,
-    dataset: DataFrame,
-    requests: DataFrame,
-    stop_words: StopWords,
-    tagger: DictionaryTagger,
-) -> DataFrame:
-    """Sum up the cached word tables of every count request, and say whether it was a `hit`."""
-    cache = ResultCache(warehouse.spark, warehouse.folder("dashboard/word_tables"), WORD_TABLES)
-    asked = requests.where("kind = 'count'").withColumns(
-        {"cache_key": cache_key(), "analysis": selection_key()}
-    )
-    known = cache.entries.read().selectExpr("cache_key", "true AS known")
-    cache.fill(asked, lambda missing: word_tables(dataset, missing, stop_words, tagger))
-    totals = {
-        f"{name}s": F.sum(F.when(F.col("word_class") == name, F.col("occurrences")))
-        for name in WORD_CLASSES
-    }
-    totals["distinct_words"] = F.count("*")
-    totals["top_noun"] = F.expr("min(if(word_class = 'noun' AND word_rank = 1, word, NULL))")
-    summaries = cache.results.read().groupBy(*RESULT_ID.names).agg(*(v.alias(k) for k, v in totals.items()))
-    turns = join_lookup(with_earliest(asked, "cache_key", "first"), known, ["cache_key"], "left")
-    return (
-        join_lookup(cache.locate(turns), summaries, RESULT_ID.names, "left")
-        .selectExpr("request_id", "known IS NOT NULL OR first != request_id AS hit", *totals)
-        .fillna(0)
+def _sum_up_word_tables(results: DataFrame) -> DataFrame:
+    return results.groupBy(*RESULT_ID.names).agg(
+        *(F.expr(f"sum(if(word_class = '{c}', occurrences, 0)) AS {c}s") for c in WORD_CLASSES),
+        F.count("*").alias("distinct_words"),
+        F.expr("min(word) FILTER (WHERE word_class = 'noun' AND word_rank = 1) AS top_noun"),
     )

@@ -40,16 +40,16 @@ def rebuild(warehouse: Warehouse, service: NameService, mark: Mark | None = None
 
 
 def top_up(warehouse: Warehouse, service: NameService) -> DataFrame:
-    """Look up only the names that the gender table lacks, and insert those that get a gender.
+    """Look up only the names without a known gender, and insert those that get one.
 
     Returns every name that is stored or was asked for, with its `source`: kept, added or
     unresolved.
     """
     table = warehouse.name_genders
-    kept = table.read()
+    kept = table.read().dropna(subset="gender")
     unknown = current_names(warehouse.recipients.read()).join(kept, "name", "anti")
     added = table.append(look_up(warehouse, unknown, service).where("gender IS NOT NULL"))
     logger.info("gender table: %d names added", added)
-    asked = unknown.join(table.read(), "name", "left")
+    asked = unknown.join(table.read().dropna(subset="gender"), "name", "left")
     source = F.when(F.isnull("gender"), "unresolved").otherwise("added")
     return kept.withColumn("source", F.lit("kept")).unionByName(asked.withColumn("source", source))

@@ -13,12 +13,16 @@ from voicetally.functions.times import utc_month
 from voicetally.operators import pages, routing
 from voicetally.operators.frontier import frontier_ids
 from voicetally.schemas import BIGINT, BOOLEAN, STRING, STRINGS, TIMESTAMP, loose_schema
+from voicetally.sources.files import Files
 from voicetally.sources.page_archive import PageArchive
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A run marks its writes with this, followed by its id.
+RUN_PREFIX = "ingest "
+
 PAGE_DETAILS = loose_schema(
     rid=BIGINT,
     fetched_at=TIMESTAMP,
@@ -32,7 +36,9 @@ SECTION = loose_schema(
     **dict.fromkeys(pages.SECTION_ITEMS, STRINGS),
     outcome=STRING,
 )
-ROUTED_PAGES = StructType([*PAGE_DETAILS, *loose_schema(outcome=STRING, sections=ArrayType(SECTION))])
+ROUTED_PAGES = StructType(
+    [*PAGE_DETAILS, *loose_schema(outcome=STRING, sections=ArrayType(SECTION))]
+)
 
 
 @dataclass(frozen=True)
@@ -64,18 +70,16 @@ class Ingested:
     def answers(self) -> DataFrame:
         return routing.new_answers(self.routed)
 
-    def outcome_counts(self) -> dict[str, int]:
-        """The number of ids for each of the eight outcomes that occurs."""
-        return dict(self.routed.groupBy("outcome").count().collect())
+    def outcome_counts(self) -> DataFrame:
+        """The number of `ids` for each of the eight outcomes that occurs."""
+        return self.routed.groupBy("outcome").agg(F.count("*").alias("ids"))
 
     def payloads(self) -> DataFrame:
         """The details and the answers on offer, before any load rule, told apart by `target`."""
         details = pages.details(routing.pages_with_details(self.routed))
-        both = [
-            details.selectExpr("'recipients' AS target", *schemas.RECIPIENTS.names),
-            self.answers().drop("fetched_at").withColumn("target", F.lit("responses")),
-        ]
-        return both[0].unionByName(both[1], allowMissingColumns=True)
+        recipients = details.selectExpr("'recipients' AS target", *schemas.RECIPIENTS.names)
+        responses = self.answers().drop("fetched_at").withColumn("target", F.lit("responses"))
+        return recipients.unionByName(responses, allowMissingColumns=True)
 
 
 class IngestRun:
@@ -87,19 +91,27 @@ class IngestRun:
 
     def __init__(self, warehouse: Warehouse, run_id: str):
         self.warehouse = warehouse
-        self.mark = Mark(f"ingest {run_id}")
+        self.mark = Mark(RUN_PREFIX + run_id)
         self.routed = warehouse.table(f"runs/{run_id}/routed", ROUTED_PAGES)
         self.details = warehouse.table(f"runs/{run_id}/details", PAGE_DETAILS)
 
     def prepare(self, routed: DataFrame, ranges: DataFrame | None = None) -> None:
         """Write down the routed pages. With `ranges`, batches without answers send no details."""
+        if self.is_prepared():
+            return
         self.warehouse.create_tables()
         to_load = F.filter("sections", lambda section: section["outcome"] == "parsed")
-        self.routed.append(routed.withColumn("sections", to_load), self.mark)
-        self.details.append(routing.pages_with_details(self.routed.read(), ranges), self.mark)
+        self.routed.replace(routed.withColumn("sections", to_load))
+        self.details.replace(routing.pages_with_details(self.routed.read(), ranges))
+
+    def is_prepared(self) -> bool:
+        return self.details.exists()
+
+    def is_finished(self) -> bool:
+        return self.warehouse.quarantine.has(self.mark)
 
     def prepared(self) -> Ingested:
-        if not self.details.exists():
+        if not self.is_prepared():
             raise RuntimeError(f"{self.mark.writer} has not been prepared; start it with its pages")
         return Ingested(self.routed.read(), self.details.read())
 
@@ -110,20 +122,39 @@ class IngestRun:
         """Do what is left: the answers first, and only after them the details."""
         self.load_answers()
         ingested = self.prepared()
-        self.warehouse.recipients.append(pages.details(ingested.details).where("loadable"), self.mark)
+        loadable = pages.details(ingested.details).where("loadable")
+        self.warehouse.recipients.append(loadable, self.mark)
         self.warehouse.quarantine.append(pages.unloadable_details(ingested.details), self.mark)
-        logger.info("%s: ids per outcome %s", self.mark.writer, ingested.outcome_counts())
+        counts = dict(ingested.outcome_counts().collect())
+        logger.info("%s: ids per outcome %s", self.mark.writer, counts)
         return ingested
 
 
+def finish_stopped_runs(warehouse: Warehouse) -> None:
+    """Finish every run that may have begun to load, so that the next starts from a sound state."""
+    for run_id in Files(warehouse.spark, warehouse.path).names(warehouse.folder("runs")):
+        run = IngestRun(warehouse, run_id)
+        if not run.is_finished() and run.is_prepared():
+            run.finish()
+
+
+def _last_routed(warehouse: Warehouse) -> DataFrame | None:
+    """The routed pages of the last run that loaded answers."""
+    for writer in reversed(warehouse.responses.version().marks):
+        if writer.startswith(RUN_PREFIX):
+            return IngestRun(warehouse, writer.removeprefix(RUN_PREFIX)).routed.read()
+    return None
+
+
 def route(
     warehouse: Warehouse, ranges: DataFrame, raw_pages: DataFrame, only_update: bool = True
 ) -> DataFrame:
     """Give every id of the ranges its outcome, judged by the warehouse as it is now."""
-    loaded = [warehouse.recipients.read(), warehouse.responses.read()]
+    ids = frontier_ids(ranges)
+    recipients, responses = warehouse.recipients.read(), warehouse.responses.read()
     if not only_update:
-        loaded = [rows.limit(0) for rows in loaded]
-    return routing.route_frontier(frontier_ids(ranges), raw_pages, *loaded)
+        return routing.route_frontier(ids, raw_pages, recipients.limit(0), responses.limit(0))
+    return routing.route_frontier(ids, raw_pages, recipients, responses, _last_routed(warehouse))
 
 
 def ingest(
@@ -131,12 +162,13 @@ def ingest(
 ) -> Ingested:
     """Append the new surveys and the fresh details on the newest page of each id in `ranges`."""
     settings = settings or Settings()
-    routed = route(warehouse, ranges, raw_pages, settings.only_update)
     batches = ranges if settings.details_need_answers else None
     if settings.dry_run:
+        routed = route(warehouse, ranges, raw_pages, settings.only_update)
         return Ingested(routed, routing.pages_with_details(routed, batches))
+    finish_stopped_runs(warehouse)
     run = IngestRun(warehouse, settings.run_id)
-    run.prepare(routed, batches)
+    run.prepare(route(warehouse, ranges, raw_pages, settings.only_update), batches)
     return run.finish()
 
 
@@ -155,7 +187,8 @@ def describe_load(warehouse: Warehouse, ingested: Ingested) -> DataFrame:
     sent = pages.details(ingested.details).selectExpr(
         "recipient_id", "if(loadable, 'appended', 'quarantined') AS details"
     )
-    added = ingested.answers().groupBy("recipient_id").agg(
+    answers = ingested.answers()
+    added = answers.groupBy("recipient_id").agg(
         F.count_distinct("payment").alias("new_surveys"), F.count("*").alias("new_answers")
     )
     report = sent.join(added, "recipient_id", "left")

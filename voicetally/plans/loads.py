@@ -5,7 +5,7 @@ has not taken yet, so a load can be stopped and repeated at any point without do
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,25 +33,29 @@ def record(warehouse: Warehouse, queued: DataFrame, all_or_nothing: bool = False
     log = payload_log(warehouse)
     new = payloads.distinct_payloads(queued).join(log.read(), "payload_id", "anti")
     checked = payloads.check(new)
-    log.append(payloads.hold_back_failed_batches(materialize(checked)) if all_or_nothing else checked)
+    if all_or_nothing:
+        checked = payloads.hold_back_failed_batches(materialize(checked))
+    log.append(checked)
     set_aside(warehouse, log)
     return log
 
 
 def set_aside(warehouse: Warehouse, log: Table) -> int:
     """Quarantine the logged payloads that will not be loaded; return their number."""
-    entries, mark = warehouse.quarantine.unseen(log)
+    entries, mark = log.read_new(warehouse.quarantine)
     rejected = warehouse.quarantine.append(payloads.rejected(entries), mark)
     logger.info("payloads rejected: %d", rejected)
     return rejected
 
 
 def _incoming(table: Table, log: Table) -> tuple[DataFrame, Mark]:
-    entries, mark = table.unseen(log)
+    entries, mark = log.read_new(table)
     return payloads.valid_rows(entries, table.name), mark
 
 
-def deliver(warehouse: Warehouse, log: Table, targets: Iterable[str] = payloads.TARGETS) -> dict[str, int]:
+def deliver(
+    warehouse: Warehouse, log: Table, targets: Collection[str] = payloads.TARGETS
+) -> dict[str, int]:
     """Append the valid logged payloads to their tables, answers first; return the rows added."""
     loaded = {}
     for table in (warehouse.responses, warehouse.recipients):
@@ -61,23 +65,25 @@ def deliver(warehouse: Warehouse, log: Table, targets: Iterable[str] = payloads.
     return loaded
 
 
+def for_target(queued: DataFrame, target: str) -> DataFrame:
+    """The payloads that are meant for one table."""
+    return queued.where(F.col("target") == target)
+
+
 def load(warehouse: Warehouse, queued: DataFrame, target: str) -> dict[str, int]:
     """Append the valid payloads for one table. A bad record holds back no other."""
     return deliver(warehouse, record(warehouse, for_target(queued, target)), [target])
 
 
-def for_target(queued: DataFrame, target: str) -> DataFrame:
-    return queued.where(F.col("target") == target)
-
-
 def load_batches(warehouse: Warehouse, queued: DataFrame) -> DataFrame:
     """Load each batch all or nothing per table; report what each offered and has stored."""
     log = record(warehouse, queued, all_or_nothing=True)
     deliver(warehouse, log)
     report = payloads.batch_outcomes(log.read())
     for table in (warehouse.responses, warehouse.recipients):
-        stored = table.read_with_provenance().groupBy("batch_id")
-        report = report.join(stored.agg(F.count("*").alias(f"{table.name}_stored")), "batch_id", "left")
+        rows = F.count("*").alias(f"{table.name}_stored")
+        stored = table.read_with_provenance().groupBy("batch_id").agg(rows)
+        report = report.join(stored, "batch_id", "left")
     return report.fillna(0)
 
 
@@ -99,7 +105,8 @@ def merge_new_surveys(warehouse: Warehouse, queued: DataFrame) -> DataFrame:
 
 def describe_destinations(warehouse: Warehouse) -> DataFrame:
     """Where each payload ended up, as the two tables and the quarantine show it."""
-    report = warehouse.quarantine.read().where("source = 'payload'").selectExpr(
+    rejected = warehouse.quarantine.read().where("source = 'payload'")
+    report = rejected.selectExpr(
         "record_id AS payload_id",
         "'quarantine' AS destination",
         "reason AS status",
@@ -107,5 +114,6 @@ def describe_destinations(warehouse: Warehouse) -> DataFrame:
     )
     for table in (warehouse.responses, warehouse.recipients):
         loaded = table.read_with_provenance().where("payload_id IS NOT NULL")
-        report = report.union(loaded.select("payload_id", F.lit(table.name), F.lit("ok"), "recipient_id"))
+        fate = {"destination": F.lit(table.name), "status": F.lit("ok")}
+        report = report.union(loaded.withColumns(fate).select(*report.columns))
     return report

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.functions.times import scheduled_time
-from voicetally.operators.genders import NameService
+from voicetally.operators.genders import NameService, gender_pairs
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.recipients import current_rows
 from voicetally.operators.stop_words import StopWords
@@ -68,6 +68,8 @@ def month_end(
 
     Files carry no time, so their pages count as fetched when that month's run was due.
     """
+    if settings and settings.dry_run:
+        raise ValueError("the month-end chain writes the archive, so it has no dry run")
     archive = warehouse.page_archive
     archive.store(downloads)
     month = archive.latest_month()
@@ -87,6 +89,6 @@ def describe_recipients(warehouse: Warehouse) -> DataFrame:
             F.max("year").alias("last_year"),
         )
     )
-    verdicts = warehouse.name_genders.read().select("name", "gender")
+    verdicts = gender_pairs(warehouse.name_genders.read())
     details = join_lookup(warehouse.recipients.read(), verdicts, ["name"], "left")
     return details.join(stored, "recipient_id", "full").fillna(0, ["surveys", "answers"])

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voicetally.operators import aggregate
 from voicetally.operators.answers import gendered_profiles, joined_answers
+from voicetally.operators.legacy_aggregate import legacy_groups
 from voicetally.operators.word_counts import word_index
 from voicetally.plans import aggregates
 from voicetally.queries import common
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.warehouse import Warehouse
 
-BASE_TABLES = ("recipients", "responses", "name_genders")
-
 
 def aggregate_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite and return the aggregate: each group's answers, without stop words, as one text."""
     inputs = Inputs(spark, folder)
-    warehouse = Warehouse.trial(inputs, *BASE_TABLES)
+    warehouse = Warehouse.trial(inputs, *common.BASE_TABLES)
     aggregates.rebuild(warehouse, common.stop_words(inputs))
     return warehouse.aggregate.read_groups()
 
@@ -24,7 +23,7 @@ def aggregate_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def aggregate_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge queued answers into the stored aggregate, and say what happened to each group."""
     inputs = Inputs(spark, folder)
-    warehouse = Warehouse.trial(inputs, *BASE_TABLES)
+    warehouse = Warehouse.trial(inputs, *common.BASE_TABLES)
     stop_words = common.stop_words(inputs)
     aggregates.rebuild(warehouse, stop_words)
     before = warehouse.aggregate.read()
@@ -36,7 +35,7 @@ def aggregate_rebuild_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """The aggregate with stop words removed after joining, to compare with older exports."""
     inputs = Inputs(spark, folder)
     plan = aggregate.plan_parts(inputs["responses"])
-    return aggregate.build_legacy(common.answers(inputs), common.stop_words(inputs), plan)
+    return legacy_groups(common.answers(inputs), common.stop_words(inputs), plan)
 
 
 def answers_enriched(spark: SparkSession, folder: str) -> DataFrame:

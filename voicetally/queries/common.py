@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from voicetally.models import sentiment
+from voicetally.models.classifier import Classifier
 from voicetally.operators.answers import gendered_profiles, joined_answers
-from voicetally.operators.selections import below_cap
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import DictionaryTagger
 from voicetally.sources.inputs import Inputs
+from voicetally.sources.warehouse import Warehouse
+
+BASE_TABLES = ("recipients", "responses", "name_genders")
 
 
 def stop_words(inputs: Inputs) -> StopWords:
@@ -17,15 +21,18 @@ def tagger(inputs: Inputs) -> DictionaryTagger:
     return DictionaryTagger(inputs["word_tags"])
 
 
+def sentiment_model(inputs: Inputs, warehouse: Warehouse) -> Classifier:
+    """The warehouse's sentiment model. It is learned from the ratings if there is none yet."""
+    path = warehouse.folder("models/sentiment")
+    if Classifier.is_stored(inputs.spark, path):
+        return Classifier.load(inputs.spark, path)
+    return sentiment.train(inputs["rated_answers"], path)
+
+
 def profiles(inputs: Inputs) -> DataFrame:
     return gendered_profiles(inputs["recipients"], inputs["name_genders"])
 
 
 def answers(inputs: Inputs) -> DataFrame:
-    """The answers with their recipient's campaign and gender."""
-    return joined_answers(inputs["responses"], profiles(inputs))
-
-
-def shown_answers(inputs: Inputs) -> DataFrame:
-    """Those of the `answers` that the dashboard shows."""
-    return below_cap(answers(inputs))
+    """The answers with their recipient's campaign and gender, for work on their texts."""
+    return joined_answers(inputs.spread("responses"), profiles(inputs))

@@ -39,7 +39,8 @@ def completed_ids_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _size_and_checksum() -> list[Column]:
-    return [F.octet_length("html").cast("bigint").alias("html_bytes"), F.md5("html").alias("html_md5")]
+    size = F.octet_length("html").cast("bigint")
+    return [size.alias("html_bytes"), F.md5("html").alias("html_md5")]
 
 
 def page_archive_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,9 @@ def page_folder_restore(spark: SparkSession, folder: str) -> DataFrame:
 
 def _routed(inputs: Inputs) -> DataFrame:
     ids = frontier.frontier_ids(inputs["crawl_ranges"])
-    return routing.route_frontier(ids, inputs["raw_pages"], inputs["recipients"], inputs["responses"])
+    return routing.route_frontier(
+        ids, inputs["raw_pages"], inputs["recipients"], inputs["responses"]
+    )
 
 
 def _judged(inputs: Inputs) -> DataFrame:

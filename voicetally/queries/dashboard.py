@@ -4,86 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voicetally.operators import requests, selections
 from voicetally.operators.aggregate import with_length
-from voicetally.plans import dashboard
-from voicetally.plans.aggregates import aggregate_parts
+from voicetally.operators.answers import joined_answers
+from voicetally.plans.dashboard import Dashboard
 from voicetally.queries import common
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.warehouse import Warehouse
 
 
-def _dataset(inputs: Inputs, warehouse: Warehouse, month: str | None = None) -> DataFrame:
-    def compute() -> DataFrame:
-        shown = selections.below_cap(inputs["responses"])
-        return aggregate_parts(shown, common.profiles(inputs), common.stop_words(inputs))
+def _dashboard(inputs: Inputs) -> Dashboard:
+    return Dashboard(Warehouse.trial(inputs, *common.BASE_TABLES), common.stop_words(inputs))
 
-    return dashboard.monthly_snapshot(warehouse, compute, month).read_groups()
+
+def _shown_answers(inputs: Inputs) -> DataFrame:
+    return joined_answers(selections.below_cap(inputs["responses"]), common.profiles(inputs))
 
 
 def dashboard_dataset(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """The aggregate below 1,000 dollars, from the snapshot of a YYYYMM month."""
-    inputs = Inputs(spark, folder)
-    return _dataset(inputs, Warehouse.trial(inputs), month)
+    return _dashboard(Inputs(spark, folder)).dataset(month)
 
 
 def dashboard_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dataset as tab-separated text, and return it as read back."""
-    inputs = Inputs(spark, folder)
-    warehouse = Warehouse.trial(inputs)
-    written = dashboard.export_dataset(warehouse, _dataset(inputs, warehouse)).read()
-    return with_length(written)
+    return with_length(_dashboard(Inputs(spark, folder)).export().read())
 
 
 def dashboard_filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """The genders, questions and campaigns that the filters offer."""
-    return selections.filter_options(common.shown_answers(Inputs(spark, folder)))
+    return selections.filter_options(_shown_answers(Inputs(spark, folder)))
 
 
 def dashboard_amount_slider(spark: SparkSession, folder: str) -> DataFrame:
     """The dollar amounts that the slider offers, in order, and its upper end."""
-    return selections.amount_steps(common.shown_answers(Inputs(spark, folder)))
+    return selections.amount_steps(_shown_answers(Inputs(spark, folder)))
 
 
 def filter_facet_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The answers and recipients behind every combination of filters, to warn of thin ones."""
-    return selections.facet_counts(common.shown_answers(Inputs(spark, folder)))
+    return selections.facet_counts(_shown_answers(Inputs(spark, folder)))
 
 
 def dashboard_selection(spark: SparkSession, folder: str) -> DataFrame:
     """How much each request's filter selects, and whether it is too narrow."""
     inputs = Inputs(spark, folder)
-    return selections.selection_sizes(common.shown_answers(inputs), inputs["dashboard_requests"])
+    return selections.selection_sizes(_shown_answers(inputs), inputs["dashboard_requests"])
+
+
+def dashboard_selected_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of the aggregate that each distinct filter keeps, to trace a result back."""
+    inputs = Inputs(spark, folder)
+    return selections.selected_groups(_shown_answers(inputs), inputs["dashboard_requests"])
 
 
 def dashboard_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked nouns, verbs and adjectives of every selection that users asked to count."""
     inputs = Inputs(spark, folder)
     asked = requests.distinct_selections(inputs["dashboard_requests"].where("kind = 'count'"))
-    return dashboard.word_tables(
-        common.shown_answers(inputs), asked, common.stop_words(inputs), common.tagger(inputs)
-    )
+    return _dashboard(inputs).compute_word_tables(asked, common.tagger(inputs))
 
 
 def dashboard_cached_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Serve every count request through the monthly cache, and sum up what each one got."""
     inputs = Inputs(spark, folder)
-    return dashboard.serve_word_counts(
-        Warehouse.trial(inputs),
-        common.shown_answers(inputs),
-        inputs["dashboard_requests"],
-        common.stop_words(inputs),
-        common.tagger(inputs),
-    )
+    return _dashboard(inputs).word_totals(inputs["dashboard_requests"], common.tagger(inputs))
 
 
 def dashboard_word_cloud(spark: SparkSession, folder: str) -> DataFrame:
     """The weighted words and phrases of every cloud that users asked for."""
     inputs = Inputs(spark, folder)
-    return dashboard.serve_clouds(
-        Warehouse.trial(inputs),
-        common.shown_answers(inputs),
-        inputs["dashboard_requests"],
-        common.stop_words(inputs),
-    )
+    return _dashboard(inputs).clouds(inputs["dashboard_requests"])
 
 
 def result_cache_keys(spark: SparkSession, folder: str) -> DataFrame:

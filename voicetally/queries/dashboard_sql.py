@@ -80,6 +80,16 @@ SELECT request_id, coalesce(selected.size, 0) AS answers, coalesce(matched, 0) A
 FROM dashboard_requests LEFT JOIN selected USING (request_id) LEFT JOIN legacy USING (request_id)
 """
 
+DASHBOARD_SELECTED_GROUPS = f"""
+WITH {SHOWN_ANSWERS},
+asked AS (
+    SELECT * FROM dashboard_requests
+    QUALIFY request_id = min(request_id) OVER (PARTITION BY {_SELECTION})),
+dataset AS (SELECT *, max(usdollar) OVER () AS top FROM shown)
+SELECT request_id, gender, campaign, payment, usdollar, question, count(*) AS answers
+FROM asked JOIN dataset ON {_matches("min_amount")} GROUP BY ALL
+"""
+
 DASHBOARD_WORD_COUNTS = f"WITH {_WORD_TABLES} SELECT * FROM word_tables"
 
 DASHBOARD_CACHED_COUNTS = f"""

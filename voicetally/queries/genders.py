@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voicetally.operators.genders import recorded_service, reply_entries, request_batches, surest_genders
+from voicetally.operators.genders import (
+    recorded_service,
+    reply_entries,
+    request_batches,
+    surest_genders,
+)
 from voicetally.operators.recipients import current_names
 from voicetally.plans import genders
 from voicetally.sources.inputs import Inputs

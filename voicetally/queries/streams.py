@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voicetally.models import sentiment
 from voicetally.queries import common
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.warehouse import Warehouse
@@ -53,6 +52,5 @@ def stream_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Label answers as they arrive, with a sentiment model that was trained beforehand."""
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.trial(inputs)
-    model_path = warehouse.folder("sentiment_model")
-    sentiment.train(inputs.spread("rated_answers"), model_path)
-    return answers.sentiment_scores(warehouse, model_path).backfill(inputs.spread("responses"))
+    job = answers.sentiment_scores(warehouse, common.sentiment_model(inputs, warehouse))
+    return job.backfill(inputs.spread("responses"))

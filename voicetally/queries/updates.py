@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voicetally.operators.genders import recorded_service
-from voicetally.plans import ingest, monthly
+from voicetally.operators.warehouse_audits import quarantine_summary
+from voicetally.plans import genders, ingest, loads, monthly
 from voicetally.plans.ingest import IngestRun, Settings
 from voicetally.queries import common
 from voicetally.sources.inputs import Inputs
@@ -38,6 +39,16 @@ def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest(warehouse, *_crawl(inputs), Settings(dry_run=True)).payloads()
 
 
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all pages, queued records and lookup replies, and count what is set aside and why."""
+    inputs = Inputs(spark, folder)
+    warehouse = Warehouse.trial(inputs, "recipients", "responses")
+    ingest.ingest(warehouse, *_crawl(inputs))
+    loads.record(warehouse, inputs["load_payloads"])
+    genders.set_aside_replies(warehouse, inputs["gender_replies"])
+    return quarantine_summary(warehouse.quarantine.read())
+
+
 def archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild a lost warehouse from the monthly archives, and list the surveys it then holds."""
     inputs = Inputs(spark, folder)
@@ -74,7 +85,7 @@ def monthly_update_resume(spark: SparkSession, folder: str) -> DataFrame:
     run.load_answers()
 
     reopened = Warehouse(spark, stopped.path)
-    IngestRun(reopened, "monthly").finish()
+    ingest.finish_stopped_runs(reopened)
     monthly.compact_recipients(reopened)
     return monthly.describe_recipients(reopened).select(*DETAILS, "surveys", "answers")
 

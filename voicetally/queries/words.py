@@ -8,6 +8,7 @@ from voicetally.operators.stop_words import cleaned_both_ways
 from voicetally.operators.tagging import tag_answers
 from voicetally.queries import common
 from voicetally.sources.inputs import Inputs
+from voicetally.sources.scratch import materialize
 
 
 def answers_without_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +42,15 @@ def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The weight of every single-word term in a cloud of all answers."""
     inputs = Inputs(spark, folder)
     words = cloud.count_words(inputs.spread("responses"), "response", common.stop_words(inputs))
-    return cloud.weighted_terms(words)
+    return cloud.weighted_terms(cloud.count_stems(words))
 
 
 def cloud_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The two-word phrases that belong in a cloud of all answers as one term."""
     inputs = Inputs(spark, folder)
     responses = inputs.spread("responses")
-    return cloud.phrases(cloud.count_neighbours(responses, "response", common.stop_words(inputs)))
+    neighbours = cloud.count_neighbours(responses, "response", common.stop_words(inputs))
+    return cloud.phrases(materialize(cloud.count_stems(neighbours)), cloud.count_pairs(neighbours))
 
 
 def top_nouns_by_age_and_amount(spark: SparkSession, folder: str) -> DataFrame:

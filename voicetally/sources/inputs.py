@@ -35,11 +35,15 @@ class Inputs:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
-        """The table for work that is costly per row.
-
-        It is shuffled only if its files give fewer tasks than there are cores, so a large table
-        is read in place.
-        """
-        rows = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        """The table for work that is costly per row."""
+        return spread(self[name])
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Let every core take part in costly work on rows that come straight from files.
+
+    They are shuffled only if the files give fewer tasks than there are cores, so a large table is
+    worked on in place.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored

@@ -1,4 +1,9 @@
-"""Pages as a downloader leaves them: one UTF-8 file per id, named by the id alone."""
+"""Pages as a downloader leaves them: one UTF-8 file per id, named by the id alone.
+
+Spark's own file sources do not suit such a folder. They keep the list of all files in a single
+process, and they pass over empty files although an empty page is still a download. So the tasks
+list, read and write the files themselves.
+"""
 
 import re
 import sys
@@ -15,7 +20,11 @@ from voicetally.sources.files import Files
 
 # File systems limit the entries of one folder, so pages are grouped in subfolders by id.
 IDS_PER_SUBFOLDER = 10_000
-PAGE_NAME = r"\A-?[0-9]+\z"
+# A task holds this many whole pages at a time.
+PAGES_PER_BATCH = 256
+PAGE_NAME = r"/(-?[0-9]+)\z"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -50,51 +59,52 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
     pages.select("rid", "html").foreachPartition(write)
 
 
-def _empty_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The names of the empty files under a folder. Each task lists its share of the subfolders."""
-
-    def lister(recursive: bool):
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = _open_folder(uri)
-            for batch in batches:
-                yield batch.filter(batch["name"].is_valid())
-                for path in batch["folder"].drop_null().to_pylist():
-                    entries = system.get_file_info(fs.FileSelector(path or root, False, recursive))
-                    found = [
-                        {"name": entry.base_name} if entry.is_file else {"folder": entry.path}
-                        for entry in entries
-                        if not entry.size
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-        return list_folders
-
-    nothing = F.lit(None).cast("string")
-    top = spark.range(1, numPartitions=1).select(
-        F.nullif(F.lit(""), nothing).alias("folder"), nothing.alias("name")
-    )
-    entries = "folder string, name string"
-    return (
-        top.mapInArrow(lister(recursive=False), entries)
-        .repartition(spark.sparkContext.defaultParallelism, "folder", "name")
-        .mapInArrow(lister(recursive=True), entries)
-        .select("name")
-    )
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The `path` of each file in a folder or below it. Each task lists its share of subfolders."""
+    entry = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
 
+    def entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
+        return pa.record_batch([[e.path for e in found], [e.is_file for e in found]], entry)
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (rid, html) per page file in the folder or below it; other files are ignored.
+    def list_top(batches: Batches) -> Batches:
+        system, root = _open_folder(uri)
+        for _ in batches:
+            yield entries(system.get_file_info(fs.FileSelector(root)))
 
-    Spark's file sources pass over empty files. An empty page is still a download, so those are
-    listed separately.
-    """
-    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_name").alias("name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
-    )
-    empty = _empty_files(spark, Files(spark, folder).qualified(folder)).withColumn("html", F.lit(""))
-    rid = F.when(F.col("name").rlike(PAGE_NAME), F.col("name").try_cast("bigint"))
-    return filled.unionByName(empty).select(rid.alias("rid"), "html").dropna(subset="rid")
+    def list_below(batches: Batches) -> Batches:
+        system, _ = _open_folder(uri)
+        for batch in batches:
+            yield batch
+            for subfolder in (row["path"] for row in batch.to_pylist() if not row["is_file"]):
+                yield entries(system.get_file_info(fs.FileSelector(subfolder, recursive=True)))
+
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string, is_file boolean")
+    shares = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    return shares.mapInArrow(list_below, top.schema).where("is_file").select("path")
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (rid, html) per page file in the folder or below it; other files are ignored."""
+    uri = Files(spark, folder).qualified(folder)
+
+    def read(batches: Batches) -> Batches:
+        system, _ = _open_folder(uri)
+
+        def content(path: str) -> bytes:
+            with system.open_input_file(path) as file:
+                return file.read()
+
+        for batch in batches:
+            for start in range(0, len(batch), PAGES_PER_BATCH):
+                some = batch.slice(start, PAGES_PER_BATCH)
+                contents = pa.array(map(content, some["path"].to_pylist()), pa.binary())
+                yield pa.record_batch({"rid": some["rid"], "content": contents})
+
+    rid = F.regexp_extract("path", PAGE_NAME, 1).try_cast("bigint")
+    named = _list_files(spark, uri).withColumn("rid", rid).dropna(subset="rid")
+    shares = named.repartition(spark.sparkContext.defaultParallelism, "rid")
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    return shares.mapInArrow(read, "rid bigint, content binary").select("rid", html.alias("html"))
 
 
 # These helpers travel with their tasks, so executors need not have this package installed.

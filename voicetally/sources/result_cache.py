@@ -32,17 +32,18 @@ class ResultCache:
 
         Requests have a `request_id`, a `cache_key`, and an `analysis` that is equal wherever the
         result is. `compute` gets one request for each missing analysis, and returns the result
-        rows under its `request_id`.
+        rows under its `request_id`. It is not called if nothing is missing.
         """
         missing = materialize(join_lookup(requests, self.entries.read(), ["cache_key"], "anti"))
         if missing.isEmpty():
             return 0
-        chosen = missing.groupBy("analysis").agg(F.min("request_id").alias("computed_for"))
-        fill = F.lit(uuid.uuid4().hex)
-        results = compute(missing.join(chosen, F.expr("request_id = computed_for"), "semi"))
-        self.results.append(results.withColumns({"fill": fill, "computed_for": "request_id"}))
-        entries = join_lookup(missing.select("cache_key", "analysis").distinct(), chosen, ["analysis"])
-        return self.entries.append(entries.withColumn("fill", fill))
+        first = F.min_by(F.struct(*missing.columns), "request_id").alias("first")
+        chosen = materialize(missing.groupBy("analysis").agg(first).select("first.*"))
+        result_id = {"fill": F.lit(uuid.uuid4().hex), "computed_for": F.col("request_id")}
+        self.results.append(compute(chosen).withColumns(result_id))
+        keys = missing.select("cache_key", "analysis").distinct()
+        entries = join_lookup(keys, chosen.select("analysis", "request_id"), ["analysis"])
+        return self.entries.append(entries.withColumns(result_id))
 
     def locate(self, requests: DataFrame) -> DataFrame:
         """The requests that have an entry, with the columns that name their result."""
@@ -51,4 +52,6 @@ class ResultCache:
     def serve(self, requests: DataFrame) -> DataFrame:
         """The stored result rows of each request, under its `request_id`."""
         wanted = self.locate(requests).select("request_id", *RESULT_ID.names)
-        return join_lookup(self.results.read(), wanted, RESULT_ID.names).drop(*RESULT_ID.names)
+        results = self.results.read()
+        served = join_lookup(results, wanted, RESULT_ID.names)
+        return served.select("request_id", *results.drop(*RESULT_ID.names).columns)

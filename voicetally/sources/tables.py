@@ -1,16 +1,21 @@
 """Stored tables whose changes appear whole or not at all.
 
 Spark's own overwrite deletes the old files before the new ones exist, and a stopped append
-leaves half its rows behind. Here every write goes to a folder of its own and only counts once a
-small version file lists it. Nothing is deleted, so a reader keeps the version it started with.
-Each table has one writer at a time.
+leaves half its rows behind. So here Spark writes each change to a folder of its own, which only
+counts once a small version file lists it:
+
+    <table>/data/<folder>/part-*.parquet
+    <table>/versions/0000000001.json
+
+Nothing is deleted, so a reader keeps the version it started with. A table has one writer at a
+time; a second one that started from the same version fails instead of undoing the first.
 """
 
 import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +50,8 @@ class Table:
     declares further columns that are kept when the written rows have them.
     """
 
-    file_format = "parquet"
-    options: dict[str, str] = {}
+    file_format: ClassVar[str] = "parquet"
+    options: ClassVar[dict[str, str]] = {}
 
     def __init__(
         self,
@@ -65,6 +70,7 @@ class Table:
 
     def version(self) -> Version:
         """The newest version, also if another process wrote it."""
+        # Versions have no gaps, so doubling strides find the last without listing them all.
         number, stride = self._latest.number, 1
         while stride:
             if self.files.exists(self._version_file(number + stride)):
@@ -72,7 +78,7 @@ class Table:
             else:
                 stride //= 2
         if number != self._latest.number:
-            self._latest = Version(**json.loads(self.files.read_text(self._version_file(number))))
+            self._latest = self._load_version(number)
         return self._latest
 
     def exists(self) -> bool:
@@ -83,9 +89,15 @@ class Table:
         return mark is not None and self.version().marks.get(mark.writer, -1) >= mark.step
 
     def locations(self) -> list[str]:
-        """The folders that hold the current rows."""
+        """The folders that hold the current rows, for any program that reads their format."""
         return [self._locate(folder) for folder in self.version().folders]
 
+    def unused_locations(self) -> list[str]:
+        """The folders of replaced rows and stopped writes. They may go once no job is running."""
+        used = set(self.locations())
+        present = (f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data"))
+        return [location for location in present if location not in used]
+
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist. Later writes do not show."""
         return self._scan(self.locations(), self.schema)
@@ -93,6 +105,17 @@ class Table:
     def read_with_provenance(self) -> DataFrame:
         return self._scan(self.locations(), StructType([*self.schema, *self.provenance]))
 
+    def read_marked(self) -> tuple[DataFrame, Mark]:
+        """All rows, and the mark for a write that derives from them."""
+        return self._read_after(Version())
+
+    def read_new(self, follower: "Table") -> tuple[DataFrame, Mark]:
+        """The rows appended since `follower` was last written under a mark of this table.
+
+        Writing what follows from them under the returned mark takes them in, exactly once.
+        """
+        return self._read_after(self._load_version(follower.version().marks.get(self.name, 0)))
+
     def create(self, initial_files: str | None = None) -> None:
         """Create the table unless it exists.
 
@@ -104,44 +127,30 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Add rows and return their number; 0 if `mark` was written before."""
-        return 0 if self.has(mark) else self._change(rows, mark, keep=True)
+        return 0 if self.has(mark) else self._write(rows, mark, keep_old=True)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Swap in new rows, which may derive from the old, and return their number."""
-        return self._change(rows, mark, keep=False)
-
-    def end_mark(self) -> Mark:
-        """The mark of a write elsewhere that has taken in all that was appended here so far."""
-        return Mark(self.name, len(self.version().folders))
-
-    def unseen(self, log: "Table") -> tuple[DataFrame, Mark]:
-        """The rows that an append-only table has gained since this one last took from it.
-
-        Writing what follows from them under the returned mark takes them, exactly once.
-        """
-        mark = log.end_mark()
-        seen = self.version().marks.get(mark.writer, 0)
-        return log._scan(log.locations()[seen : mark.step], log.schema), mark
-
-    def _change(self, rows: DataFrame, mark: Mark | None, keep: bool) -> int:
-        before = self.version()
-        folder = self._new_folder()
-        written = Observation()
-        counted = self._conform(rows).observe(written, F.count("*").alias("rows"))
+        return self._write(rows, mark, keep_old=False)
+
+    def _read_after(self, earlier: Version) -> tuple[DataFrame, Mark]:
+        now, seen = self.version(), len(earlier.folders)
+        if now.folders[:seen] != earlier.folders:
+            raise RuntimeError(f"{self.path} was replaced; rebuild the tables that follow it")
+        appended = [self._locate(folder) for folder in now.folders[seen:]]
+        return self._scan(appended, self.schema), Mark(self.name, now.number)
+
+    def _write(self, rows: DataFrame, mark: Mark | None, keep_old: bool) -> int:
+        before, folder, observed = self.version(), self._new_folder(), Observation()
+        counted = self._conform(rows).observe(observed, F.count("*").alias("rows"))
         counted.write.options(**self.options).save(self._locate(folder), self.file_format)
-        self._publish(before, [*(before.folders if keep else []), folder], mark)
-        return written.get["rows"]
+        self._publish(before, [*before.folders, folder] if keep_old else [folder], mark)
+        return observed.get["rows"]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         columns = [*self.schema, *(column for column in self.provenance if column.name in given)]
-        return rows.select(*map(self._checked, columns))
-
-    def _checked(self, column: StructField) -> Column:
-        value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
-        if not column.nullable:
-            value = f"coalesce({value}, raise_error('required column {column.name} is null'))"
-        return F.expr(f"{value} AS `{column.name}`")
+        return rows.select(*map(_checked, columns))
 
     def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
         if not locations:
@@ -150,11 +159,16 @@ class Table:
         return self.spark.read.load(locations, self.file_format, schema, **self.options)
 
     def _publish(self, before: Version, folders: list[str], mark: Mark | None = None) -> None:
-        marks = before.marks | dict([mark] if mark else [])
+        marks = before.marks | ({mark.writer: mark.step} if mark else {})
         after = Version(before.number + 1, folders, marks, self.schema.jsonValue())
         self.files.publish_text(self._version_file(after.number), json.dumps(asdict(after)))
         self._latest = after
 
+    def _load_version(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self.files.read_text(self._version_file(number))))
+
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
@@ -165,6 +179,13 @@ class Table:
         return f"{self.path}/versions/{number:010d}.json"
 
 
+def _checked(column: StructField) -> Column:
+    value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
+    if not column.nullable:
+        value = f"coalesce({value}, raise_error('required column {column.name} is null'))"
+    return F.expr(f"{value} AS `{column.name}`")
+
+
 class KeyedTable(Table):
     """A table into which changes are merged by key.
 
@@ -201,15 +222,6 @@ class KeyedTable(Table):
             self.replace(self.fold(super().read().unionByName(changes)), mark)
 
 
-def sum_by(*keys: str) -> Transform:
-    """The fold of a table of counters: all other columns add up per key."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
-
-    return fold
-
-
 def describe_columns(table: Table) -> DataFrame:
     """One row per stored column: its type, whether it is required, its nulls, the table's size."""
     stored = StructType.fromJson(table.version().schema)

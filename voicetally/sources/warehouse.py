@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voicetally import schemas
-from voicetally.operators.aggregate import join_parts, with_length
+from voicetally.operators.aggregate import whole_groups
+from voicetally.operators.recipients import current_rows
 from voicetally.session import configure
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.page_archive import PageArchive
@@ -16,23 +17,23 @@ from voicetally.sources.tables import KeyedTable, Table, Transform
 
 
 class AggregateTable(Table):
-    """The concatenated answers per group.
+    """The concatenated answers per group, in parts whose size is bounded however a group grows.
 
-    `read` gives the stored parts, whose size is bounded however large a group grows. Appending
-    parts inserts new groups and extends old ones without rewriting any text.
+    Appending parts inserts new groups and extends old ones without rewriting any text.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.AGGREGATE_PARTS)
 
-    def read_groups(self) -> DataFrame:
-        """One row per group, with its whole text."""
+    def read(self) -> DataFrame:
+        """The stored parts. After an append, any of them may be one of several for its group."""
         locations = self.locations()
         parts = self._scan(locations, self.schema)
-        if len(locations) > 1:
-            return with_length(join_parts(parts))
-        whole = parts.where(~F.col("partial")).drop("partial")
-        return with_length(whole.unionByName(join_parts(parts.where("partial"))))
+        return parts.withColumn("partial", F.lit(True)) if len(locations) > 1 else parts
+
+    def read_groups(self) -> DataFrame:
+        """One row per group, with its whole text."""
+        return whole_groups(self.read())
 
 
 class Warehouse:
@@ -97,3 +98,13 @@ class Warehouse:
     def quarantine(self) -> Table:
         """Records that could not be loaded, as they came and with the reason."""
         return self.table("quarantine", schemas.QUARANTINE)
+
+    @cached_property
+    def live_recipients(self) -> KeyedTable:
+        """Each recipient's newest snapshot among those that streams have brought."""
+        return self.keyed_table("live/recipients", schemas.RECIPIENTS, fold=current_rows)
+
+    @cached_property
+    def live_quarantine(self) -> KeyedTable:
+        """The streamed pages that could not be loaded, each once however often it arrived."""
+        return self.keyed_table("live/quarantine", schemas.QUARANTINE, lambda rows: rows.distinct())

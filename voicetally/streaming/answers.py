@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from voicetally import schemas
 from voicetally.models import sentiment
 from voicetally.models.classifier import Classifier
+from voicetally.operators.joins import sum_by
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import DictionaryTagger
 from voicetally.operators.word_counts import count_word_classes
 from voicetally.plans import aggregates
 from voicetally.schemas import BIGINT, STRING, table_schema
 from voicetally.sources.scratch import materialize
-from voicetally.sources.tables import Mark, sum_by
+from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
 from voicetally.streaming.runner import StreamJob
 
@@ -27,11 +28,15 @@ SCORED_ANSWERS = table_schema(
 
 
 def aggregate_refresh(warehouse: Warehouse, stop_words: StopWords) -> StreamJob:
-    """Merge arriving answers into the aggregate, with recipients and genders as they are now."""
+    """Store arriving answers and merge them into the aggregate.
+
+    Recipients and genders are taken as they are when the job is made.
+    """
     profiles = materialize(aggregates.stored_profiles(warehouse))
 
     def store(responses: DataFrame, mark: Mark) -> None:
-        warehouse.aggregate.append(aggregates.aggregate_parts(responses, profiles, stop_words), mark)
+        warehouse.responses.append(responses, mark)
+        aggregates.catch_up(warehouse, stop_words, profiles)
 
     return StreamJob(schemas.RESPONSES, store, warehouse.aggregate.read_groups)
 
@@ -40,8 +45,11 @@ def word_class_counts(
     warehouse: Warehouse, stop_words: StopWords, tagger: DictionaryTagger
 ) -> StreamJob:
     """Keep running counts of nouns, verbs and adjectives per survey year."""
-    fold = sum_by("year", "word_class", "word")
-    counts = warehouse.keyed_table("live/word_class_counts", WORD_CLASS_COUNTS, fold)
+    counts = warehouse.keyed_table(
+        "live/word_class_counts",
+        WORD_CLASS_COUNTS,
+        fold=lambda rows: sum_by(rows, "year", "word_class", "word"),
+    )
 
     def store(responses: DataFrame, mark: Mark) -> None:
         counts.merge(count_word_classes(responses, stop_words, tagger, ["year"]), mark)
@@ -49,9 +57,8 @@ def word_class_counts(
     return StreamJob(schemas.RESPONSES, store, counts.read)
 
 
-def sentiment_scores(warehouse: Warehouse, model_path: str) -> StreamJob:
-    """Label each arriving answer with the stored sentiment model."""
-    model = Classifier.load(warehouse.spark, model_path)
+def sentiment_scores(warehouse: Warehouse, model: Classifier) -> StreamJob:
+    """Label each arriving answer with a sentiment model."""
     scored = warehouse.table("live/scored_answers", SCORED_ANSWERS)
 
     def store(responses: DataFrame, mark: Mark) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from voicetally import schemas
 from voicetally.functions.times import is_month_end, utc_hour
 from voicetally.operators import pages
-from voicetally.operators.recipients import current_rows
+from voicetally.operators.joins import sum_by
 from voicetally.schemas import BIGINT, STRING, TIMESTAMP, table_schema
-from voicetally.sources.tables import Mark, sum_by
+from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
 from voicetally.streaming.runner import StreamJob
 
@@ -27,7 +27,10 @@ HEALTH_FIGURES = {
     "unknown_error": "unknown_errors",
 }
 FETCH_HEALTH = table_schema(
-    hour_start=TIMESTAMP, **dict.fromkeys(("fetches", *HEALTH_FIGURES.values(), "html_bytes"), BIGINT)
+    hour_start=TIMESTAMP,
+    fetches=BIGINT,
+    **dict.fromkeys(HEALTH_FIGURES.values(), BIGINT),
+    html_bytes=BIGINT,
 )
 
 
@@ -45,14 +48,13 @@ def page_ingest(warehouse: Warehouse) -> StreamJob:
     the newest loadable details. So taking in a page again changes nothing.
     """
     responses = warehouse.keyed_table("live/responses", PAGE_ANSWERS, _earliest_surveys)
-    recipients = warehouse.keyed_table("live/recipients", schemas.RECIPIENTS, current_rows)
-    quarantine = warehouse.keyed_table("live/quarantine", schemas.QUARANTINE, lambda r: r.distinct())
 
     def store(read: DataFrame, mark: Mark) -> None:
         profiles = read.where("kind = 'profile'")
         responses.merge(pages.answers(pages.sections(profiles)), mark)
-        recipients.merge(pages.details(profiles).where("loadable"), mark)
-        quarantine.merge(pages.unusable_pages(read).union(pages.unloadable_details(profiles)), mark)
+        warehouse.live_recipients.merge(pages.details(profiles).where("loadable"), mark)
+        rejected = pages.unusable_pages(read).union(pages.unloadable_details(profiles))
+        warehouse.live_quarantine.merge(rejected, mark)
 
     return StreamJob(schemas.RAW_PAGES, store, responses.read, prepare=pages.read_pages)
 
@@ -63,7 +65,9 @@ def fetch_health(warehouse: Warehouse) -> StreamJob:
     A download counts once however late it is repeated, so its key stays in the stream's state
     and there is no watermark.
     """
-    figures = warehouse.keyed_table("live/fetch_health", FETCH_HEALTH, sum_by("hour_start"))
+    figures = warehouse.keyed_table(
+        "live/fetch_health", FETCH_HEALTH, fold=lambda rows: sum_by(rows, "hour_start")
+    )
 
     def first_sightings(fetches: DataFrame) -> DataFrame:
         sized = fetches.withColumn("html_bytes", F.coalesce(F.octet_length("html"), F.lit(0)))
@@ -71,7 +75,7 @@ def fetch_health(warehouse: Warehouse) -> StreamJob:
         return kinds.dropDuplicates(pages.FETCH)
 
     def store(fetches: DataFrame, mark: Mark) -> None:
-        counts = {name: (F.col("kind") == kind).cast("int") for kind, name in HEALTH_FIGURES.items()}
+        counts = {name: F.expr(f"int(kind = '{kind}')") for kind, name in HEALTH_FIGURES.items()}
         hourly = {"hour_start": utc_hour("fetched_at"), "fetches": F.lit(1)}
         figures.merge(fetches.withColumns(hourly | counts), mark)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from voicetally import schemas
 from voicetally.operators import payloads
-from voicetally.operators.recipients import current_rows
 from voicetally.plans import loads
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
@@ -31,5 +30,5 @@ def payload_load(warehouse: Warehouse) -> StreamJob:
 
 def recipient_upsert(warehouse: Warehouse) -> StreamJob:
     """Keep each recipient's newest snapshot, in whatever order the snapshots arrive."""
-    recipients = warehouse.keyed_table("live/recipients", schemas.RECIPIENTS, current_rows)
+    recipients = warehouse.live_recipients
     return StreamJob(schemas.RECIPIENTS, recipients.merge, recipients.read)

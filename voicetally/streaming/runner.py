@@ -48,12 +48,12 @@ class StreamJob:
             rows = materialize(batch) if self.prepare else batch
             self.store(rows, Mark(f"stream {stream_id}", batch_id))
 
-        stream = spark.readStream.load(
-            inbox, "parquet", self.schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
-        writer = (self.prepare(stream) if self.prepare else stream).writeStream
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        arriving = reader.parquet(inbox, recursiveFileLookup=True)
+        stream = self.prepare(arriving) if self.prepare else arriving
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.foreachBatch(store_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+        writer = stream.writeStream.foreachBatch(store_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)
 
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Send all rows of an existing table through the stream, and return the result.
