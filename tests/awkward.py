@@ -135,7 +135,7 @@ def raw_pages() -> list[dict]:
         15: page(section("payment_0"), ENROLLED, '<a href="#payment_5">5</a>'),
         16: page(*(section(f"payment_{n}", time) for n, time in enumerate(TIMES, 1))),
         17: page(*(section(f"payment_{n}", amount=a) for n, a in enumerate(AMOUNTS, 1)), ENROLLED),
-        18: page(section("payment_1", answers=["x", "", "z"]), section("enrollment", answers=["y"])),
+        18: page(section("payment_1", answers=["x", "", "z"]), section("enrollment", answers=[""])),
         19: page(section("payment_1", prompts=[]), section("enrollment", answers=[])),
         20: TANGLED,
         21: page(section("payment_1", None), name="Chidi"),
@@ -397,7 +397,7 @@ def tagged_sentences() -> list[dict]:
     def tagged(text):
         return [dict(zip(("word", "tag"), item.split("/"), strict=True)) for item in text.split()]
 
-    odd = [None, {"word": None, "tag": "NN"}, {"word": "goat", "tag": None}, {"word": "", "tag": "X"}]
+    odd = [None, {"word": None, "tag": "NN"}, {"word": "goat", "tag": None}, *tagged("/X")]
     sentences = [tagged("We/PRP farm/VBP ./."), tagged("a/DT farm/NN"), None, [], odd, odd]
     return [{"sentence_id": n - 5, "tokens": sentences[n % 6]} for n in range(30)]
 
@@ -411,7 +411,10 @@ def rated_answers() -> list[dict]:
         ("odd label", "Positive"),
         (ODD_TEXTS[8], "neutral"),
     ]
-    return [{"rating_id": n, "response": r, "sentiment": s} for n, (r, s) in enumerate(ratings * 20)]
+    return [
+        {"rating_id": number, "response": response, "sentiment": sentiment}
+        for number, (response, sentiment) in enumerate(ratings * 20)
+    ]
 
 
 def tables() -> dict[str, list[dict]]:

@@ -6,8 +6,8 @@ from collections import defaultdict
 import regex
 
 GROUP = ("gender", "campaign", "payment", "usdollar", "question")
-RECIPIENT = tuple("recipient_id name age country occupation completed campaign last_updated".split())
-RESPONSE = tuple("response_id recipient_id year payment usdollar localfx question response".split())
+RECIPIENT = "recipient_id name age country occupation completed campaign last_updated".split()
+RESPONSE = "response_id recipient_id year payment usdollar localfx question response".split()
 
 
 def md5(text):

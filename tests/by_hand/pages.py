@@ -84,7 +84,8 @@ def kind(source):
         return "request_error"
     if NOTICE in html.unescape(source):
         return "no_profile"
-    return "unknown_error" if None in pick(facts(source), "name", "campaign").values() else "profile"
+    required = pick(facts(source), "name", "campaign")
+    return "unknown_error" if None in required.values() else "profile"
 
 
 def fetches(tables):
@@ -126,7 +127,7 @@ def year_before(moment, unit, quantity):
 
 
 def read_time(text, legacy):
-    units = ["year", "month", "day", "hour"] if legacy else "year month week day hour minute".split()
+    units = ("year month day hour" if legacy else "year month week day hour minute").split()
     digits = re.search("[1-9]+" if legacy else "[0-9]+", text)
     if digits:
         quantity = int(digits[0]) if len(digits[0]) <= 3 else None
@@ -241,7 +242,8 @@ def page_changes(tables):
 
 def missing_detail_report(tables):
     flags = ("no_age", "no_country", "no_occupation", "bad_age", "completed")
-    for campaign, rows in group(map(details, profiles(newest(tables).values())), "campaign").items():
+    current = map(details, profiles(newest(tables).values()))
+    for campaign, rows in group(current, "campaign").items():
         counts = {flag: sum(row[flag] for row in rows) for flag in flags}
         yield {"campaign": campaign, "profiles": len(rows)} | counts
 

@@ -18,19 +18,30 @@ COLUMNS = {"recipients": RECIPIENT, "responses": RESPONSE}
 OPTIONAL = ("age", "occupation", "usdollar", "localfx")
 NUMBERS = ("recipient_id", "age", "year", "payment", "usdollar", "localfx")
 TYPES = dict.fromkeys(NUMBERS, "bigint") | {"completed": "boolean", "last_updated": "timestamp"}
+BROKEN = object()
 
 
-def json_object(body):
+def json_value(body):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        value = json.loads(body or "", parse_constant=refuse)
+        return json.loads(body or "", parse_constant=refuse)
     except ValueError:
-        return None
+        return BROKEN
+
+
+def json_object(body):
+    value = json_value(body)
     return value if isinstance(value, dict) else None
 
 
+def reply_fault(body):
+    if json_value(body) is BROKEN:
+        return "bad_json" if body else "no_body"
+    return None if isinstance((json_object(body) or {}).get("personalNames"), list) else "no_list"
+
+
 def typed(value, column):
     """The value as its column holds it; None if it does not fit."""
     match TYPES.get(column, "string"), value:

@@ -1,7 +1,7 @@
 """Ingests and monthly updates, one id and one month at a time."""
 
 import calendar
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 from tests.by_hand import basics, pages, records
@@ -147,6 +147,23 @@ def ingest_dry_run(tables):
             yield blank | pick(row, *RESPONSE, "section", "item_no") | {"target": "responses"}
 
 
+def quarantine_report(tables):
+    times = defaultdict(list)
+    for row in map(pages.details, sent_pages(tables)):
+        if not row["loadable"]:
+            fault = ("missing_field", "country") if row["no_country"] else ("bad_type", "age")
+            times["page", "recipients", *fault].append(row["last_updated"])
+    for row in records.payload_validation(tables):
+        if row["status"] != "ok":
+            times["payload", row["target"], row["status"], row["field"]].append(row["queued_at"])
+    for row in tables["gender_replies"]:
+        if reason := records.reply_fault(row["body"]):
+            times["reply", "name_genders", reason, None].append(row["received_at"])
+    for key, found in times.items():
+        span = {"records": len(found), "first_received": min(found), "last_received": max(found)}
+        yield dict(zip(("source", "target", "reason", "field"), key, strict=True)) | span
+
+
 def archive_replay(tables):
     state, completed = {"recipients": [], "responses": []}, {}
     for month, bundle in pages.archived(tables).items():
@@ -180,7 +197,8 @@ def monthly_update_keep_genders(tables):
 
 
 def overview(tables):
-    current, answers = current_rows(tables["recipients"]), group(tables["responses"], "recipient_id")
+    current = current_rows(tables["recipients"])
+    answers = group(tables["responses"], "recipient_id")
     genders = {row["name"]: row["gender"] for row in tables["name_genders"]}
     for rid in {*current, *answers}:
         row = current.get(rid, dict.fromkeys(RECIPIENT))

@@ -1,13 +1,17 @@
 """The session and the input folders. TEST_DATA_DIR holds the folders sf0.001, sf0.01 and sf0.1."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
-from tests.helpers import write_tables
+from tests.helpers import read_tables, write_tables
 from voicetally import build_session
+from voicetally.operators.stop_words import StopWords
+from voicetally.operators.tagging import DictionaryTagger
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.warehouse import Warehouse
 
@@ -17,8 +21,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's zone, so the tests use one far from UTC.
@@ -40,17 +46,49 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
-@pytest.fixture(scope="session", params=["awkward", "sf0.01"])
+@pytest.fixture(scope="module", params=["awkward", "sf0.01"])
 def folder(request, awkward_folder, data_dir) -> str:
     """Each input folder that the queries are checked on."""
     return awkward_folder if request.param == "awkward" else str(data_dir / request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> Iterator[dict[Callable, Future]]:
+    """The coming result, as an Arrow table, of each `query` that the module's tests take.
+
+    On small tables a query keeps few cores busy, so they all run side by side.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    wanted = (test.callspec.params["query"] for test in tests if "results" in test.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        query: pool.submit(lambda run: run(spark, folder).toArrow(), query)
+        for query in dict.fromkeys(wanted)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def inputs(spark, awkward_folder) -> Inputs:
     return Inputs(spark, awkward_folder)
 
 
+@pytest.fixture(scope="session")
+def tables(awkward_folder) -> dict[str, list[dict]]:
+    """The rows of `inputs`."""
+    return read_tables(awkward_folder)
+
+
+@pytest.fixture(scope="session")
+def stop_words(inputs) -> StopWords:
+    return StopWords(inputs["stop_words"])
+
+
+@pytest.fixture(scope="session")
+def tagger(inputs) -> DictionaryTagger:
+    return DictionaryTagger(inputs["word_tags"])
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""

@@ -1,15 +1,19 @@
-"""Reading, writing and comparing small tables."""
+"""Reading, writing and comparing small tables, and stopping jobs halfway."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from voicetally.sources.files import Files
 from voicetally.sources.inputs import INPUT_SCHEMAS
 
 
@@ -22,19 +26,24 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows with the schema of an input table."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[table])))
+
+
 @cache
 def read_tables(folder: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_SCHEMAS}
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
+def rows_of(rows: DataFrame) -> list[dict]:
     """The rows as dicts, with times in UTC."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
 
 
-def column(frame: DataFrame, name: str) -> list:
+def column(rows: DataFrame, name: str) -> list:
     """The sorted values of one column."""
-    return sorted(row[name] for row in rows_of(frame))
+    return sorted(row[name] for row in rows_of(rows))
 
 
 def _comparable(name: str, value, any_order: bool):
@@ -44,10 +53,11 @@ def _comparable(name: str, value, any_order: bool):
 
 
 def assert_same_rows(
-    actual: DataFrame, expected: Iterable[dict] | DataFrame, any_order: bool = True
+    actual: DataFrame | pa.Table, expected: Iterable[dict] | DataFrame, any_order: bool = True
 ) -> None:
     """Compare on the columns of `actual`. With `any_order`, joined answers may be shuffled."""
-    names = actual.columns
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    names = actual.column_names
 
     def in_order(rows: Iterable[dict]) -> list[list]:
         values = [[_comparable(name, row[name], any_order) for name in names] for row in rows]
@@ -57,13 +67,52 @@ def assert_same_rows(
         both_floats = isinstance(one, float) and isinstance(other, float)
         return math.isclose(one, other, rel_tol=1e-9) if both_floats else one == other
 
-    got = in_order(rows_of(actual))
+    got = in_order(actual.to_pylist())
     wanted = in_order(rows_of(expected) if isinstance(expected, DataFrame) else expected)
     for got_row, wanted_row in zip(got, wanted, strict=False):
         assert all(map(same, got_row, wanted_row)), f"{names}: {got_row} is not {wanted_row}"
     assert len(got) == len(wanted)
 
 
+@contextmanager
+def stopped_at(table: str) -> Iterator[None]:
+    """Make the job inside stop when it has written rows for `table` but not yet published them."""
+    publish = Files.publish_text
+
+    def publish_or_stop(files: Files, path: str, text: str) -> None:
+        if f"/{table}/versions/" in path:
+            raise OSError("stopped by the test")
+        publish(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "publish_text", publish_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the code inside."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after a `collect`, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file below a folder with its time of change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -43,6 +43,7 @@ WORKED_OUT_IN = {
         updates.ingest_incremental,
         updates.ingest_full_reload,
         updates.ingest_dry_run,
+        updates.quarantine_report,
         updates.archive_replay,
         updates.monthly_update,
         updates.monthly_update_keep_genders,
@@ -83,7 +84,7 @@ WORKED_OUT_IN = {
         for query in queries
     ],
 )
-def test_query_matches_brute_force(spark, folder, query, brute_force):
+def test_query_matches_brute_force(results, folder, query, brute_force):
     expected = list(brute_force(read_tables(folder)))
     assert expected
-    assert_same_rows(query(spark, folder), expected)
+    assert_same_rows(results[query].result(), expected)

@@ -21,12 +21,12 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, folder, query, sql):
+def test_query_matches_sql(results, folder, query, sql):
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = database.sql(sql).to_arrow_table()
-    actual = query(spark, folder)
+    actual = results[query].result()
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected.to_pylist(), any_order=False)
