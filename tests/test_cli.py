@@ -52,11 +52,11 @@ def test_from_downloaded_files_to_word_counts_and_back(spark, run, places, wareh
     assert_same_rows(rebuilt.responses.read(), warehouse.responses.read())
 
 
-def test_a_record_that_was_streamed_is_not_loaded_again(run, places, warehouse, inputs, tmp_path):
-    inputs["load_payloads"].write.parquet(str(tmp_path / "inbox"))
-    handled = run("stream", "payloads", tmp_path / "inbox", *places).count()
+def test_batch_loads_and_streams_share_their_records(run, places, warehouse, inputs, tmp_path):
+    handled = sum(column(run("load", *places), "count"))
     stored = warehouse.responses.read().count()
-    assert sum(column(run("load", *places), "count")) == handled
+    inputs["load_payloads"].write.parquet(str(tmp_path / "inbox"))
+    assert run("stream", "payloads", tmp_path / "inbox", *places).count() == handled
     assert warehouse.responses.read().count() == stored > 0
 
 

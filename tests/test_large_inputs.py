@@ -68,6 +68,16 @@ def test_large_groups_are_stored_in_bounded_parts(spark, warehouse, inputs, tabl
     assert_same_rows(warehouse.aggregate.read_groups(), expected)
 
 
+def test_a_retried_task_deals_its_answers_to_the_same_parts(spark, stop_words):
+    def parts(answers):
+        responses = frame(spark, "responses", answers).coalesce(1)
+        joined = responses.withColumns({"gender": F.lit("female"), "campaign": F.lit("Lump Sum")})
+        return aggregate.build_parts(joined, stop_words, aggregate.plan_parts(responses, 100))
+
+    answers = [answer(0, f"goat {n % 70}") for n in range(100)]
+    assert_same_rows(parts(answers[::-1]), parts(answers))
+
+
 @pytest.mark.parametrize("part_bytes", [1, 12])
 def test_the_legacy_aggregate_glues_words_across_parts(spark, inputs, stop_words, part_bytes):
     dice = random.Random(5)

@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import column, rows_of, sql_settings, stopped_at
 from voicetally.operators.joins import sum_by
 from voicetally.schemas import BIGINT, STRING, table_schema
-from voicetally.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from voicetally.scratch import SHARED_FOLDER_SETTING, materialize
 from voicetally.sources.tables import KeyedTable, Mark, Table
 from voicetally.sources.warehouse import Warehouse
 

@@ -4,7 +4,9 @@
 good record from a bad one. Going through VARIANT keeps each value's JSON type visible.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -12,34 +14,34 @@ INTEGER_TEXT = r"\A-?[0-9]+\z"
 UTC_TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z\z"
 
 
-def parse_document(body: Column) -> Column:
-    """The text as a VARIANT, or null unless it is exactly one well-formed JSON value.
+def with_document(rows: DataFrame, column: str) -> DataFrame:
+    """Add `document`: the text as a VARIANT, or null unless it is exactly one JSON value.
 
-    The parser stops after the first value. So the text is wrapped in a list that ends with its
-    own checksum: if that turns up as the second item, nothing followed the first.
+    The parser stops after the first value. So the text is wrapped in a list that ends with a
+    random token: if that turns up as the second item, nothing followed the first.
     """
-    checksum = F.md5(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), checksum, F.lit('"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == checksum
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    token = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{token}"]')))
+    is_whole = F.try_variant_get("wrapped", "$[1]", "string") == token
+    document = F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "variant"))
+    return rows.withColumn("wrapped", wrapped).withColumn("document", document).drop("wrapped")
 
 
-def is_object(value: Column) -> Column:
-    """Whether a VARIANT is a JSON object; false for null."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+def members(value: Column | str) -> Column:
+    """A VARIANT's members as a map from name to VARIANT; null unless it is a JSON object."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def is_absent(record: Column, name: str) -> Column:
-    """Whether an object lacks the member or has null for it."""
-    return F.try_variant_get(record, f"$.{name}", "string").isNull()
+def is_absent(value: Column) -> Column:
+    """Whether a member is missing or JSON's null."""
+    return value.isNull() | F.is_variant_null(value)
 
 
-def member(record: Column, name: str, kind: DataType) -> Column:
-    """An object's member as a value of `kind`; null if it is absent or does not fit.
+def typed(value: Column, kind: DataType) -> Column:
+    """A VARIANT as a value of `kind`; null if it is absent or does not fit.
 
     The only conversions are from strings of digits to bigint and from ISO text to timestamp.
     """
-    value = F.try_variant_get(record, f"$.{name}", "variant")
     json_type = F.schema_of_variant(value)
     text = value.try_cast("string")
     match kind.simpleString():

@@ -120,16 +120,17 @@ def outline(page: Column, selectors: dict[str, Selector], notice: str) -> Column
     A div is (start, end, closed, value). It lies inside another if its start is between the
     other's start and end. Null for a null page.
     """
-    fields = ", ".join(f"{name}: {_DIVS}" for name in selectors)
+    fields = [*(f"{name}: {_DIVS}" for name in selectors), "has_notice: boolean"]
     div = pa.struct({"start": "int32", "end": "int32", "closed": "bool", "value": "string"})
     result = pa.struct({name: pa.list_(div) for name in selectors} | {"has_notice": pa.bool_()})
 
-    @F.arrow_udf(f"struct<{fields}, has_notice: boolean>")
+    @F.arrow_udf(f"struct<{', '.join(fields)}>")
     def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = DivScanner(selectors)
 
         def scan(source: str) -> dict:
-            return scanner.scan(source) | {"has_notice": notice in _decode(source)}
+            divs = scanner.scan(source) if selectors else {}
+            return divs | {"has_notice": notice in _decode(source)}
 
         for batch in batches:
             yield pa.array([None if s is None else scan(s) for s in batch.to_pylist()], result)

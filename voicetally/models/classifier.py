@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voicetally.scratch import materialize
 from voicetally.sources.files import Files
 
 # Features are hashed, so the model that goes to every task has this size for any training set.
@@ -50,7 +51,7 @@ class Classifier:
             training = _hashed(examples, features).select("features", index.alias("label"))
             regression = LogisticRegression(maxIter=MAX_ITERATIONS, standardization=False)
             regression.setRegParam(penalty / sum(counts.values()))
-            regression.fit(training).save(f"{path}/{folder}")
+            regression.fit(materialize(training)).save(f"{path}/{folder}")
         description = json.dumps({"labels": labels, "folder": folder})
         Files(spark, path).publish_text(f"{path}/{DESCRIPTION}", description)
         return cls.load(spark, path)

@@ -10,8 +10,8 @@ SENTIMENTS = ("positive", "neutral", "negative")
 # Every rating whose id is divisible by this is kept out of training, to test the model on.
 HOLD_OUT_EVERY = 5
 PENALTY = 4.0
-# A negation and the rest of its clause.
-NEGATED = rf"(?:\b(?:no|not|never)|n['’]t)\b[^{text.SENTENCE_MARKS}]*"
+# A negation and the rest of its clause. Looking for the "n" first makes the search faster.
+NEGATED = rf"(?=n)(?:\b(?:no|not|never)|n['’]t)\b[^{text.SENTENCE_MARKS}]*"
 
 
 def features(response: str = "response") -> Column:

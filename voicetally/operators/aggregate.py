@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.stop_words import StopWords
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 GROUP = ["gender", "campaign", "payment", "usdollar", "question"]
 SEPARATOR = ","

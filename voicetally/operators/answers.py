@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from voicetally.operators.genders import gender_pairs
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.recipients import current_rows
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 
 def with_details(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voicetally.operators.joins import join_lookup, sum_by
 from voicetally.operators.selections import CELL, match_cells
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 # An audience is named by 128 hash bits of its set of selections, held in two columns.
 AUDIENCE = ["audience_high", "audience_low"]

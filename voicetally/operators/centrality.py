@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voicetally.functions import text
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.stop_words import StopWords
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 DAMPING = 0.85
 ITERATIONS = 20

@@ -14,7 +14,8 @@ from voicetally.functions import text
 from voicetally.operators.joins import join_lookup, sum_by
 from voicetally.operators.ranking import top_per_group
 from voicetally.operators.stop_words import StopWords
-from voicetally.sources.scratch import materialize
+from voicetally.operators.word_counts import count_items
+from voicetally.scratch import materialize
 
 RUN = r"[\p{L}\p{M}0-9']+"
 # Two words form a phrase if their log-likelihood ratio (Dunning, 1993) is above this.
@@ -22,7 +23,7 @@ PHRASE_SCORE = 30
 DEFAULT_MAX_WORDS = 200
 
 
-def _runs(column: str) -> Column:
+def _runs(column: Column | str) -> Column:
     return text.find_all(F.lower(column), RUN)
 
 
@@ -44,14 +45,10 @@ def _term() -> Column:
     return F.expr("if(singulars > 0, stem, stem || 's')")
 
 
-def count_words(texts: DataFrame, column: str, stop_words: StopWords) -> DataFrame:
-    """Like `count_neighbours`, for a cloud without phrases: `next` is always null."""
-    runs = texts.select(F.explode(_runs(column)).alias("run")).groupBy("run").count()
-    words = runs.select(
-        _word("run").alias("word"),
-        F.lit(None).cast("string").alias("next"),
-        F.col("count").alias("occurrences"),
-    )
+def count_words(answers: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Like `count_neighbours` of the raw answers, for a cloud without phrases: `next` is null."""
+    runs = count_items(answers, _runs)
+    words = runs.withColumns({"word": _word("word"), "next": F.lit(None).cast("string")})
     return stop_words.lower_cased().drop_rows(words.dropna(subset="word"))
 
 
@@ -140,7 +137,7 @@ def phrases(stems: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataF
         words = stems.select(
             *by, F.col("stem").alias(place), _term().alias(f"{place}_term"), f"as_{place}"
         )
-        candidates = join_lookup(candidates, words.hint("merge"), [*by, place])
+        candidates = join_lookup(candidates, words, [*by, place])
     return (
         candidates.where(_may_be_phrase("as_first"))
         .where("double(occurrences) * pairs > double(as_first) * as_second")

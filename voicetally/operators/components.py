@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators.joins import join_lookup
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -22,18 +22,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of steps. A node with many neighbours only costs a partial minimum.
     """
     steps = []
-    edges = materialize(edges.where("a != b").select("a", "b"))
+    edges = _distinct_edges(edges)
     while not edges.isEmpty():
         merges = _choose_merges(edges, seed=len(steps))
         steps.append(merges)
-        merged = relabel(relabel(edges, "a", merges), "b", merges).where("a != b")
-        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = _distinct_edges(relabel(relabel(edges, "a", merges), "b", merges))
     components = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):
         components = relabel(merges, "component", components)
     return components.select("node", "component")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct())
+
+
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """(node, component): among each node and its neighbours, the one with the smallest hash."""
     ends = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")

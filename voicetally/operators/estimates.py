@@ -15,25 +15,23 @@ TRACKED_WORDS = 6_000
 QUANTILE_ACCURACY = 10_000
 
 
-def _distinct_estimate(values: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(values, REGISTER_BITS))
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, REGISTER_BITS))
 
 
 def group_sizes(responses: DataFrame, recipients: DataFrame) -> DataFrame:
     """Per campaign and question: its answers, and about how many recipients and tokens."""
-    uses = with_details(responses, recipients, "campaign").select(
-        "campaign",
-        "question",
-        "recipient_id",
-        F.posexplode_outer(text.tokens("response")).alias("place", "token"),
+    answers = with_details(responses, recipients, "campaign")
+    sizes = answers.groupBy("campaign", "question").agg(
+        F.count("*").alias("answers"), _distinct("recipient_id").alias("recipients_estimate")
     )
-    opens_answer = F.expr("coalesce(place, 0) = 0")
-    recipient = F.when(opens_answer, F.col("recipient_id"))
-    return uses.groupBy("campaign", "question").agg(
-        F.count_if(opens_answer).alias("answers"),
-        _distinct_estimate(recipient).alias("recipients_estimate"),
-        _distinct_estimate(F.col("token")).alias("vocabulary_estimate"),
+    # There are far more tokens than answers, so they carry a hash in place of the two long texts.
+    group = F.xxhash64("campaign", "question").alias("group")
+    tokens = answers.select(group, "response").select(
+        "group", F.explode_outer(text.tokens("response")).alias("token")
     )
+    vocabularies = tokens.groupBy("group").agg(_distinct("token").alias("vocabulary_estimate"))
+    return sizes.select("*", group).join(vocabularies, "group").drop("group")
 
 
 def frequent_words(responses: DataFrame, stop_words: StopWords, share: float = 0.004) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from voicetally.functions import json_values
 from voicetally.operators.ranking import with_rank
 from voicetally.schemas import NAME_GENDERS
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 # The service's message format: the list in requests and replies, its greatest length, and the
 # reply field behind each column of the gender table.
@@ -74,21 +74,19 @@ def request_batches(names: DataFrame, limit: int = NAMES_PER_REQUEST) -> DataFra
 
 
 def _with_items(replies: DataFrame) -> DataFrame:
-    parsed = replies.withColumn("document", json_values.parse_document(F.col("body")))
     items = F.try_variant_get("document", f"$.{NAME_LIST}", "array<variant>")
-    return parsed.withColumn("items", items)
+    return json_values.with_document(replies, "body").withColumn("items", items)
 
 
 def reply_entries(replies: DataFrame) -> DataFrame:
     """One typed row per object in the list of each well-formed reply, with its place in it."""
-    items = _with_items(replies).select("reply_id", "received_at", F.posexplode("items"))
-    item = F.col("col")
+    listed = F.posexplode(F.transform("items", json_values.members)).alias("place", "entry")
+    entries = _with_items(replies).select("reply_id", "received_at", listed).dropna(subset="entry")
     verdict = (
-        json_values.member(item, field, NAME_GENDERS[column].dataType).alias(column)
+        json_values.typed(F.col("entry")[field], NAME_GENDERS[column].dataType).alias(column)
         for column, field in REPLY_FIELDS.items()
     )
-    entries = items.where(json_values.is_object(item))
-    return entries.select("reply_id", "received_at", F.expr("pos + 1L AS entry_no"), *verdict)
+    return entries.select("reply_id", "received_at", F.expr("place + 1L AS entry_no"), *verdict)
 
 
 def unreadable_replies(replies: DataFrame) -> DataFrame:

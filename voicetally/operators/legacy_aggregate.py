@@ -11,7 +11,7 @@ from voicetally.functions.text import NOT_SPACE, SPACE
 from voicetally.operators.aggregate import GROUP, SEPARATOR, with_plan
 from voicetally.operators.ranking import with_rank
 from voicetally.operators.stop_words import StopWords
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 
 def legacy_groups(answers: DataFrame, stop_words: StopWords, plan: DataFrame | None) -> DataFrame:

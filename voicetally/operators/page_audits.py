@@ -7,7 +7,7 @@ from voicetally.functions.text import fingerprint
 from voicetally.operators import pages
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.ranking import with_rank
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 COMPARED_DETAILS = ("name", *pages.FACTS, "completed")
 

@@ -38,10 +38,11 @@ PAGE_CLASSES = {
 FACTS = ("age", "country", "occupation", "campaign")
 SECTION_ITEMS = ("prompts", "answers", "amounts", "times")
 WITH_TEXT = ("name", "fact_content", *SECTION_ITEMS)
-CONTAINERS = {"containers": Selector("enrollment|payment_", attribute="id", text=False)}
-SELECTORS = CONTAINERS | {
-    part: by_class(name, text=part in WITH_TEXT) for part, name in PAGE_CLASSES.items()
+SELECTORS = {
+    "containers": Selector("enrollment|payment_", attribute="id", text=False),
+    **{part: by_class(name, text=part in WITH_TEXT) for part, name in PAGE_CLASSES.items()},
 }
+DETAIL_SELECTORS = {part: SELECTORS[part] for part in ("name", *FACTS, "fact_content", "completed")}
 
 FETCH = ["rid", "fetched_at"]
 
@@ -66,7 +67,7 @@ def latest_month(raw_pages: DataFrame) -> DataFrame:
 
 def is_not_found() -> Column:
     """Whether `html` is the site's page for an unknown id."""
-    return outline(F.col("html"), CONTAINERS, NOT_FOUND_NOTICE)["has_notice"]
+    return outline(F.col("html"), {}, NOT_FOUND_NOTICE)["has_notice"]
 
 
 def first(items: Column | str) -> Column:
@@ -91,7 +92,20 @@ def section_boxes(divs: Column, html: Column, rules: ReadingRules = STANDARD) ->
 
 
 @cache
-def _page_columns(rules: ReadingRules) -> dict[str, Column]:
+def _detail_columns() -> dict[str, Column]:
+    divs = F.col("divs")
+    texts = {part: div["value"] for part, div in detail_divs(divs).items()}
+    kind = (
+        F.when(divs.isNull(), "request_error")
+        .when(divs["has_notice"], "no_profile")
+        .when(texts["name"].isNull() | texts["campaign"].isNull(), "unknown_error")
+        .otherwise("profile")
+    )
+    return texts | {"kind": kind, "completed": F.size(divs["completed"]) > 0}
+
+
+@cache
+def _sections_column(rules: ReadingRules) -> Column:
     divs = F.col("divs")
 
     def describe(found: Column) -> Column:
@@ -102,39 +116,37 @@ def _page_columns(rules: ReadingRules) -> dict[str, Column]:
             *(inside(divs[items], found["box"])["value"].alias(items) for items in SECTION_ITEMS),
         )
 
-    details = {part: div["value"] for part, div in detail_divs(divs).items()}
-    kind = (
-        F.when(divs.isNull(), "request_error")
-        .when(divs["has_notice"], "no_profile")
-        .when(details["name"].isNull() | details["campaign"].isNull(), "unknown_error")
-        .otherwise("profile")
-    )
-    return details | {
-        "kind": kind,
-        "completed": F.size(divs["completed"]) > 0,
-        "sections": F.transform(section_boxes(divs, F.col("html"), rules), describe),
-    }
+    return F.transform(section_boxes(divs, F.col("html"), rules), describe)
 
 
-def read_pages(pages: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
-    """Replace each row's `html` by what the page says. No page can make this fail.
+def read_details(pages: DataFrame) -> DataFrame:
+    """Replace each row's `html` by what it says about the recipient. No page can make this fail.
 
     Adds `kind` (profile, no_profile, request_error or unknown_error); the texts `name`, `age`,
-    `country`, `occupation` and `campaign`; `completed`; and `sections`, a list of (section,
-    payment, has_container, prompts, answers, amounts, times).
+    `country`, `occupation` and `campaign`; and `completed`.
+    """
+    scanned = pages.withColumn("divs", outline(F.col("html"), DETAIL_SELECTORS, NOT_FOUND_NOTICE))
+    return scanned.withColumns(_detail_columns()).drop("html", "divs")
+
+
+def read_pages(pages: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
+    """Like `read_details`, but also reads the surveys.
+
+    Adds `sections`, a list of (section, payment, has_container, prompts, answers, amounts, times).
     """
     scanned = pages.withColumn("divs", outline(F.col("html"), SELECTORS, NOT_FOUND_NOTICE))
-    return scanned.withColumns(_page_columns(rules)).drop("html", "divs")
+    columns = _detail_columns() | {"sections": _sections_column(rules)}
+    return scanned.withColumns(columns).drop("html", "divs")
 
 
-def all_profiles(raw_pages: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
-    """Every download that is a profile page, once. Only extracted values are shuffled."""
-    return read_pages(raw_pages, rules).where("kind = 'profile'").dropDuplicates(FETCH)
+def only_profiles(read: DataFrame) -> DataFrame:
+    """Those of the read pages that are profile pages."""
+    return read.where("kind = 'profile'")
 
 
-def newest_profiles(raw_pages: DataFrame) -> DataFrame:
-    """Each id's newest download, if it is a profile page. Older ones are never scanned."""
-    return read_pages(newest_fetches(raw_pages)).where("kind = 'profile'")
+def distinct_profiles(read: DataFrame) -> DataFrame:
+    """Each download that is a profile page, once. Only the extracted values are shuffled."""
+    return only_profiles(read).dropDuplicates(FETCH)
 
 
 def details(profiles: DataFrame) -> DataFrame:
@@ -271,5 +283,5 @@ def legacy_answers(raw_pages: DataFrame) -> DataFrame:
         no_quantity = LEGACY.unit(time).isNotNull() & ~time.rlike(LEGACY.number)
         return time.isNull() | section["payment"].isNull() | no_quantity
 
-    readable = all_profiles(raw_pages, LEGACY).where(~F.exists("sections", is_fatal))
-    return answers(sections(readable), LEGACY)
+    profiles = distinct_profiles(read_pages(raw_pages, LEGACY))
+    return answers(sections(profiles.where(~F.exists("sections", is_fatal))), LEGACY)

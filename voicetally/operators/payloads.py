@@ -29,7 +29,7 @@ def _typed_rows() -> dict[str, Column]:
     rows = {}
     for target, schema in TARGETS.items():
         values = (
-            json_values.member(F.col("record"), column.name, column.dataType).alias(column.name)
+            json_values.typed(F.col("record")[column.name], column.dataType).alias(column.name)
             for column in schema
         )
         rows[target] = F.when(F.col("target") == target, F.struct(*values))
@@ -44,16 +44,21 @@ def _first_faults() -> dict[str, Column]:
         applies = F.col("target") == target
         for column in schema:
             unread = applies & F.isnull(f"{target}.{column.name}")
-            absent = json_values.is_absent(F.col("record"), column.name)
+            absent = json_values.is_absent(F.col("record")[column.name])
             mistyped.append(F.when(unread & ~absent, column.name))
             if not column.nullable:
                 missing.append(F.when(unread & absent, column.name))
     return {"missing": F.coalesce(*missing), "mistyped": F.coalesce(*mistyped)}
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once, however often it was delivered."""
-    return payloads.dropDuplicates(["payload_id"])
+def not_yet_seen(payloads: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each payload that `seen` lacks, once, however often it was delivered.
+
+    Only the files of `seen` whose ids overlap the new ones are read.
+    """
+    lowest, highest = (payloads.agg(end("payload_id")).scalar() for end in (F.min, F.max))
+    nearby = seen.where(F.col("payload_id").between(lowest, highest))
+    return payloads.dropDuplicates(["payload_id"]).join(nearby, "payload_id", "anti")
 
 
 def check(payloads: DataFrame) -> DataFrame:
@@ -63,13 +68,14 @@ def check(payloads: DataFrame) -> DataFrame:
     """
     status = (
         F.when(~F.col("target").isin(*TARGETS), "bad_target")
-        .when(~json_values.is_object(F.col("record")), "bad_json")
+        .when(F.isnull("record"), "bad_json")
         .when(F.isnotnull("missing"), "missing_field")
         .when(F.isnotnull("mistyped"), "bad_type")
         .otherwise("ok")
     )
     return (
-        payloads.withColumn("record", json_values.parse_document(F.col("body")))
+        json_values.with_document(payloads, "body")
+        .withColumn("record", json_values.members("document"))
         .withColumns(_typed_rows())
         .withColumns(_first_faults())
         .withColumn("status", status)

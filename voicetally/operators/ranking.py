@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voicetally.operators.joins import join_lookup
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 Order = Sequence[Column | str]
 

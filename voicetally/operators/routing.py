@@ -115,8 +115,7 @@ def route_history(monthly_pages: DataFrame) -> DataFrame:
     has_news = F.size(F.array_except("sections.payment", "stored")) > 0
     completes = F.col("completed") & has_news & pages.unloadable_field().isNull()
     return _with_outcomes(
-        pages.read_pages(monthly_pages)
-        .where("kind = 'profile'")
+        pages.only_profiles(pages.read_pages(monthly_pages))
         .withColumn("stored", F.flatten(F.collect_list(offered).over(earlier)))
         .withColumn("skip", F.count_if(completes).over(earlier) > 0)
         .drop("month")
@@ -126,7 +125,7 @@ def route_history(monthly_pages: DataFrame) -> DataFrame:
 def judge_newest_profiles(raw_pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Each id's newest profile page with an outcome for every section, whatever the frontier."""
     newest = pages.read_pages(_with_stored_payments(pages.newest_fetches(raw_pages), responses))
-    return newest.where("kind = 'profile'").withColumn("sections", _judged_sections())
+    return pages.only_profiles(newest).withColumn("sections", _judged_sections())
 
 
 def new_answers(routed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from voicetally.functions.markup import Selector, inside, outline
 from voicetally.functions.page_values import STANDARD
 from voicetally.operators import pages
 from voicetally.operators.joins import join_lookup
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 # Details are listed like the items of a section with this name.
 DETAILS = "details"
@@ -56,10 +56,21 @@ def _items(divs: Column, boxes: Column) -> Column:
     return F.concat(present, F.flatten(F.transform(boxes, answers_in)))
 
 
-def _read_tolerantly(raw_pages: DataFrame) -> DataFrame:
-    """Per download: all its `items`, those the normal extraction has `lost`, and its `damage`."""
+def _scan_both_ways(raw_pages: DataFrame) -> DataFrame:
+    """Add the `divs` of the normal reading, those of the `tolerant` one, and the `boxes`."""
     selectors = pages.SELECTORS | {f"any_{part}": _tolerant(part) for part in TOLERANT_PARTS}
     divs, html = F.col("divs"), F.col("html")
+    tolerant = F.struct(*(divs[f"any_{part}"].alias(part) for part in TOLERANT_PARTS))
+    return (
+        raw_pages.withColumn("divs", outline(html, selectors, pages.NOT_FOUND_NOTICE))
+        .where(~divs["has_notice"])
+        .withColumns({"tolerant": tolerant, "boxes": pages.section_boxes(divs, html)})
+    )
+
+
+def _damaged_downloads(raw_pages: DataFrame) -> DataFrame:
+    """Per damaged download: its `damage`, its sections, its `items` and the `extracted` ones."""
+    divs, html = F.col("divs"), F.col("html")
 
     def is_dated(found: Column) -> Column:
         time = pages.first(inside(divs["times"], found["box"]))["value"]
@@ -67,26 +78,37 @@ def _read_tolerantly(raw_pages: DataFrame) -> DataFrame:
 
     normal = pages.detail_divs(divs)
     rejected = normal["name"].isNull() | normal["campaign"].isNull()
-    extracted = F.when(~rejected, _items(divs, F.filter("boxes", is_dated))).otherwise(F.array())
+    finds_more = " OR ".join(f"size(tolerant.{p}) > size(divs.{p})" for p in TOLERANT_PARTS)
     damage = (
         F.when(html.rlike("(?i)<html") & ~html.rlike("(?i)</html"), "cut_off")
-        .when(F.col("items") != _items(divs, F.col("boxes")), "restyled")
+        .when(F.expr(finds_more), "restyled")
         .when(rejected, "missing_details")
-        .when(F.size("lost") > 0, "undated")
+        .when(~F.forall("boxes", is_dated), "undated")
     )
+    items = _items(F.col("tolerant"), F.col("boxes"))
+    extracted = F.when(~rejected, _items(divs, F.filter("boxes", is_dated))).otherwise(F.array())
     return (
-        raw_pages.withColumn("divs", outline(html, selectors, pages.NOT_FOUND_NOTICE))
-        .where(~divs["has_notice"])
-        .withColumn("boxes", pages.section_boxes(divs, html))
-        .withColumn("any", F.struct(*(divs[f"any_{part}"].alias(part) for part in TOLERANT_PARTS)))
-        .withColumn("items", _items(F.col("any"), F.col("boxes")))
-        .withColumn("lost", F.array_except("items", extracted))
-        .select(*pages.FETCH, damage.alias("damage"), "boxes.section", "items", "lost")
+        _scan_both_ways(raw_pages)
+        .withColumn("damage", damage)
+        .dropna(subset="damage")
+        .withColumns({"items": items, "extracted": extracted})
+        .select(*pages.FETCH, "damage", "boxes.section", "items", "extracted")
         .dropDuplicates(pages.FETCH)
         .where("size(items) > 0")
     )
 
 
+def _donors(raw_pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each item on the pages of these ids, its newest whole copy as `donor`."""
+    scanned = _scan_both_ways(join_lookup(raw_pages, ids, ["rid"], "semi"))
+    return (
+        scanned.select(*pages.FETCH, F.inline(_items(F.col("tolerant"), F.col("boxes"))))
+        .where("complete")
+        .groupBy("rid", *ITEM)
+        .agg(F.max(F.struct("fetched_at", "field", "value")).alias("donor"))
+    )
+
+
 def salvage(raw_pages: DataFrame) -> DataFrame:
     """One row per detail or answer of a download that the normal extraction misses or shortens.
 
@@ -94,29 +116,24 @@ def salvage(raw_pages: DataFrame) -> DataFrame:
     question. `taken_from` is the time of the download that gave the value, and `complete` is
     false for a text that breaks off and has no whole copy anywhere.
     """
-    read = materialize(_read_tolerantly(raw_pages))
-    damaged = read.dropna(subset="damage")
-    donors = (
-        join_lookup(read, damaged.select("rid").distinct(), ["rid"], "semi")
-        .select(*pages.FETCH, F.inline("items"))
-        .where("complete")
-        .groupBy("rid", *ITEM)
-        .agg(F.max(F.struct("fetched_at", "field", "value")).alias("donor"))
-    )
+    damaged = materialize(_damaged_downloads(raw_pages))
     open_sections = F.expr(
         f"""CASE damage WHEN 'cut_off' THEN array_append(section, '{DETAILS}')
                         WHEN 'missing_details' THEN array('{DETAILS}') END"""
     )
     wanted = damaged.select(*pages.FETCH, "damage", F.explode(open_sections).alias("section"))
+    donors = _donors(raw_pages, wanted.select("rid").distinct())
     offers = join_lookup(wanted, donors, ["rid", "section"])
-    marked = F.transform("items", lambda i: i.withField("is_lost", F.array_contains("lost", i)))
+    marked = F.transform(
+        "items", lambda item: item.withField("is_lost", ~F.array_contains("extracted", item))
+    )
     own = damaged.select(*pages.FETCH, "damage", F.inline(marked))
     borrows = """value IS NULL OR (NOT complete AND donor.field = field
-                 AND donor.value != value AND startswith(donor.value, value))"""
+                 AND startswith(donor.value, value))"""
     return (
         own.join(offers, [*pages.FETCH, "damage", *ITEM], "full")
         .withColumn("borrows", F.expr(f"({borrows}) IS TRUE"))
-        .where("borrows OR is_lost OR NOT complete")
+        .where("is_lost OR if(borrows, donor.value IS DISTINCT FROM value, NOT complete)")
         .selectExpr(
             *pages.FETCH,
             "damage",

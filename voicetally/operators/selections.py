@@ -11,7 +11,7 @@ from voicetally.operators.aggregate import GROUP
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.ranking import with_rank
 from voicetally.operators.requests import distinct_selections, selection_key
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 # The dashboard shows transfers below this many dollars.
 AMOUNT_CAP = 1000

@@ -8,6 +8,7 @@ from voicetally.operators.answers import with_details
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.recipients import current_rows
 from voicetally.operators.selections import AMOUNT_CAP
+from voicetally.scratch import materialize
 
 
 def loaded_surveys(responses: DataFrame) -> DataFrame:
@@ -17,8 +18,13 @@ def loaded_surveys(responses: DataFrame) -> DataFrame:
 
 
 def shared_response_ids(responses: DataFrame) -> DataFrame:
-    """The ids with several rows, and why: reloaded, the same text for two questions, or both."""
-    per_row = responses.groupBy(*responses.columns).count()
+    """The ids with several rows, and why: reloaded, the same text for two questions, or both.
+
+    Most ids have one row. Those are ruled out by their ids alone, before any texts are compared.
+    """
+    shared = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"))
+    rows = join_lookup(responses, shared, ["response_id"], "semi")
+    per_row = rows.groupBy(*responses.columns).count()
     per_id = per_row.groupBy("response_id").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -27,7 +33,7 @@ def shared_response_ids(responses: DataFrame) -> DataFrame:
     cause = F.expr(
         "CASE questions WHEN 1 THEN 'reloaded' WHEN row_count THEN 'shared_text' ELSE 'both' END"
     )
-    return per_id.where("row_count > 1").withColumn("cause", cause)
+    return per_id.withColumn("cause", cause)
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:

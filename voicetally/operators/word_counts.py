@@ -1,16 +1,16 @@
 """Word statistics over answers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voicetally.functions import text
-from voicetally.operators.joins import join_lookup
+from voicetally.operators.joins import join_lookup, sum_by
 from voicetally.operators.ranking import top_per_group, with_rank
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import DictionaryTagger, classify
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 
 def rank_words(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -18,18 +18,25 @@ def rank_words(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_rank(counts, [F.desc("occurrences"), "word"], "word_rank", within)
 
 
-def count_cleaned_tokens(
-    answers: DataFrame, stop_words: StopWords, by: Sequence[str] = ()
+def count_items(
+    answers: DataFrame, split: Callable[[Column], Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The `occurrences` of each token of the cleaned answers, as `word`, per value of `by`.
+    """The `occurrences` of each `word` that `split` finds in the answers, perhaps in several rows.
 
-    The text is only split at white space and counted. Removing stop words and splitting off
-    sentence marks then happens once per distinct word instead of once per use.
+    The answers are only cut at plain spaces and counted, which is cheap. `split`, whose items
+    must not span a space, then runs once per distinct piece instead of once per use.
     """
-    written = answers.select(*by, F.explode(text.words("response")).alias("word"))
-    kept = stop_words.drop_rows(written.groupBy(*by, "word").count())
-    tokens = kept.select(*by, F.explode(text.tokens("word")).alias("word"), "count")
-    return tokens.groupBy(*by, "word").agg(F.sum("count").alias("occurrences"))
+    pieces = answers.select(*by, F.explode(F.split("response", " ")).alias("piece"))
+    counts = pieces.groupBy(*by, "piece").agg(F.count("*").alias("occurrences"))
+    return counts.select(*by, F.explode(split(F.col("piece"))).alias("word"), "occurrences")
+
+
+def count_cleaned_tokens(
+    answers: DataFrame, stop_words: StopWords, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `occurrences` of each token of the cleaned answers, as `word`, per value of `by`."""
+    kept = stop_words.drop_rows(count_items(answers, text.words, by))
+    return sum_by(kept.withColumn("word", F.explode(text.tokens("word"))), *by, "word")
 
 
 def count_word_classes(
@@ -94,15 +101,11 @@ def top_nouns_by_band(
 
 def gender_leanings(answers: DataFrame, stop_words: StopWords) -> DataFrame:
     """Each keyword's counts by gender and the ratio of its two shares, smoothed by adding one."""
-    uses = answers.where("gender IN ('female', 'male')").select(
-        "gender", F.explode(text.tokens(F.lower("response"))).alias("word")
-    )
-    counts = materialize(
-        stop_words.lower_cased()
-        .drop_rows(uses)
-        .groupBy("word")
-        .agg(*(F.count_if(F.col("gender") == g).alias(f"{g}_count") for g in ("female", "male")))
-    )
+    known = answers.where("gender IN ('female', 'male')")
+    uses = count_items(known, lambda piece: text.tokens(F.lower(piece)), ["gender"])
+    per_gender = (f"sum(if(gender = '{g}', occurrences, 0)) {g}_count" for g in ("female", "male"))
+    keywords = stop_words.lower_cased().drop_rows(uses)
+    counts = materialize(keywords.groupBy("word").agg(*map(F.expr, per_gender)))
     female, male = F.col("female_count") + 1, F.col("male_count") + 1
     balance = counts.agg(F.sum(male) / F.sum(female)).scalar()
     return counts.withColumn("ratio", female / male * balance)

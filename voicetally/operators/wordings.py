@@ -3,37 +3,41 @@
 Two questions are linked if they share at least three quarters of their joint words. Candidates
 come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008): with words ordered from
 rare to common, two linked questions must agree on words near the start of both.
+
+So each word set is filed in a few buckets, named by its rare words. Within a bucket, the sets of
+equal size and reach share a shelf. Whole shelves are ruled out before any two sets are compared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.functions import text
 from voicetally.operators.components import connected_components, relabel
 from voicetally.operators.joins import join_lookup
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 
 WORD = r"[\p{L}0-9]+"
 SIMILARITY = 0.75
 # Up to this many words, a question is filed under pairs of its rare words, which few others
 # share. A longer one would have too many pairs and is filed under single words.
 PAIRED_UP_TO = 64
-# The members of a bucket are compared in blocks of about this many, each in any task.
+# The sets of a crowded shelf are compared in blocks of about this many, each in any task.
 BLOCK_SIZE = 1_000
+SHELF = ["bucket", "size", "reach"]
 
 
-def _file_in_buckets(word_sets: DataFrame) -> DataFrame:
-    """(bucket, id, size, reach): any two linked sets share a bucket.
+def _shelve(word_sets: DataFrame) -> DataFrame:
+    """(id, bucket, size, reach), such that any two linked sets share a bucket.
 
     `reach` is the most words that the set can have in common with another, if the bucket's words
     are the rarest they share.
     """
     uses = word_sets.select("id", F.explode("words").alias("word"))
     by_rarity = (
-        join_lookup(uses, uses.groupBy("word").count(), ["word"])
+        join_lookup(uses, uses.groupBy("word").count(), ["word"], "left")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
-        .selectExpr("id", "size(words) AS size", "words")
+        .withColumn("size", F.size("words"))
         .withColumn("rare", F.expr(f"slice(words, 1, size - int(ceil({SIMILARITY} * size)) + 2)"))
     )
     pairs = """flatten(transform(rare, (second, i) -> transform(slice(rare, 1, i), first ->
@@ -45,56 +49,77 @@ def _file_in_buckets(word_sets: DataFrame) -> DataFrame:
     return by_rarity.selectExpr("id", "size", f"inline({buckets})")
 
 
+def _in_reach() -> Column:
+    """Whether a `visitor` could have enough words in common with a set on this shelf."""
+    most_shared = "least(visitor.reach, reach)"
+    return F.expr(f"{most_shared} >= {SIMILARITY} * (visitor.size + size - {most_shared})")
+
+
 def _links(candidates: DataFrame, word_sets: DataFrame) -> DataFrame:
-    """Those candidates (a, b) that are linked; a and b come as (id, size, reach) and go as ids."""
-    can_reach = f"least(a.reach, b.reach) * {1 + SIMILARITY} >= {SIMILARITY} * (a.size + b.size)"
-    pairs = candidates.where(f"a.id != b.id AND {can_reach}")
-    pairs = pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
+    """Those of the candidate pairs of ids (a, b) that are linked."""
+    pairs = candidates.where("a != b").select("a", "b").distinct()
     for end in "ab":
         pairs = join_lookup(pairs, word_sets.toDF(end, f"{end}_words"), [end], "left")
     shared = "size(array_intersect(a_words, b_words))"
     return pairs.where(f"{shared} >= {SIMILARITY} * size(array_union(a_words, b_words))")
 
 
-def _unsettled_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """The pairs within each bucket that are not known to be connected.
+def _leader_pairs(shelved: DataFrame) -> DataFrame:
+    """Each set paired with two leaders: the first set of its shelf, and of its whole bucket."""
+    leader = F.min(F.struct("size", "id"))["id"].alias("b")
+    of_shelf, of_bucket = (
+        join_lookup(shelved, shelved.groupBy(*place).agg(leader), place).selectExpr("id AS a", "b")
+        for place in (SHELF, ["bucket"])
+    )
+    return of_shelf.union(of_bucket)
 
-    A bucket's main component never pairs with itself, so thousands of near copies cost nothing.
+
+def _unsettled_pairs(shelved: DataFrame, block_size: int) -> DataFrame:
+    """The pairs in a bucket that are within reach and not yet in one `component`.
+
+    A shelf has two piles: its main component, and the rest. A set never visits a pile of its own
+    component, so thousands of near copies cost nothing once they are connected.
     """
-    components = members.groupBy("bucket", "component").count()
-    buckets = components.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.ceil(F.sum("count") / block_size).alias("blocks"),
-        F.count("*").alias("components"),
+    main = F.max(F.struct("count", "component")).alias("main")
+    components = shelved.groupBy(*SHELF, "component").count()
+    shelves = components.groupBy(*SHELF).agg(main, F.sum("count").alias("sets"))
+    piles = materialize(
+        shelves.selectExpr(
+            *SHELF,
+            "main.component AS main",
+            "stack(2, true, main.count, false, sets - main.count) AS (is_main, sets)",
+        )
+        .where("sets > 0")
+        .withColumn("blocks", F.ceil(F.col("sets") / block_size))
     )
-    mixed = join_lookup(members, buckets.where("components > 1"), ["bucket"])
-    outsiders = mixed.where("component != main").selectExpr(
-        "bucket", "explode(sequence(0L, blocks - 1)) AS block", "member AS a", "component AS own"
+    hosts = (
+        join_lookup(shelved, piles, SHELF)
+        .where("is_main = (component = main)")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     )
-    blocks = mixed.selectExpr(
-        "bucket", "pmod(xxhash64(member.id), blocks) AS block", "member AS b", "component", "main"
+    visitors = shelved.select("bucket", F.struct(*shelved.columns).alias("visitor"))
+    visits = (
+        join_lookup(visitors, piles, ["bucket"])
+        .where(_in_reach() & F.expr("NOT (is_main AND visitor.component = main)"))
+        .selectExpr(*SHELF, "is_main", "explode(sequence(0L, blocks - 1)) AS block", "visitor")
     )
-    paired = outsiders.join(blocks.hint("merge"), ["bucket", "block"])
-    return paired.where("component = main OR component > own")
+    met = visits.join(hosts.hint("merge"), [*SHELF, "is_main", "block"])
+    return met.where("visitor.component < component").selectExpr("visitor.id AS a", "id AS b")
 
 
 def similar_groups(word_sets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(id, component) for distinct word sets (id, words), connected through their links.
 
-    First every set is compared with one leader per bucket. That costs linear time and connects
-    large groups of near copies. Only the pairs that this leaves apart are compared after it.
+    First every set is compared with a few leaders. That costs linear time and connects large
+    groups of near copies. Only the pairs that this leaves apart are compared after it.
     """
     word_sets = materialize(word_sets)
-    members = materialize(
-        _file_in_buckets(word_sets).selectExpr("bucket", "struct(size, id, reach) AS member")
-    )
-    leaders = members.groupBy("bucket").agg(F.min("member").alias("b"))
-    led = join_lookup(members.withColumnRenamed("member", "a"), leaders, ["bucket"])
-    first_links = connected_components(_links(led, word_sets))
+    shelved = materialize(_shelve(word_sets))
+    near_copies = connected_components(_links(_leader_pairs(shelved), word_sets))
     singles = word_sets.selectExpr("id", "id AS component")
-    groups = materialize(relabel(singles, "component", first_links))
-    grouped = join_lookup(members.selectExpr("*", "member.id"), groups, ["id"])
-    links = _links(_unsettled_pairs(grouped, block_size), word_sets)
+    groups = materialize(relabel(singles, "component", near_copies))
+    candidates = _unsettled_pairs(join_lookup(shelved, groups, ["id"]), block_size)
+    links = _links(candidates, word_sets)
     for end in "ab":
         links = relabel(links, end, groups.withColumnRenamed("id", "node"))
     return relabel(groups, "component", connected_components(links))
@@ -107,8 +132,8 @@ def question_families(responses: DataFrame, block_size: int = BLOCK_SIZE) -> Dat
     set_id = text.fingerprint("words", F.when(F.size("words") == 0, F.col("question")))
     counts = responses.groupBy("question").agg(F.count("*").alias("answers"))
     questions = materialize(counts.withColumn("words", words).withColumn("id", set_id))
-    groups = similar_groups(questions.select("id", "words").dropDuplicates(["id"]), block_size)
-    grouped = join_lookup(questions, groups, ["id"])
+    groups = similar_groups(questions.select("id", "words").distinct(), block_size)
+    grouped = materialize(join_lookup(questions.drop("words"), groups, ["id"]))
     families = grouped.groupBy("component").agg(
         F.min(F.struct(-F.col("answers"), "question"))["question"].alias("family"),
         F.count("*").alias("wordings"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voicetally.operators import payloads
 from voicetally.operators.recipients import current_rows
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 from voicetally.sources.tables import Mark, Table
 from voicetally.sources.warehouse import Warehouse
 
@@ -31,8 +31,7 @@ def record(warehouse: Warehouse, queued: DataFrame, all_or_nothing: bool = False
     batch's details are held back unless its answers load.
     """
     log = payload_log(warehouse)
-    new = payloads.distinct_payloads(queued).join(log.read(), "payload_id", "anti")
-    checked = payloads.check(new)
+    checked = payloads.check(payloads.not_yet_seen(queued, log.read()))
     if all_or_nothing:
         checked = payloads.hold_back_failed_batches(materialize(checked))
     log.append(checked)

@@ -10,8 +10,8 @@ from voicetally.operators.recipients import current_rows
 from voicetally.operators.stop_words import StopWords
 from voicetally.plans import aggregates, genders
 from voicetally.plans.ingest import Ingested, Settings, ingest
+from voicetally.scratch import new_folder
 from voicetally.sources.page_folder import read_page_files, write_page_files
-from voicetally.sources.scratch import new_folder
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
 

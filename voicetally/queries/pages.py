@@ -8,12 +8,13 @@ from voicetally.sources.inputs import Inputs
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.all_profiles(Inputs(spark, folder).spread("raw_pages"))
+    return pages.distinct_profiles(pages.read_pages(Inputs(spark, folder).spread("raw_pages")))
 
 
 def page_details_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The recipient's details on each profile page, with flags for what is missing."""
-    return pages.details(_profiles(spark, folder))
+    read = pages.read_details(Inputs(spark, folder).spread("raw_pages"))
+    return pages.details(pages.distinct_profiles(read))
 
 
 def page_sections_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,13 +49,15 @@ def page_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_detail_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign, how many of the newest pages lack an age, a country or an occupation."""
-    return page_audits.missing_details(pages.newest_profiles(Inputs(spark, folder)["raw_pages"]))
+    newest = pages.read_details(pages.newest_fetches(Inputs(spark, folder)["raw_pages"]))
+    return page_audits.missing_details(pages.only_profiles(newest))
 
 
 def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored surveys against the newest pages: which were missed, misread or edited since."""
     inputs = Inputs(spark, folder)
-    return page_audits.reconcile(pages.newest_profiles(inputs["raw_pages"]), inputs["responses"])
+    newest = pages.read_pages(pages.newest_fetches(inputs["raw_pages"]))
+    return page_audits.reconcile(pages.only_profiles(newest), inputs["responses"])
 
 
 def damaged_page_salvage(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from voicetally.operators.answers import with_details
 from voicetally.operators.stop_words import cleaned_both_ways
 from voicetally.operators.tagging import tag_answers
 from voicetally.queries import common
+from voicetally.scratch import materialize
 from voicetally.sources.inputs import Inputs
-from voicetally.sources.scratch import materialize
 
 
 def answers_without_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def word_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The weight of every single-word term in a cloud of all answers."""
     inputs = Inputs(spark, folder)
-    words = cloud.count_words(inputs.spread("responses"), "response", common.stop_words(inputs))
+    words = cloud.count_words(inputs.spread("responses"), common.stop_words(inputs))
     return cloud.weighted_terms(cloud.count_stems(words))
 
 

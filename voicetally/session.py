@@ -6,12 +6,18 @@ from pyspark.sql import SparkSession
 SQL_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing where one side's partitions prove small, so that texts need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows are several times their Parquet size, and should be judged so before a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Text shuffles small but is costly per byte, so modest inputs should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # This rule tests a list for emptiness before exploding it, which splits each text three times.
     "spark.sql.optimizer.excludedRules": (
         "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate"
     ),
+    # The JVM does not compile longer methods, so Spark should split the code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON that repeats a key is well-formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

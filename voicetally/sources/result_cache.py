@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from voicetally.operators.joins import join_lookup
 from voicetally.schemas import BIGINT, STRING, table_schema
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 from voicetally.sources.tables import Table, Transform
 
 # A result is named by the call that filled it in and by a request that it was computed for.

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from voicetally import schemas
 from voicetally.operators.aggregate import whole_groups
 from voicetally.operators.recipients import current_rows
+from voicetally.scratch import new_folder
 from voicetally.session import configure
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.page_archive import PageArchive
-from voicetally.sources.scratch import new_folder
 from voicetally.sources.tables import KeyedTable, Table, Transform
 
 

@@ -11,7 +11,7 @@ from voicetally.operators.tagging import DictionaryTagger
 from voicetally.operators.word_counts import count_word_classes
 from voicetally.plans import aggregates
 from voicetally.schemas import BIGINT, STRING, table_schema
-from voicetally.sources.scratch import materialize
+from voicetally.scratch import materialize
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
 from voicetally.streaming.runner import StreamJob

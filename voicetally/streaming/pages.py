@@ -37,8 +37,8 @@ FETCH_HEALTH = table_schema(
 def _earliest_surveys(answers: DataFrame) -> DataFrame:
     """Each survey's rows from the earliest download that has any, once."""
     survey = Window.partitionBy("recipient_id", "payment").orderBy("fetched_at")
-    once = answers.dropDuplicates(["recipient_id", "fetched_at", "section", "item_no"])
-    return once.withColumn("turn", F.rank().over(survey)).where("turn = 1").drop("turn")
+    earliest = answers.withColumn("turn", F.rank().over(survey)).where("turn = 1").drop("turn")
+    return earliest.distinct()
 
 
 def page_ingest(warehouse: Warehouse) -> StreamJob:
@@ -50,8 +50,8 @@ def page_ingest(warehouse: Warehouse) -> StreamJob:
     responses = warehouse.keyed_table("live/responses", PAGE_ANSWERS, _earliest_surveys)
 
     def store(read: DataFrame, mark: Mark) -> None:
-        profiles = read.where("kind = 'profile'")
-        responses.merge(pages.answers(pages.sections(profiles)), mark)
+        profiles = pages.only_profiles(read)
+        responses.merge(pages.answers(pages.sections(pages.distinct_profiles(read))), mark)
         warehouse.live_recipients.merge(pages.details(profiles).where("loadable"), mark)
         rejected = pages.unusable_pages(read).union(pages.unloadable_details(profiles))
         warehouse.live_quarantine.merge(rejected, mark)
@@ -71,7 +71,7 @@ def fetch_health(warehouse: Warehouse) -> StreamJob:
 
     def first_sightings(fetches: DataFrame) -> DataFrame:
         sized = fetches.withColumn("html_bytes", F.coalesce(F.octet_length("html"), F.lit(0)))
-        kinds = pages.read_pages(sized).select(*pages.FETCH, "kind", "html_bytes")
+        kinds = pages.read_details(sized).select(*pages.FETCH, "kind", "html_bytes")
         return kinds.dropDuplicates(pages.FETCH)
 
     def store(fetches: DataFrame, mark: Mark) -> None:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from voicetally import schemas
-from voicetally.operators import payloads
 from voicetally.plans import loads
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
@@ -13,19 +12,14 @@ from voicetally.streaming.runner import StreamJob
 def payload_load(warehouse: Warehouse) -> StreamJob:
     """Route each queued record to its table or to quarantine.
 
-    A redelivery may come at any time, so payload ids stay in the stream's state for good.
+    A redelivery may come at any time, also of a record that a batch load has taken. So repeats
+    are told by the warehouse's payload log, which all loads share, and not by the stream's state.
     """
-    log = loads.payload_log(warehouse)
 
-    def store(new: DataFrame, mark: Mark) -> None:
-        log.append(payloads.check(new), mark)
-        loads.deliver(warehouse, log)
-        loads.set_aside(warehouse, log)
+    def store(queued: DataFrame, _: Mark) -> None:
+        loads.deliver(warehouse, loads.record(warehouse, queued))
 
-    def result() -> DataFrame:
-        return loads.describe_destinations(warehouse)
-
-    return StreamJob(schemas.LOAD_PAYLOADS, store, result, prepare=payloads.distinct_payloads)
+    return StreamJob(schemas.LOAD_PAYLOADS, store, lambda: loads.describe_destinations(warehouse))
 
 
 def recipient_upsert(warehouse: Warehouse) -> StreamJob:

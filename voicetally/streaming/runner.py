@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from voicetally.scratch import materialize, new_folder
 from voicetally.sources.files import Files
-from voicetally.sources.scratch import materialize, new_folder
 from voicetally.sources.tables import Mark, Transform
 
 
