@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.helpers import plan_of
-from voicetally.queries import audits, crawl, dashboard, pages, words
+from voicetally.queries import audits, crawl, dashboard, pages, updates, words
 
 
 def columns_read(plan: str) -> set[str]:
@@ -30,7 +30,13 @@ def test_the_amount_cap_reaches_the_files_and_no_text_is_read(spark, awkward_fol
 
 
 @pytest.mark.parametrize(
-    "query", [pages.page_answers_extract, pages.missing_detail_report, crawl.batch_run_report]
+    "query",
+    [
+        pages.page_answers_extract,
+        pages.missing_detail_report,
+        crawl.batch_run_report,
+        updates.ingest_dry_run,
+    ],
 )
 def test_each_page_is_scanned_once(spark, awkward_folder, query):
     in_python = [step for step in steps(plan_of(query(spark, awkward_folder))) if "Python" in step]

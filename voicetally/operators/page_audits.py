@@ -16,7 +16,7 @@ def missing_details(profiles: DataFrame) -> DataFrame:
     """Per campaign, how many pages lack each optional fact or state an unreadable age."""
     return profiles.groupBy("campaign").agg(
         F.count("*").alias("profiles"),
-        *(F.count_if(F.isnull(f)).alias(f"no_{f}") for f in ("age", "country", "occupation")),
+        *(F.count_if(F.isnull(fact)).alias(f"no_{fact}") for fact in pages.OPTIONAL_FACTS),
         F.count_if(pages.has_bad_age()).alias("bad_age"),
         F.count_if("completed").alias("completed"),
     )

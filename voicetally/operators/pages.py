@@ -19,6 +19,7 @@ from voicetally.functions.page_values import (
     response_id,
 )
 from voicetally.functions.times import utc_month
+from voicetally.schemas import RECIPIENTS, RESPONSES
 
 # What the site shows in place of an unknown profile, and the classes that it gives its divs.
 NOT_FOUND_NOTICE = "Sorry, the recipient you're looking for can't be found"
@@ -35,7 +36,8 @@ PAGE_CLASSES = {
     "amounts": "transfer-amount-content",
     "times": "phase-time",
 }
-FACTS = ("age", "country", "occupation", "campaign")
+OPTIONAL_FACTS = ("age", "country", "occupation")
+FACTS = (*OPTIONAL_FACTS, "campaign")
 SECTION_ITEMS = ("prompts", "answers", "amounts", "times")
 WITH_TEXT = ("name", "fact_content", *SECTION_ITEMS)
 SELECTORS = {
@@ -44,7 +46,9 @@ SELECTORS = {
 }
 DETAIL_SELECTORS = {part: SELECTORS[part] for part in ("name", *FACTS, "fact_content", "completed")}
 
+# The columns that name one download.
 FETCH = ["rid", "fetched_at"]
+ANSWER_COLUMNS = ["section", "item_no", *(c for c in RESPONSES.names if c != "recipient_id")]
 
 
 def newest_fetches(raw_pages: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -149,21 +153,20 @@ def distinct_profiles(read: DataFrame) -> DataFrame:
     return only_profiles(read).dropDuplicates(FETCH)
 
 
+def _recipient_columns() -> dict[str, Column]:
+    """What turns a read page into a row of the recipients table."""
+    return {
+        "recipient_id": F.col("rid"),
+        "age": age_number(F.col("age")),
+        "last_updated": F.col("fetched_at"),
+    }
+
+
 def details(profiles: DataFrame) -> DataFrame:
     """A recipients row per page, with flags for missing facts and whether it fits the schema."""
-    age = age_number(F.col("age"))
-    return profiles.select(
-        F.col("rid").alias("recipient_id"),
-        "name",
-        age.alias("age"),
-        "country",
-        "occupation",
-        "completed",
-        "campaign",
-        F.col("fetched_at").alias("last_updated"),
-        *(F.isnull(fact).alias(f"no_{fact}") for fact in ("age", "country", "occupation")),
-        unloadable_field().isNull().alias("loadable"),
-    )
+    flags = {f"no_{fact}": F.isnull(fact) for fact in OPTIONAL_FACTS}
+    flags["loadable"] = unloadable_field().isNull()
+    return profiles.withColumns(_recipient_columns() | flags).select(*RECIPIENTS.names, *flags)
 
 
 def has_bad_age() -> Column:
@@ -256,22 +259,38 @@ def paired(prompts: Column, answers: Column) -> Column:
     return F.slice(pairs, 1, F.least(F.size(prompts), F.size(answers)))
 
 
-def answers(section_rows: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
-    """One row per question and answer of the sections whose year is known."""
-    dated = section_rows.withColumns(_survey_columns(rules)).dropna(subset="year")
-    pairs = F.posexplode(paired(F.col("prompts"), F.col("answers"))).alias("place", "pair")
-    return dated.select("*", pairs).select(
-        F.col("rid").alias("recipient_id"),
-        "fetched_at",
-        "section",
+def _with_answers(section_rows: DataFrame, rules: ReadingRules) -> DataFrame:
+    """One row per question and answer. A section without any keeps one row, with no `item_no`."""
+    pairs = F.posexplode_outer(paired(F.col("prompts"), F.col("answers"))).alias("place", "pair")
+    items = section_rows.withColumns(_survey_columns(rules)).select("*", pairs)
+    return items.select(
+        "*",
+        "pair.*",
         F.expr("place + 1L AS item_no"),
         response_id(F.col("rid"), F.col("section"), F.col("pair.response")).alias("response_id"),
-        "year",
-        "payment",
-        "usdollar",
-        "localfx",
-        "pair.question",
-        "pair.response",
+    )
+
+
+def answers(section_rows: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
+    """One row per question and answer of the sections whose year is known."""
+    rows = _with_answers(section_rows, rules).where("year IS NOT NULL AND item_no IS NOT NULL")
+    return rows.selectExpr("rid AS recipient_id", "fetched_at", *ANSWER_COLUMNS)
+
+
+def details_and_answers(profiles: DataFrame) -> DataFrame:
+    """The rows for both tables side by side, told apart by `target`.
+
+    A union of the two would scan every page twice. So each page gets a blank section in front,
+    and that carries its details.
+    """
+    slots = profiles.withColumns(_recipient_columns()).select(
+        *FETCH, *RECIPIENTS.names, F.inline(F.array_prepend("sections", F.lit(None)))
+    )
+    return _with_answers(slots, STANDARD).selectExpr(
+        "if(section IS NULL, 'recipients', 'responses') AS target",
+        "recipient_id",
+        *(f"if(section IS NULL, {name}, NULL) AS {name}" for name in RECIPIENTS.names[1:]),
+        *ANSWER_COLUMNS,
     )
 
 

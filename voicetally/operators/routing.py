@@ -128,9 +128,9 @@ def judge_newest_profiles(raw_pages: DataFrame, responses: DataFrame) -> DataFra
     return pages.only_profiles(newest).withColumn("sections", _judged_sections())
 
 
-def new_answers(routed: DataFrame) -> DataFrame:
-    """The answers that routed pages add to the warehouse."""
-    return pages.answers(pages.sections(routed).where("outcome = 'parsed'"))
+def keep_parsed_sections(routed: DataFrame) -> DataFrame:
+    """The routed pages with only those sections that add answers to the warehouse."""
+    return routed.withColumn("sections", _sections_with("parsed"))
 
 
 def pages_with_details(routed: DataFrame, ranges: DataFrame | None = None) -> DataFrame:

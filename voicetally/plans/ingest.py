@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from voicetally import schemas
 from voicetally.functions.times import utc_month
 from voicetally.operators import pages, routing
 from voicetally.operators.frontier import frontier_ids
@@ -62,13 +61,19 @@ class Settings:
 
 @dataclass(frozen=True)
 class Ingested:
-    """What an ingest made of the pages: every id as `routed`, and the pages that send `details`."""
+    """What an ingest made of the pages.
+
+    Attributes:
+        routed: every id with its outcome, and with the sections that it loads.
+        details: the pages whose details are sent to the warehouse.
+    """
 
     routed: DataFrame
     details: DataFrame
 
     def answers(self) -> DataFrame:
-        return routing.new_answers(self.routed)
+        """The rows that the ingest adds to the responses table."""
+        return pages.answers(pages.sections(self.routed))
 
     def outcome_counts(self) -> DataFrame:
         """The number of `ids` for each of the eight outcomes that occurs."""
@@ -76,10 +81,7 @@ class Ingested:
 
     def payloads(self) -> DataFrame:
         """The details and the answers on offer, before any load rule, told apart by `target`."""
-        details = pages.details(routing.pages_with_details(self.routed))
-        recipients = details.selectExpr("'recipients' AS target", *schemas.RECIPIENTS.names)
-        responses = self.answers().drop("fetched_at").withColumn("target", F.lit("responses"))
-        return recipients.unionByName(responses, allowMissingColumns=True)
+        return pages.details_and_answers(routing.pages_with_details(self.routed))
 
 
 class IngestRun:
@@ -100,17 +102,18 @@ class IngestRun:
         if self.is_prepared():
             return
         self.warehouse.create_tables()
-        to_load = F.filter("sections", lambda section: section["outcome"] == "parsed")
-        self.routed.replace(routed.withColumn("sections", to_load))
+        self.routed.replace(routing.keep_parsed_sections(routed))
         self.details.replace(routing.pages_with_details(self.routed.read(), ranges))
 
     def is_prepared(self) -> bool:
         return self.details.exists()
 
     def is_finished(self) -> bool:
+        """Whether the run has made its last write, the one to the quarantine."""
         return self.warehouse.quarantine.has(self.mark)
 
     def prepared(self) -> Ingested:
+        """What `prepare` has written down."""
         if not self.is_prepared():
             raise RuntimeError(f"{self.mark.writer} has not been prepared; start it with its pages")
         return Ingested(self.routed.read(), self.details.read())
@@ -165,7 +168,8 @@ def ingest(
     batches = ranges if settings.details_need_answers else None
     if settings.dry_run:
         routed = route(warehouse, ranges, raw_pages, settings.only_update)
-        return Ingested(routed, routing.pages_with_details(routed, batches))
+        details = routing.pages_with_details(routed, batches)
+        return Ingested(routing.keep_parsed_sections(routed), details)
     finish_stopped_runs(warehouse)
     run = IngestRun(warehouse, settings.run_id)
     run.prepare(route(warehouse, ranges, raw_pages, settings.only_update), batches)
