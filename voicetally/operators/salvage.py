@@ -5,8 +5,6 @@ pages without a name or campaign. What a page no longer holds at all, because it
 taken from the newest download of the same id that has it whole.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ ITEM = ["section", "item_no"]
 
 
 def _tolerant(part: str) -> Selector:
-    names = (re.sub("-", "[-_]*", name) for name in pages.PAGE_CLASSES[part].split())
+    """Picks divs with all of a part's class names, also if written like "Fact_Age--wide"."""
+    names = (name.replace("-", "[-_]*") for name in pages.PAGE_CLASSES[part].split())
     pattern = r"(?is)\A" + "".join(rf"(?=.*(?<!\S){name}(?:--\S*)?(?!\S))" for name in names)
     return Selector(pattern, text=part in pages.WITH_TEXT)
 
@@ -128,6 +127,7 @@ def salvage(raw_pages: DataFrame) -> DataFrame:
         "items", lambda item: item.withField("is_lost", ~F.array_contains("extracted", item))
     )
     own = damaged.select(*pages.FETCH, "damage", F.inline(marked))
+    # A copy stands in for an item that is gone, or for a broken one that it continues.
     borrows = """value IS NULL OR (NOT complete AND donor.field = field
                  AND startswith(donor.value, value))"""
     return (

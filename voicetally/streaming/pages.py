@@ -1,5 +1,8 @@
 """Streams of downloaded pages."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +62,16 @@ def page_ingest(warehouse: Warehouse) -> StreamJob:
     return StreamJob(schemas.RAW_PAGES, store, responses.read, prepare=pages.read_pages)
 
 
+def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out copies inside each task. A stream's `dropDuplicates` would shuffle them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def fetch_health(warehouse: Warehouse) -> StreamJob:
     """Count downloads per hour and kind.
 
@@ -72,7 +85,7 @@ def fetch_health(warehouse: Warehouse) -> StreamJob:
     def first_sightings(fetches: DataFrame) -> DataFrame:
         sized = fetches.withColumn("html_bytes", F.coalesce(F.octet_length("html"), F.lit(0)))
         kinds = pages.read_details(sized).select(*pages.FETCH, "kind", "html_bytes")
-        return kinds.dropDuplicates(pages.FETCH)
+        return _drop_nearby_copies(kinds).dropDuplicates(pages.FETCH)
 
     def store(fetches: DataFrame, mark: Mark) -> None:
         counts = {name: F.expr(f"int(kind = '{kind}')") for kind, name in HEALTH_FIGURES.items()}
