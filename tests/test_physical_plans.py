@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.helpers import plan_of
+from voicetally.operators.joins import not_yet_seen
 from voicetally.queries import audits, crawl, dashboard, pages, updates, words
 
 
@@ -43,6 +44,12 @@ def test_each_page_is_scanned_once(spark, awkward_folder, query):
     assert in_python == ["ArrowEvalPython"]
 
 
+def test_a_log_is_only_read_from_the_oldest_new_key_on(inputs):
+    log = inputs["load_payloads"]
+    new = not_yet_seen(inputs["load_payloads"].where("batch_id = 3"), log, ["payload_id"])
+    assert "GreaterThanOrEqual(payload_id," in plan_of(new)
+
+
 def test_older_downloads_are_dropped_before_the_shuffle(spark, awkward_folder):
     assert "row_number(), 1, Partial" in plan_of(crawl.page_outcomes(spark, awkward_folder))
 

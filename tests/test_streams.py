@@ -62,10 +62,15 @@ def test_pages_load_once_even_if_all_are_replayed(
     assert column(set_aside, "reason") == sorted(unusable)
 
 
-def test_downloads_count_once(run_with_stops, warehouse, inputs, tables):
+def test_downloads_count_once_even_if_all_are_replayed(
+    run_with_stops, spark, warehouse, inputs, tables, tmp_path
+):
     job = STREAMS["fetch-health"](warehouse, inputs)
-    figures = run_with_stops(job, "raw_pages", "fetch_health")
-    assert_same_rows(figures, pages.stream_fetch_health(tables))
+    expected = list(pages.stream_fetch_health(tables))
+    assert_same_rows(run_with_stops(job, "raw_pages", "fetch_health"), expected)
+
+    job.start(spark, str(tmp_path / "inbox"), str(tmp_path / "anew")).awaitTermination()
+    assert_same_rows(job.result(), expected)
 
 
 def test_payloads_load_once(run_with_stops, warehouse, inputs, tables):

@@ -21,6 +21,15 @@ def join_lookup(
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), [*keys], how)
 
 
+def not_yet_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of `keys` that `seen` lacks, however often it was delivered.
+
+    The first key should grow over time. Then the older files of a stored `seen` are skipped.
+    """
+    recent = seen.where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+    return rows.dropDuplicates([*keys]).join(recent, [*keys], "anti")
+
+
 def sum_by(counters: DataFrame, *keys: str) -> DataFrame:
     """Add up all other columns per value of `keys`."""
     sums = (F.sum(name).alias(name) for name in counters.columns if name not in keys)

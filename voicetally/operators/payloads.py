@@ -51,16 +51,6 @@ def _first_faults() -> dict[str, Column]:
     return {"missing": F.coalesce(*missing), "mistyped": F.coalesce(*mistyped)}
 
 
-def not_yet_seen(payloads: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each payload that `seen` lacks, once, however often it was delivered.
-
-    Only the files of `seen` whose ids overlap the new ones are read.
-    """
-    lowest, highest = (payloads.agg(end("payload_id")).scalar() for end in (F.min, F.max))
-    nearby = seen.where(F.col("payload_id").between(lowest, highest))
-    return payloads.dropDuplicates(["payload_id"]).join(nearby, "payload_id", "anti")
-
-
 def check(payloads: DataFrame) -> DataFrame:
     """Give each row its `status`, the first `field` at fault, and its typed row if it is valid.
 

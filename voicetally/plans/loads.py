@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators import payloads
+from voicetally.operators.joins import not_yet_seen
 from voicetally.operators.recipients import current_rows
 from voicetally.scratch import materialize
 from voicetally.sources.tables import Mark, Table
@@ -31,7 +32,7 @@ def record(warehouse: Warehouse, queued: DataFrame, all_or_nothing: bool = False
     batch's details are held back unless its answers load.
     """
     log = payload_log(warehouse)
-    checked = payloads.check(payloads.not_yet_seen(queued, log.read()))
+    checked = payloads.check(not_yet_seen(queued, log.read(), ["payload_id"]))
     if all_or_nothing:
         checked = payloads.hold_back_failed_batches(materialize(checked))
     log.append(checked)

@@ -1,8 +1,5 @@
 """Streams of downloaded pages."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +7,7 @@ from pyspark.sql.types import StructType
 from voicetally import schemas
 from voicetally.functions.times import is_month_end, utc_hour
 from voicetally.operators import pages
-from voicetally.operators.joins import sum_by
+from voicetally.operators.joins import not_yet_seen, sum_by
 from voicetally.schemas import BIGINT, STRING, TIMESTAMP, table_schema
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
@@ -22,6 +19,7 @@ PAGE_ANSWERS = StructType(
         *(column for column in schemas.RESPONSES if column.name != "recipient_id"),
     ]
 )
+FETCH_LOG = table_schema(rid=BIGINT, fetched_at=TIMESTAMP, kind=STRING, html_bytes=BIGINT)
 # The figure under which each kind of page is counted.
 HEALTH_FIGURES = {
     "request_error": "request_errors",
@@ -62,37 +60,30 @@ def page_ingest(warehouse: Warehouse) -> StreamJob:
     return StreamJob(schemas.RAW_PAGES, store, responses.read, prepare=pages.read_pages)
 
 
-def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Thin out copies inside each task. A stream's `dropDuplicates` would shuffle them all."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+def _kind_and_size(fetches: DataFrame) -> DataFrame:
+    sized = fetches.withColumn("html_bytes", F.coalesce(F.octet_length("html"), F.lit(0)))
+    return pages.read_details(sized).select(*FETCH_LOG.names)
 
 
 def fetch_health(warehouse: Warehouse) -> StreamJob:
     """Count downloads per hour and kind.
 
-    A download counts once however late it is repeated, so its key stays in the stream's state
-    and there is no watermark.
+    A download counts once however late it is repeated. That rules out a watermark, so repeats are
+    told by a stored log instead of by stream state that could never be dropped.
     """
+    log = warehouse.table("live/fetch_log", FETCH_LOG)
     figures = warehouse.keyed_table(
         "live/fetch_health", FETCH_HEALTH, fold=lambda rows: sum_by(rows, "hour_start")
     )
 
-    def first_sightings(fetches: DataFrame) -> DataFrame:
-        sized = fetches.withColumn("html_bytes", F.coalesce(F.octet_length("html"), F.lit(0)))
-        kinds = pages.read_details(sized).select(*pages.FETCH, "kind", "html_bytes")
-        return _drop_nearby_copies(kinds).dropDuplicates(pages.FETCH)
-
     def store(fetches: DataFrame, mark: Mark) -> None:
+        log.append(not_yet_seen(fetches, log.read(), ["fetched_at", "rid"]), mark)
+        uncounted, counted_up_to = log.read_new(figures)
         counts = {name: F.expr(f"int(kind = '{kind}')") for kind, name in HEALTH_FIGURES.items()}
         hourly = {"hour_start": utc_hour("fetched_at"), "fetches": F.lit(1)}
-        figures.merge(fetches.withColumns(hourly | counts), mark)
+        figures.merge(uncounted.withColumns(hourly | counts), counted_up_to)
 
     def result() -> DataFrame:
         return figures.read().withColumn("on_schedule", is_month_end("hour_start"))
 
-    return StreamJob(schemas.RAW_PAGES, store, result, prepare=first_sightings)
+    return StreamJob(schemas.RAW_PAGES, store, result, prepare=_kind_and_size)

@@ -23,8 +23,8 @@ class StreamJob:
         store: writes one micro-batch. After a stop Spark hands over the same rows with the same
             mark, and the tables that have them already pass them by.
         result: reads what has been stored so far.
-        prepare: a step on the stream itself, such as one that keeps state. Its output is written
-            down once per micro-batch, however many tables take from it.
+        prepare: a costly first step, such as reading pages. Its output is written down once per
+            micro-batch, however often `store` reads it.
     """
 
     schema: StructType
