@@ -1,11 +1,20 @@
 """Connected components of a graph of any size."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators.joins import join_lookup
 from voicetally.scratch import materialize
 
+# The graph is contracted until this many edges are left. They take a few megabytes in a task.
+LAST_EDGES = 200_000
+
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their component; an unlisted node stands for itself."""
@@ -19,20 +28,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node
     merges into its neighbour with the smallest hash, so that even a long chain is gone after a
-    logarithmic number of steps. A node with many neighbours only costs a partial minimum.
+    logarithmic number of steps. A node with many neighbours only costs a partial minimum. The
+    last `LAST_EDGES` edges are not worth further shuffles and are merged by union-find.
     """
     steps = []
     edges = _distinct_edges(edges)
-    while not edges.isEmpty():
+    while edges.count() > LAST_EDGES:
         merges = _choose_merges(edges, seed=len(steps))
         steps.append(merges)
         edges = _distinct_edges(relabel(relabel(edges, "a", merges), "b", merges))
-    components = steps.pop() if steps else edges.toDF("node", "component")
+    result = edges.toDF("node", "component").schema
+    components = materialize(edges.coalesce(1).mapInArrow(_merge_last_edges, result))
     for merges in reversed(steps):
         components = relabel(merges, "component", components)
     return components.select("node", "component")
 
 
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find on whole arrays: the root of each position once `a[i]` is joined with `b[i]`."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _merge_last_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = merge_roots(np.arange(len(nodes)), *np.split(ends.indices.to_numpy(), 2))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct())
@@ -43,3 +73,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     ends = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+
+
+# The helpers travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and lets the planner choose joins by the rows' real size.
     """
-    path = new_folder(rows.sparkSession, "rows")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of one job. What it wrote is removed when the block ends.
+
+    So a result that leaves the block must be stored by `materialize` itself.
+    """
+    folder = new_folder(spark, "interim")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        own_folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
