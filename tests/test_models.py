@@ -166,3 +166,13 @@ def test_topics_tell_planted_themes_apart(spark, stop_words):
     main = [row for row in shares if row["share"] > 0.9]
     assert sorted(row["theme"] for row in main) == ["farm", "school"]
     assert all(row["topic_words"].startswith(row["theme"]) for row in main)
+
+
+def test_a_theme_is_found_even_if_all_its_words_are_rarer_than_thousands_of_others(spark, stop_words):
+    word = "theme || pmod(hash(id, n), if(theme = 'well', 300, 1100))"
+    answers = spark.range(12_400, numPartitions=2).select(
+        F.expr("if(id % 31 = 0, 'well', if(id % 2 = 0, 'farm', 'school')) AS theme"),
+        F.expr(f"array_join(transform(sequence(1, 12), n -> {word}), ' ') AS response"),
+    )
+    assigned = topics.assign_topics(answers, stop_words).where("theme = 'well'")
+    assert mean(row["topic_words"].startswith("well") for row in rows_of(assigned)) > 0.9

@@ -15,7 +15,8 @@ from voicetally.sources.files import Files
 
 # Features are hashed, so the model that goes to every task has this size for any training set.
 FEATURE_SLOTS = 2**15
-MAX_ITERATIONS = 12
+# The fit ends once the loss improves by less than this share.
+TOLERANCE = 1e-4
 # This file is written last, and so shows that a stored model is whole.
 DESCRIPTION = "classifier.json"
 
@@ -49,7 +50,7 @@ class Classifier:
         if folder:
             index = F.array_position(F.lit(labels), F.col(label)) - 1.0
             training = _hashed(examples, features).select("features", index.alias("label"))
-            regression = LogisticRegression(maxIter=MAX_ITERATIONS, standardization=False)
+            regression = LogisticRegression(tol=TOLERANCE, maxIter=2**31 - 1, standardization=False)
             regression.setRegParam(penalty / sum(counts.values()))
             regression.fit(materialize(training)).save(f"{path}/{folder}")
         description = json.dumps({"labels": labels, "folder": folder})
