@@ -1,7 +1,6 @@
 """Grammatical tags from a dictionary, and the word classes that the dashboard counts."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from typing import Protocol
 
 import pyarrow as pa
@@ -46,6 +45,17 @@ def classify(tagged: DataFrame) -> DataFrame:
     return classed.where("word_class IS NOT NULL").drop("tag")
 
 
+def _forms(word: Column) -> dict[str, Column]:
+    """The spellings under which a word is looked up, the most exact first."""
+    return {"exact": word, "lowered": F.lower(word)}
+
+
+def _tag(word: Column, found: Iterable[Column]) -> Column:
+    """The first tag `found` for the word's `_forms`, or else the one that its shape suggests."""
+    by_shape = (F.when(word.rlike(pattern), tag) for pattern, tag in FALLBACK_TAGS.items())
+    return F.coalesce(*found, *by_shape, F.lit(DEFAULT_TAG))
+
+
 class DictionaryTagger:
     """Gives a word the heaviest tag of itself or its lower-case form, else one by its shape."""
 
@@ -56,39 +66,32 @@ class DictionaryTagger:
 
     def tag_words(self, rows: DataFrame) -> DataFrame:
         """Add the `tag` of each row's `word`."""
-        word = F.col("word")
-        exact = join_lookup(rows, self.dictionary.toDF("word", "own_tag"), ["word"], "left")
-        lowered = exact.withColumn("lower", F.lower(word))
-        found = join_lookup(lowered, self.dictionary.toDF("lower", "lower_tag"), ["lower"], "left")
-        by_shape = (F.when(word.rlike(pattern), tag) for pattern, tag in FALLBACK_TAGS.items())
-        tag = F.coalesce("own_tag", "lower_tag", *by_shape, F.lit(DEFAULT_TAG))
-        return found.select(*rows.columns, tag.alias("tag"))
+        forms, found = _forms(F.col("word")), rows
+        for name, form in forms.items():
+            entries = self.dictionary.toDF("form", name)
+            found = join_lookup(found.withColumn("form", form), entries, ["form"], "left")
+        return found.select(*rows.columns, _tag(F.col("word"), map(F.col, forms)).alias("tag"))
 
     def tag_lists(self, rows: DataFrame) -> DataFrame:
         """Add `tags` for the list column `words`; without a shuffle if the dictionary is small."""
         entries = self.dictionary.limit(self.broadcast_words + 1).toArrow()
         if entries.num_rows > self.broadcast_words:
             return map_words(rows, "words", "tag", self.tag_words).withColumnRenamed("tag", "tags")
-        shared = rows.sparkSession.sparkContext.broadcast(dict(zip(*entries.to_pydict().values())))
 
+        # This stands in for the join and knows no rule.
         @F.arrow_udf("array<string>")
-        def tag_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = shared.value
-
-            def tag(word: str) -> str:
-                for form in (word, word.lower()):
-                    if form in known:
-                        return known[form]
-                shapes = (pattern for pattern in FALLBACK_TAGS if re.search(pattern, word))
-                return FALLBACK_TAGS.get(next(shapes, None), DEFAULT_TAG)
-
-            for lists in batches:
-                coded = lists.flatten().dictionary_encode()
-                tags = pa.array(map(tag, coded.dictionary.to_pylist()), pa.string())
-                offsets = pc.subtract(lists.offsets, lists.offsets[0])
-                yield pa.ListArray.from_arrays(offsets, tags.take(coded.indices))
-
-        return rows.withColumn("tags", tag_batches("words"))
+        def look_up(lists: pa.Array) -> pa.Array:
+            tags = entries["tag"].take(pc.index_in(lists.flatten(), entries["word"]))
+            offsets = pc.subtract(lists.offsets, lists.offsets[0])
+            return pa.ListArray.from_arrays(offsets, tags.combine_chunks())
+
+        def listed(name: str) -> Column:
+            return look_up(F.transform("words", lambda word: _forms(word)[name])).alias(name)
+
+        names = [*_forms(F.col("word"))]
+        items = F.arrays_zip("words", *map(listed, names))
+        tags = F.transform(items, lambda item: _tag(item["words"], (item[n] for n in names)))
+        return rows.withColumn("tags", tags)
 
 
 def tag_answers(responses: DataFrame, tagger: Tagger) -> DataFrame:
