@@ -50,6 +50,14 @@ def test_a_failed_call_loses_only_its_own_names(spark, warehouse, tmp_path):
     assert column(warehouse.quarantine.read(), "reason") == ["no_body"]
 
 
+def test_an_unreachable_service_leaves_the_gender_table_as_it_was(filled, tables):
+    def send(body):
+        raise TimeoutError
+
+    genders.rebuild(filled, calling_service(send, connections=1))
+    assert filled.name_genders.read().count() == len(tables["name_genders"])
+
+
 def test_a_top_up_never_asks_for_a_known_name(filled, inputs):
     asked = []
 

@@ -27,6 +27,10 @@ REPLY_FIELDS = {
 NameService = Callable[[DataFrame], DataFrame]
 
 
+class ServiceUnreachable(ConnectionError):
+    """Every call to a live name service has failed."""
+
+
 def recorded_service(replies: DataFrame) -> NameService:
     """A service that answers with replies received earlier, without any network."""
     return lambda requests: replies
@@ -35,8 +39,8 @@ def recorded_service(replies: DataFrame) -> NameService:
 def calling_service(send: Callable[[str], str], connections: int = 8) -> NameService:
     """A service that has `connections` tasks pass each request's body to `send`.
 
-    A call that fails with an `OSError` gives a reply without body. The replies are written down
-    at once, so that reading them again spends no credits.
+    A call that fails with an `OSError` gives a reply without body; if all do, `ServiceUnreachable`
+    is raised. The replies are written down at once, so that reading them again spends no credits.
     """
 
     @F.pandas_udf("string")
@@ -55,7 +59,11 @@ def calling_service(send: Callable[[str], str], connections: int = 8) -> NameSer
             F.current_timestamp().alias("received_at"),
             call.asNondeterministic()("body").alias("body"),
         )
-        return materialize(replies)
+        replies = materialize(replies)
+        calls, answered = replies.agg(F.count("*"), F.count("body")).first()
+        if calls and not answered:
+            raise ServiceUnreachable(f"all {calls} calls failed")
+        return replies
 
     return service
 

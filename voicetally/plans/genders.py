@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators import genders
-from voicetally.operators.genders import NameService
+from voicetally.operators.genders import NameService, ServiceUnreachable
 from voicetally.operators.recipients import current_names
 from voicetally.sources.tables import Mark
 from voicetally.sources.warehouse import Warehouse
@@ -32,11 +32,17 @@ def look_up(warehouse: Warehouse, names: DataFrame, service: NameService) -> Dat
 
 
 def rebuild(warehouse: Warehouse, service: NameService, mark: Mark | None = None) -> None:
-    """Overwrite the gender table with a verdict for the name of every current recipient."""
+    """Overwrite the gender table with a verdict for the name of every current recipient.
+
+    If the service cannot be reached at all, the old table stays, and a restart asks again.
+    """
     table = warehouse.name_genders
-    names = current_names(warehouse.recipients.read())
-    rows = table.replace(look_up(warehouse, names, service), mark)
-    logger.info("gender table: %d rows, %d columns", rows, len(table.schema))
+    try:
+        verdicts = look_up(warehouse, current_names(warehouse.recipients.read()), service)
+    except ServiceUnreachable:
+        logger.warning("gender table: kept, as no call to the name service succeeded")
+        return
+    logger.info("gender table: %d rows, %d columns", table.replace(verdicts, mark), len(table.schema))
 
 
 def top_up(warehouse: Warehouse, service: NameService) -> DataFrame:
