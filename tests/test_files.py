@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+from pyarrow import fs
+
 from tests.awkward import ODD_TEXTS, at
 from tests.by_hand import texts
 from tests.helpers import assert_same_rows, column, files_under, frame, read_tables, rows_of
@@ -10,6 +12,7 @@ from voicetally.operators.frontier import single_range
 from voicetally.plans import downloads
 from voicetally.queries.dashboard import dashboard_tsv_export
 from voicetally.schemas import BIGINT, STRING, table_schema
+from voicetally.sources import page_folder
 from voicetally.sources.exports import NumberedTsv
 from voicetally.sources.page_folder import read_page_files, write_page_files
 
@@ -84,3 +87,18 @@ def test_a_flat_download_folder_is_read_without_its_other_files(spark, tmp_path)
         (tmp_path / name).write_bytes(content)
     pages = dict(read_page_files(spark, str(tmp_path)).collect())
     assert pages == {1: "a\nb", 2: "", 3: "caf�"}
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(page_folder, "NAMES_PER_BATCH", 10)
+    for rid in range(25):
+        (tmp_path / str(rid)).touch()
+    assert [*map(len, page_folder.list_in_batches(fs.LocalFileSystem(), str(tmp_path)))] == [10, 10, 5]
+
+
+def test_pages_are_found_by_their_ids_in_either_layout(spark, tmp_path):
+    write_page_files(spark.createDataFrame([{"rid": 1, "html": "nested"}]), str(tmp_path))
+    for name, content in {"2": "", "7": "not asked for"}.items():
+        (tmp_path / name).write_text(content)
+    pages = read_page_files(spark, str(tmp_path), spark.range(4).toDF("rid"))
+    assert dict(pages.collect()) == {1: "nested", 2: ""}

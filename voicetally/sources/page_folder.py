@@ -5,10 +5,12 @@ process, and they pass over empty files although an empty page is still a downlo
 list, read and write the files themselves.
 """
 
+import os
 import re
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +24,8 @@ from voicetally.sources.files import Files
 IDS_PER_SUBFOLDER = 10_000
 # A task holds this many whole pages at a time.
 PAGES_PER_BATCH = 256
+# A listing is passed on in batches of this many names.
+NAMES_PER_BATCH = 10_000
 PAGE_NAME = r"/(-?[0-9]+)\z"
 
 Batches = Iterator[pa.RecordBatch]
@@ -59,32 +63,63 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
     pages.select("rid", "html").foreachPartition(write)
 
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The `path` of each file in a folder or below it. Each task lists its share of subfolders."""
-    entry = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
+def list_in_batches(system: fs.FileSystem, folder: str) -> Batches:
+    """A folder's entries as (path, is_file). On a mounted disk, no more than a batch is held.
+
+    Arrow lists other stores only as a whole, so give `read_page_files` the ids for a flat folder there.
+    """
+    if isinstance(system, fs.LocalFileSystem):
+        found = ((entry.path, entry.is_file()) for entry in os.scandir(folder))
+    else:
+        found = ((e.path, e.is_file) for e in system.get_file_info(fs.FileSelector(folder)))
+    while some := list(islice(found, NAMES_PER_BATCH)):
+        yield pa.record_batch([*map(pa.array, zip(*some, strict=True))], ["path", "is_file"])
 
-    def entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
-        return pa.record_batch([[e.path for e in found], [e.is_file for e in found]], entry)
+
+def _listed_pages(spark: SparkSession, uri: str) -> DataFrame:
+    """(rid, path) of each page in a folder or below it. Each task lists its share of subfolders."""
 
     def list_top(batches: Batches) -> Batches:
-        system, root = _open_folder(uri)
         for _ in batches:
-            yield entries(system.get_file_info(fs.FileSelector(root)))
+            yield from list_in_batches(*_open_folder(uri))
 
     def list_below(batches: Batches) -> Batches:
         system, _ = _open_folder(uri)
         for batch in batches:
             yield batch
             for subfolder in (row["path"] for row in batch.to_pylist() if not row["is_file"]):
-                yield entries(system.get_file_info(fs.FileSelector(subfolder, recursive=True)))
+                yield from list_below(list_in_batches(system, subfolder))
 
+    tasks = spark.sparkContext.defaultParallelism
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string, is_file boolean")
-    shares = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return shares.mapInArrow(list_below, top.schema).where("is_file").select("path")
+    files = top.repartition(tasks, "path").mapInArrow(list_below, top.schema).where("is_file")
+    rid = F.regexp_extract("path", PAGE_NAME, 1).try_cast("bigint")
+    return files.select(rid.alias("rid"), "path").dropna(subset="rid").repartition(tasks, "rid")
+
+
+def _located_pages(ids: DataFrame, uri: str) -> DataFrame:
+    """(rid, path) for the ids that have a file, in the folder itself or in their subfolder."""
+
+    def locate(batches: Batches) -> Batches:
+        system, root = _open_folder(uri)
+
+        def path_of(rid: int) -> str | None:
+            places = f"{root}/{rid}", f"{root}/{rid // IDS_PER_SUBFOLDER}/{rid}"
+            return next((path for path in places if system.get_file_info(path).is_file), None)
+
+        for batch in batches:
+            paths = pa.array(map(path_of, batch["rid"].to_pylist()), pa.string())
+            yield batch.append_column("path", paths).drop_null()
 
+    tasks = ids.sparkSession.sparkContext.defaultParallelism
+    return ids.select("rid").repartition(tasks, "rid").mapInArrow(locate, "rid bigint, path string")
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (rid, html) per page file in the folder or below it; other files are ignored."""
+
+def read_page_files(spark: SparkSession, folder: str, ids: DataFrame | None = None) -> DataFrame:
+    """One row (rid, html) per page file in the folder or below it; other files are ignored.
+
+    Given distinct `ids`, only their pages are read, and the folder is not listed at all.
+    """
     uri = Files(spark, folder).qualified(folder)
 
     def read(batches: Batches) -> Batches:
@@ -100,9 +135,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
                 contents = pa.array(map(content, some["path"].to_pylist()), pa.binary())
                 yield pa.record_batch({"rid": some["rid"], "content": contents})
 
-    rid = F.regexp_extract("path", PAGE_NAME, 1).try_cast("bigint")
-    named = _list_files(spark, uri).withColumn("rid", rid).dropna(subset="rid")
-    shares = named.repartition(spark.sparkContext.defaultParallelism, "rid")
+    shares = _listed_pages(spark, uri) if ids is None else _located_pages(ids, uri)
     html = F.make_valid_utf8(F.col("content").cast("string"))
     return shares.mapInArrow(read, "rid bigint, content binary").select("rid", html.alias("html"))
 
