@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from tests.awkward import answer
 from tests.by_hand import basics, texts
 from tests.helpers import assert_same_rows, column, frame, plan_of, rows_of, sql_settings
-from voicetally.operators import aggregate, centrality, cloud, frontier, wordings
+from voicetally.operators import aggregate, centrality, cloud, components, frontier, wordings
 from voicetally.operators.answers import joined_answers, with_details
-from voicetally.operators.components import connected_components
-from voicetally.operators.legacy_aggregate import legacy_groups
+from voicetally.operators.legacy_aggregate import legacy_groups, legacy_pieces
 from voicetally.operators.ranking import with_rank
 from voicetally.operators.stop_words import StopWords, cleaned_both_ways
 from voicetally.operators.tagging import DictionaryTagger, tag_answers
-from voicetally.plans.aggregates import aggregate_parts
+from voicetally.plans import aggregates
 from voicetally.queries import common, dashboard
 
 
@@ -61,7 +60,7 @@ def test_large_groups_are_stored_in_bounded_parts(spark, warehouse, inputs, tabl
     copies = [answer(0, "the same")] * 2_000
     answers = [*varied, *copies, answer(0, payment=2)]
     responses = frame(spark, "responses", answers).repartition(16)
-    parts = aggregate_parts(responses, common.profiles(inputs), stop_words, part_bytes=1_000)
+    parts = aggregates.aggregate_parts(responses, common.profiles(inputs), stop_words, 1_000)
     warehouse.aggregate.replace(parts)
     assert max(column(warehouse.aggregate.read(), "answers")) <= 500
     expected = basics.aggregate_rebuild(tables | {"responses": answers})
@@ -89,6 +88,33 @@ def test_the_legacy_aggregate_glues_words_across_parts(spark, inputs, stop_words
     assert_same_rows(in_parts, legacy_groups(answers, stop_words, None), any_order=False)
 
 
+def test_a_large_legacy_group_is_offered_in_bounded_pieces(spark, inputs, stop_words):
+    responses = frame(spark, "responses", [answer(0, f"the {n} goat is a hen") for n in range(500)])
+    answers = joined_answers(responses, common.profiles(inputs))
+    pieces = legacy_pieces(answers, stop_words, aggregate.plan_parts(responses, 200))
+    in_order = [row["agg_response"] for row in rows_of(pieces.orderBy("piece_no"))]
+    assert max(map(len, in_order)) <= 200
+    whole = column(legacy_groups(answers, stop_words, None), "agg_response")
+    assert [" ".join(filter(None, in_order))] == whole
+
+
+def test_merges_regroup_only_their_own_groups_and_are_repacked(spark, filled, tables, stop_words):
+    aggregates.rebuild(filled, stop_words)
+    rebuilt = filled.aggregate.locations()[0]
+    filled.aggregate.repack_after = 3
+    late = [answer(0, f"goat {n}") for n in range(3)]
+    for row in late:
+        filled.responses.append(frame(spark, "responses", [row]))
+        aggregates.catch_up(filled, stop_words)
+    assert filled.aggregate.locations()[:-1] == [rebuilt]
+    # Only partial rows are shuffled: here the group's rebuilt part, and one for all three merges.
+    regrouped = filled.aggregate.read().where("partial")
+    assert regrouped.count() == 2 and regrouped.select(*aggregate.GROUP).distinct().count() == 1
+    assert "BroadcastHashJoin" in plan_of(regrouped)
+    expected = basics.aggregate_rebuild(tables | {"responses": tables["responses"] + late})
+    assert_same_rows(filled.aggregate.read_groups(), expected)
+
+
 def test_a_long_stop_list_is_joined(inputs, tables, stop_words):
     responses, joined = inputs["responses"], StopWords(inputs["stop_words"], inline_limit=2)
     assert_same_rows(cleaned_both_ways(responses, joined), cleaned_both_ways(responses, stop_words))
@@ -102,6 +128,14 @@ def test_a_large_dictionary_is_joined(inputs, tables):
     assert_same_rows(tag_answers(inputs["responses"], tagger), texts.answer_tagging(tables))
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 10])
+def test_a_recent_capital_is_lowered_at_any_dictionary_size(spark, broadcast_words):
+    listed = frame(spark, "word_tags", [{"word": "\u0264a", "tag": "VB", "weight": 1}])
+    responses = frame(spark, "responses", [answer(0, "\ua7cba")])
+    tagged = tag_answers(responses, DictionaryTagger(listed, broadcast_words))
+    assert column(tagged, "tags") == [["VB"]]
+
+
 def test_the_scores_of_many_words_are_joined(inputs, tables, stop_words):
     links = centrality.word_links(inputs["responses"], stop_words)
     scores = centrality.centrality(links, broadcast_words=2)
@@ -126,11 +160,13 @@ def test_ids_may_span_all_64_bits(spark):
     assert column(frontier.frontier_ids(ranges), "rid") == [-(2**63), -(2**62), 0, 2**62]
 
 
-def test_a_long_chain_and_a_star_are_one_component_each(spark):
+@pytest.mark.parametrize("last_edges", [0, 100])
+def test_a_long_chain_and_a_star_are_one_component_each(spark, monkeypatch, last_edges):
+    monkeypatch.setattr(components, "LAST_EDGES", last_edges)
     chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1_001, 1_300).selectExpr("1000L AS a", "id AS b")
-    components = basics.group(rows_of(connected_components(chain.union(star))), "component")
-    members = sorted(sorted(row["node"] for row in rows) for rows in components.values())
+    found = basics.group(rows_of(components.connected_components(chain.union(star))), "component")
+    members = sorted(sorted(row["node"] for row in rows) for rows in found.values())
     assert members == [list(range(301)), list(range(1_000, 1_300))]
 
 

@@ -5,7 +5,8 @@ import pytest
 from tests.helpers import column, rows_of, sql_settings, stopped_at
 from voicetally.operators.joins import sum_by
 from voicetally.schemas import BIGINT, STRING, table_schema
-from voicetally.scratch import SHARED_FOLDER_SETTING, materialize
+from voicetally.scratch import SHARED_FOLDER_SETTING, interim_tables, materialize
+from voicetally.sources.files import Files
 from voicetally.sources.tables import KeyedTable, Mark, Table
 from voicetally.sources.warehouse import Warehouse
 
@@ -94,6 +95,18 @@ def test_a_follower_takes_each_append_once_and_notices_a_replacement(warehouse,
         table.read_new(follower)
 
 
+def test_amending_rewrites_only_the_folders_that_lose_rows(table, words, tmp_path):
+    words("goat ox").write.parquet(str(tmp_path / "shared"))
+    table.create(str(tmp_path / "shared"))
+    for text in ("hen", "cow goat"):
+        table.append(words(text))
+    untouched = table.locations()[1]
+    for added in (1, 0):
+        assert table.amend(words("goat").select("word"), words("goat"), Mark("fix")) == added
+    assert column(table.read(), "word") == ["cow", "goat", "hen", "ox"]
+    assert table.locations()[:-1] == [untouched]
+
+
 def test_a_keyed_table_folds_its_changes_and_keeps_few_folders(spark, tmp_path, words):
     counts = KeyedTable(spark, str(tmp_path), SCHEMA, lambda r: sum_by(r, "word"), rewrite_after=2)
     for step in (0, 1, 2, 2, 3):
@@ -109,6 +122,14 @@ def test_working_files_go_to_the_shared_folder(spark, words):
     assert all(shared in path for path in files)
 
 
+def test_interim_tables_go_when_their_job_ends_and_nothing_else_does(spark, words):
+    with interim_tables(spark) as store:
+        interim = store(words("goat"))
+        result = materialize(interim)
+    assert not any(Files(spark, path).exists(path) for path in interim.inputFiles())
+    assert interim.inputFiles() and column(result, "word") == ["goat"]
+
+
 def test_a_setting_of_the_sessions_owner_is_left_alone(spark, tmp_path):
     key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with sql_settings(spark, {key: "3m"}):

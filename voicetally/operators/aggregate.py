@@ -15,6 +15,8 @@ from voicetally.scratch import materialize
 GROUP = ["gender", "campaign", "payment", "usdollar", "question"]
 SEPARATOR = ","
 PART_BYTES = 16 * 1024 * 1024
+# The groups that merges have touched are hashed into this many slots, which bounds their broadcast.
+TOUCHED_SLOTS = 2**20
 
 
 def _survey_question() -> Column:
@@ -77,6 +79,29 @@ def join_parts(parts: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def mark_extended(parts: DataFrame, additions: DataFrame) -> DataFrame:
+    """Both sets of parts, `partial` wherever `additions` may name the group. No text is shuffled.
+
+    A group that merely shares a slot with a touched one is marked too, which does no harm.
+    """
+    slot = F.pmod(F.xxhash64(*GROUP), F.lit(TOUCHED_SLOTS)).alias("slot")
+    touched = F.broadcast(additions.select(slot).distinct().withColumn("touched", F.lit(True)))
+    marked = parts.select("*", slot).join(touched, "slot", "left")
+    marked = marked.withColumn("partial", F.coalesce("touched", "partial")).select(*parts.columns)
+    return marked.unionByName(additions.withColumn("partial", F.lit(True)))
+
+
+def repack(parts: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Join each group's small parts into ones of about `part_bytes`; the others pass through."""
+    size, key = F.octet_length("agg_response"), F.struct(*GROUP).alias("group")
+    is_small = size < part_bytes // 8
+    small = parts.where(is_small).select("*", key)
+    counts = small.groupBy("group").agg((F.floor(F.sum(size) / part_bytes) + 1).alias("parts"))
+    dealt = join_lookup(small, materialize(counts), ["group"])
+    joined = join_parts(dealt.withColumn("part", F.pmod(F.xxhash64("agg_response"), "parts")), "part")
+    return parts.where(~is_small).unionByName(joined.drop("part").withColumn("partial", F.lit(True)))
+
+
 def whole_groups(parts: DataFrame) -> DataFrame:
     """One row per group, with its whole text. Only the `partial` rows are shuffled."""
     whole = parts.where("NOT partial").drop("partial")
@@ -89,13 +114,17 @@ def with_length(groups: DataFrame) -> DataFrame:
 
 
 def describe_merge(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The groups `after` a merge, each with its `action`, given the parts stored `before` it."""
+    """The whole groups of the parts `after` a merge, each with its `action`, given those `before`.
+
+    The changed groups are found from the counts alone, so that the texts meet only these few.
+    """
     key = F.struct(*GROUP).alias("group")
-    earlier = before.groupBy(*GROUP).agg(F.sum("answers").alias("earlier")).select(key, "earlier")
-    action = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.expr("answers > earlier"), "updated")
-        .otherwise("unchanged")
+    earlier, now = (parts.groupBy(key).agg(F.sum("answers")) for parts in (before, after))
+    changed = (
+        now.toDF("group", "now")
+        .join(earlier.toDF("group", "earlier"), "group", "left")
+        .where("now IS DISTINCT FROM earlier")
+        .selectExpr("group", "if(earlier IS NULL, 'inserted', 'updated') AS action")
     )
-    compared = after.select("*", key).join(earlier, "group", "left")
-    return compared.select(*after.columns, action.alias("action"))
+    groups = join_lookup(whole_groups(after).select("*", key), materialize(changed), ["group"], "left")
+    return groups.drop("group").fillna("unchanged", ["action"])

@@ -4,7 +4,7 @@ The comma between two answers glues the last word of one to the first word of th
 words in those places stay. Answers are joined in sorted order to make the result repeatable.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voicetally.functions.text import NOT_SPACE, SPACE
@@ -17,7 +17,7 @@ from voicetally.scratch import materialize
 def legacy_groups(answers: DataFrame, stop_words: StopWords, plan: DataFrame | None) -> DataFrame:
     """One row per group. Those that `plan` names are sorted and cleaned by many tasks."""
     if plan is not None:
-        return _string_together(_cleaned_pieces(_sorted_parts(answers, plan), stop_words))
+        return _string_together(legacy_pieces(answers, stop_words, plan))
     glued = answers.groupBy(*GROUP).agg(
         F.array_join(F.sort_array(F.collect_list("response")), SEPARATOR).alias("text"),
         F.count("*").alias("answers"),
@@ -26,6 +26,22 @@ def legacy_groups(answers: DataFrame, stop_words: StopWords, plan: DataFrame | N
     return cleaned.selectExpr(*GROUP, "cleaned AS agg_response", "answers", "words")
 
 
+def legacy_pieces(answers: DataFrame, stop_words: StopWords, plan: DataFrame | None) -> DataFrame:
+    """The same groups in pieces of bounded size, for groups too large for one string.
+
+    A group's text is that of its non-empty pieces, joined by spaces in the order of `piece_no`.
+    """
+    if plan is None:
+        return legacy_groups(answers, stop_words, None).withColumn("piece_no", F.lit(1))
+    pieces = _cleaned_pieces(_sorted_parts(answers, plan), stop_words)
+    # The pieces are numbered without their texts, so the window holds two small rows per part.
+    place = F.struct(*GROUP, "part", "answers").alias("place")
+    order = Window.partitionBy(*GROUP).orderBy(F.asc_nulls_last("part"), "answers")
+    numbers = materialize(pieces.select(place, F.row_number().over(order).alias("piece_no")))
+    numbered = pieces.select("*", place).join(numbers, "place")
+    return numbered.selectExpr(*GROUP, "cleaned AS agg_response", "answers", "words", "piece_no")
+
+
 def _in_order(column: str, *order: Column | str) -> Column:
     """The values of a group as a list."""
     return F.sort_array(F.collect_list(F.struct(*order, column)))[column]
@@ -78,9 +94,9 @@ def _cleaned_pieces(parts: DataFrame, stop_words: StopWords) -> DataFrame:
 
 
 def _string_together(pieces: DataFrame) -> DataFrame:
-    texts = _in_order("text", F.isnull("part"), "part", "answers")
+    texts = _in_order("text", "piece_no")
     return (
-        pieces.withColumn("text", F.nullif("cleaned", F.lit("")))
+        pieces.withColumn("text", F.nullif("agg_response", F.lit("")))
         .groupBy(*GROUP)
         .agg(
             F.array_join(texts, " ").alias("agg_response"),

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from voicetally.operators import aggregate
 from voicetally.operators.answers import gendered_profiles, joined_answers
+from voicetally.operators.legacy_aggregate import legacy_pieces
 from voicetally.operators.stop_words import StopWords
 from voicetally.plans import loads
 from voicetally.sources.inputs import spread
+from voicetally.sources.tables import TableReplaced
 from voicetally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,18 +39,31 @@ def rebuild(warehouse: Warehouse, stop_words: StopWords) -> None:
     logger.info("aggregate: %d rows", warehouse.aggregate.replace(parts, mark))
 
 
+def rebuild_legacy(warehouse: Warehouse, stop_words: StopWords) -> DataFrame:
+    """Overwrite and return the aggregate of older exports, in pieces of bounded size."""
+    responses = warehouse.responses.read()
+    answers = joined_answers(spread(responses), stored_profiles(warehouse))
+    pieces = legacy_pieces(answers, stop_words, aggregate.plan_parts(responses))
+    return warehouse.overwrite("legacy_aggregate", pieces)
+
+
 def catch_up(
     warehouse: Warehouse, stop_words: StopWords, profiles: DataFrame | None = None
 ) -> None:
     """Merge the answers appended since the last rebuild or merge into the aggregate.
 
-    A caller that does this often can pass the `stored_profiles` to save working them out anew.
+    If stored answers were changed or withdrawn meanwhile, the aggregate is rebuilt instead. A
+    caller that does this often can pass the `stored_profiles` to save working them out anew.
     """
-    responses, mark = warehouse.responses.read_new(warehouse.aggregate)
+    try:
+        responses, mark = warehouse.responses.read_new(warehouse.aggregate)
+    except TableReplaced:
+        rebuild(warehouse, stop_words)
+        return
     if not warehouse.aggregate.has(mark):
         profiles = stored_profiles(warehouse) if profiles is None else profiles
         parts = aggregate_parts(responses, profiles, stop_words)
-        logger.info("aggregate: %d rows added", warehouse.aggregate.append(parts, mark))
+        logger.info("aggregate: %d rows added", warehouse.aggregate.merge(parts, mark))
 
 
 def merge_queued(warehouse: Warehouse, queued: DataFrame, stop_words: StopWords) -> None:

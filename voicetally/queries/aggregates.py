@@ -28,7 +28,7 @@ def aggregate_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     aggregates.rebuild(warehouse, stop_words)
     before = warehouse.aggregate.read()
     aggregates.merge_queued(warehouse, inputs["load_payloads"], stop_words)
-    return aggregate.describe_merge(before, warehouse.aggregate.read_groups())
+    return aggregate.describe_merge(before, warehouse.aggregate.read())
 
 
 def aggregate_rebuild_legacy(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,9 @@ RESPONSES = table_schema(
     optional=("usdollar", "localfx"),
 )
 
+# The columns of the responses that name one survey.
+SURVEY = ["recipient_id", "payment"]
+
 NAME_GENDERS = loose_schema(
     name=STRING, gender=STRING, gender_scale=DOUBLE, score=DOUBLE, probability_calibrated=DOUBLE
 )
@@ -134,3 +137,10 @@ QUARANTINE = table_schema(
 
 # Stored beside each loaded row, to trace it back to the payload or the download it came from.
 PROVENANCE = loose_schema(payload_id=BIGINT, batch_id=BIGINT, fetched_at=TIMESTAMP)
+# An answer also keeps its place on the page, and what the last repair did with it.
+ANSWER_PROVENANCE = StructType(
+    [*PROVENANCE, *loose_schema(section=STRING, item_no=BIGINT, repair=STRING)]
+)
+
+# The downloads that were once passed over because their recipient was completed.
+SKIPPED_PAGES = table_schema(rid=BIGINT, page_hash=STRING)

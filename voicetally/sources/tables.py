@@ -13,7 +13,7 @@ time; a second one that started from the same version fails instead of undoing t
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import ClassVar, NamedTuple
 
@@ -21,11 +21,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from voicetally.operators.joins import join_lookup
 from voicetally.sources.files import Files
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class TableReplaced(RuntimeError):
+    """Rows that another table has taken in were changed since, so it must be built anew."""
+
+
 class Mark(NamedTuple):
     """Names one write, such as a run or a stream's micro-batch, so that it happens only once."""
 
@@ -102,8 +107,12 @@ class Table:
         """The current rows; none if the table does not exist. Later writes do not show."""
         return self._scan(self.locations(), self.schema)
 
+    def read_version(self, number: int) -> DataFrame:
+        """The rows as they were in an earlier version."""
+        return self._scan([*map(self._locate, self._load_version(number).folders)], self.schema)
+
     def read_with_provenance(self) -> DataFrame:
-        return self._scan(self.locations(), StructType([*self.schema, *self.provenance]))
+        return self._scan_with_provenance(self.version().folders)
 
     def read_marked(self) -> tuple[DataFrame, Mark]:
         """All rows, and the mark for a write that derives from them."""
@@ -127,24 +136,45 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Add rows and return their number; 0 if `mark` was written before."""
-        return 0 if self.has(mark) else self._write(rows, mark, keep_old=True)
+        return 0 if self.has(mark) else self._write(self.version(), rows, mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Swap in new rows, which may derive from the old, and return their number."""
-        return self._write(rows, mark, keep_old=False)
+        before = self.version()
+        return self._write(before, rows, mark, instead_of=before.folders)
+
+    def amend(self, gone: DataFrame, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Like `append`, but the stored rows that match `gone` on its columns leave in the same step.
+
+        Only the folders that hold such rows are written again.
+        """
+        if self.has(mark) or not self.locations() or gone.isEmpty():
+            return self.append(rows, mark)
+        before, gone = self.version(), gone.distinct()
+        stored = self.read_with_provenance().select(*gone.columns, "_metadata.file_path")
+        hit = join_lookup(stored, gone, gone.columns, "semi")
+        # Files that the table shares with another lie in no folder of its own, and give "".
+        names = hit.select(F.regexp_extract("file_path", r"/(data/\w{32})/[^/]+$", 1)).distinct()
+        names = {name for (name,) in names.collect()}
+        touched = [f for f in before.folders if (f if f.startswith("data/") else "") in names]
+        staying = join_lookup(self._scan_with_provenance(touched), gone, gone.columns, "anti")
+        self._write(before, staying.unionByName(rows, allowMissingColumns=True), mark, touched)
+        return rows.count()
 
     def _read_after(self, earlier: Version) -> tuple[DataFrame, Mark]:
         now, seen = self.version(), len(earlier.folders)
         if now.folders[:seen] != earlier.folders:
-            raise RuntimeError(f"{self.path} was replaced; rebuild the tables that follow it")
+            raise TableReplaced(f"{self.path} was replaced; rebuild the tables that follow it")
         appended = [self._locate(folder) for folder in now.folders[seen:]]
         return self._scan(appended, self.schema), Mark(self.name, now.number)
 
-    def _write(self, rows: DataFrame, mark: Mark | None, keep_old: bool) -> int:
-        before, folder, observed = self.version(), self._new_folder(), Observation()
+    def _write(
+        self, before: Version, rows: DataFrame, mark: Mark | None, instead_of: Collection[str] = ()
+    ) -> int:
+        folder, observed = self._new_folder(), Observation()
         counted = self._conform(rows).observe(observed, F.count("*").alias("rows"))
         counted.write.options(**self.options).save(self._locate(folder), self.file_format)
-        self._publish(before, [*before.folders, folder] if keep_old else [folder], mark)
+        self._publish(before, [*(f for f in before.folders if f not in instead_of), folder], mark)
         return observed.get["rows"]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -158,6 +188,10 @@ class Table:
             return self.spark.range(0).selectExpr(*columns).limit(0)
         return self.spark.read.load(locations, self.file_format, schema, **self.options)
 
+    def _scan_with_provenance(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, *self.provenance])
+        return self._scan([*map(self._locate, folders)], schema)
+
     def _publish(self, before: Version, folders: list[str], mark: Mark | None = None) -> None:
         marks = before.marks | ({mark.writer: mark.step} if mark else {})
         after = Version(before.number + 1, folders, marks, self.schema.jsonValue())

@@ -3,33 +3,44 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voicetally import schemas
-from voicetally.operators.aggregate import whole_groups
+from voicetally.operators.aggregate import mark_extended, repack, whole_groups
 from voicetally.operators.recipients import current_rows
 from voicetally.scratch import new_folder
 from voicetally.session import configure
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.page_archive import PageArchive
-from voicetally.sources.tables import KeyedTable, Table, Transform
+from voicetally.sources.tables import KeyedTable, Mark, Table, Transform
 
 
 class AggregateTable(Table):
     """The concatenated answers per group, in parts whose size is bounded however a group grows.
 
-    Appending parts inserts new groups and extends old ones without rewriting any text.
+    Merging parts inserts new groups and extends old ones. The first folder, which the last rebuild
+    wrote, is never rewritten; the later ones are packed into one every `repack_after` merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, repack_after: int = 16):
         super().__init__(spark, path, schemas.AGGREGATE_PARTS)
+        self.repack_after = repack_after
 
     def read(self) -> DataFrame:
-        """The stored parts. After an append, any of them may be one of several for its group."""
+        """The stored parts. Those of the groups that a merge has touched are `partial`."""
         locations = self.locations()
-        parts = self._scan(locations, self.schema)
-        return parts.withColumn("partial", F.lit(True)) if len(locations) > 1 else parts
+        rebuilt = self._scan(locations[:1], self.schema)
+        if len(locations) <= 1:
+            return rebuilt
+        return mark_extended(rebuilt, self._scan(locations[1:], self.schema))
+
+    def merge(self, parts: DataFrame, mark: Mark | None = None) -> int:
+        """Add parts and return their number; 0 if `mark` was written before."""
+        added, now = self.append(parts, mark), self.version()
+        if len(now.folders) > self.repack_after:
+            merged = self._scan(self.locations()[1:], self.schema)
+            self._write(now, repack(merged), None, instead_of=now.folders[1:])
+        return added
 
     def read_groups(self) -> DataFrame:
         """One row per group, with its whole text."""
@@ -79,7 +90,13 @@ class Warehouse:
     @cached_property
     def responses(self) -> Table:
         """One row per answered question."""
-        return Table(self.spark, self.folder("responses"), schemas.RESPONSES, schemas.PROVENANCE)
+        folder = self.folder("responses")
+        return Table(self.spark, folder, schemas.RESPONSES, schemas.ANSWER_PROVENANCE)
+
+    @cached_property
+    def skipped_pages(self) -> Table:
+        """Every page that an ingest has skipped as completed, so that later ones skip it too."""
+        return self.table("skipped_pages", schemas.SKIPPED_PAGES)
 
     @cached_property
     def name_genders(self) -> Table:
@@ -101,7 +118,7 @@ class Warehouse:
 
     @cached_property
     def live_recipients(self) -> KeyedTable:
-        """Each recipient's newest snapshot among those that streams have brought."""
+        """Each recipient's newest snapshot among those that the stream of snapshots has brought."""
         return self.keyed_table("live/recipients", schemas.RECIPIENTS, fold=current_rows)
 
     @cached_property
