@@ -3,7 +3,7 @@
 import pytest
 
 from tests.by_hand import records
-from tests.helpers import assert_same_rows, column, stopped_at
+from tests.helpers import assert_same_rows, column, frame, stopped_at
 from voicetally.operators import payloads
 from voicetally.plans import aggregates, loads
 
@@ -42,6 +42,20 @@ def test_a_batchs_recipients_wait_for_its_answers(warehouse, queued, tables):
     assert_same_rows(loads.load_batches(warehouse, queued), records.ordered_batch_load(tables))
 
 
+@pytest.mark.parametrize("comes_first", [("status", "ok"), ("target", "recipients")])
+def test_batches_that_come_in_two_calls_end_as_if_they_came_whole(
+    spark, warehouse, queued, tables, comes_first
+):
+    checked = records.payload_validation(tables)
+    early = [payload for payload in checked if comes_first in payload.items()]
+    loads.load_batches(warehouse, frame(spark, "load_payloads", early))
+    with stopped_at("recipients"):
+        loads.load_batches(warehouse, queued)
+    assert_same_rows(loads.load_batches(warehouse, queued), records.ordered_batch_load(tables))
+    somewhere = column(loads.describe_destinations(warehouse), "payload_id")
+    assert somewhere == sorted(payload["payload_id"] for payload in checked)
+
+
 def test_records_held_back_with_their_batch_can_be_queued_again(warehouse, queued):
     loads.record(warehouse, queued, all_or_nothing=True)
     held = warehouse.quarantine.read().where("reason = 'held_back'")

@@ -9,18 +9,19 @@ from pyspark.sql.types import StructType
 from voicetally import schemas
 from voicetally.functions import json_values
 from voicetally.operators.joins import join_lookup
+from voicetally.schemas import SURVEY
 
 TARGETS = {"responses": schemas.RESPONSES, "recipients": schemas.RECIPIENTS}
 
 # A valid payload has its typed row in the column named by its target; any other keeps its body.
+# A payload whose status changes later is listed again, under the next `revision`.
 CHECKED_PAYLOADS = StructType(
     [
         *schemas.LOAD_PAYLOADS,
-        *schemas.table_schema(status=schemas.STRING),
+        *schemas.table_schema(status=schemas.STRING, revision=schemas.BIGINT),
         *schemas.loose_schema(field=schemas.STRING, **TARGETS),
     ]
 )
-SURVEY = ["recipient_id", "payment"]
 
 
 @cache
@@ -76,12 +77,19 @@ def check(payloads: DataFrame) -> DataFrame:
             "queued_at",
             "if(status = 'ok', NULL, body) AS body",
             "status",
+            "0L AS revision",
             "if(status = 'bad_json', NULL, coalesce(missing, mistyped)) AS field",
             *(f"if(status = 'ok', {target}, NULL) AS {target}" for target in TARGETS),
         )
     )
 
 
+def latest(entries: DataFrame) -> DataFrame:
+    """The entries of a log that no later revision among them supersedes."""
+    revised = entries.where("revision > 0").selectExpr("payload_id", "revision - 1 AS revision")
+    return entries if revised.isEmpty() else entries.join(revised, revised.columns, "anti")
+
+
 def valid_rows(checked: DataFrame, target: str) -> DataFrame:
     """The typed rows for one table, with the payload and batch they came in."""
     valid = checked.where((F.col("status") == "ok") & (F.col("target") == target))
@@ -115,22 +123,26 @@ def batch_outcomes(checked: DataFrame) -> DataFrame:
     )
 
 
-def hold_back_failed_batches(checked: DataFrame) -> DataFrame:
-    """Give the status held_back to valid payloads whose batch does not load their table.
+def judge_batches(new: DataFrame, logged: DataFrame) -> DataFrame:
+    """The log entries that an all-or-nothing load adds for the checked payloads in `new`.
 
-    Such a payload's body is its typed row as JSON, ready to be queued again.
+    A batch is judged by all its payloads, the `logged` ones too. A valid one is held_back if its
+    batch does not load its table; its body is then its typed row as JSON, ready to be queued
+    again. A logged payload for which this has changed gets a new revision.
     """
-    judged = join_lookup(checked, batch_outcomes(checked), ["batch_id"])
+    earlier = join_lookup(latest(logged), new.select("batch_id").distinct(), ["batch_id"], "semi")
+    members = new.unionByName(earlier.withColumn("revision", F.col("revision") + 1))
     loads = "outcome = 'loaded' OR (outcome = 'recipients_failed' AND target = 'responses')"
-    held = F.expr(f"status = 'ok' AND NOT ({loads})")
+    fate = F.expr(f"if(status IN ('ok', 'held_back'), if({loads}, 'ok', 'held_back'), status)")
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
     as_json = F.coalesce(*(F.to_json(target, options) for target in TARGETS))
-    return judged.withColumns(
-        {
-            "status": F.when(held, "held_back").otherwise(F.col("status")),
-            "body": F.when(held, as_json).otherwise(F.col("body")),
-        }
-    ).select(*checked.columns)
+    body = F.when(fate == "held_back", as_json).when(fate != "ok", F.col("body"))
+    return (
+        join_lookup(members, batch_outcomes(members), ["batch_id"])
+        .where((F.col("revision") == 0) | (fate != F.col("status")))
+        .withColumns({"status": fate, "body": body})
+        .select(*new.columns)
+    )
 
 
 def first_delivery_of_new_surveys(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -29,12 +29,13 @@ def record(warehouse: Warehouse, queued: DataFrame, all_or_nothing: bool = False
     """Check and log the payloads that are new, quarantine the bad ones, and return the log.
 
     With `all_or_nothing`, a bad payload holds back its batch's other rows for that table, and a
-    batch's details are held back unless its answers load.
+    batch's details are held back unless its answers load. That holds for late payloads too: a bad
+    one withdraws the rows that its batch has stored, and late answers release its details.
     """
     log = payload_log(warehouse)
     checked = payloads.check(not_yet_seen(queued, log.read(), ["payload_id"]))
     if all_or_nothing:
-        checked = payloads.hold_back_failed_batches(materialize(checked))
+        checked = payloads.judge_batches(materialize(checked), log.read())
     log.append(checked)
     set_aside(warehouse, log)
     return log
@@ -43,14 +44,19 @@ def record(warehouse: Warehouse, queued: DataFrame, all_or_nothing: bool = False
 def set_aside(warehouse: Warehouse, log: Table) -> int:
     """Quarantine the logged payloads that will not be loaded; return their number."""
     entries, mark = log.read_new(warehouse.quarantine)
-    rejected = warehouse.quarantine.append(payloads.rejected(entries), mark)
+    revised = entries.where("revision > 0").selectExpr("'payload' AS source", "payload_id AS record_id")
+    rejected = warehouse.quarantine.amend(revised, payloads.rejected(payloads.latest(entries)), mark)
     logger.info("payloads rejected: %d", rejected)
     return rejected
 
 
 def _incoming(table: Table, log: Table) -> tuple[DataFrame, Mark]:
+    """The rows that `table` has yet to take. Those that their batch has withdrawn leave it first."""
     entries, mark = log.read_new(table)
-    return payloads.valid_rows(entries, table.name), mark
+    withdrawn = for_target(entries, table.name).where("revision > 0 AND status = 'held_back'")
+    if not withdrawn.isEmpty():
+        table.amend(withdrawn.select("payload_id"), table.read().limit(0))
+    return payloads.valid_rows(payloads.latest(entries), table.name), mark
 
 
 def deliver(
@@ -79,7 +85,7 @@ def load_batches(warehouse: Warehouse, queued: DataFrame) -> DataFrame:
     """Load each batch all or nothing per table; report what each offered and has stored."""
     log = record(warehouse, queued, all_or_nothing=True)
     deliver(warehouse, log)
-    report = payloads.batch_outcomes(log.read())
+    report = payloads.batch_outcomes(log.read().where("revision = 0"))
     for table in (warehouse.responses, warehouse.recipients):
         rows = F.count("*").alias(f"{table.name}_stored")
         stored = table.read_with_provenance().groupBy("batch_id").agg(rows)
