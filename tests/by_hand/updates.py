@@ -134,6 +134,42 @@ def ingest_incremental(tables):
         }
 
 
+def ingest_run_history(tables):
+    state, downloads = tables, tables["raw_pages"]
+    for month in sorted({basics.month(row["fetched_at"]) for row in downloads}):
+        state = state | {"raw_pages": [r for r in downloads if basics.month(r["fetched_at"]) == month]}
+        sent = {page["rid"]: pages.details(page)["loadable"] for page in sent_pages(state)}
+        for page in page_outcomes(state):
+            by = group(page["sections"], "outcome")
+            yield page | {
+                "run_month": month,
+                "details": {True: "appended", False: "quarantined"}.get(sent.get(page["rid"])),
+                "new_answers": len(page["rows"]),
+                "parsed_surveys": len(by["parsed"]),
+                "skipped_surveys": len(by["skipped"]),
+                "failed_surveys": sorted(f"{s['section']}:{f}" for f in FAILURES for s in by[f]),
+            }
+        state = ingested(state)
+
+
+def warehouse_repair(tables):
+    key = ("recipient_id", "payment", "question", "response")
+    newest = tables | {"raw_pages": list(pages.newest(tables).values())}
+    on_pages, stored = group(pages.page_answers_extract(newest), *key), group(tables["responses"], *key)
+    surveys = stored_surveys(tables)
+    for answer in stored.keys() - on_pages.keys():
+        yield from (row | {"action": "unverified"} for row in stored[answer])
+    for answer, row in ((answer, row) for answer, rows in on_pages.items() for row in rows):
+        if matches := stored[answer]:
+            row = pick(row, *RESPONSE) | {"year": min(match["year"] for match in matches)}
+            for name in ("usdollar", "localfx"):
+                if row[name] is None:
+                    row[name] = max({match[name] for match in matches} - {None}, default=None)
+            yield row | {"action": "confirmed" if row in matches else "corrected"}
+        elif answer[:2] not in surveys:
+            yield row | {"action": "inserted"}
+
+
 def ingest_full_reload(tables):
     return ingested(tables | {"recipients": [], "responses": []})["responses"]
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.by_hand.pages import tree
-from voicetally.functions.markup import DivScanner, by_class
+from voicetally.functions.markup import WHITE_SPACE, DivScanner, by_class
 
 CLASSES = ("a", "b", "a b")
 # Made-up bits of markup, to be strung together in any order.
@@ -24,17 +24,24 @@ def scan(page: str) -> dict:
     return DivScanner({name: by_class(name) for name in CLASSES}).scan(page)
 
 
+def texts(found: dict, name: str) -> list[str]:
+    spans = (found["text"][offset : offset + size] for *_, (offset, size) in found[name])
+    return [span.decode().strip(WHITE_SPACE) for span in spans]
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_texts_agree_with_a_document_tree(page):
-    for name, divs in scan(page).items():
-        assert [text for *_, text in divs] == [div.text() for div in tree(page).find(name)]
+    found = scan(page)
+    for name in CLASSES:
+        assert texts(found, name) == [div.text() for div in tree(page).find(name)]
 
 
 def test_a_page_may_be_cut_off_anywhere():
     page = '<div class="a">one<!-- two --><b title="three">four</b></div>'
     for length in range(page.index("one") + 3, len(page)):
-        ((_, _, closed, text),) = scan(page[:length])["a"]
+        found = scan(page[:length])
+        ((_, _, closed, *_),), (text,) = found["a"], texts(found, "a")
         assert not closed
         assert "onefour".startswith(text.rstrip("</"))
 

@@ -2,12 +2,15 @@
 
 import pytest
 
+from tests.awkward import ENROLLED, FIRST, at, page, snapshot
 from tests.by_hand import basics
 from tests.by_hand import updates as by_hand
-from tests.helpers import assert_same_rows, column, files_under, stopped_at
+from tests.helpers import assert_same_rows, column, files_under, frame, stopped_at
+from voicetally.operators.frontier import single_range
 from voicetally.operators.genders import recorded_service
-from voicetally.plans import ingest, monthly
+from voicetally.plans import ingest, monthly, repair
 from voicetally.plans.ingest import Settings
+from voicetally.schemas import SURVEY
 from voicetally.sources.warehouse import Warehouse
 
 
@@ -74,6 +77,41 @@ def test_an_update_spends_credits_once_and_adds_nothing_twice(
     assert_same_rows(filled.aggregate.read_groups(), by_hand.monthly_update(tables))
 
 
+def test_a_page_once_skipped_stays_skipped_until_it_changes(spark, warehouse):
+    reopened = [snapshot(5, completed=True, last_updated=at(1, 1)), snapshot(5)]
+    warehouse.recipients.append(frame(spark, "recipients", reopened))
+
+    def answers_after(day: int, first_id: int, html: str) -> int:
+        download = frame(spark, "raw_pages", [{"rid": 5, "fetched_at": at(2, day), "html": html}])
+        ingest.ingest(warehouse, single_range(spark, first_id, first_id + 1), download)
+        monthly.compact_recipients(warehouse)
+        return warehouse.responses.read().count()
+
+    assert [answers_after(day, rid, page(ENROLLED)) for day, rid in enumerate((5, 9, 5), 1)] == [0] * 3
+    assert answers_after(4, 5, page(ENROLLED, FIRST)) == 4
+
+
+def test_a_run_is_reported_from_its_record_after_later_runs(filled, crawl, tables):
+    for run_id in ("first", "second"):
+        ingest.ingest(filled, *crawl, Settings(run_id=run_id))
+    run = ingest.IngestRun(Warehouse(filled.spark, filled.path), "first")
+    assert_same_rows(run.batch_report(), by_hand.batch_run_report(tables))
+
+
+def test_a_repair_survives_a_stop_keeps_the_old_rows_and_can_be_repeated(filled, inputs, tables):
+    with stopped_at("responses"):
+        repair.repair_answers(filled, inputs["raw_pages"])
+    assert_same_rows(filled.responses.read(), tables["responses"])
+
+    expected = list(by_hand.warehouse_repair(tables))
+    assert_same_rows(repair.repair_answers(filled, inputs["raw_pages"]), expected)
+    stayed = filled.responses.read_with_provenance().where("repair = 'unverified'")
+    put_aside = repair.replaced_answers(filled).read()
+    assert_same_rows(put_aside.union(stayed.select(*put_aside.columns)), tables["responses"])
+    again = repair.repair_answers(filled, inputs["raw_pages"])
+    assert_same_rows(again.select("response_id", *SURVEY, "question", "response"), expected)
+
+
 def test_an_update_that_lacks_a_name_service_fails_before_it_writes(warehouse, crawl, stop_words):
     with pytest.raises(ValueError, match="name service"):
         monthly.update(warehouse, *crawl, stop_words)

@@ -2,6 +2,9 @@
 
 Matching an end tag to its start tag needs a stack, which Spark's built-in functions lack. That
 is all this helper does; what the divs mean is decided in Spark, by `operators.pages`.
+
+Divs may lie inside each other to any depth, so their texts together can be vastly larger than the
+page. The page's text is therefore returned once, and each div only says where in it its own lies.
 """
 
 import html
@@ -9,12 +12,14 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # All of Unicode's white space. Python's own idea of it also takes in four control characters.
 WHITE_SPACE = (
@@ -38,24 +43,23 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _LONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _END_TAG = "end"
 
-_DIVS = "array<struct<start: int, end: int, closed: boolean, value: string>>"
+_SPAN = pa.struct({"offset": "int32", "size": "int32"})
+_DIVS = pa.list_(
+    pa.struct({"start": "int32", "end": "int32", "closed": "bool", "id": "string", "span": _SPAN})
+)
 
 
 class Selector(NamedTuple):
-    """Picks the divs in whose `attribute` the `pattern` is found.
-
-    Their value is their text, or with ``text=False`` the attribute itself.
-    """
+    """Picks the divs in whose `attribute` the `pattern` is found."""
 
     pattern: str
     attribute: str = "class"
-    text: bool = True
 
 
-def by_class(name: str, text: bool = True) -> Selector:
+def by_class(name: str) -> Selector:
     """A name with a space must be the whole class attribute; any other may be one word of it."""
     before, after = (r"\A", r"\Z") if " " in name else (r"(?<!\S)", r"(?!\S)")
-    return Selector(before + re.escape(name) + after, text=text)
+    return Selector(before + re.escape(name) + after)
 
 
 def _decode(text: str) -> str:
@@ -74,7 +78,7 @@ class DivScanner:
         self._roles = lru_cache(maxsize=4096)(self._read_tag)
 
     def _read_tag(self, tag: str) -> list[tuple[str, str | None]] | str | None:
-        """For a div's start tag, the selectors it meets; `_END_TAG` for its end; else None."""
+        """For a div's start tag, each (selector, id); `_END_TAG` for its end; else None."""
         div = _DIV.fullmatch(tag)
         if not div:
             return None
@@ -84,18 +88,20 @@ class DivScanner:
         for key, *values in _ATTRIBUTE.findall(div[2]):
             attributes.setdefault(key.lower(), _decode("".join(values)))
         return [
-            (name, None if wanted.text else attributes[wanted.attribute])
+            (name, attributes.get("id"))
             for name, wanted in self.selectors.items()
             if re.search(wanted.pattern, attributes.get(wanted.attribute, ""))
         ]
 
-    def scan(self, page: str) -> dict[str, list[tuple[int, int, bool, str]]]:
-        """Each selector's divs in source order, as (start, end, closed, value).
+    def scan(self, page: str) -> dict:
+        """The page's `text` in UTF-8, and each selector's divs as (start, end, closed, id, span).
 
-        `start` and `end` count tags. A div that is not closed runs to the page's end.
+        `start` and `end` count tags, and `span` is (offset, size) within the text. A div that is
+        not closed runs to the page's end.
         """
         pieces = _MARKUP.split(page)
-        texts = [_decode(text) if "&" in text else text for text in pieces[::2]]
+        texts = [(_decode(text) if "&" in text else text).encode() for text in pieces[::2]]
+        offsets = [0, *accumulate(map(len, texts))]
         selected, open_divs, ends = [], [], {}
         for place, roles in enumerate(map(self._roles, pieces[1::2]), 1):
             if roles is _END_TAG:
@@ -108,35 +114,43 @@ class DivScanner:
         found = {name: [] for name in self.selectors}
         for start, roles in selected:
             end = ends.get(start, len(texts))
-            for name, attribute in roles:
-                value = attribute or "".join(texts[start:end]).strip(WHITE_SPACE)
-                found[name].append((start, end, start in ends, value))
-        return found
+            span = offsets[start], offsets[end] - offsets[start]
+            for name, div_id in roles:
+                found[name].append((start, end, start in ends, div_id, span))
+        return found | {"text": b"".join(texts)}
 
 
 def outline(page: Column, selectors: dict[str, Selector], notice: str) -> Column:
-    """A struct with each selector's divs, and `has_notice`: whether the page shows `notice`.
+    """A struct of what `DivScanner.scan` finds, and `has_notice`: whether the page shows `notice`.
 
-    A div is (start, end, closed, value). It lies inside another if its start is between the
-    other's start and end. Null for a null page.
+    It is null for a null page. Bytes that are not UTF-8 read as U+FFFD. A page on which the scanner
+    fails has no divs, and the reason as its `fault`.
     """
-    fields = [*(f"{name}: {_DIVS}" for name in selectors), "has_notice: boolean"]
-    div = pa.struct({"start": "int32", "end": "int32", "closed": "bool", "value": "string"})
-    result = pa.struct({name: pa.list_(div) for name in selectors} | {"has_notice": pa.bool_()})
+    others = {"text": "binary", "has_notice": "bool", "fault": "string"}
+    result = pa.struct(dict.fromkeys(selectors, _DIVS) | others)
 
-    @F.arrow_udf(f"struct<{', '.join(fields)}>")
+    @F.arrow_udf(from_arrow_type(result))
     def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = DivScanner(selectors)
 
         def scan(source: str) -> dict:
-            divs = scanner.scan(source) if selectors else {}
-            return divs | {"has_notice": notice in _decode(source)}
+            try:
+                divs = scanner.scan(source) if selectors else {}
+                return divs | {"has_notice": notice in _decode(source)}
+            except Exception as error:
+                return dict.fromkeys(selectors, ()) | {"has_notice": False, "fault": repr(error)}
 
         for batch in batches:
             yield pa.array([None if s is None else scan(s) for s in batch.to_pylist()], result)
 
     # The result is deterministic; saying otherwise keeps filters from scanning the page again.
-    return scan_pages.asNondeterministic()(page)
+    return scan_pages.asNondeterministic()(F.make_valid_utf8(page))
+
+
+def text_at(text: Column, span: Column) -> Column:
+    """A div's text without outer white space, from the page's `text`; null for a null `span`."""
+    piece = F.substring(text, span["offset"] + 1, span["size"]).cast("string")
+    return F.btrim(piece, F.lit(WHITE_SPACE))
 
 
 def inside(divs: Column, box: Column) -> Column:

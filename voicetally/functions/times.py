@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = 3600
@@ -28,7 +28,25 @@ def is_month_end(time: Column | str) -> Column:
     return day == F.last_day(day)
 
 
+def _midnight(day: Column) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
+
+
 def scheduled_time(month: Column) -> Column:
     """When the run for a YYYYMM month is due: midnight at the start of its last day."""
-    days = F.unix_date(F.last_day(F.to_date(month, "yyyyMM")))
-    return F.timestamp_seconds(days.cast("bigint") * DAY)
+    return _midnight(F.last_day(F.to_date(month, "yyyyMM")))
+
+
+def month_start(month: str, later: int = 0) -> Column:
+    """When a YYYYMM month begins, or the one so many months `later`."""
+    return _midnight(F.add_months(F.to_date(F.lit(month), "yyyyMM"), later))
+
+
+def in_month(time: str, month: str) -> Column:
+    """Whether a time lies in a YYYYMM month, as a range by which a scan can skip files."""
+    return (F.col(time) >= month_start(month)) & (F.col(time) < month_start(month, later=1))
+
+
+def months_of(rows: DataFrame, time: str) -> list[str]:
+    """The YYYYMM months that occur in a column of times, in ascending order."""
+    return sorted(month for (month,) in rows.select(utc_month(time)).distinct().collect())

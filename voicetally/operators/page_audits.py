@@ -27,8 +27,12 @@ def changes(profiles: DataFrame) -> DataFrame:
 
     Neighbours are found by rank, since a window would put all downloads of one id in one task.
     """
-    present = F.filter("sections", lambda section: section["has_container"])
-    answers = F.transform(present, lambda s: F.struct(s["section"], fingerprint(s["answers"])))
+
+    def digest(section: Column) -> Column:
+        hashes = F.transform(section["answers"], lambda span: F.md5(pages.item_text(span)))
+        return F.struct(section["section"], fingerprint(hashes))
+
+    answers = F.transform(F.filter("sections", lambda section: section["has_container"]), digest)
     state = F.struct(*COMPARED_DETAILS, F.map_from_entries(answers).alias("answers"))
     states = with_rank(profiles.select(*pages.FETCH, state.alias("now")), pages.FETCH, "rank")
     previous = states.selectExpr("rid", "rank + 1 rank", "fetched_at previous_at", "now before")
@@ -51,7 +55,7 @@ def changes(profiles: DataFrame) -> DataFrame:
 
 def reconcile(profiles: DataFrame, responses: DataFrame) -> DataFrame:
     """Compare each survey on the given pages, one page per id, with its stored rows."""
-    profiles = materialize(profiles.select(*pages.FETCH, "sections"))
+    profiles = materialize(profiles.select(*pages.FETCH, "text", "sections"))
     survey = ["recipient_id", "payment"]
 
     def facets(rows: DataFrame, on_page: bool) -> DataFrame:

@@ -1,7 +1,8 @@
 """From downloaded pages to rows: details, sections and answers.
 
 Each page is scanned once, in the task that holds it. Everything after that is a column
-expression over the divs that were found.
+expression over the divs that were found. A survey's items stay spans within the page's `text`
+until each has a row of its own, so no row grows much beyond its page.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voicetally.functions.markup import Selector, by_class, inside, outline
+from voicetally.functions.markup import Selector, by_class, inside, outline, text_at
 from voicetally.functions.page_values import (
     LEGACY,
     STANDARD,
@@ -39,10 +40,9 @@ PAGE_CLASSES = {
 OPTIONAL_FACTS = ("age", "country", "occupation")
 FACTS = (*OPTIONAL_FACTS, "campaign")
 SECTION_ITEMS = ("prompts", "answers", "amounts", "times")
-WITH_TEXT = ("name", "fact_content", *SECTION_ITEMS)
 SELECTORS = {
-    "containers": Selector("enrollment|payment_", attribute="id", text=False),
-    **{part: by_class(name, text=part in WITH_TEXT) for part, name in PAGE_CLASSES.items()},
+    "containers": Selector("enrollment|payment_", attribute="id"),
+    **{part: by_class(name) for part, name in PAGE_CLASSES.items()},
 }
 DETAIL_SELECTORS = {part: SELECTORS[part] for part in ("name", *FACTS, "fact_content", "completed")}
 
@@ -79,6 +79,16 @@ def first(items: Column | str) -> Column:
     return F.get(items, 0)
 
 
+def item_text(span: Column) -> Column:
+    """What one of a section's items says."""
+    return text_at(F.col("text"), span)
+
+
+def first_text(spans: Column | str) -> Column:
+    """What the first of a section's amounts or times says; null if there is none."""
+    return item_text(first(spans))
+
+
 def detail_divs(divs: Column) -> dict[str, Column]:
     """The div that holds the name and each fact; null where it is missing."""
     facts = {fact: first(inside(divs["fact_content"], first(divs[fact]))) for fact in FACTS}
@@ -89,7 +99,7 @@ def section_boxes(divs: Column, html: Column, rules: ReadingRules = STANDARD) ->
     """The page's sections as a list of (section, box); `box` is the container div or null."""
 
     def locate(section: Column) -> Column:
-        fitting = F.filter(divs["containers"], lambda d: rules.holds_section(d["value"], section))
+        fitting = F.filter(divs["containers"], lambda d: rules.holds_section(d["id"], section))
         return F.struct(section.alias("section"), first(fitting).alias("box"))
 
     return F.transform(rules.section_names(html), locate)
@@ -98,14 +108,14 @@ def section_boxes(divs: Column, html: Column, rules: ReadingRules = STANDARD) ->
 @cache
 def _detail_columns() -> dict[str, Column]:
     divs = F.col("divs")
-    texts = {part: div["value"] for part, div in detail_divs(divs).items()}
+    texts = {part: text_at(divs["text"], div["span"]) for part, div in detail_divs(divs).items()}
     kind = (
         F.when(divs.isNull(), "request_error")
         .when(divs["has_notice"], "no_profile")
         .when(texts["name"].isNull() | texts["campaign"].isNull(), "unknown_error")
         .otherwise("profile")
     )
-    return texts | {"kind": kind, "completed": F.size(divs["completed"]) > 0}
+    return texts | {"kind": kind, "fault": divs["fault"], "completed": F.size(divs["completed"]) > 0}
 
 
 @cache
@@ -117,7 +127,7 @@ def _sections_column(rules: ReadingRules) -> Column:
             found["section"].alias("section"),
             rules.payment(found["section"]).alias("payment"),
             found["box"].isNotNull().alias("has_container"),
-            *(inside(divs[items], found["box"])["value"].alias(items) for items in SECTION_ITEMS),
+            *(inside(divs[items], found["box"])["span"].alias(items) for items in SECTION_ITEMS),
         )
 
     return F.transform(section_boxes(divs, F.col("html"), rules), describe)
@@ -126,8 +136,8 @@ def _sections_column(rules: ReadingRules) -> Column:
 def read_details(pages: DataFrame) -> DataFrame:
     """Replace each row's `html` by what it says about the recipient. No page can make this fail.
 
-    Adds `kind` (profile, no_profile, request_error or unknown_error); the texts `name`, `age`,
-    `country`, `occupation` and `campaign`; and `completed`.
+    Adds `kind` (profile, no_profile, request_error or unknown_error); the `fault` if the page could
+    not be scanned; the texts `name`, `age`, `country`, `occupation` and `campaign`; and `completed`.
     """
     scanned = pages.withColumn("divs", outline(F.col("html"), DETAIL_SELECTORS, NOT_FOUND_NOTICE))
     return scanned.withColumns(_detail_columns()).drop("html", "divs")
@@ -136,10 +146,11 @@ def read_details(pages: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
     """Like `read_details`, but also reads the surveys.
 
-    Adds `sections`, a list of (section, payment, has_container, prompts, answers, amounts, times).
+    Adds `sections`, a list of (section, payment, has_container, prompts, answers, amounts, times),
+    and the page's `text`, from which `item_text` takes the items of the last four.
     """
     scanned = pages.withColumn("divs", outline(F.col("html"), SELECTORS, NOT_FOUND_NOTICE))
-    columns = _detail_columns() | {"sections": _sections_column(rules)}
+    columns = _detail_columns() | {"sections": _sections_column(rules), "text": F.col("divs.text")}
     return scanned.withColumns(columns).drop("html", "divs")
 
 
@@ -202,18 +213,24 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
         "'responses' AS target",
         "kind AS reason",
         "CAST(NULL AS string) AS field",
-        "CAST(NULL AS string) AS body",
+        "fault AS body",
     )
 
 
 def sections(profiles: DataFrame) -> DataFrame:
     """One row per page and section."""
-    return profiles.select(*FETCH, F.inline("sections"))
+    return profiles.select(*FETCH, "text", F.inline("sections"))
+
+
+def section_items(profiles: DataFrame) -> DataFrame:
+    """One row per page and section, with the texts of all its items."""
+    texts = {items: F.transform(items, item_text) for items in SECTION_ITEMS}
+    return sections(profiles).withColumns(texts).drop("text")
 
 
 def section_amounts(profiles: DataFrame) -> DataFrame:
     """The transfer of each section that has a container, as written and as numbers."""
-    text = first("amounts")
+    text = first_text("amounts")
     return (
         sections(profiles)
         .where("has_container")
@@ -229,7 +246,7 @@ def section_amounts(profiles: DataFrame) -> DataFrame:
 
 def section_years(profiles: DataFrame) -> DataFrame:
     """The relative time of each section that has a container, and the year it stands for."""
-    text = first("times")
+    text = first_text("times")
     return (
         sections(profiles)
         .where("has_container")
@@ -247,9 +264,9 @@ def section_years(profiles: DataFrame) -> DataFrame:
 @cache
 def _survey_columns(rules: ReadingRules) -> dict[str, Column]:
     return {
-        "year": rules.year(first("times"), F.col("fetched_at")),
-        "usdollar": rules.usdollar(first("amounts")),
-        "localfx": rules.localfx(first("amounts")),
+        "year": rules.year(first_text("times"), F.col("fetched_at")),
+        "usdollar": rules.usdollar(first_text("amounts")),
+        "localfx": rules.localfx(first_text("amounts")),
     }
 
 
@@ -263,11 +280,11 @@ def _with_answers(section_rows: DataFrame, rules: ReadingRules) -> DataFrame:
     """One row per question and answer. A section without any keeps one row, with no `item_no`."""
     pairs = F.posexplode_outer(paired(F.col("prompts"), F.col("answers"))).alias("place", "pair")
     items = section_rows.withColumns(_survey_columns(rules)).select("*", pairs)
-    return items.select(
+    texts = {name: item_text(F.col("pair")[name]) for name in ("question", "response")}
+    return items.withColumns(texts).select(
         "*",
-        "pair.*",
         F.expr("place + 1L AS item_no"),
-        response_id(F.col("rid"), F.col("section"), F.col("pair.response")).alias("response_id"),
+        response_id(F.col("rid"), F.col("section"), F.col("response")).alias("response_id"),
     )
 
 
@@ -284,7 +301,7 @@ def details_and_answers(profiles: DataFrame) -> DataFrame:
     and that carries its details.
     """
     slots = profiles.withColumns(_recipient_columns()).select(
-        *FETCH, *RECIPIENTS.names, F.inline(F.array_prepend("sections", F.lit(None)))
+        *FETCH, *RECIPIENTS.names, "text", F.inline(F.array_prepend("sections", F.lit(None)))
     )
     return _with_answers(slots, STANDARD).selectExpr(
         "if(section IS NULL, 'recipients', 'responses') AS target",
@@ -298,7 +315,7 @@ def legacy_answers(raw_pages: DataFrame) -> DataFrame:
     """The answers under the `LEGACY` rules, where one unreadable section loses the whole page."""
 
     def is_fatal(section: Column) -> Column:
-        time = first(section["times"])
+        time = first_text(section["times"])
         no_quantity = LEGACY.unit(time).isNotNull() & ~time.rlike(LEGACY.number)
         return time.isNull() | section["payment"].isNull() | no_quantity
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from voicetally.functions.page_values import LAST_PAYMENT, STANDARD
 from voicetally.operators import pages
-from voicetally.operators.frontier import batch_ids
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.recipients import completed_ids
 
@@ -31,7 +30,7 @@ def _with_stored_payments(ids: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _section_fault(section: Column) -> Column:
     """Why a section gives no answers; null if it gives some."""
-    year = STANDARD.year(pages.first(section["times"]), F.col("fetched_at"))
+    year = STANDARD.year(pages.first_text(section["times"]), F.col("fetched_at"))
     return (
         F.when(~section["has_container"], "no_container")
         .when(year.isNull(), "time_error")
@@ -81,26 +80,36 @@ def route_frontier(
     raw_pages: DataFrame,
     recipients: DataFrame,
     responses: DataFrame,
-    last_run: DataFrame | None = None,
+    skipped_pages: DataFrame | None = None,
 ) -> DataFrame:
     """One row per frontier id: its newest page as read, its `outcome`, and each section's.
 
     `recipients` and `responses` say what is loaded already. The pages of completed ids and of
     ids outside the frontier are not scanned.
 
-    `last_run` is this function's result in the run before. A download that was skipped then stays
-    skipped, so repeating a run loads nothing even if a reopened id no longer counts as completed.
+    A page that is skipped as completed gets a `page_hash`. Once (rid, page_hash) is among the
+    `skipped_pages`, that page stays skipped, even if a reopened id no longer counts as completed.
     """
     completed = completed_ids(recipients).selectExpr("recipient_id AS rid", "true AS skip")
     ids = _with_stored_payments(frontier.join(completed, "rid", "left"), responses)
-    fetched = ids.join(pages.newest_fetches(raw_pages), "rid", "left")
-    skip = F.isnotnull("skip")
-    if last_run is not None:
-        skipped = last_run.where("outcome = 'skipped'").selectExpr("rid", "fetched_at skipped_at")
-        fetched = fetched.join(skipped, "rid", "left")
-        skip |= F.expr("(fetched_at = skipped_at) IS TRUE")
-    wanted = fetched.withColumns({"skip": skip, "html": F.when(~skip, F.col("html"))})
-    return _with_outcomes(pages.read_pages(wanted.drop("skipped_at")))
+    if skipped_pages is None:
+        ids = ids.withColumn("skipped_before", F.lit(None).cast("array<string>"))
+    else:
+        # An id gains at most one hash per run.
+        hashes = skipped_pages.groupBy("rid").agg(F.collect_set("page_hash").alias("skipped_before"))
+        ids = ids.join(hashes, "rid", "left")
+    fetched = ids.join(pages.newest_fetches(raw_pages), "rid", "left").withColumn(
+        "skipped_before", F.expr("array_contains(skipped_before, md5(html)) IS TRUE")
+    )
+    skip = F.isnotnull("skip") | F.col("skipped_before")
+    wanted = fetched.withColumns(
+        {
+            "skip": skip,
+            "page_hash": F.when(skip & ~F.col("skipped_before"), F.md5("html")),
+            "html": F.when(~skip, F.col("html")),
+        }
+    )
+    return _with_outcomes(pages.read_pages(wanted.drop("skipped_before")))
 
 
 def route_history(monthly_pages: DataFrame) -> DataFrame:
@@ -118,6 +127,7 @@ def route_history(monthly_pages: DataFrame) -> DataFrame:
         pages.only_profiles(pages.read_pages(monthly_pages))
         .withColumn("stored", F.flatten(F.collect_list(offered).over(earlier)))
         .withColumn("skip", F.count_if(completes).over(earlier) > 0)
+        .withColumn("page_hash", F.lit(None).cast("string"))
         .drop("month")
     )
 
@@ -128,24 +138,29 @@ def judge_newest_profiles(raw_pages: DataFrame, responses: DataFrame) -> DataFra
     return pages.only_profiles(newest).withColumn("sections", _judged_sections())
 
 
+def without_unused_text(routed: DataFrame) -> DataFrame:
+    """The routed pages, with a `text` only where it adds answers to the warehouse."""
+    return routed.withColumn("text", F.when(F.col("outcome") == "parsed", F.col("text")))
+
+
 def keep_parsed_sections(routed: DataFrame) -> DataFrame:
     """The routed pages with only those sections that add answers to the warehouse."""
     return routed.withColumn("sections", _sections_with("parsed"))
 
 
-def pages_with_details(routed: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+def pages_with_details(routed: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """The routed pages whose details are sent to the warehouse: the parsed and the empty ones.
 
-    Given the `ranges`, a batch without new answers sends nothing. An empty page then only counts
-    if it shares a batch with a parsed one.
+    Given the ids of the `batches`, a batch without new answers sends nothing. An empty page then
+    only counts if it shares a batch with a parsed one.
     """
     offered = routed.where("outcome IN ('parsed', 'empty')")
-    if ranges is None:
+    if batches is None:
         return offered
     batch = ["range_id", "batch_no"]
     # Spark takes the ids for as few as the ranges they come from. The hints stop a broadcast.
     outcomes = offered.select("rid", "outcome").hint("merge")
-    members = join_lookup(batch_ids(ranges), outcomes, ["rid"])
+    members = join_lookup(batches, outcomes, ["rid"])
     loading = members.groupBy(*batch).agg(F.expr("any(outcome = 'parsed') AS loads")).where("loads")
     carried = join_lookup(members, loading, batch, "semi").where("outcome = 'empty'")
     carried_ids = carried.select("rid").distinct().hint("merge")
@@ -175,7 +190,29 @@ def survey_metrics(judged: DataFrame) -> DataFrame:
     )
 
 
-def batch_report(routed: DataFrame, ranges: DataFrame) -> DataFrame:
+def page_report(routed: DataFrame, details: DataFrame) -> DataFrame:
+    """Per id: its outcome, where its `details` went, the answers it added, and its surveys' fate."""
+    destination = F.when(pages.unloadable_field().isNull(), "appended").otherwise("quarantined")
+    sizes = F.transform(
+        _sections_with("parsed"), lambda s: F.least(F.size(s["prompts"]), F.size(s["answers"]))
+    )
+    added = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    failed = F.transform(
+        _sections_with(*FAILED_SECTIONS), lambda s: F.concat_ws(":", s["section"], s["outcome"])
+    )
+    report = routed.select(
+        "rid",
+        "outcome",
+        F.coalesce(added, F.lit(0)).alias("new_answers"),
+        _count_sections("parsed").alias("parsed_surveys"),
+        _count_sections("skipped").alias("skipped_surveys"),
+        F.coalesce(F.sort_array(failed), F.array()).alias("failed_surveys"),
+    )
+    sent = details.select("rid", destination.alias("details"))
+    return report.join(sent, "rid", "left").select("rid", "outcome", "details", *report.columns[2:])
+
+
+def batch_report(routed: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch and outcome: the ids, and how many of their surveys were parsed, skipped or lost.
 
     A list of ids is at most as long as its range's batch size.
@@ -187,7 +224,7 @@ def batch_report(routed: DataFrame, ranges: DataFrame) -> DataFrame:
     }
     per_id = routed.withColumns(totals).select("rid", "outcome", *totals)
     return (
-        join_lookup(batch_ids(ranges), per_id, ["rid"], "left")
+        join_lookup(batches, per_id, ["rid"], "left")
         .groupBy("range_id", "batch_no", "outcome")
         .agg(
             F.count("*").alias("pages"),

@@ -8,7 +8,7 @@ taken from the newest download of the same id that has it whole.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voicetally.functions.markup import Selector, inside, outline
+from voicetally.functions.markup import Selector, inside, outline, text_at
 from voicetally.functions.page_values import STANDARD
 from voicetally.operators import pages
 from voicetally.operators.joins import join_lookup
@@ -24,7 +24,11 @@ def _tolerant(part: str) -> Selector:
     """Picks divs with all of a part's class names, also if written like "Fact_Age--wide"."""
     names = (name.replace("-", "[-_]*") for name in pages.PAGE_CLASSES[part].split())
     pattern = r"(?is)\A" + "".join(rf"(?=.*(?<!\S){name}(?:--\S*)?(?!\S))" for name in names)
-    return Selector(pattern, text=part in pages.WITH_TEXT)
+    return Selector(pattern)
+
+
+def _text(div: Column) -> Column:
+    return text_at(F.col("divs.text"), div["span"])
 
 
 def _item(section: Column, item_no: Column, field: Column, div: Column) -> Column:
@@ -32,7 +36,7 @@ def _item(section: Column, item_no: Column, field: Column, div: Column) -> Colum
         section.alias("section"),
         item_no.cast("bigint").alias("item_no"),
         field.alias("field"),
-        div["value"].alias("value"),
+        _text(div).alias("value"),
         div["closed"].alias("complete"),
     )
 
@@ -42,7 +46,7 @@ def _items(divs: Column, boxes: Column) -> Column:
 
     def answers_in(found: Column) -> Column:
         def item(pair: Column, place: Column) -> Column:
-            return _item(found["section"], place + 1, pair["question"]["value"], pair["response"])
+            return _item(found["section"], place + 1, _text(pair["question"]), pair["response"])
 
         pairs = pages.paired(*(inside(divs[part], found["box"]) for part in ("prompts", "answers")))
         return F.transform(pairs, item)
@@ -72,7 +76,7 @@ def _damaged_downloads(raw_pages: DataFrame) -> DataFrame:
     divs, html = F.col("divs"), F.col("html")
 
     def is_dated(found: Column) -> Column:
-        time = pages.first(inside(divs["times"], found["box"]))["value"]
+        time = _text(pages.first(inside(divs["times"], found["box"])))
         return STANDARD.year(time, F.col("fetched_at")).isNotNull()
 
     normal = pages.detail_divs(divs)

@@ -3,15 +3,16 @@
 import logging
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from voicetally.functions.times import utc_month
 from voicetally.operators import pages, routing
-from voicetally.operators.frontier import frontier_ids
-from voicetally.schemas import BIGINT, BOOLEAN, STRING, STRINGS, TIMESTAMP, loose_schema
+from voicetally.operators.frontier import batch_ids
+from voicetally.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, loose_schema, table_schema
 from voicetally.sources.files import Files
 from voicetally.sources.page_archive import PageArchive
 from voicetally.sources.tables import Mark
@@ -19,24 +20,27 @@ from voicetally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A run marks its writes with this, followed by its id.
-RUN_PREFIX = "ingest "
-
+BATCH_IDS = table_schema(range_id=BIGINT, batch_no=BIGINT, rid=BIGINT)
 PAGE_DETAILS = loose_schema(
     rid=BIGINT,
     fetched_at=TIMESTAMP,
     **dict.fromkeys(("name", *pages.FACTS), STRING),
     completed=BOOLEAN,
 )
+SPANS = ArrayType(loose_schema(offset=IntegerType(), size=IntegerType()))
 SECTION = loose_schema(
     section=STRING,
     payment=BIGINT,
     has_container=BOOLEAN,
-    **dict.fromkeys(pages.SECTION_ITEMS, STRINGS),
+    **dict.fromkeys(pages.SECTION_ITEMS, SPANS),
     outcome=STRING,
 )
 ROUTED_PAGES = StructType(
-    [*PAGE_DETAILS, *loose_schema(outcome=STRING, sections=ArrayType(SECTION))]
+    [
+        *PAGE_DETAILS,
+        *loose_schema(outcome=STRING, fault=STRING, page_hash=STRING),
+        *loose_schema(sections=ArrayType(SECTION), text=BinaryType()),
+    ]
 )
 
 
@@ -64,7 +68,7 @@ class Ingested:
     """What an ingest made of the pages.
 
     Attributes:
-        routed: every id with its outcome, and with the sections that it loads.
+        routed: every id with its outcome, and with the outcome of each of its sections.
         details: the pages whose details are sent to the warehouse.
     """
 
@@ -73,7 +77,7 @@ class Ingested:
 
     def answers(self) -> DataFrame:
         """The rows that the ingest adds to the responses table."""
-        return pages.answers(pages.sections(self.routed))
+        return pages.answers(pages.sections(routing.keep_parsed_sections(self.routed)))
 
     def outcome_counts(self) -> DataFrame:
         """The number of `ids` for each of the eight outcomes that occurs."""
@@ -81,29 +85,39 @@ class Ingested:
 
     def payloads(self) -> DataFrame:
         """The details and the answers on offer, before any load rule, told apart by `target`."""
-        return pages.details_and_answers(routing.pages_with_details(self.routed))
+        offered = routing.pages_with_details(self.routed)
+        return pages.details_and_answers(routing.keep_parsed_sections(offered))
 
 
 class IngestRun:
     """The steps of one ingest. Each can be repeated, by any process that knows the `run_id`.
 
     A run first writes down what it is going to load. Without that, a restart would find the
-    answers stored, take their pages for old news and never deliver their details.
+    answers stored, take their pages for old news and never deliver their details. This record
+    stays with the warehouse, so any run can be reported on later, without its pages.
     """
 
     def __init__(self, warehouse: Warehouse, run_id: str):
         self.warehouse = warehouse
-        self.mark = Mark(RUN_PREFIX + run_id)
+        self.run_id = run_id
+        self.mark = Mark(f"ingest {run_id}")
+        self.batches = warehouse.table(f"runs/{run_id}/batches", BATCH_IDS)
         self.routed = warehouse.table(f"runs/{run_id}/routed", ROUTED_PAGES)
         self.details = warehouse.table(f"runs/{run_id}/details", PAGE_DETAILS)
 
-    def prepare(self, routed: DataFrame, ranges: DataFrame | None = None) -> None:
-        """Write down the routed pages. With `ranges`, batches without answers send no details."""
-        if self.is_prepared():
-            return
+    def prepare(self, ranges: DataFrame, raw_pages: DataFrame, settings: Settings) -> None:
+        """Route the ids of the ranges and write the result down, unless that has been done."""
+        if not self.is_prepared():
+            self.batches.replace(batch_ids(ranges))
+            batches = self.batches.read()
+            routed = route(self.warehouse, batches, raw_pages, settings.only_update)
+            self.write_down(routed, batches if settings.details_need_answers else None)
+
+    def write_down(self, routed: DataFrame, batches: DataFrame | None = None) -> None:
+        """Store the routed pages. With `batches`, those without answers send no details."""
         self.warehouse.create_tables()
-        self.routed.replace(routing.keep_parsed_sections(routed))
-        self.details.replace(routing.pages_with_details(self.routed.read(), ranges))
+        self.routed.replace(routing.without_unused_text(routed))
+        self.details.replace(routing.pages_with_details(self.routed.read(), batches))
 
     def is_prepared(self) -> bool:
         return self.details.exists()
@@ -118,6 +132,14 @@ class IngestRun:
             raise RuntimeError(f"{self.mark.writer} has not been prepared; start it with its pages")
         return Ingested(self.routed.read(), self.details.read())
 
+    def page_report(self) -> DataFrame:
+        """Each id's outcome, what it loaded, and which of its surveys failed."""
+        return routing.page_report(self.routed.read(), self.details.read())
+
+    def batch_report(self) -> DataFrame:
+        """The ids and the totals of their surveys, per batch and outcome."""
+        return routing.batch_report(self.routed.read(), self.batches.read())
+
     def load_answers(self) -> None:
         self.warehouse.responses.append(self.prepared().answers(), self.mark)
 
@@ -127,37 +149,45 @@ class IngestRun:
         ingested = self.prepared()
         loadable = pages.details(ingested.details).where("loadable")
         self.warehouse.recipients.append(loadable, self.mark)
+        self.warehouse.skipped_pages.append(ingested.routed.dropna(subset="page_hash"), self.mark)
         self.warehouse.quarantine.append(pages.unloadable_details(ingested.details), self.mark)
         counts = dict(ingested.outcome_counts().collect())
         logger.info("%s: ids per outcome %s", self.mark.writer, counts)
         return ingested
 
 
+def recorded_runs(warehouse: Warehouse) -> list[IngestRun]:
+    """The runs that have written down what they load, in the order of their ids."""
+    run_ids = Files(warehouse.spark, warehouse.path).names(warehouse.folder("runs"))
+    return [run for run_id in run_ids if (run := IngestRun(warehouse, run_id)).is_prepared()]
+
+
 def finish_stopped_runs(warehouse: Warehouse) -> None:
     """Finish every run that may have begun to load, so that the next starts from a sound state."""
-    for run_id in Files(warehouse.spark, warehouse.path).names(warehouse.folder("runs")):
-        run = IngestRun(warehouse, run_id)
-        if not run.is_finished() and run.is_prepared():
+    for run in recorded_runs(warehouse):
+        if not run.is_finished():
             run.finish()
 
 
-def _last_routed(warehouse: Warehouse) -> DataFrame | None:
-    """The routed pages of the last run that loaded answers."""
-    for writer in reversed(warehouse.responses.version().marks):
-        if writer.startswith(RUN_PREFIX):
-            return IngestRun(warehouse, writer.removeprefix(RUN_PREFIX)).routed.read()
-    return None
+def describe_runs(warehouse: Warehouse) -> DataFrame:
+    """The `page_report` of every finished run, under its `run_id`."""
+    finished = [run for run in recorded_runs(warehouse) if run.is_finished()]
+    # A run that never began has an empty report, which gives the columns if there is no other.
+    runs = finished or [IngestRun(warehouse, uuid.uuid4().hex)]
+    reports = (run.page_report().select(F.lit(run.run_id).alias("run_id"), "*") for run in runs)
+    return reduce(DataFrame.union, reports)
 
 
 def route(
-    warehouse: Warehouse, ranges: DataFrame, raw_pages: DataFrame, only_update: bool = True
+    warehouse: Warehouse, batches: DataFrame, raw_pages: DataFrame, only_update: bool = True
 ) -> DataFrame:
-    """Give every id of the ranges its outcome, judged by the warehouse as it is now."""
-    ids = frontier_ids(ranges)
+    """Give every id of the batches its outcome, judged by the warehouse as it is now."""
+    ids = batches.select("rid").distinct()
     recipients, responses = warehouse.recipients.read(), warehouse.responses.read()
     if not only_update:
         return routing.route_frontier(ids, raw_pages, recipients.limit(0), responses.limit(0))
-    return routing.route_frontier(ids, raw_pages, recipients, responses, _last_routed(warehouse))
+    skipped = warehouse.skipped_pages.read()
+    return routing.route_frontier(ids, raw_pages, recipients, responses, skipped)
 
 
 def ingest(
@@ -165,14 +195,14 @@ def ingest(
 ) -> Ingested:
     """Append the new surveys and the fresh details on the newest page of each id in `ranges`."""
     settings = settings or Settings()
-    batches = ranges if settings.details_need_answers else None
     if settings.dry_run:
-        routed = route(warehouse, ranges, raw_pages, settings.only_update)
-        details = routing.pages_with_details(routed, batches)
-        return Ingested(routing.keep_parsed_sections(routed), details)
+        batches = batch_ids(ranges)
+        routed = route(warehouse, batches, raw_pages, settings.only_update)
+        deciding = batches if settings.details_need_answers else None
+        return Ingested(routed, routing.pages_with_details(routed, deciding))
     finish_stopped_runs(warehouse)
     run = IngestRun(warehouse, settings.run_id)
-    run.prepare(route(warehouse, ranges, raw_pages, settings.only_update), batches)
+    run.prepare(ranges, raw_pages, settings)
     return run.finish()
 
 
@@ -182,7 +212,8 @@ def replay(warehouse: Warehouse, archive: PageArchive) -> Ingested:
     holds_rows = warehouse.recipients.locations() or warehouse.responses.locations()
     if holds_rows and not run.routed.exists():
         raise ValueError(f"a replay needs an empty warehouse, but {warehouse.path} holds rows")
-    run.prepare(routing.route_history(archive.read()))
+    if not run.is_prepared():
+        run.write_down(routing.route_history(archive.read()))
     return run.finish()
 
 

@@ -86,4 +86,4 @@ def page_survey_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def batch_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest batch and outcome, the ids and the totals of their surveys."""
     inputs = Inputs(spark, folder)
-    return routing.batch_report(_routed(inputs), inputs["crawl_ranges"])
+    return routing.batch_report(_routed(inputs), frontier.batch_ids(inputs["crawl_ranges"]))

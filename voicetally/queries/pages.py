@@ -19,7 +19,7 @@ def page_details_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_sections_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The survey sections of each profile page, with the texts inside their containers."""
-    return pages.sections(_profiles(spark, folder))
+    return pages.section_items(_profiles(spark, folder))
 
 
 def section_amounts(spark: SparkSession, folder: str) -> DataFrame:

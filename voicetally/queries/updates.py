@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voicetally.functions.times import in_month, months_of
 from voicetally.operators.genders import recorded_service
 from voicetally.operators.warehouse_audits import quarantine_summary
-from voicetally.plans import genders, ingest, loads, monthly
+from voicetally.plans import genders, ingest, loads, monthly, repair
 from voicetally.plans.ingest import IngestRun, Settings
 from voicetally.queries import common
 from voicetally.sources.inputs import Inputs
@@ -39,6 +40,23 @@ def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest(warehouse, *_crawl(inputs), Settings(dry_run=True)).payloads()
 
 
+def ingest_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest each month's downloads in turn, and return what every run recorded for every id."""
+    inputs = Inputs(spark, folder)
+    warehouse = Warehouse.trial(inputs, "recipients", "responses")
+    ranges, raw_pages = _crawl(inputs)
+    for month in months_of(raw_pages, "fetched_at"):
+        downloads = raw_pages.where(in_month("fetched_at", month))
+        ingest.ingest(warehouse, ranges, downloads, Settings(run_id=month))
+    return ingest.describe_runs(warehouse).withColumnRenamed("run_id", "run_month")
+
+
+def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the stored answers from the newest pages, and return them with what was done to each."""
+    inputs = Inputs(spark, folder)
+    return repair.repair_answers(Warehouse.trial(inputs, "responses"), inputs["raw_pages"])
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Take in all pages, queued records and lookup replies, and count what is set aside and why."""
     inputs = Inputs(spark, folder)
@@ -81,7 +99,7 @@ def monthly_update_resume(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     stopped = Warehouse.trial(inputs, "recipients", "responses")
     run = IngestRun(stopped, "monthly")
-    run.prepare(ingest.route(stopped, *_crawl(inputs)), inputs["crawl_ranges"])
+    run.prepare(*_crawl(inputs), Settings())
     run.load_answers()
 
     reopened = Warehouse(spark, stopped.path)
