@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.by_hand import basics, pages, records
-from tests.helpers import assert_same_rows, column, frame, stopped_at
+from tests.helpers import assert_same_rows, column, frame, rows_of, stopped_at
 from voicetally.cli import STREAMS
 from voicetally.models import sentiment
 from voicetally.operators.word_counts import count_word_classes
+from voicetally.plans import aggregates, ingest
 from voicetally.queries import common
 from voicetally.streaming.runner import StreamJob
 
@@ -54,14 +56,32 @@ def test_pages_load_once_even_if_all_are_replayed(
     assert_same_rows(run_with_stops(job, "raw_pages", "recipients"), expected)
 
     job.start(spark, str(tmp_path / "inbox"), str(tmp_path / "anew")).awaitTermination()
-    assert_same_rows(job.result(), expected)
+    assert_same_rows(job.finish(), expected)
     loadable = [row for row in pages.page_details_extract(tables) if row["loadable"]]
-    assert_same_rows(warehouse.live_recipients.read(), basics.current_rows(loadable).values())
+    assert_same_rows(warehouse.recipients.read(), basics.current_rows(loadable).values())
     unusable = [k for row in pages.fetches(tables) if (k := pages.kind(row["html"])) != "profile"]
     set_aside = warehouse.live_quarantine.read().where("target = 'responses'")
     assert column(set_aside, "reason") == sorted(unusable)
 
 
+def test_streamed_pages_reach_the_aggregate_and_the_skip_list(warehouse, inputs, stop_words):
+    warehouse.name_genders.create(inputs.path("name_genders"))
+    job, downloads = STREAMS["pages"](warehouse, inputs), inputs["raw_pages"]
+    job.backfill(downloads.withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 DAY")), 1)
+    aggregates.catch_up(warehouse, stop_words)
+    # These earlier downloads replace the stored answers, which the aggregate has taken in already.
+    streamed = job.backfill(downloads, deliveries=1)
+    aggregates.catch_up(warehouse, stop_words)
+    assert_same_rows(warehouse.responses.read(), streamed)
+
+    stored = {name: rows_of(getattr(warehouse, name).read()) for name in common.BASE_TABLES}
+    expected = list(basics.aggregate_rebuild(stored | {"stop_words": rows_of(stop_words.table)}))
+    assert expected
+    assert_same_rows(warehouse.aggregate.read_groups(), expected)
+    again = ingest.ingest(warehouse, inputs["crawl_ranges"], downloads, ingest.Settings(dry_run=True))
+    assert again.answers().isEmpty()
+
+
 def test_downloads_count_once_even_if_all_are_replayed(
     run_with_stops, spark, warehouse, inputs, tables, tmp_path
 ):

@@ -1,24 +1,20 @@
 """Streams of downloaded pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from voicetally import schemas
 from voicetally.functions.times import is_month_end, utc_hour
 from voicetally.operators import pages
-from voicetally.operators.joins import not_yet_seen, sum_by
-from voicetally.schemas import BIGINT, STRING, TIMESTAMP, table_schema
-from voicetally.sources.tables import Mark
+from voicetally.operators.joins import join_lookup, not_yet_seen, sum_by
+from voicetally.operators.recipients import current_rows
+from voicetally.plans.monthly import compact_recipients
+from voicetally.schemas import BIGINT, STRING, SURVEY, TIMESTAMP, table_schema
+from voicetally.scratch import interim_tables
+from voicetally.sources.tables import Mark, Table
 from voicetally.sources.warehouse import Warehouse
 from voicetally.streaming.runner import StreamJob
 
-PAGE_ANSWERS = StructType(
-    [
-        *table_schema(recipient_id=BIGINT, fetched_at=TIMESTAMP, section=STRING, item_no=BIGINT),
-        *(column for column in schemas.RESPONSES if column.name != "recipient_id"),
-    ]
-)
 FETCH_LOG = table_schema(rid=BIGINT, fetched_at=TIMESTAMP, kind=STRING, html_bytes=BIGINT)
 # The figure under which each kind of page is counted.
 HEALTH_FIGURES = {
@@ -35,29 +31,48 @@ FETCH_HEALTH = table_schema(
 )
 
 
-def _earliest_surveys(answers: DataFrame) -> DataFrame:
-    """Each survey's rows from the earliest download that has any, once."""
-    survey = Window.partitionBy("recipient_id", "payment").orderBy("fetched_at")
-    earliest = answers.withColumn("turn", F.rank().over(survey)).where("turn = 1").drop("turn")
-    return earliest.distinct()
+def _load_earliest(responses: Table, answers: DataFrame, mark: Mark) -> None:
+    """Store each survey's rows from its earliest download, in place of those from a later one.
+
+    A stored survey that came from no download, such as a queued record, stays as it is.
+    """
+    with interim_tables(answers.sparkSession) as store:
+        offered = store(answers.groupBy(*SURVEY).agg(F.min("fetched_at").alias("fetched_at")))
+        lowest, highest = (offered.agg(end("recipient_id")).scalar() for end in (F.min, F.max))
+        stored = (
+            responses.read_with_provenance()
+            .where(F.col("recipient_id").between(lowest, highest))
+            .groupBy(*SURVEY)
+            .agg(F.min("fetched_at").alias("stored_at"), F.count("*").alias("stored_rows"))
+        )
+        compared = offered.join(stored, SURVEY, "left")
+        winners = store(compared.where("stored_rows IS NULL OR fetched_at < stored_at"))
+        rows = join_lookup(answers, winners, [*SURVEY, "fetched_at"], "semi")
+        responses.amend(winners.where("stored_rows > 0").select(*SURVEY), rows, mark)
 
 
 def page_ingest(warehouse: Warehouse) -> StreamJob:
-    """Load pages as they arrive. The outcome depends on download times, not on arrival order.
+    """Load pages into the warehouse's responses and recipients as they arrive.
 
     A survey keeps the rows of its earliest download, even if that arrives last, and a recipient
-    the newest loadable details. So taking in a page again changes nothing.
+    the newest loadable details. So the order of arrival does not matter, nor does a repeated page.
     """
-    responses = warehouse.keyed_table("live/responses", PAGE_ANSWERS, _earliest_surveys)
 
     def store(read: DataFrame, mark: Mark) -> None:
         profiles = pages.only_profiles(read)
-        responses.merge(pages.answers(pages.sections(pages.distinct_profiles(read))), mark)
-        warehouse.live_recipients.merge(pages.details(profiles).where("loadable"), mark)
+        answers = pages.answers(pages.sections(pages.distinct_profiles(read)))
+        _load_earliest(warehouse.responses, answers, mark)
+        warehouse.recipients.append(current_rows(pages.details(profiles).where("loadable")), mark)
         rejected = pages.unusable_pages(read).union(pages.unloadable_details(profiles))
         warehouse.live_quarantine.merge(rejected, mark)
 
-    return StreamJob(schemas.RAW_PAGES, store, responses.read, prepare=pages.read_pages)
+    def result() -> DataFrame:
+        stored = warehouse.responses.read_with_provenance()
+        return stored.select("recipient_id", "fetched_at", *pages.ANSWER_COLUMNS)
+
+    return StreamJob(
+        schemas.RAW_PAGES, store, result, pages.read_pages, lambda: compact_recipients(warehouse)
+    )
 
 
 def _kind_and_size(fetches: DataFrame) -> DataFrame:

@@ -25,12 +25,14 @@ class StreamJob:
         result: reads what has been stored so far.
         prepare: a costly first step, such as reading pages. Its output is written down once per
             micro-batch, however often `store` reads it.
+        tidy: compacts what the micro-batches have stored, once the stream has ended.
     """
 
     schema: StructType
     store: Callable[[DataFrame, Mark], None]
     result: Callable[[], DataFrame]
     prepare: Transform | None = None
+    tidy: Callable[[], None] | None = None
 
     def start(
         self,
@@ -55,6 +57,12 @@ class StreamJob:
         writer = stream.writeStream.foreachBatch(store_batch).trigger(**trigger)
         return writer.start(checkpointLocation=checkpoint)
 
+    def finish(self) -> DataFrame:
+        """Tidy up after the last micro-batch, and return the result."""
+        if self.tidy:
+            self.tidy()
+        return self.result()
+
     def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Send all rows of an existing table through the stream, and return the result.
 
@@ -69,4 +77,4 @@ class StreamJob:
         for delivery in files.names(f"{folder}/pending"):
             files.move(f"{folder}/pending/{delivery}", f"{folder}/inbox/{delivery}")
             self.start(spark, f"{folder}/inbox", f"{folder}/checkpoint").awaitTermination()
-        return self.result()
+        return self.finish()
