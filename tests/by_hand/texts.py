@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, pairwise
 
 import regex
@@ -11,9 +12,13 @@ from tests.by_hand.basics import (
     clean,
     group,
     joined_answers,
+    month,
     stop_set,
     tokens,
 )
+from tests.by_hand.records import response_payload_load
+
+COUNTED_TAGS = "NN NNP NNS VB VBD VBG VBN VBP VBZ JJR JJS".split()
 
 
 def lower_stops(tables):
@@ -148,6 +153,60 @@ def dashboard_word_cloud(tables):
                 }
 
 
+def editions(tables):
+    """Each requested month's answers, with their cleaned `text`, its `words` and their `tags`."""
+    stop, found = stop_set(tables), {}
+    for edition in {month(request["requested_at"]) for request in tables["dashboard_requests"]}:
+        due = [row for row in tables["load_payloads"] if month(row["queued_at"]) < edition]
+        stored = tables["responses"] + response_payload_load({"load_payloads": due})
+        answers = shown(joined_answers(tables | {"responses": stored}))
+        cleaned = [a | dict.fromkeys(("response", "text"), clean(a["response"], stop)) for a in answers]
+        found[edition] = list(answer_tagging(tables | {"responses": cleaned}))
+    return found
+
+
+def dashboard_monthly_publish(tables):
+    for edition, answers in editions(tables).items():
+        for control in ("gender", "question", "campaign", "usdollar"):
+            for number, (choice, rows) in enumerate(sorted(group(answers, control).items()), 1):
+                yield {
+                    "month": edition,
+                    "control": control,
+                    "choice": str(choice),
+                    "choice_no": number,
+                    "answers": len(rows),
+                    "tokens": sum(len(row["words"]) for row in rows),
+                }
+
+
+def dashboard_monthly_serve(tables):
+    published = editions(tables)
+
+    @cache
+    def analyse(edition, chosen, kind):
+        matches = selected(published[edition], chosen)
+        if kind == "cloud":
+            return len(matches), cloud([answer["text"] for answer in matches], lower_stops(tables))
+        uses = (pair for answer in matches for pair in zip(answer["words"], answer["tags"]))
+        counts = Counter(word for word, tag in uses if tag in COUNTED_TAGS)
+        return len(matches), sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+
+    for request in tables["dashboard_requests"]:
+        if request["kind"] in ("count", "cloud"):
+            edition = month(request["requested_at"])
+            matches, terms = analyse(edition, selection(request), request["kind"])
+            if request["kind"] == "cloud":
+                terms = terms[: 200 if request["max_words"] is None else max(request["max_words"], 0)]
+            yield request | {
+                "month": edition,
+                "answers": matches,
+                "too_narrow": not matches,
+                "terms": len(terms),
+                "occurrences": sum(uses for _, uses in terms),
+                "top_term": terms[0][0] if terms else None,
+            }
+
+
 def keyword_centrality(tables):
     stop, links = lower_stops(tables), defaultdict(Counter)
     for text in raw_texts(tables):

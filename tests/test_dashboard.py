@@ -1,6 +1,7 @@
 """The dashboard computes each result once a month and serves it from storage after that."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -11,13 +12,16 @@ from tests.helpers import (
     column,
     files_under,
     frame,
+    plan_of,
     read_tables,
     rows_of,
     stopped_at,
 )
-from voicetally.plans import aggregates
+from voicetally.operators.audiences import Audiences
+from voicetally.plans import aggregates, editions
 from voicetally.plans.dashboard import Dashboard, single_request
 from voicetally.queries.dashboard import result_cache_keys
+from voicetally.sources.tables import Table
 from voicetally.sources.warehouse import Warehouse
 
 
@@ -43,6 +47,40 @@ def test_a_months_snapshot_is_taken_once(spark, filled, dashboard, tables, stop_
     assert_same_rows(dashboard.dataset("202404"), texts.dashboard_dataset(grown))
 
 
+def test_a_published_month_is_whole_and_served_without_any_answer(
+    spark, filled, dashboard, tables, tagger, monkeypatch
+):
+    with stopped_at("pairs"):
+        dashboard.publish(tagger, "202401")
+    late = [answer(0, "a late goat")]
+    filled.responses.append(frame(spark, "responses", late))
+    dashboard.publish(tagger, "202401")
+    filled.responses.append(frame(spark, "responses", late))
+
+    scanned, scan = set(), Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda t, *rest: scanned.add(t.name) or scan(t, *rest))
+    asked = [request(1, genders=["female"]), request(2, "cloud"), request(3, campaigns=["nowhere"])]
+    served = restarted(dashboard).serve(frame(spark, "dashboard_requests", asked), tagger)
+    state = {"responses": tables["responses"] + late, "dashboard_requests": asked, "load_payloads": []}
+    assert_same_rows(served, texts.dashboard_monthly_serve(tables | state))
+    assert scanned == {"cells", "words", "word_classes", "stems", "pairs", "entries", "results"}
+
+
+def test_a_narrow_selection_reaches_the_files_of_the_counters(dashboard):
+    edition = dashboard.edition()
+    one_cell = edition.cells().selectExpr("0 AS edition", "cell", "1 AS request_id").limit(1)
+    words = Audiences.of(one_cell).add_up(edition.words().selectExpr("*", "0 AS edition"), "word")
+    assert "EqualTo(cell," in plan_of(words) and "response" not in plan_of(words)
+
+
+def test_the_download_can_give_a_large_group_several_lines(spark, filled, dashboard, monkeypatch):
+    monkeypatch.setattr(editions, "aggregate_parts", partial(editions.aggregate_parts, part_bytes=100))
+    goats = [f"goat{number}" for number in range(200)]
+    filled.responses.replace(frame(spark, "responses", [answer(0, goat) for goat in goats]))
+    lines = column(dashboard.export(in_parts=True).read(), "agg_response")
+    assert max(map(len, lines)) < 250 and sorted(",".join(lines).split(",")) == sorted(goats)
+
+
 def test_cached_counts_outlast_a_restart_but_not_their_month(spark, filled, dashboard, tagger):
     def totals(served_by, **changes):
         asked = [request(1, **changes), request(2, campaigns=["nowhere"], **changes)]
@@ -64,7 +102,7 @@ def test_cached_counts_outlast_a_restart_but_not_their_month(spark, filled, dash
 
 
 def test_a_cloud_of_any_size_is_stored_and_served_again(spark, filled, dashboard, tables):
-    asked = [request(1, "cloud", max_words=5_000)]
+    asked = [request(1, "cloud", max_words=5_000), request(2, "cloud", max_words=3)]
     expected = list(texts.dashboard_word_cloud(tables | {"dashboard_requests": asked}))
     requests = frame(spark, "dashboard_requests", asked)
     assert_same_rows(dashboard.clouds(requests), expected)

@@ -43,6 +43,8 @@ WORKED_OUT_IN = {
         updates.ingest_incremental,
         updates.ingest_full_reload,
         updates.ingest_dry_run,
+        updates.ingest_run_history,
+        updates.warehouse_repair,
         updates.quarantine_report,
         updates.archive_replay,
         updates.monthly_update,
@@ -69,6 +71,8 @@ WORKED_OUT_IN = {
         words.cloud_terms,
         words.cloud_phrases,
         words.keyword_centrality,
+        dashboard.dashboard_monthly_serve,
+        dashboard.dashboard_monthly_publish,
         dashboard.dashboard_dataset,
         dashboard.dashboard_word_cloud,
         audits.question_wording_families,
@@ -80,7 +84,7 @@ WORKED_OUT_IN = {
     ("query", "brute_force"),
     [
         pytest.param(query, getattr(module, query.__name__), id=query.__name__)
-        for module, queries in WORKED_OUT_IN.items()
+        for module, queries in reversed(WORKED_OUT_IN.items())
         for query in queries
     ],
 )

@@ -1,8 +1,7 @@
-"""Count words for many overlapping dashboard selections while reading each text only once.
+"""Add up counters per cell for many overlapping dashboard selections at once.
 
-The answers that exactly the same selections take form an audience. Texts are counted per
-audience. Only these counts, whose number levels off as the data grows, are then multiplied out
-to the selections.
+The cells that exactly the same selections take form an audience. Counters are first summed per
+audience, and only these sums are multiplied out to the selections.
 """
 
 from dataclasses import dataclass
@@ -11,38 +10,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators.joins import join_lookup, sum_by
-from voicetally.operators.selections import CELL, match_cells
 from voicetally.scratch import materialize
 
 # An audience is named by 128 hash bits of its set of selections, held in two columns.
 AUDIENCE = ["audience_high", "audience_low"]
+# What names a cell among those of all editions.
+CELL_KEY = ["edition", "cell"]
+# Up to this many selected cells are named in the scan, which then skips the files of all others.
+LISTED_CELLS = 2_000
 
 
 @dataclass(frozen=True)
 class Audiences:
-    """The selected `answers` with their audience, and each audience's selections as `members`."""
+    """The selected `cells` with their audience, and each audience's selections as `members`."""
 
-    answers: DataFrame
+    cells: DataFrame
     members: DataFrame
 
-    def add_up(self, counts: DataFrame, *keys: str) -> DataFrame:
-        """Turn counters per audience and `keys` into counters per `request_id` and `keys`.
+    @classmethod
+    def of(cls, matches: DataFrame) -> "Audiences":
+        """Divide cells by the selections that take them, given as (edition, cell, request_id)."""
+        matches = materialize(matches.select(*CELL_KEY, "request_id"))
+        names = (F.bit_xor(F.xxhash64(F.lit(half), "request_id")).alias(half) for half in AUDIENCE)
+        cells = materialize(matches.groupBy(*CELL_KEY).agg(*names))
+        members = join_lookup(matches, cells, CELL_KEY).drop(*CELL_KEY).distinct()
+        return cls(cells, materialize(members))
+
+    def add_up(self, counters: DataFrame, *keys: str) -> DataFrame:
+        """Turn counters per cell and `keys` into counters per `request_id` and `keys`.
 
         Equal keys are brought together first, so the multiplied rows need not be shuffled.
         """
-        multiplied = join_lookup(counts.repartition(*keys), self.members, AUDIENCE, "left")
+        selected = join_lookup(self._pruned(counters), self.cells, CELL_KEY).drop(*CELL_KEY)
+        sums = sum_by(selected, *AUDIENCE, *keys).repartition(*keys)
+        multiplied = join_lookup(sums, self.members, AUDIENCE, "left")
         return sum_by(multiplied.drop(*AUDIENCE), "request_id", *keys)
 
-
-def find_audiences(dataset: DataFrame, selections: DataFrame) -> Audiences:
-    """Divide the dashboard's answers by the selections that take them."""
-    cell = F.struct(*CELL).alias("cell")
-    cells = materialize(dataset.select(*CELL).distinct())
-    matches = materialize(match_cells(cells, selections).select(*CELL, "request_id"))
-    names = (F.bit_xor(F.xxhash64(F.lit(half), "request_id")).alias(half) for half in AUDIENCE)
-    named = materialize(matches.groupBy(*CELL).agg(*names).select(cell, *AUDIENCE))
-    members = join_lookup(matches.select(cell, "request_id"), named, ["cell"], "left")
-    return Audiences(
-        answers=join_lookup(dataset.select("*", cell), named, ["cell"]).drop("cell"),
-        members=materialize(members.drop("cell").distinct()),
-    )
+    def _pruned(self, counters: DataFrame) -> DataFrame:
+        listed = self.cells.select("cell").limit(LISTED_CELLS + 1).collect()
+        if len(listed) > LISTED_CELLS:
+            return counters
+        numbers = ", ".join(f"{row.cell}L" for row in listed)
+        return counters.where(f"cell IN ({numbers or 'NULL'})")

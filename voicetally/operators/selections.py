@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators.aggregate import GROUP
-from voicetally.operators.joins import join_lookup
+from voicetally.operators.joins import join_lookup, sum_by
 from voicetally.operators.ranking import with_rank
 from voicetally.operators.requests import distinct_selections, selection_key
 from voicetally.scratch import materialize
@@ -40,6 +40,23 @@ def amount_steps(dataset: DataFrame) -> DataFrame:
     return steps.withColumn("top_amount", steps.agg(F.max("usdollar")).scalar())
 
 
+def count_cells(dataset: DataFrame) -> DataFrame:
+    """Each cell with its number of `answers` and of aggregate `groups`."""
+    return dataset.groupBy(*CELL).agg(
+        F.count("*").alias("answers"), F.count_distinct("payment").alias("groups")
+    )
+
+
+def numbered_choices(cells: DataFrame, *counters: str) -> DataFrame:
+    """The `counters` of the cells per `control` and `choice`, numbered in ascending order."""
+    texts = (f"'{name}', {name}, NULL" for name in FILTERS)
+    values = ", ".join([*texts, "'usdollar', string(usdollar), usdollar"])
+    listed = cells.selectExpr(f"stack({len(CELL)}, {values}) AS (control, choice, amount)", *counters)
+    totals = materialize(sum_by(listed.dropna(subset="choice"), "control", "choice", "amount"))
+    numbered = with_rank(totals, ["amount", "choice"], "choice_no", ["control"])
+    return numbered.select("control", "choice", "choice_no", *counters)
+
+
 def facet_counts(dataset: DataFrame) -> DataFrame:
     """Answers, recipients and amounts for each combination of filter values; null means any."""
     facets = ["gender", "campaign", "question"]
@@ -95,21 +112,26 @@ def match_cells(cells: DataFrame, selections: DataFrame, slack: int = 0) -> Data
 
 
 def selected_groups(dataset: DataFrame, requests: DataFrame) -> DataFrame:
-    """The groups that each distinct selection keeps, under its smallest `request_id`."""
+    """One row per group: its answers, how many distinct `selections` keep it, and the first one.
+
+    To trace a result back to its groups, pass its request alone.
+    """
     groups = materialize(dataset.groupBy(*GROUP).agg(F.count("*").alias("answers")))
-    return match_cells(groups, distinct_selections(requests)).select("request_id", *groups.columns)
+    matches = match_cells(groups.select(*CELL).distinct(), distinct_selections(requests))
+    cell = F.struct(*CELL).alias("cell")
+    demand = matches.groupBy(cell).agg(
+        F.count("*").alias("selections"), F.min("request_id").alias("first_request_id")
+    )
+    kept = join_lookup(groups.select("*", cell), demand, ["cell"], "left")
+    return kept.drop("cell").fillna(0, ["selections"])
 
 
-def selection_sizes(dataset: DataFrame, requests: DataFrame) -> DataFrame:
+def selection_sizes(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the answers and groups that it selects, and whether there are none.
 
-    `legacy_answers` is the count under the older rule, whose range began one dollar lower.
+    `cells` is the stored result of `count_cells`. `legacy_answers` is the count under the older
+    rule, whose range began one dollar lower.
     """
-    cells = materialize(
-        dataset.groupBy(*CELL).agg(
-            F.count("*").alias("answers"), F.count_distinct("payment").alias("groups")
-        )
-    )
     selections = distinct_selections(requests)
     sizes = (
         match_cells(cells, selections, slack=1)

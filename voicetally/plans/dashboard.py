@@ -1,7 +1,10 @@
-"""Serve the dashboard: its dataset, word counts and clouds, each computed once a month."""
+"""Serve the dashboard from monthly editions: its dataset, filters, word counts and clouds."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +12,24 @@ from pyspark.sql.types import StructType
 
 from voicetally import schemas
 from voicetally.functions.text import fingerprint
+from voicetally.functions.times import months_of, utc_month
 from voicetally.operators import cloud
-from voicetally.operators.aggregate import GROUP
-from voicetally.operators.answers import joined_answers
-from voicetally.operators.audiences import AUDIENCE, find_audiences
+from voicetally.operators.aggregate import GROUP, whole_groups
+from voicetally.operators.audiences import Audiences
 from voicetally.operators.joins import join_lookup
+from voicetally.operators.ranking import WINDOW_LIMIT
 from voicetally.operators.requests import cache_key, selection_key, with_earliest
-from voicetally.operators.selections import AMOUNT_CAP, below_cap
+from voicetally.operators.selections import AMOUNT_CAP, match_cells, selection_sizes
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import WORD_CLASSES, DictionaryTagger
-from voicetally.operators.word_counts import count_word_classes, rank_words
-from voicetally.plans.aggregates import aggregate_parts, stored_profiles
+from voicetally.operators.word_counts import rank_words
+from voicetally.plans.editions import SOURCE_TABLES, Edition
 from voicetally.schemas import BIGINT, DOUBLE, STRING, table_schema
+from voicetally.scratch import materialize
 from voicetally.sources.exports import NumberedTsv
-from voicetally.sources.inputs import spread
+from voicetally.sources.files import Files
 from voicetally.sources.result_cache import RESULT_ID, ResultCache
-from voicetally.sources.warehouse import AggregateTable, Warehouse
+from voicetally.sources.warehouse import Warehouse
 
 WORD_TABLES = table_schema(word_class=STRING, word=STRING, occurrences=BIGINT, word_rank=BIGINT)
 CLOUD = table_schema(term=STRING, occurrences=BIGINT, term_rank=BIGINT, weight=DOUBLE)
@@ -58,8 +63,71 @@ def single_request(
     return spark.createDataFrame([request], schemas.DASHBOARD_REQUESTS)
 
 
+class Analyst:
+    """Answers requests from stored counters alone, those of all `editions` in one pass.
+
+    A request's column `edition` is the place of its edition in that list.
+    """
+
+    def __init__(self, editions: Sequence[Edition]):
+        self.editions = editions
+
+    def sizes(self, requests: DataFrame) -> DataFrame:
+        """How much each request selects, and whether it is too narrow."""
+        return self._for_requests(selection_sizes, requests).drop("edition")
+
+    def word_tables(self, selections: DataFrame, tagger: DictionaryTagger) -> DataFrame:
+        """The ranked nouns, verbs and adjectives of each selection, under its `request_id`."""
+        audiences = Audiences.of(self._for_requests(match_cells, selections))
+        classed = self._of_all(lambda e, _: join_lookup(e.words(), e.word_classes(tagger), ["word"]))
+        totals = audiences.add_up(classed, "word_class", "word")
+        return rank_words(materialize(totals), ["request_id", "word_class"])
+
+    def clouds(self, requests: DataFrame) -> DataFrame:
+        """The `max_words` commonest words and phrases for each request, under its `request_id`.
+
+        Very large clouds need a full sort, which the others are spared.
+        """
+        is_large = F.col("max_words") > WINDOW_LIMIT
+        sizes = requests.groupBy(is_large).agg(F.max("max_words")).collect()
+        parts = (self._clouds(requests.where(is_large == large), count) for large, count in sizes)
+        return reduce(DataFrame.union, parts)
+
+    def _clouds(self, requests: DataFrame, count: int) -> DataFrame:
+        """Requests that differ only in size share one count, which is cut to each size."""
+        keyed = requests.withColumn("key", fingerprint("edition", selection_key()))
+        sizes = materialize(with_earliest(keyed, "key", "counted_for"))
+        counted = sizes.where("request_id = counted_for")
+        audiences = Audiences.of(self._for_requests(match_cells, counted))
+        terms = cloud.top_terms(
+            audiences.add_up(self._of_all(lambda edition, _: edition.stems()), "stem"),
+            audiences.add_up(self._of_all(lambda edition, _: edition.pairs()), "first", "second"),
+            by=["request_id"],
+            count=count,
+        )
+        cuts = sizes.select("counted_for", "request_id", "max_words")
+        return (
+            join_lookup(terms.withColumnRenamed("request_id", "counted_for"), cuts, ["counted_for"])
+            .where("term_rank <= max_words")
+            .select("request_id", *CLOUD.names)
+        )
+
+    def _for_requests(
+        self, compare: Callable[[DataFrame, DataFrame], DataFrame], requests: DataFrame
+    ) -> DataFrame:
+        """`compare` of each edition's cells with the requests that it serves."""
+        return self._of_all(lambda e, n: compare(e.cells(), requests.where(F.col("edition") == n)))
+
+    def _of_all(self, rows_of: Callable[[Edition, int], DataFrame]) -> DataFrame:
+        parts = (rows_of(e, n).withColumn("edition", F.lit(n)) for n, e in enumerate(self.editions))
+        return reduce(DataFrame.union, parts)
+
+
 class Dashboard:
-    """The analyses of one warehouse. Requests come as a table, and are all answered in one pass.
+    """The analyses of one warehouse. Each request is served from the edition of its month.
+
+    A month that is asked for before it was published is frozen then and there, and each part of
+    its edition is stored on first use. Either way, later loads never change a month.
 
     Enrollment answers have no amount and are not shown, unless `keep_enrollment` is set. Then
     they count for every selection that leaves the range of dollars open.
@@ -69,71 +137,56 @@ class Dashboard:
         self.warehouse = warehouse
         self.stop_words = stop_words
         self.keep_enrollment = keep_enrollment
-        self.folder = warehouse.folder("dashboard/all" if keep_enrollment else "dashboard/paid")
+        self.name = "dashboard/all" if keep_enrollment else "dashboard/paid"
+        self.folder = warehouse.folder(self.name)
+        self.files = Files(warehouse.spark, self.folder)
         self.word_cache = ResultCache(warehouse.spark, f"{self.folder}/word_tables", WORD_TABLES)
         self.cloud_cache = ResultCache(warehouse.spark, f"{self.folder}/clouds", CLOUD)
 
-    def answers(self) -> DataFrame:
-        """The answers that the dashboard shows, with their recipient's campaign and gender."""
-        responses = spread(below_cap(self.warehouse.responses.read(), self.keep_enrollment))
-        return joined_answers(responses, stored_profiles(self.warehouse))
+    def publish(self, tagger: DictionaryTagger, month: str | None = None) -> Edition:
+        """Store the whole edition of a YYYYMM month, by default this one; only then does it show."""
+        month = month or _this_month()
+        edition = self._stored_edition(month) or self._new_edition()
+        edition.complete(tagger)
+        return self._stored_edition(month) or self._announce(edition, month)
+
+    def edition(self, month: str | None = None) -> Edition:
+        """The edition of a YYYYMM month, by default this one."""
+        month = month or _this_month()
+        return self._stored_edition(month) or self._announce(self._new_edition(), month)
 
     def dataset(self, month: str | None = None) -> DataFrame:
-        """The shown groups of the aggregate, from the snapshot of a YYYYMM month.
+        """The shown groups of the aggregate in a month's edition, each with its whole text."""
+        return whole_groups(self.edition(month).dataset())
+
+    def export(self, month: str | None = None, in_parts: bool = False) -> NumberedTsv:
+        """Replace the tab-separated download by a month's `dataset`.
 
-        The first call for a month, by default this one, takes the snapshot.
+        With `in_parts`, a large group takes several lines of bounded size, so any size will do.
         """
-        month = month or f"{datetime.now(UTC):%Y%m}"
-        snapshot = AggregateTable(self.warehouse.spark, f"{self.folder}/dataset/{month}")
-        if not snapshot.exists():
-            snapshot.replace(self._shown_parts())
-        return snapshot.read_groups()
-
-    def export(self, month: str | None = None) -> NumberedTsv:
-        """Replace the tab-separated download by a month's `dataset`."""
         download = NumberedTsv(self.warehouse.spark, f"{self.folder}/download", DOWNLOAD)
-        download.replace(self.dataset(month))
+        download.replace(self.edition(month).dataset() if in_parts else self.dataset(month))
         return download
 
-    def compute_word_tables(self, selections: DataFrame, tagger: DictionaryTagger) -> DataFrame:
-        """The ranked nouns, verbs and adjectives of each selection, under its `request_id`."""
-        audiences = find_audiences(self.answers(), selections)
-        counts = count_word_classes(audiences.answers, self.stop_words, tagger, AUDIENCE)
-        totals = audiences.add_up(counts, "word_class", "word")
-        return rank_words(totals, ["request_id", "word_class"])
-
-    def compute_clouds(self, requests: DataFrame) -> DataFrame:
-        """The `max_words` commonest words and phrases for each request, under its `request_id`.
-
-        Requests that differ only in size share one count, which is cut to each size.
-        """
-        sizes = with_earliest(requests.withColumn("key", selection_key()), "key", "counted_for")
-        audiences = find_audiences(self.answers(), sizes.where("request_id = counted_for"))
-        texts = self.stop_words.clean(audiences.answers)
-        neighbours = cloud.count_neighbours(texts, "cleaned", self.stop_words, AUDIENCE)
-        terms = cloud.top_terms(
-            audiences.add_up(cloud.count_stems(neighbours, AUDIENCE), "stem"),
-            audiences.add_up(cloud.count_pairs(neighbours, AUDIENCE), "first", "second"),
-            by=["request_id"],
-            count=requests.agg(F.max("max_words")).first()[0] or 0,
-        )
-        cuts = sizes.select("counted_for", "request_id", "max_words")
-        return (
-            join_lookup(terms.withColumnRenamed("request_id", "counted_for"), cuts, ["counted_for"])
-            .where("term_rank <= max_words")
-            .select("request_id", *CLOUD.names)
+    def analyst_for(self, requests: DataFrame) -> tuple[Analyst, DataFrame]:
+        """An analyst for the editions of the requests' months, and the requests with their own."""
+        months, unpublished = months_of(requests, "requested_at"), self._new_edition()
+        serving = [self._stored_edition(m) or self._announce(unpublished, m) for m in months]
+        editions = [*{edition.folder: edition for edition in serving or [unpublished]}.values()]
+        places = F.map_from_arrays(
+            F.lit(months).cast("array<string>"),
+            F.lit([*map(editions.index, serving)]).cast("array<int>"),
         )
+        return Analyst(editions), requests.withColumn("edition", places[utc_month("requested_at")])
+
+    def sizes(self, requests: DataFrame) -> DataFrame:
+        """How many answers and groups each request selects, and whether it is `too_narrow`."""
+        analyst, asked = self.analyst_for(requests)
+        return analyst.sizes(asked)
 
     def clouds(self, requests: DataFrame) -> DataFrame:
         """Each distinct cloud that is asked for, from the cache, under its smallest request id."""
-        asked = (
-            requests.where("kind = 'cloud'")
-            .withColumn("cache_key", cache_key())
-            .fillna(cloud.DEFAULT_MAX_WORDS, ["max_words"])
-            .withColumn("analysis", fingerprint(selection_key(), "max_words"))
-        )
-        self.cloud_cache.fill(asked, self.compute_clouds)
-        return self.cloud_cache.serve(_first_per_analysis(asked))
+        return self.cloud_cache.serve(_first_per_analysis(self._cache_clouds(requests)))
 
     def word_tables(self, requests: DataFrame, tagger: DictionaryTagger) -> DataFrame:
         """Each distinct count that is asked for, from the cache, under its smallest request id."""
@@ -150,19 +203,70 @@ class Dashboard:
         served = join_lookup(self.word_cache.locate(turns), totals, RESULT_ID.names, "left")
         return served.drop("cache_key", *RESULT_ID.names).fillna(0)
 
-    def _shown_parts(self) -> DataFrame:
-        if self.warehouse.aggregate.exists():
-            return below_cap(self.warehouse.aggregate.read(), self.keep_enrollment)
-        responses = below_cap(self.warehouse.responses.read(), self.keep_enrollment)
-        return aggregate_parts(responses, stored_profiles(self.warehouse), self.stop_words)
+    def serve(self, requests: DataFrame, tagger: DictionaryTagger) -> DataFrame:
+        """Store the result of every count and cloud request, and sum up what each one got."""
+        counts = _summaries(self.word_cache, self._cache_counts(requests, tagger), "word")
+        clouds = _summaries(self.cloud_cache, self._cache_clouds(requests), "term")
+        served = counts.union(clouds).join(self.sizes(requests), "request_id").fillna(0)
+        return served.select(
+            *("request_id", "month", "kind", "answers", "too_narrow"),
+            *("terms", "occurrences", "top_term"),
+        )
 
     def _cache_counts(self, requests: DataFrame, tagger: DictionaryTagger) -> DataFrame:
         """The count requests with their cache keys, all of which have an entry afterwards."""
-        keys = {"cache_key": cache_key(), "analysis": selection_key()}
-        asked = requests.where("kind = 'count'").withColumns(keys)
-        self.word_cache.fill(asked, lambda missing: self.compute_word_tables(missing, tagger))
+        analyst, asked = self.analyst_for(requests.where("kind = 'count'"))
+        analysis = fingerprint("edition", selection_key())
+        asked = asked.withColumns({"cache_key": cache_key(), "analysis": analysis})
+        self.word_cache.fill(asked, lambda missing: analyst.word_tables(missing, tagger))
         return asked
 
+    def _cache_clouds(self, requests: DataFrame) -> DataFrame:
+        """The cloud requests with their cache keys, all of which have an entry afterwards."""
+        analyst, asked = self.analyst_for(requests.where("kind = 'cloud'"))
+        asked = (
+            asked.withColumn("cache_key", cache_key())
+            .fillna(cloud.DEFAULT_MAX_WORDS, ["max_words"])
+            .withColumn("analysis", fingerprint("edition", selection_key(), "max_words"))
+        )
+        self.cloud_cache.fill(asked, analyst.clouds)
+        return asked
+
+    def _new_edition(self) -> Edition:
+        versions = {name: getattr(self.warehouse, name).version().number for name in SOURCE_TABLES}
+        return self._open_edition(f"{self.name}/editions/{uuid.uuid4().hex}", versions)
+
+    def _open_edition(self, folder: str, versions: dict[str, int]) -> Edition:
+        return Edition(self.warehouse, folder, versions, self.stop_words, self.keep_enrollment)
+
+    def _stored_edition(self, month: str) -> Edition | None:
+        if not self.files.exists(self._month_file(month)):
+            return None
+        return self._open_edition(**json.loads(self.files.read_text(self._month_file(month))))
+
+    def _announce(self, edition: Edition, month: str) -> Edition:
+        description = json.dumps({"folder": edition.folder, "versions": edition.versions})
+        self.files.publish_text(self._month_file(month), description)
+        return edition
+
+    def _month_file(self, month: str) -> str:
+        return f"{self.folder}/months/{month}.json"
+
+
+def _this_month() -> str:
+    return f"{datetime.now(UTC):%Y%m}"
+
+
+def _summaries(cache: ResultCache, requests: DataFrame, term: str) -> DataFrame:
+    """Each request with the size, the total and the commonest term of its stored result."""
+    totals = cache.results.read().groupBy(*RESULT_ID.names).agg(
+        F.count("*").alias("terms"),
+        F.sum("occurrences").alias("occurrences"),
+        F.min(F.struct(-F.col("occurrences"), term))[term].alias("top_term"),
+    )
+    asked = requests.select("request_id", utc_month("requested_at").alias("month"), "kind", "cache_key")
+    return join_lookup(cache.locate(asked), totals, RESULT_ID.names, "left")
+
 
 def _first_per_analysis(requests: DataFrame) -> DataFrame:
     first = F.min(F.struct("request_id", "cache_key")).alias("first")

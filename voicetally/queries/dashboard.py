@@ -1,12 +1,17 @@
 """What the dashboard shows, and how it is cached."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voicetally.functions.times import month_start, months_of
 from voicetally.operators import requests, selections
 from voicetally.operators.aggregate import with_length
 from voicetally.operators.answers import joined_answers
-from voicetally.plans.dashboard import Dashboard
+from voicetally.plans import loads
+from voicetally.plans.dashboard import Analyst, Dashboard
+from voicetally.plans.editions import PARTS
 from voicetally.queries import common
+from voicetally.scratch import materialize
 from voicetally.sources.inputs import Inputs
 from voicetally.sources.warehouse import Warehouse
 
@@ -19,6 +24,34 @@ def _shown_answers(inputs: Inputs) -> DataFrame:
     return joined_answers(selections.below_cap(inputs["responses"]), common.profiles(inputs))
 
 
+def _published_monthly(inputs: Inputs) -> tuple[Dashboard, list[str]]:
+    """Go through the requests' months: load what was queued before each, then publish it."""
+    dashboard, queued = _dashboard(inputs), inputs["load_payloads"]
+    months = months_of(inputs["dashboard_requests"], "requested_at")
+    for month in months:
+        due = queued.where(F.col("queued_at") < month_start(month))
+        loads.load(dashboard.warehouse, due, "responses")
+        dashboard.publish(common.tagger(inputs), month)
+    loads.load(dashboard.warehouse, queued, "responses")
+    return dashboard, months
+
+
+def dashboard_monthly_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each month's edition from a growing warehouse, and list what its controls offer."""
+    dashboard, months = _published_monthly(Inputs(spark, folder))
+    listed = spark.createDataFrame([], PARTS["choices"]).selectExpr("'' AS month", "*")
+    for month in months:
+        listed = listed.union(dashboard.edition(month).choices().select(F.lit(month), "*"))
+    return listed
+
+
+def dashboard_monthly_serve(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve every request from its month's edition, and sum up what each one got."""
+    inputs = Inputs(spark, folder)
+    dashboard, _ = _published_monthly(inputs)
+    return dashboard.serve(inputs["dashboard_requests"], common.tagger(inputs))
+
+
 def dashboard_dataset(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """The aggregate below 1,000 dollars, from the snapshot of a YYYYMM month."""
     return _dashboard(Inputs(spark, folder)).dataset(month)
@@ -47,11 +80,12 @@ def filter_facet_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_selection(spark: SparkSession, folder: str) -> DataFrame:
     """How much each request's filter selects, and whether it is too narrow."""
     inputs = Inputs(spark, folder)
-    return selections.selection_sizes(_shown_answers(inputs), inputs["dashboard_requests"])
+    cells = materialize(selections.count_cells(_shown_answers(inputs)))
+    return selections.selection_sizes(cells, inputs["dashboard_requests"])
 
 
 def dashboard_selected_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of the aggregate that each distinct filter keeps, to trace a result back."""
+    """Each group of the aggregate, with the number of distinct filters that keep it."""
     inputs = Inputs(spark, folder)
     return selections.selected_groups(_shown_answers(inputs), inputs["dashboard_requests"])
 
@@ -59,8 +93,10 @@ def dashboard_selected_groups(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked nouns, verbs and adjectives of every selection that users asked to count."""
     inputs = Inputs(spark, folder)
+    dashboard = _dashboard(inputs)
     asked = requests.distinct_selections(inputs["dashboard_requests"].where("kind = 'count'"))
-    return _dashboard(inputs).compute_word_tables(asked, common.tagger(inputs))
+    analyst = Analyst([dashboard.edition()])
+    return analyst.word_tables(asked.withColumn("edition", F.lit(0)), common.tagger(inputs))
 
 
 def dashboard_cached_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,9 +85,13 @@ WITH {SHOWN_ANSWERS},
 asked AS (
     SELECT * FROM dashboard_requests
     QUALIFY request_id = min(request_id) OVER (PARTITION BY {_SELECTION})),
-dataset AS (SELECT *, max(usdollar) OVER () AS top FROM shown)
-SELECT request_id, gender, campaign, payment, usdollar, question, count(*) AS answers
-FROM asked JOIN dataset ON {_matches("min_amount")} GROUP BY ALL
+dataset AS (
+    SELECT gender, campaign, payment, usdollar, question, count(*) AS answers,
+           max(usdollar) OVER () AS top
+    FROM shown GROUP BY gender, campaign, payment, usdollar, question)
+SELECT gender, campaign, payment, usdollar, question, answers,
+       count(request_id) AS selections, min(request_id) AS first_request_id
+FROM dataset LEFT JOIN asked ON {_matches("min_amount")} GROUP BY ALL
 """
 
 DASHBOARD_WORD_COUNTS = f"WITH {_WORD_TABLES} SELECT * FROM word_tables"
