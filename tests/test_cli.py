@@ -34,9 +34,19 @@ def test_from_downloaded_files_to_word_counts_and_back(spark, run, places, wareh
     (downloads / "10").write_text(page(FIRST, ENROLLED, DONE))
     crawl = [*places, "--ids", 10, 30]
 
-    outcomes = run("update", *crawl, "--page-folder", downloads, "--archive")
+    outcomes = run("update", *crawl, "--page-folder", downloads, "--archive", "--run-id", "may")
     assert dict(outcomes.collect()) == {"parsed": 1, "no_file": 1}
 
+    loaded = warehouse.responses.read()
+    assert run("update", *crawl, "--page-folder", downloads, "--dry-run").isEmpty()
+    runs = ["runs", "--warehouse", warehouse.path]
+    assert run(*runs).collect() == [("may", "no_file", 1, 0, 0), ("may", "parsed", 1, 4, 0)]
+    assert column(run(*runs, "--run-id", "may"), "parsed_surveys") == [0, 2]
+    assert column(run(*runs, "--run-id", "may", "--by-batch"), "rids") == [[10], [20]]
+
+    assert dict(run("publish", *places).collect())["question"] == 2
+    assert run("choices", *places).collect()[-1] == ("usdollar", "10", 1, 2, 2)
+    assert run("analyse", "cloud", *places, "--gender", "male") == [cli.TOO_NARROW]
     counts = run("analyse", "count", *places, "--gender", "female")
     assert counts.collect() == [("noun", "goat", 2, 1)]
 
@@ -47,9 +57,12 @@ def test_from_downloaded_files_to_word_counts_and_back(spark, run, places, wareh
     (download,) = run("export", *places)
     assert any(line.endswith("What did you buy?\tgoat") for line in lines_in(download))
 
+    assert column(run("legacy-aggregate", *places), "agg_response") == ["goat"] * 4
+    assert run("repair-answers", *places).where("action = 'inserted'").count() == 1
+
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
     run("replay", warehouse.page_archive.path, "--warehouse", rebuilt.path)
-    assert_same_rows(rebuilt.responses.read(), warehouse.responses.read())
+    assert_same_rows(rebuilt.responses.read(), loaded)
 
 
 def test_batch_loads_and_streams_share_their_records(run, places, warehouse, inputs, tmp_path):

@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voicetally.operators import frontier
+from voicetally.operators import frontier, payloads
 from voicetally.operators.genders import NameService, calling_service, recorded_service
 from voicetally.operators.selections import AMOUNT_CAP
-from voicetally.plans import aggregates, downloads, ingest, loads, monthly
+from voicetally.plans import aggregates, downloads, ingest, loads, monthly, repair
 from voicetally.plans.dashboard import Dashboard, single_request
 from voicetally.queries import common
 from voicetally.queries.catalog import all_queries
@@ -26,6 +26,8 @@ from voicetally.streaming import answers, pages, records
 
 logger = logging.getLogger(__name__)
 
+TOO_NARROW = "The selection is too narrow: no answer matches it. See `voicetally choices`."
+
 STREAMS = {
     "pages": lambda warehouse, _: pages.page_ingest(warehouse),
     "fetch-health": lambda warehouse, _: pages.fetch_health(warehouse),
@@ -64,8 +66,11 @@ def _name_service(inputs: Inputs, options: Namespace) -> NameService | None:
 def update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest the downloaded pages, then rebuild recipients, genders and the aggregate."""
     warehouse, inputs = _open(spark, options)
+    ranges = _ranges(inputs, options)
     if options.page_folder:
-        files = read_page_files(spark, options.page_folder)
+        # The archive takes every page of the folder, also those outside the ranges.
+        ids = None if options.archive else frontier.frontier_ids(ranges)
+        files = read_page_files(spark, options.page_folder, ids)
         raw_pages = files.withColumn("fetched_at", F.current_timestamp())
     else:
         raw_pages = inputs["raw_pages"]
@@ -79,7 +84,7 @@ def update(spark: SparkSession, options: Namespace) -> DataFrame:
     job = monthly.month_end if options.archive else monthly.update
     ingested = job(
         warehouse,
-        _ranges(inputs, options),
+        ranges,
         raw_pages,
         common.stop_words(inputs),
         _name_service(inputs, options),
@@ -88,6 +93,30 @@ def update(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingested.payloads() if options.dry_run else ingested.outcome_counts()
 
 
+def runs(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report on the ingests so far: their totals, or one run's ids, outcomes and failed surveys."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.run_id is None:
+        totals = ingest.describe_runs(warehouse).groupBy("run_id", "outcome")
+        return totals.agg(
+            F.count("*").alias("ids"),
+            F.sum("new_answers").alias("new_answers"),
+            F.sum(F.size("failed_surveys")).alias("failed_surveys"),
+        ).orderBy("run_id", "outcome")
+    run = ingest.IngestRun(warehouse, options.run_id)
+    if not run.is_prepared():
+        raise SystemExit(f"{warehouse.path} has no run {options.run_id}")
+    return run.batch_report() if options.by_batch else run.page_report()
+
+
+def repair_answers(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Mend the stored answers from the newest pages, and rebuild the aggregate."""
+    warehouse, inputs = _open(spark, options)
+    repaired = repair.repair_answers(warehouse, inputs["raw_pages"])
+    aggregates.rebuild(warehouse, common.stop_words(inputs))
+    return repaired.groupBy("action").count()
+
+
 def fetch_list(spark: SparkSession, options: Namespace) -> list[str]:
     """Write the addresses to download and the ids to skip, and print where they are."""
     warehouse, inputs = _open(spark, options)
@@ -107,13 +136,30 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
     log = loads.record(warehouse, inputs["load_payloads"], options.all_or_nothing)
     loads.deliver(warehouse, log)
     aggregates.catch_up(warehouse, common.stop_words(inputs))
-    return log.read().groupBy("target", "status").count()
+    return payloads.latest(log.read()).groupBy("target", "status").count()
 
 
-def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Count the words of the selected answers, or weigh the terms of their cloud."""
+def _dashboard(spark: SparkSession, options: Namespace) -> tuple[Dashboard, Inputs]:
     warehouse, inputs = _open(spark, options)
-    dashboard = Dashboard(warehouse, common.stop_words(inputs), options.enrollment)
+    return Dashboard(warehouse, common.stop_words(inputs), options.enrollment), inputs
+
+
+def publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Freeze a month's edition of the dashboard, and count its words for all later requests."""
+    dashboard, inputs = _dashboard(spark, options)
+    edition = dashboard.publish(common.tagger(inputs), options.month)
+    return edition.choices().groupBy("control").agg(F.count("*").alias("choices"))
+
+
+def choices(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the genders, questions, campaigns and amounts that a month's edition offers."""
+    dashboard, _ = _dashboard(spark, options)
+    return dashboard.edition(options.month).choices().orderBy("control", "choice_no")
+
+
+def analyse(spark: SparkSession, options: Namespace) -> DataFrame | list[str]:
+    """Count the words of the selected answers, or weigh the terms of their cloud."""
+    dashboard, inputs = _dashboard(spark, options)
     request = single_request(
         spark,
         options.kind,
@@ -123,6 +169,8 @@ def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
         dollars=tuple(options.dollars),
         max_words=options.max_words,
     )
+    if dashboard.sizes(request).first()["too_narrow"]:
+        return [TOO_NARROW]
     if options.kind == "cloud":
         return dashboard.clouds(request).drop("request_id").orderBy("term_rank")
     tables = dashboard.word_tables(request, common.tagger(inputs))
@@ -131,8 +179,14 @@ def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def export(spark: SparkSession, options: Namespace) -> list[str]:
     """Write the dashboard's dataset as tab-separated text, and print where it is."""
+    dashboard, _ = _dashboard(spark, options)
+    return dashboard.export(options.month, options.in_parts).locations()
+
+
+def legacy_aggregate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the aggregate as older exports had it, in pieces of bounded size."""
     warehouse, inputs = _open(spark, options)
-    return Dashboard(warehouse, common.stop_words(inputs)).export(options.month).locations()
+    return aggregates.rebuild_legacy(warehouse, common.stop_words(inputs))
 
 
 def stream(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -141,7 +195,7 @@ def stream(spark: SparkSession, options: Namespace) -> DataFrame:
     job = STREAMS[options.job](warehouse, inputs)
     checkpoint = warehouse.folder(f"checkpoints/{options.job}")
     job.start(spark, options.inbox, checkpoint, every=options.every).awaitTermination()
-    return job.result()
+    return job.finish()
 
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -175,7 +229,6 @@ def _add_analysis_options(parser: ArgumentParser) -> None:
     for name in ("gender", "question", "campaign"):
         add(f"--{name}", action="append", default=[], help="may be repeated (default: any)")
     add("--dollars", nargs=2, type=int, default=(1, AMOUNT_CAP), metavar=("FROM", "TO"))
-    add("--enrollment", action="store_true", help="also take the answers without an amount")
     add("--max-words", type=int, help="the size of a cloud")
 
 
@@ -196,14 +249,30 @@ def build_parser() -> ArgumentParser:
         return added
 
     _add_update_options(command(update))
-    _add_analysis_options(command(analyse))
+    command(repair_answers)
+    command(legacy_aggregate)
+
+    reports = command(runs, inputs=False)
+    reports.add_argument("--run-id", help="list this run's ids instead of all runs' totals")
+    reports.add_argument("--by-batch", action="store_true", help="group them by batch and outcome")
+
+    shown = {job: command(job) for job in (publish, choices, analyse, export)}
+    for job, added in shown.items():
+        added.add_argument(
+            "--enrollment", action="store_true", help="also take the answers without an amount"
+        )
+        if job is not analyse:
+            added.add_argument("--month", metavar="YYYYMM", help="default: this month")
+    _add_analysis_options(shown[analyse])
+    shown[export].add_argument(
+        "--in-parts", action="store_true", help="give a large group several lines of bounded size"
+    )
 
     lists = command(fetch_list)
     _add_range_options(lists)
     lists.add_argument("--prefix", default=frontier.PROFILE_URL, help="an address without its id")
 
     command(replay, inputs=False).add_argument("archive", help="a warehouse's page_archive folder")
-    command(export).add_argument("--month", metavar="YYYYMM", help="default: this month")
     command(load).add_argument(
         "--all-or-nothing", action="store_true", help="a bad record holds back its batch"
     )
@@ -221,7 +290,7 @@ def build_parser() -> ArgumentParser:
 
 
 def report(result: DataFrame | list[str], output: str | None = None) -> None:
-    """Print the folders that a command wrote, or preview or store the rows that it returned."""
+    """Print the lines of a command, or preview or store the rows that it returned."""
     if isinstance(result, list):
         print("\n".join(result))
     elif output:
