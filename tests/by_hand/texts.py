@@ -160,7 +160,8 @@ def editions(tables):
         due = [row for row in tables["load_payloads"] if month(row["queued_at"]) < edition]
         stored = tables["responses"] + response_payload_load({"load_payloads": due})
         answers = shown(joined_answers(tables | {"responses": stored}))
-        cleaned = [a | dict.fromkeys(("response", "text"), clean(a["response"], stop)) for a in answers]
+        texts = [clean(answer["response"], stop) for answer in answers]
+        cleaned = [a | {"response": text, "text": text} for a, text in zip(answers, texts)]
         found[edition] = list(answer_tagging(tables | {"responses": cleaned}))
     return found
 
@@ -196,7 +197,8 @@ def dashboard_monthly_serve(tables):
             edition = month(request["requested_at"])
             matches, terms = analyse(edition, selection(request), request["kind"])
             if request["kind"] == "cloud":
-                terms = terms[: 200 if request["max_words"] is None else max(request["max_words"], 0)]
+                size = 200 if request["max_words"] is None else request["max_words"]
+                terms = terms[: max(size, 0)]
             yield request | {
                 "month": edition,
                 "answers": matches,

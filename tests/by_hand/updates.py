@@ -137,7 +137,8 @@ def ingest_incremental(tables):
 def ingest_run_history(tables):
     state, downloads = tables, tables["raw_pages"]
     for month in sorted({basics.month(row["fetched_at"]) for row in downloads}):
-        state = state | {"raw_pages": [r for r in downloads if basics.month(r["fetched_at"]) == month]}
+        fetched = [row for row in downloads if basics.month(row["fetched_at"]) == month]
+        state = state | {"raw_pages": fetched}
         sent = {page["rid"]: pages.details(page)["loadable"] for page in sent_pages(state)}
         for page in page_outcomes(state):
             by = group(page["sections"], "outcome")
@@ -155,7 +156,8 @@ def ingest_run_history(tables):
 def warehouse_repair(tables):
     key = ("recipient_id", "payment", "question", "response")
     newest = tables | {"raw_pages": list(pages.newest(tables).values())}
-    on_pages, stored = group(pages.page_answers_extract(newest), *key), group(tables["responses"], *key)
+    on_pages = group(pages.page_answers_extract(newest), *key)
+    stored = group(tables["responses"], *key)
     surveys = stored_surveys(tables)
     for answer in stored.keys() - on_pages.keys():
         yield from (row | {"action": "unverified"} for row in stored[answer])

@@ -36,7 +36,7 @@ def found(spark, tmp_path_factory) -> dict:
     """The rows of each query."""
     tables = {
         "raw_pages": [{"rid": rid, "fetched_at": at(3, 31)} for rid in SOURCES],
-        "crawl_ranges": [{"range_id": 0, "start_rid": 0, "final_rid": 3, "step": 1, "batch_size": 9}],
+        "crawl_ranges": [dict(range_id=0, start_rid=0, final_rid=3, step=1, batch_size=9)],
     }
     folder = write_tables(tmp_path_factory.mktemp("bad_pages"), tables)
     path, html = f"{folder}/raw_pages.parquet", pa.array(SOURCES.values()).view(pa.string())

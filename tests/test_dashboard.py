@@ -61,7 +61,7 @@ def test_a_published_month_is_whole_and_served_without_any_answer(
     monkeypatch.setattr(Table, "_scan", lambda t, *rest: scanned.add(t.name) or scan(t, *rest))
     asked = [request(1, genders=["female"]), request(2, "cloud"), request(3, campaigns=["nowhere"])]
     served = restarted(dashboard).serve(frame(spark, "dashboard_requests", asked), tagger)
-    state = {"responses": tables["responses"] + late, "dashboard_requests": asked, "load_payloads": []}
+    state = dict(responses=tables["responses"] + late, dashboard_requests=asked, load_payloads=[])
     assert_same_rows(served, texts.dashboard_monthly_serve(tables | state))
     assert scanned == {"cells", "words", "word_classes", "stems", "pairs", "entries", "results"}
 
@@ -74,7 +74,8 @@ def test_a_narrow_selection_reaches_the_files_of_the_counters(dashboard):
 
 
 def test_the_download_can_give_a_large_group_several_lines(spark, filled, dashboard, monkeypatch):
-    monkeypatch.setattr(editions, "aggregate_parts", partial(editions.aggregate_parts, part_bytes=100))
+    in_small_parts = partial(editions.aggregate_parts, part_bytes=100)
+    monkeypatch.setattr(editions, "aggregate_parts", in_small_parts)
     goats = [f"goat{number}" for number in range(200)]
     filled.responses.replace(frame(spark, "responses", [answer(0, goat) for goat in goats]))
     lines = column(dashboard.export(in_parts=True).read(), "agg_response")

@@ -93,7 +93,8 @@ def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
     monkeypatch.setattr(page_folder, "NAMES_PER_BATCH", 10)
     for rid in range(25):
         (tmp_path / str(rid)).touch()
-    assert [*map(len, page_folder.list_in_batches(fs.LocalFileSystem(), str(tmp_path)))] == [10, 10, 5]
+    batches = page_folder.list_in_batches(fs.LocalFileSystem(), str(tmp_path))
+    assert [len(batch) for batch in batches] == [10, 10, 5]
 
 
 def test_pages_are_found_by_their_ids_in_either_layout(spark, tmp_path):

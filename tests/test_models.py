@@ -168,7 +168,7 @@ def test_topics_tell_planted_themes_apart(spark, stop_words):
     assert all(row["topic_words"].startswith(row["theme"]) for row in main)
 
 
-def test_a_theme_is_found_even_if_all_its_words_are_rarer_than_thousands_of_others(spark, stop_words):
+def test_a_theme_is_found_whose_words_are_all_rarer_than_thousands_of_others(spark, stop_words):
     word = "theme || pmod(hash(id, n), if(theme = 'well', 300, 1100))"
     answers = spark.range(12_400, numPartitions=2).select(
         F.expr("if(id % 31 = 0, 'well', if(id % 2 = 0, 'farm', 'school')) AS theme"),

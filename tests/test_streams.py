@@ -78,7 +78,8 @@ def test_streamed_pages_reach_the_aggregate_and_the_skip_list(warehouse, inputs,
     expected = list(basics.aggregate_rebuild(stored | {"stop_words": rows_of(stop_words.table)}))
     assert expected
     assert_same_rows(warehouse.aggregate.read_groups(), expected)
-    again = ingest.ingest(warehouse, inputs["crawl_ranges"], downloads, ingest.Settings(dry_run=True))
+    dry_run = ingest.Settings(dry_run=True)
+    again = ingest.ingest(warehouse, inputs["crawl_ranges"], downloads, dry_run)
     assert again.answers().isEmpty()
 
 

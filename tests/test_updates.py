@@ -87,7 +87,8 @@ def test_a_page_once_skipped_stays_skipped_until_it_changes(spark, warehouse):
         monthly.compact_recipients(warehouse)
         return warehouse.responses.read().count()
 
-    assert [answers_after(day, rid, page(ENROLLED)) for day, rid in enumerate((5, 9, 5), 1)] == [0] * 3
+    for day, first_id in enumerate((5, 9, 5), 1):
+        assert answers_after(day, first_id, page(ENROLLED)) == 0
     assert answers_after(4, 5, page(ENROLLED, FIRST)) == 4
 
 

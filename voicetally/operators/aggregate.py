@@ -98,8 +98,9 @@ def repack(parts: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     small = parts.where(is_small).select("*", key)
     counts = small.groupBy("group").agg((F.floor(F.sum(size) / part_bytes) + 1).alias("parts"))
     dealt = join_lookup(small, materialize(counts), ["group"])
-    joined = join_parts(dealt.withColumn("part", F.pmod(F.xxhash64("agg_response"), "parts")), "part")
-    return parts.where(~is_small).unionByName(joined.drop("part").withColumn("partial", F.lit(True)))
+    part = F.pmod(F.xxhash64("agg_response"), "parts")
+    joined = join_parts(dealt.withColumn("part", part), "part").drop("part")
+    return parts.where(~is_small).unionByName(joined.withColumn("partial", F.lit(True)))
 
 
 def whole_groups(parts: DataFrame) -> DataFrame:
@@ -126,5 +127,6 @@ def describe_merge(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("now IS DISTINCT FROM earlier")
         .selectExpr("group", "if(earlier IS NULL, 'inserted', 'updated') AS action")
     )
-    groups = join_lookup(whole_groups(after).select("*", key), materialize(changed), ["group"], "left")
+    keyed = whole_groups(after).select("*", key)
+    groups = join_lookup(keyed, materialize(changed), ["group"], "left")
     return groups.drop("group").fillna("unchanged", ["action"])

@@ -115,7 +115,8 @@ def _detail_columns() -> dict[str, Column]:
         .when(texts["name"].isNull() | texts["campaign"].isNull(), "unknown_error")
         .otherwise("profile")
     )
-    return texts | {"kind": kind, "fault": divs["fault"], "completed": F.size(divs["completed"]) > 0}
+    completed = F.size(divs["completed"]) > 0
+    return texts | {"kind": kind, "fault": divs["fault"], "completed": completed}
 
 
 @cache
@@ -137,7 +138,7 @@ def read_details(pages: DataFrame) -> DataFrame:
     """Replace each row's `html` by what it says about the recipient. No page can make this fail.
 
     Adds `kind` (profile, no_profile, request_error or unknown_error); the `fault` if the page could
-    not be scanned; the texts `name`, `age`, `country`, `occupation` and `campaign`; and `completed`.
+    not be scanned; the texts `name`, `age`, `country`, `occupation`, `campaign`; and `completed`.
     """
     scanned = pages.withColumn("divs", outline(F.col("html"), DETAIL_SELECTORS, NOT_FOUND_NOTICE))
     return scanned.withColumns(_detail_columns()).drop("html", "divs")

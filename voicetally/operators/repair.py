@@ -21,7 +21,8 @@ def mend_answers(stored: DataFrame, on_pages: DataFrame) -> tuple[DataFrame, Dat
     whole_row = fingerprint(*RESPONSES.names)
     on_pages = materialize(on_pages.withColumn("answer", answer))
     shown = on_pages.select("answer").distinct().withColumn("is_shown", F.lit(True))
-    judged = materialize(join_lookup(stored.withColumn("answer", answer), shown, ["answer"], "left"))
+    keyed = stored.withColumn("answer", answer)
+    judged = materialize(join_lookup(keyed, shown, ["answer"], "left"))
     replaced = judged.where("is_shown")
 
     known = replaced.groupBy("answer").agg(

@@ -96,7 +96,8 @@ def route_frontier(
         ids = ids.withColumn("skipped_before", F.lit(None).cast("array<string>"))
     else:
         # An id gains at most one hash per run.
-        hashes = skipped_pages.groupBy("rid").agg(F.collect_set("page_hash").alias("skipped_before"))
+        per_id = F.collect_set("page_hash").alias("skipped_before")
+        hashes = skipped_pages.groupBy("rid").agg(per_id)
         ids = ids.join(hashes, "rid", "left")
     fetched = ids.join(pages.newest_fetches(raw_pages), "rid", "left").withColumn(
         "skipped_before", F.expr("array_contains(skipped_before, md5(html)) IS TRUE")
@@ -191,7 +192,7 @@ def survey_metrics(judged: DataFrame) -> DataFrame:
 
 
 def page_report(routed: DataFrame, details: DataFrame) -> DataFrame:
-    """Per id: its outcome, where its `details` went, the answers it added, and its surveys' fate."""
+    """Per id: its outcome, where its `details` went, its new answers, and its surveys' fate."""
     destination = F.when(pages.unloadable_field().isNull(), "appended").otherwise("quarantined")
     sizes = F.transform(
         _sections_with("parsed"), lambda s: F.least(F.size(s["prompts"]), F.size(s["answers"]))

@@ -51,7 +51,8 @@ def numbered_choices(cells: DataFrame, *counters: str) -> DataFrame:
     """The `counters` of the cells per `control` and `choice`, numbered in ascending order."""
     texts = (f"'{name}', {name}, NULL" for name in FILTERS)
     values = ", ".join([*texts, "'usdollar', string(usdollar), usdollar"])
-    listed = cells.selectExpr(f"stack({len(CELL)}, {values}) AS (control, choice, amount)", *counters)
+    stacked = f"stack({len(CELL)}, {values}) AS (control, choice, amount)"
+    listed = cells.selectExpr(stacked, *counters)
     totals = materialize(sum_by(listed.dropna(subset="choice"), "control", "choice", "amount"))
     numbered = with_rank(totals, ["amount", "choice"], "choice_no", ["control"])
     return numbered.select("control", "choice", "choice_no", *counters)

@@ -79,7 +79,9 @@ class Analyst:
     def word_tables(self, selections: DataFrame, tagger: DictionaryTagger) -> DataFrame:
         """The ranked nouns, verbs and adjectives of each selection, under its `request_id`."""
         audiences = Audiences.of(self._for_requests(match_cells, selections))
-        classed = self._of_all(lambda e, _: join_lookup(e.words(), e.word_classes(tagger), ["word"]))
+        classed = self._of_all(
+            lambda edition, _: join_lookup(edition.words(), edition.word_classes(tagger), ["word"])
+        )
         totals = audiences.add_up(classed, "word_class", "word")
         return rank_words(materialize(totals), ["request_id", "word_class"])
 
@@ -144,7 +146,7 @@ class Dashboard:
         self.cloud_cache = ResultCache(warehouse.spark, f"{self.folder}/clouds", CLOUD)
 
     def publish(self, tagger: DictionaryTagger, month: str | None = None) -> Edition:
-        """Store the whole edition of a YYYYMM month, by default this one; only then does it show."""
+        """Store the whole edition of a YYYYMM month, by default this one, and then show it."""
         month = month or _this_month()
         edition = self._stored_edition(month) or self._new_edition()
         edition.complete(tagger)
@@ -264,7 +266,8 @@ def _summaries(cache: ResultCache, requests: DataFrame, term: str) -> DataFrame:
         F.sum("occurrences").alias("occurrences"),
         F.min(F.struct(-F.col("occurrences"), term))[term].alias("top_term"),
     )
-    asked = requests.select("request_id", utc_month("requested_at").alias("month"), "kind", "cache_key")
+    month = utc_month("requested_at").alias("month")
+    asked = requests.select("request_id", month, "kind", "cache_key")
     return join_lookup(cache.locate(asked), totals, RESULT_ID.names, "left")
 
 

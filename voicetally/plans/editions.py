@@ -70,7 +70,7 @@ class Edition:
         )
 
     def cells(self) -> DataFrame:
-        """Each combination of filter values with its size, under a number that follows their order."""
+        """Each combination of filter values with its size, numbered in their order."""
 
         def build() -> DataFrame:
             sizes = selections.count_cells(joined_answers(self._responses, self._profiles))
@@ -97,7 +97,8 @@ class Edition:
     def word_classes(self, tagger: DictionaryTagger) -> DataFrame:
         """Those of the `words` that are nouns, verbs or adjectives, as first tagged."""
         return self._part(
-            "word_classes", lambda: classify(tagger.tag_words(self.words().select("word").distinct()))
+            "word_classes",
+            lambda: classify(tagger.tag_words(self.words().select("word").distinct())),
         )
 
     def stems(self) -> DataFrame:

@@ -42,7 +42,8 @@ def rebuild(warehouse: Warehouse, service: NameService, mark: Mark | None = None
     except ServiceUnreachable:
         logger.warning("gender table: kept, as no call to the name service succeeded")
         return
-    logger.info("gender table: %d rows, %d columns", table.replace(verdicts, mark), len(table.schema))
+    rows = table.replace(verdicts, mark)
+    logger.info("gender table: %d rows, %d columns", rows, len(table.schema))
 
 
 def top_up(warehouse: Warehouse, service: NameService) -> DataFrame:

@@ -44,14 +44,16 @@ def record(warehouse: Warehouse, queued: DataFrame, all_or_nothing: bool = False
 def set_aside(warehouse: Warehouse, log: Table) -> int:
     """Quarantine the logged payloads that will not be loaded; return their number."""
     entries, mark = log.read_new(warehouse.quarantine)
-    revised = entries.where("revision > 0").selectExpr("'payload' AS source", "payload_id AS record_id")
-    rejected = warehouse.quarantine.amend(revised, payloads.rejected(payloads.latest(entries)), mark)
+    revised = entries.where("revision > 0")
+    outdated = revised.selectExpr("'payload' AS source", "payload_id AS record_id")
+    rows = payloads.rejected(payloads.latest(entries))
+    rejected = warehouse.quarantine.amend(outdated, rows, mark)
     logger.info("payloads rejected: %d", rejected)
     return rejected
 
 
 def _incoming(table: Table, log: Table) -> tuple[DataFrame, Mark]:
-    """The rows that `table` has yet to take. Those that their batch has withdrawn leave it first."""
+    """The rows that `table` has yet to take. Those that a batch has withdrawn leave it first."""
     entries, mark = log.read_new(table)
     withdrawn = for_target(entries, table.name).where("revision > 0 AND status = 'held_back'")
     if not withdrawn.isEmpty():

@@ -28,6 +28,7 @@ def repair_answers(warehouse: Warehouse, raw_pages: DataFrame) -> DataFrame:
     profiles = pages.only_profiles(pages.read_pages(pages.newest_fetches(raw_pages)))
     on_pages = pages.answers(pages.sections(profiles))
     mended, replaced = mend_answers(table.read_with_provenance(), on_pages)
-    put_aside = replaced_answers(warehouse).append(replaced, Mark(table.name, table.version().number))
+    once = Mark(table.name, table.version().number)
+    put_aside = replaced_answers(warehouse).append(replaced, once)
     logger.info("repair: %d rows replaced, %d stored", put_aside, table.replace(mended))
     return table.read_with_provenance().selectExpr(*table.schema.names, "repair AS action")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows down and returns them as read back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """A `materialize` for the steps of one job. What it wrote is removed when the block ends.
 
     So a result that leaves the block must be stored by `materialize` itself.

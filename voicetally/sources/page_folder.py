@@ -66,7 +66,7 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 def list_in_batches(system: fs.FileSystem, folder: str) -> Batches:
     """A folder's entries as (path, is_file). On a mounted disk, no more than a batch is held.
 
-    Arrow lists other stores only as a whole, so give `read_page_files` the ids for a flat folder there.
+    Arrow lists other stores only as a whole, so read a large flat folder there by its ids.
     """
     if isinstance(system, fs.LocalFileSystem):
         found = ((entry.path, entry.is_file()) for entry in os.scandir(folder))

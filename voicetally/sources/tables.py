@@ -144,7 +144,7 @@ class Table:
         return self._write(before, rows, mark, instead_of=before.folders)
 
     def amend(self, gone: DataFrame, rows: DataFrame, mark: Mark | None = None) -> int:
-        """Like `append`, but the stored rows that match `gone` on its columns leave in the same step.
+        """Like `append`, but the stored rows that match `gone` on its columns leave with it.
 
         Only the folders that hold such rows are written again.
         """
