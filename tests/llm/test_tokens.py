@@ -16,9 +16,11 @@ from voicetally.llm import queries
 from voicetally.llm.bpe import BytePairCodec, read_ranks
 from voicetally.llm.corpus import tokenizer_file
 from voicetally.llm.token_counts import count_tokens, read_merges, tokens_in_word
-from voicetally.llm.words import SPLIT_PATTERN, split_for_bpe
+from voicetally.llm.words import split_for_bpe
 from voicetally.scratch import materialize
 
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def library_encoding(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(tokens)}
@@ -106,12 +108,7 @@ def test_odd_texts_round_trip_whatever_fits_the_dictionary(spark, codec, encodin
     for row in rows:
         assert row["token_ids"] == encoding.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
-
-
-def test_the_dictionary_is_not_copied_into_each_row(spark, codec):
-    encoded = codec.encode(materialize(with_ids(spark, ["a b"])), dictionary_words=10)
-    main_plan = plan_of(encoded).partition("\n\n")[0]
-    assert main_plan.count("Project") == 1 and "Exchange" not in main_plan
+    assert "Exchange" not in plan_of(encoded)
 
 
 def test_every_token_of_another_vocabulary_merges_into_itself(spark):

@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding, in Spark expressions alone.
+"""Byte-level BPE: Spark's higher-order functions fold the ranked merges over distinct words.
 
 While a word is being merged, each of its tokens is one character, whose code point is the rank
 plus `_FIRST_SYMBOL`. Such a symbol is always four bytes long and sorts by rank, and one `replace`
@@ -9,16 +9,19 @@ import base64
 from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voicetally.llm.columns import let, literal, with_derived
+from voicetally.llm.columns import let, literal
 from voicetally.llm.words import SPLIT_PATTERN, split_for_bpe, text_or_empty
-from voicetally.scratch import interim_tables, materialize
+from voicetally.scratch import interim_tables
 
-# Every task gets the dictionary of encoded words. These two bound it to about 30 MB in practice,
-# and to 120 MB if every word had the greatest length and merged nowhere.
-DICTIONARY_WORDS = 500_000
+# Every task gets the dictionary of encoded words. These two bound it to about 35 MB in practice,
+# and to 170 MB if every word had the greatest length and merged nowhere.
+DICTIONARY_WORDS = 1_000_000
 DICTIONARY_WORD_BYTES = 32
 
 _FIRST_SYMBOL = 0x10000
@@ -54,17 +57,21 @@ class BytePairCodec:
 
         A null or empty text gives no ids. Rows are independent, so repeated ones stay repeated.
         """
-        buckets = dictionary_words // _BUCKET_ENTRIES + 1
         words = split_for_bpe(text_or_empty(text), self.pattern)
-        dictionary = self._dictionary(docs.select(F.explode(words).alias("word")), dictionary_words)
+        uses = docs.select(F.explode(words).alias("word"))
+        dictionary = docs.sparkSession.sparkContext.broadcast(self._dictionary(uses, dictionary_words))
 
-        def token_ids(known: Column) -> dict[str, Column]:
-            def ids_of(word: Column) -> Column:
-                return F.coalesce(_look_up(known, buckets, word), self.word_ids(word))
+        @F.arrow_udf("array<struct<ids: array<int>, rare: string>>")
+        def look_up(word_lists: pa.Array) -> pa.Array:
+            return _stretches(word_lists, dictionary.value)
 
-            return {"token_ids": F.flatten(F.transform(words, ids_of))}
+        def completed(stretch: Column) -> Column:
+            with_rare = F.concat(stretch["ids"], self.word_ids(stretch["rare"]))
+            return F.when(stretch["rare"].isNull(), stretch["ids"]).otherwise(with_rare)
 
-        return with_derived(docs, _as_hashed_map(dictionary, buckets).scalar(), token_ids)
+        # The look-up is deterministic; saying otherwise keeps each use of the ids from folding anew.
+        stretches = look_up.asNondeterministic()(words)
+        return docs.withColumn("token_ids", F.flatten(F.transform(stretches, completed)))
 
     def word_ids(self, word: Column) -> Column:
         """The ids of one word: its bytes, merged by the lowest-ranked pair until none is left."""
@@ -95,21 +102,19 @@ class BytePairCodec:
     def _best_merge(self, symbols: Column) -> Column:
         """The lowest-ranked merge of two neighbours, as its result and then the two; or null."""
         rank_map = literal(self._rank_map, "array<map<string, string>>")
-        as_bytes = symbols.cast("binary")
-        starts = F.array_repeat(F.lit(0), F.shiftright(F.octet_length(symbols), 2) - 1)
 
-        def pairs_of(raw: Column) -> Column:
+        def merges_in(raw: Column) -> Column:
+            last = F.greatest(F.octet_length(raw) - _SYMBOL_BYTES, F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+            pairs = F.transform(starts, lambda start: F.substring(raw, start, 2 * _SYMBOL_BYTES))
             return F.transform(
-                starts,
-                lambda _, i: F.substring(raw, i * _SYMBOL_BYTES + 1, 2 * _SYMBOL_BYTES).cast(
-                    "string"
-                ),
+                pairs.cast("array<string>"),
+                lambda pair: rank_map[_bucket(pair, len(self._rank_map))][pair],
             )
 
-        pairs = let(as_bytes, pairs_of)
-        return F.array_min(F.transform(pairs, lambda p: _look_up(rank_map, len(self._rank_map), p)))
+        return F.array_min(let(symbols.cast("binary"), merges_in))
 
-    def _dictionary(self, uses: DataFrame, most: int) -> DataFrame:
+    def _dictionary(self, uses: DataFrame, most: int) -> pa.Table:
         """(word, ids) for as many of the commonest words as fit within `most`."""
         spark = uses.sparkSession
         counts = uses.where(F.octet_length("word") <= DICTIONARY_WORD_BYTES).groupBy("word").count()
@@ -123,15 +128,40 @@ class BytePairCodec:
                     levels.append(level)
             common = words.where(F.col("level").isin(levels))
             spread = common.repartition(spark.sparkContext.defaultParallelism)
-            return materialize(spread.select("word", self.word_ids(F.col("word")).alias("ids")))
+            return spread.select("word", self.word_ids(F.col("word")).alias("ids")).toArrow()
 
 
 def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The `pieces` with the given ids, joined into one binary value in linear time."""
-    encoded = [base64.b64encode(piece).decode() for piece in pieces]
-    # Only strings can be joined. These casts neither check nor change any byte.
-    table = literal(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda i: F.get(table, i)), "").cast("binary")
+    """The `pieces` with the given ids, joined into one binary value."""
+    table, nothing = pa.array([*pieces, b""]), len(pieces)
+
+    @F.arrow_udf("binary")
+    def concatenate(id_lists: pa.Array) -> pa.Array:
+        numbers = id_lists.flatten().fill_null(-1).to_numpy()
+        chosen = table.take(np.where(numbers < 0, nothing, numbers.clip(max=nothing)))
+        lists = pa.ListArray.from_arrays(_offsets(id_lists), chosen, mask=id_lists.is_null())
+        return pc.binary_join(lists, b"")
+
+    return concatenate(ids)
+
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among the items of all, and where the last one ends."""
+    return np.cumulative_sum(lists.value_lengths().fill_null(0), include_initial=True)
+
+
+def _stretches(word_lists: pa.Array, dictionary: pa.Table) -> pa.Array:
+    """Each text as stretches: the `ids` of a run of known words, then any `rare` word after it."""
+    words, text_offsets = word_lists.flatten(), _offsets(word_lists)
+    needed = dictionary.filter(pc.is_in(dictionary["word"], words))
+    ids = needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
+    is_rare = ids.is_null().to_numpy(zero_copy_only=False)
+    cuts = np.union1d(text_offsets, np.flatnonzero(is_rare) + 1)
+    runs = pa.ListArray.from_arrays(_offsets(ids)[cuts], ids.flatten())
+    last_words = cuts[1:] - 1
+    rare = words.take(pa.array(last_words, mask=~is_rare[last_words]))
+    stretches = pa.StructArray.from_arrays([runs, rare], ["ids", "rare"])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), stretches)
 
 
 def _merges(symbols: dict[bytes, str]) -> dict[str, str]:
@@ -149,31 +179,10 @@ def _bucket(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def _look_up(hashed_map: Column, buckets: int, key: Column) -> Column:
-    return hashed_map[_bucket(key, buckets)][key]
-
-
 def _hashed(spark: SparkSession, entries: dict[str, str]) -> list[dict[str, str]]:
-    """`entries`, dealt into the buckets where `_look_up` expects them."""
+    """`entries`, each in its `_bucket`."""
     buckets = [{} for _ in range(len(entries) // _BUCKET_ENTRIES + 1)]
     keys = spark.range(1).select(F.explode(literal([*entries], "array<string>")).alias("key"))
     for key, bucket in keys.select("key", _bucket("key", len(buckets))).collect():
         buckets[bucket][key] = entries[key]
     return buckets
-
-
-def _as_hashed_map(dictionary: DataFrame, buckets: int) -> DataFrame:
-    """The bounded dictionary as a single value for `_look_up`."""
-    entries = dictionary.select(
-        _bucket("word", buckets).alias("id"), F.struct("word", "ids").alias("entry")
-    )
-    all_buckets = dictionary.sparkSession.range(buckets)
-    maps = (
-        entries.unionByName(all_buckets, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("words"))
-    )
-    in_order = F.array_sort(
-        F.collect_list(F.struct("id", "words")), lambda a, b: (a["id"] - b["id"]).cast("int")
-    )
-    return maps.agg(in_order["words"])

@@ -13,7 +13,8 @@ NewColumns = Callable[[Column], dict[str, Column]]
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` worked out once however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start value straight to the last step.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def literal(value: list, kind: str) -> Column:

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voicetally.session import configure
 
-# A step's result is stored before the next begins, so its shuffle files need not outlast it.
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CORPUS_SETTINGS = {
+    # A step's result is stored before the next begins, so its shuffle files need not outlast it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts grows to many times its size while Python works on it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that corpus jobs count on, leaving alone any that the owner has set."""
-    if spark.conf.get(FREE_SHUFFLE_FILES, None) is None:
-        spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    for key, value in CORPUS_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return configure(spark)
 
 

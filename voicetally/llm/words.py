@@ -8,8 +8,9 @@ from voicetally.functions.text import find_all
 # Anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# What byte-level BPE encodes separately: contractions, letters, numbers, marks and white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# What byte-level BPE encodes separately: letters, contractions, numbers, marks and white space.
+# Letters are tried first because they are the commonest; no other choice starts like them.
+SPLIT_PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Letters and numbers added in Unicode 14 to 16. Tokenizer libraries know them; Java 17 does not.
 RECENT_LETTERS = """
