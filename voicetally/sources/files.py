@@ -1,10 +1,19 @@
 """Small file operations on whichever file system Spark reaches under a path."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_with_arrow(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path. Both can be sent to tasks."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 class Files:
     """The Hadoop file system that holds `root`. For bookkeeping only, never for rows."""
 

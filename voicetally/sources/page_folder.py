@@ -6,7 +6,6 @@ list, read and write the files themselves.
 """
 
 import os
-import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from voicetally.sources.files import Files
+from voicetally.sources.files import Files, open_with_arrow
 
 # File systems limit the entries of one folder, so pages are grouped in subfolders by id.
 IDS_PER_SUBFOLDER = 10_000
@@ -31,13 +30,6 @@ PAGE_NAME = r"/(-?[0-9]+)\z"
 Batches = Iterator[pa.RecordBatch]
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path, for use inside tasks."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def write_page_files(pages: DataFrame, folder: str) -> None:
     """Write each row's `html` to a file named by its `rid`, from the tasks that hold the rows.
 
@@ -45,10 +37,9 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
     """
     files = Files(pages.sparkSession, folder)
     files.make_folder(folder)
-    uri = files.qualified(folder)
+    system, root = open_with_arrow(files.qualified(folder))
 
     def write(rows: Iterator[Row]) -> None:
-        system, root = _open_folder(uri)
         made = set()
         for rid, html in rows:
             subfolder = f"{root}/{rid // IDS_PER_SUBFOLDER}"
@@ -76,15 +67,14 @@ def list_in_batches(system: fs.FileSystem, folder: str) -> Batches:
         yield pa.record_batch([*map(pa.array, zip(*some, strict=True))], ["path", "is_file"])
 
 
-def _listed_pages(spark: SparkSession, uri: str) -> DataFrame:
+def _listed_pages(spark: SparkSession, system: fs.FileSystem, root: str) -> DataFrame:
     """(rid, path) of each page in a folder or below it. Each task lists its share of subfolders."""
 
     def list_top(batches: Batches) -> Batches:
         for _ in batches:
-            yield from list_in_batches(*_open_folder(uri))
+            yield from list_in_batches(system, root)
 
     def list_below(batches: Batches) -> Batches:
-        system, _ = _open_folder(uri)
         for batch in batches:
             yield batch
             for subfolder in (row["path"] for row in batch.to_pylist() if not row["is_file"]):
@@ -97,12 +87,10 @@ def _listed_pages(spark: SparkSession, uri: str) -> DataFrame:
     return files.select(rid.alias("rid"), "path").dropna(subset="rid").repartition(tasks, "rid")
 
 
-def _located_pages(ids: DataFrame, uri: str) -> DataFrame:
+def _located_pages(ids: DataFrame, system: fs.FileSystem, root: str) -> DataFrame:
     """(rid, path) for the ids that have a file, in the folder itself or in their subfolder."""
 
     def locate(batches: Batches) -> Batches:
-        system, root = _open_folder(uri)
-
         def path_of(rid: int) -> str | None:
             places = f"{root}/{rid}", f"{root}/{rid // IDS_PER_SUBFOLDER}/{rid}"
             return next((path for path in places if system.get_file_info(path).is_file), None)
@@ -120,11 +108,9 @@ def read_page_files(spark: SparkSession, folder: str, ids: DataFrame | None = No
 
     Given distinct `ids`, only their pages are read, and the folder is not listed at all.
     """
-    uri = Files(spark, folder).qualified(folder)
+    system, root = open_with_arrow(Files(spark, folder).qualified(folder))
 
     def read(batches: Batches) -> Batches:
-        system, _ = _open_folder(uri)
-
         def content(path: str) -> bytes:
             with system.open_input_file(path) as file:
                 return file.read()
@@ -135,7 +121,10 @@ def read_page_files(spark: SparkSession, folder: str, ids: DataFrame | None = No
                 contents = pa.array(map(content, some["path"].to_pylist()), pa.binary())
                 yield pa.record_batch({"rid": some["rid"], "content": contents})
 
-    shares = _listed_pages(spark, uri) if ids is None else _located_pages(ids, uri)
+    if ids is None:
+        shares = _listed_pages(spark, system, root)
+    else:
+        shares = _located_pages(ids, system, root)
     html = F.make_valid_utf8(F.col("content").cast("string"))
     return shares.mapInArrow(read, "rid bigint, content binary").select("rid", html.alias("html"))
 
