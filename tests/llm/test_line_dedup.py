@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, rows_of
+from tests.helpers import column, plan_of, rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, with_ids
 from voicetally.llm import line_dedup, queries
 from voicetally.llm.edit_distance import edit_distance, pair_parities
@@ -74,6 +74,24 @@ def test_crowds_of_near_copies_match_brute_force(spark, monkeypatch, max_edits,
     assert texts_of(cleaned) == by_brute_force(texts, max_edits, min_length=10)
 
 
+def test_lines_from_templates_are_spread_over_small_buckets_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 4)
+    chance, lines, largest = random.Random(3), [], []
+    for template in ("Your order {}{} is on its way, thank you", "{} wrote on the wall of {}"):
+        fields = ["".join(chance.choices("0123456789", k=14)) for _ in range(200)]
+        fields += [edited(chance.choice(fields), chance.randint(1, 3), chance) for _ in range(150)]
+        lines += [template.format(field[:7], field[7:]) for field in fields]
+    chance.shuffle(lines)
+
+    def measured(entries, max_edits, search=line_dedup._near_repeats):
+        largest.append(max(column(entries.where("indexed").groupBy("bucket").count(), "count")))
+        return search(entries, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", measured)
+    assert texts_of(dedup_lines(with_ids(spark, lines))) == by_brute_force(lines)
+    assert largest[0] <= 32
+
+
 def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     cleaned = queries.documents_without_repeated_lines(spark, folder)

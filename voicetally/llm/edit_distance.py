@@ -8,7 +8,7 @@ GREATEST_LIMIT = 30
 
 
 def _let(name: str, value: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"aggregate(array(), {value}, (bound, none) -> bound, {name} -> {body})"
 
 
 def edit_distance(a: str, b: str, limit: int) -> str:
@@ -33,16 +33,22 @@ def pair_parities(text: str) -> str:
     return _let("chars", f"split({text}, '')", f"aggregate({bits}, 0L, (odd, bit) -> odd ^ bit)")
 
 
-def _without_common_ends(a: str, b: str) -> str:
-    """A struct (a, b). Twice over, bisection finds the common start, and the rest is reversed."""
-    widths = "sequence(cast(log2(octet_length(two.a) + 1) AS INT), 0, -1)"
-    common = f"""aggregate(
+def common_start(a: str, b: str) -> str:
+    """The number of characters with which both strings begin, found by bisection."""
+    widths = f"sequence(cast(log2(octet_length({a}) + 1) AS INT), 0, -1)"
+    return f"""aggregate(
         transform({widths}, power -> shiftleft(1, power)),
         0,
-        (n, width) -> if(substr(two.a, n + 1, width) = substr(two.b, n + 1, width), n + width, n),
-        n -> struct(reverse(substr(two.a, n + 1)) AS a, reverse(substr(two.b, n + 1)) AS b)
+        (n, width) -> if(substr({a}, n + 1, width) = substr({b}, n + 1, width), n + width, n),
+        n -> least(n, length({a}))
     )"""
-    return f"aggregate(array(1, 2), struct({a} AS a, {b} AS b), (two, turn) -> {common})"
+
+
+def _without_common_ends(a: str, b: str) -> str:
+    """A struct (a, b). Twice over, the common start is cut off and the rest is reversed."""
+    rest = "struct(reverse(substr(two.a, same + 1)) AS a, reverse(substr(two.b, same + 1)) AS b)"
+    turned = _let("same", common_start("two.a", "two.b"), rest)
+    return f"aggregate(array(1, 2), struct({a} AS a, {b} AS b), (two, turn) -> {turned})"
 
 
 def _banded(a: str, b: str, limit: int) -> str:

@@ -5,23 +5,67 @@ into one more segment than edits are allowed, so a near copy holds one of them u
 nearly the same place. Everything here is a built-in Spark function.
 """
 
-from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.functions.text import NOT_SPACE
 from voicetally.llm.columns import let, with_facts
-from voicetally.llm.edit_distance import edit_distance, pair_parities
+from voicetally.llm.edit_distance import common_start, edit_distance, pair_parities
 from voicetally.llm.tiles import deal_tiles, pack_tiles, plan_tiles
 from voicetally.operators.joins import join_lookup
-from voicetally.scratch import interim_tables, materialize
+from voicetally.scratch import Store, interim_tables, materialize
 
-# One side of a tile holds about this many lines; one of `LINE_CHARACTERS` or more counts as several.
+# One side of a tile holds about this many lines. A line counts once per this many characters.
 TILE_LINES = 256
 LINE_CHARACTERS = 2_000
+# A bucket whose indexed lines fill more than this many tiles is cut again.
+CROWDED_TILES = 8
+
+
+class Probe(NamedTuple):
+    """Looks for a `segment` of a line that is so much `shorter`, `shift` places from its own."""
+
+    segment: int
+    segments: int
+    shorter: int = 0
+    shift: int = 0
+
+    @classmethod
+    def all(cls, max_edits: int) -> list["Probe"]:
+        """The probes that find every near line that is no longer than this one.
+
+        Some segment of it matches with no more edits to its left than there are segments to its
+        left, and likewise to its right. That bounds the shift from both ends.
+        """
+        return [
+            cls(segment, max_edits + 1, shorter, shift)
+            for shorter in range(max_edits + 1)
+            for segment in range(max_edits + 1)
+            for shift in range(-segment, segment + 1)
+            if abs(shorter - shift) <= max_edits - segment
+        ]
+
+    @property
+    def is_own(self) -> bool:
+        """Whether it is one of the line's own segments, under which the line is also indexed."""
+        return self.shorter == self.shift == 0
+
+    def span(self) -> tuple[Column, Column]:
+        """The position and size of the probed piece, in a text of the given `length`."""
+        start, end = (
+            F.expr(f"cast(bigint(length - {self.shorter}) * {n} DIV {self.segments} AS INT)")
+            for n in (self.segment, self.segment + 1)
+        )
+        return start + self.shift + 1, end - start
 
-Store = Callable[[DataFrame], DataFrame]
+    def bucket(self, text: str, min_length: int) -> Column:
+        """The index key of (length, segment, content); null if such a line is too short."""
+        length = F.col("length") - self.shorter
+        key = F.xxhash64(length, F.lit(self.segment), F.substring(text, *self.span()))
+        return F.when(length >= min_length, key)
 
 
 def dedup_lines(
@@ -47,9 +91,9 @@ def dedup_lines(
     with interim_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(texts, max_edits, max(min_length, max_edits + 1)))
         entries = _bucket_entries(lines, store)
-        wanted = lines.join(entries, "node", "semi")
-        entries = entries.join(store(_with_wording(wanted, texts)), "node")
-        repeats = _near_repeats(entries, max_edits)
+        wording = store(_with_wording(lines.join(entries, "node", "semi"), texts))
+        entries = _without_crowds(entries, wording, max_edits, store)
+        repeats = _near_repeats(entries.join(wording, "node"), max_edits)
         kept = materialize(
             lines.join(repeats, "node", "anti")
             .groupBy("place.key")
@@ -70,7 +114,7 @@ def dedup_lines(
     return with_facts(docs, document, kept, rewritten)
 
 
-def _distinct_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _distinct_lines(texts: DataFrame, max_edits: int, shortest: int) -> DataFrame:
     """One `node` per distinct line, with its first `place` and its buckets but not its text."""
     uses = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line")).select(
         F.struct("key", "number").alias("place"), "line", F.length("line").alias("length")
@@ -78,49 +122,20 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFr
     # Two hashes make 128 bits. A blank line is told apart by its place, so it is never a repeat.
     blank_at = F.when(~F.col("line").rlike(NOT_SPACE), F.col("place"))
     identity = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line", blank_at) for seed in (1, 2)}
-    segments = [(0, segment, 0) for segment in range(max_edits + 1)]
-    buckets = {
-        name: F.array(*(_bucket(*probe, max_edits, min_length) for probe in probes))
-        for name, probes in (("segments", segments), ("substrings", _shifted_probes(max_edits)))
-    }
-    described = F.struct("place", *(b.cast("array<bigint>").alias(n) for n, b in buckets.items()))
+    buckets = {"segments": [], "substrings": []}
+    for probe in Probe.all(max_edits):
+        buckets["segments" if probe.is_own else "substrings"].append(probe.bucket("line", shortest))
+    lists = (F.array(*keys).cast("array<bigint>").alias(name) for name, keys in buckets.items())
     return (
-        uses.withColumns(identity | {"use": described})
+        uses.withColumns(identity | {"use": F.struct("place", *lists)})
         .groupBy(*identity)
         .agg(F.min("use").alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "first.*")
     )
 
 
-def _shifted_probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """(how much shorter the other line is, its segment, that segment's shift in this line).
-
-    If two lines are near, some segment matches with no more edits to its left than there are
-    segments to its left, and likewise to its right. That bounds the shift from both ends. The
-    line's own segments, which probe too, are not listed.
-    """
-    return [
-        (shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment and (shorter, shift) != (0, 0)
-    ]
-
-
-def _bucket(shorter: int, segment: int, shift: int, max_edits: int, min_length: int) -> Column:
-    """The index key of (line length, segment number, content); null if such a line is too short."""
-    length = F.col("length") - shorter
-    start, end = (
-        F.expr(f"cast(bigint(length - {shorter}) * {n} DIV {max_edits + 1} AS INT)")
-        for n in (segment, segment + 1)
-    )
-    content = F.substring("line", start + shift + 1, end - start)
-    return F.when(length >= min_length, F.xxhash64(length, F.lit(segment), content))
-
-
 def _bucket_entries(lines: DataFrame, store: Store) -> DataFrame:
-    """(bucket, node, indexed, probing) for the buckets where a probe finds another line."""
+    """(bucket, node, indexed) for the buckets where a probe finds another line."""
 
     def listed(buckets: str, indexed: bool) -> DataFrame:
         entries = lines.select(F.explode(buckets).alias("bucket"), "node")
@@ -132,25 +147,88 @@ def _bucket_entries(lines: DataFrame, store: Store) -> DataFrame:
     hits = store(found.where("count > 1 OR NOT indexed").drop("count"))
     members = join_lookup(index, hits.select("bucket").distinct(), ["bucket"], "semi")
     entries = hits.union(members).groupBy("bucket", "node").agg(F.max("indexed").alias("indexed"))
-    return store(entries.withColumn("probing", F.lit(True)))
+    return store(entries)
 
 
 def _with_wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, place, line, parities), with the text of `lines` fetched from their documents."""
-    wanted = lines.groupBy("place.key").agg(F.collect_list(F.struct("node", "place")).alias("items"))
+    items = F.collect_list(F.struct("node", "place")).alias("items")
+    wanted = join_lookup(texts, lines.groupBy("place.key").agg(items), ["key"])
 
     def picked(all_lines: Column) -> Column:
         return F.transform("items", lambda i: i.withField("line", all_lines[i["place"]["number"]]))
 
-    fetched = join_lookup(texts, wanted, ["key"]).select(F.inline(let(F.split("text", "\n"), picked)))
+    fetched = wanted.select(F.inline(let(F.split("text", "\n"), picked)))
     return fetched.dropDuplicates(["node"]).withColumn("parities", F.expr(pair_parities("line")))
 
 
+def _without_crowds(
+    entries: DataFrame, wording: DataFrame, max_edits: int, store: Store
+) -> DataFrame:
+    """The entries, with crowded buckets replaced by smaller ones that hold all their near pairs.
+
+    Lines made from one template share a segment without being near. Two near lines stay near
+    when what they share is cut out, so the same join is applied to the rest, as long as that pays.
+    """
+    # The rows that a bucket sends to its tiles.
+    work = (F.count("*") * F.ceil(F.count_if("indexed") / TILE_LINES)).alias("work")
+    is_crowded = (F.count_if("indexed") > CROWDED_TILES * TILE_LINES).alias("is_crowded")
+    settled, rests = [], entries.join(wording.selectExpr("node", "line AS rest"), "node")
+    while True:
+        crowds = store(entries.groupBy("bucket").agg(work, is_crowded).where("is_crowded"))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled, entries)
+        members = store(join_lookup(rests, crowds, ["bucket"], "semi"))
+        children = store(_cut_again(members, max_edits))
+        work_after = children.groupBy("parent", "bucket").agg(work).groupBy("parent").sum("work")
+        # A little more work is accepted, as a long shared middle takes several cuts to go.
+        parents = store(
+            crowds.join(work_after.toDF("bucket", "work_after"), "bucket")
+            .where("work_after <= 1.25 * work")
+            .select("bucket")
+        )
+        settled.append(join_lookup(entries, parents, ["bucket"], "anti"))
+        rests = join_lookup(children, parents.toDF("parent"), ["parent"], "semi").drop("parent")
+        entries = rests.drop("rest")
+
+
+def _cut_again(members: DataFrame, max_edits: int) -> DataFrame:
+    """New entries for the `rest` of each member, less the ends common to its `parent` bucket."""
+    extremes = members.withColumn("back", F.reverse("rest")).groupBy("bucket").agg(
+        *(F.expr(f"{end}({way}) AS {end}_{way}") for end in ("min", "max") for way in ("rest", "back")),
+        F.min(F.length("rest")).alias("shortest"),
+    )
+    # What the first and the last of sorted strings begin with, all of them do.
+    ends = extremes.selectExpr(
+        "bucket",
+        "shortest",
+        f"{common_start('min_rest', 'max_rest')} AS head",
+        f"{common_start('min_back', 'max_back')} AS tail",
+    ).where(f"shortest - head - tail > {max_edits}")
+    cores = (
+        join_lookup(members, ends, ["bucket"])
+        .withColumn("length", F.expr("length(rest) - head - tail"))
+        .withColumn("core", F.expr("substr(rest, head + 1, length)"))
+    )
+
+    def entry(probe: Probe) -> Column:
+        fields = F.struct(
+            F.xxhash64("bucket", probe.bucket("core", 0)).alias("bucket"),
+            (F.col("indexed") & probe.is_own).alias("indexed"),
+            F.overlay("core", F.lit(""), *probe.span()).alias("rest"),
+        )
+        return F.when(F.length("rest") - probe.shorter == F.col("shortest"), fields)
+
+    entries = F.array_compact(F.array(*map(entry, Probe.all(max_edits))))
+    return cores.select(F.col("bucket").alias("parent"), "node", F.inline(entries))
+
+
 def _near_repeats(entries: DataFrame, max_edits: int) -> DataFrame:
     """The `node` of each line with an earlier near copy. The search stops at the first one."""
+    entries = entries.withColumns({"probing": F.lit(True), "shifted": ~F.col("indexed")})
     plan = plan_tiles(entries, F.ceil(F.length("line") / LINE_CHARACTERS), TILE_LINES)
-    dealt = deal_tiles(entries.withColumn("shifted", ~F.col("indexed")), plan)
-    tiles = pack_tiles(dealt, F.struct("node", "place", "shifted", "parities", "line"))
+    item = F.struct("node", "place", "shifted", "parities", "line")
+    tiles = pack_tiles(deal_tiles(entries, plan), item)
     # Lines that share a segment probe for each other. A shifted probe goes one way only, so the
     # later of its two lines may be the indexed one.
     both_ways = """inline(array(
