@@ -4,7 +4,7 @@ Spark range-sorts all vectors along several curves. A query is compared with a w
 neighbours on each, and the best of all windows are merged by their exact score.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from voicetally.llm.hilbert import Curves
 from voicetally.llm.matrices import slices
+from voicetally.llm.tiles import TILE, deal_tiles, plan_tiles
 from voicetally.llm.vectors import Axes, as_matrix, by_length, is_usable, row_products
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.ranking import top_per_group, with_rank
-from voicetally.scratch import interim_tables, materialize
+from voicetally.scratch import Store, interim_tables, materialize
 
-# A page of a curve holds at most this many numbers. A task compares two pages at a time.
+# A page of a curve holds at most this many numbers. So does a task's share of its queries.
 PAGE_NUMBERS = 2**20
 # The width of the windows is fitted on this many queries, which are answered by brute force.
 TRIAL_QUERIES = 256
@@ -60,7 +61,7 @@ def nearest_neighbours(
         placed = store(_with_places(nodes, Curves.draw(axes, curves, seed), store))
         reach = max(fit_reach(placed, wanted, recall), wanted)
         page = max(min(4 * reach, PAGE_NUMBERS // len(axes.mean)), 1)
-        matches = _best(_search_windows(placed, wanted, reach, page), wanted)
+        matches = _best(_search_windows(_windows(placed, reach, page, store), wanted, reach), wanted)
         listed = matches.selectExpr("query", "node = query AS own", "explode(ids) AS id", "score")
         in_order = F.sort_array(F.collect_list(F.struct(-F.col("score"), "id", "score", "own")))
         answers = listed.groupBy(F.col("query").alias("node")).agg(
@@ -107,9 +108,7 @@ def _distinct_vectors(usable: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_places(
-    nodes: DataFrame, curves: Curves, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _with_places(nodes: DataFrame, curves: Curves, store: Store) -> DataFrame:
     """Add `places`, a vector's number on each curve. Only keys are sorted, not vectors."""
 
     @F.arrow_udf("array<bigint>")
@@ -132,21 +131,28 @@ def _with_places(
     return nodes.join(places, "node")
 
 
-def _search_windows(placed: DataFrame, count: int, reach: int, page: int) -> DataFrame:
-    """Each query's best matches within `reach` places, for each page of each curve."""
-    spots = placed.select("*", F.posexplode("places").alias("curve", "place")).drop("places")
+def _windows(placed: DataFrame, reach: int, page: int, store: Store) -> DataFrame:
+    """Tiles in which each `page` of each curve meets the queries whose window reaches into it."""
+    spots = placed.select("*", F.posexplode("places").alias("curve", "place"))
     span = F.when(F.col("asked"), reach).otherwise(0)
     first, last = (F.floor((F.col("place") + way * span) / page) for way in (-1, 1))
-    visits = spots.withColumn("length", F.size("vector")).withColumn(
-        "page", F.explode(F.sequence(first, last))
+    entries = spots.withColumn("page", F.explode(F.sequence(first, last))).selectExpr(
+        *("node", "ids", "vector", "place"),
+        "struct(curve, page, size(vector) AS length) AS bucket",
+        f"page = place DIV {page} AS indexed",
+        "asked AS probing",
     )
+    return deal_tiles(entries, store(plan_tiles(entries, F.size("vector"), PAGE_NUMBERS)))
+
+
+def _search_windows(tiles: DataFrame, count: int, reach: int) -> DataFrame:
+    """In each tile, every query's best matches within `reach` places."""
 
-    def search_page(key: tuple, rows: pa.Table) -> pa.Table:
-        queries = rows.filter(rows["asked"])
-        residents = rows.filter(rows["place"].to_numpy() // page == key[0].as_py())
+    def search(tile: pa.Table) -> pa.Table:
+        queries, residents = tile.filter(tile["probing"]), tile.filter(tile["indexed"])
         return _as_table(queries, residents, *_top_matches(queries, residents, count, reach))
 
-    return visits.groupBy("page", "curve", "length").applyInArrow(search_page, _MATCHES)
+    return tiles.groupBy(*TILE).applyInArrow(search, _MATCHES)
 
 
 def _top_matches(
