@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
-    "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}),
+    "embeddings": pa.schema(dict(vec_id="int64", embedding=pa.list_(pa.float32()), label="int32")),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
 }
@@ -46,9 +46,8 @@ ODD_TEXTS = [
 
 def with_ids(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """(doc_id, text), numbered from 0."""
-    return table(spark, "documents", [{"doc_id": n, "text": t} for n, t in enumerate(texts)]).select(
-        "doc_id", "text"
-    )
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    return table(spark, "documents", rows).select("doc_id", "text")
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -96,5 +95,6 @@ def odd_tables() -> dict[str, list[dict]]:
 def write_corpus(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a folder of corpus tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

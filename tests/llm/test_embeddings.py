@@ -29,7 +29,8 @@ def clustered(width: int, noise: float) -> np.ndarray:
     centres = random.normal(size=(150, width))
     vectors = np.vstack([centres.repeat(5, axis=0), centres[:1].repeat(400, axis=0)])
     vectors += noise * random.normal(size=vectors.shape)
-    return random.permutation(np.vstack([vectors, vectors[[3, 800]].repeat(60, axis=0)])).astype("f4")
+    copies = vectors[[3, 800]].repeat(60, axis=0)
+    return random.permutation(np.vstack([vectors, copies])).astype("f4")
 
 
 def recall_of(rows: list[dict], vectors: np.ndarray, count: int = 20) -> float:
@@ -111,7 +112,8 @@ def test_recall_holds_for_queries_that_the_fit_did_not_see(spark, monkeypatch, n
 
 
 def test_ties_go_to_the_smallest_ids(spark):
-    vectors = np.float32([[1, 0, 0]] * 300 + [[0, 1, n / 1024] for n in range(30)] + [[0, 1, 0]] * 11)
+    equally_near = [[0, 1, n / 1024] for n in range(30)]
+    vectors = np.float32([[1, 0, 0]] * 300 + equally_near + [[0, 1, 0]] * 11)
     found = nearest_neighbours(embeddings(spark, vectors), F.col("vec_id") % 20 == 0, recall=1.0)
     assert recall_of(rows_of(found), vectors) == 1
 

@@ -40,7 +40,9 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(spark
             return {padded[i : i + n] for n in (1, 2, 3, 4) for i in range(len(padded))}
 
         sets = [*map(grams, known)]
-        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in map(grams, texts)])
+        return np.array(
+            [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in map(grams, texts)]
+        )
 
     targets = np.array([*known.values()])[:, None] == ["de", "en"]
     outputs = kernel(asked) @ np.linalg.solve(kernel(known) + 0.1 * np.eye(4), targets)
@@ -53,7 +55,8 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(spark
 
 def test_training_does_not_depend_on_the_partitioning(stored, model):
     again = LanguageModel.train(stored.repartition(5), per_language=60, landmarks=40)
-    assert again.languages == model.languages and np.allclose(again.weights, model.weights, atol=1e-3)
+    assert again.languages == model.languages
+    assert np.allclose(again.weights, model.weights, atol=1e-3)
 
 
 def test_the_whole_text_counts(spark, model, documents):

@@ -41,11 +41,15 @@ CASES = [
     ("text\nLICENCED  under the\nApache Licence, Version 2.0\nmore", ["Apache-2.0"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Shared under CC-BY.", ["CC-BY"], "permissive"),
-    ("Available under a Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
+    (
+        "Available under a Creative Commons Attribution-ShareAlike 3.0 License.",
+        ["CC-BY-SA-3.0"],
+        "copyleft",
+    ),
     ("License: GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
     ("Distributed under the GNU Affero General Public License v3.", ["AGPL-3.0"], "copyleft"),
     ("// SPDX-License-Identifier: GPL-2.0-only OR MIT", ["GPL-2.0", "MIT"], "copyleft"),
-    ("This is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("Published under CC0 1.0.", ["CC0-1.0"], "public_domain"),
     ("This text is in the public domain.", ["LicenseRef-Public-Domain"], "public_domain"),
     ("© 2020 Someone. All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "proprietary"),

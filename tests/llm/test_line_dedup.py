@@ -52,7 +52,7 @@ def texts_of(docs) -> list[str]:
 def test_the_banded_distance_is_levenshteins(spark, limit):
     chance = random.Random(limit)
     lines = ["".join(chance.choices("abé🙂", k=chance.randint(0, 90))) for _ in range(1_500)]
-    pairs = [(line, edited(line, chance.randint(0, 2 * limit + 2), chance)) for line in ["", *lines]]
+    pairs = [(x, edited(x, chance.randint(0, 2 * limit + 2), chance)) for x in ["", *lines]]
     rows = spark.createDataFrame(pairs, "x string, y string").selectExpr(
         "levenshtein(x, y) AS exact",
         f"{edit_distance('x', 'y', limit)} AS banded",
@@ -116,7 +116,8 @@ def test_odd_rows(spark):
         (7, f"X{long_line[:-1]}\nend", "end", 2, 1),
         (8, f"{many_lines}\n7", many_lines, 30_001, 1),
     ]
-    docs = table(spark, "documents", [{"doc_id": c[0], "text": c[1], "n_chars": n} for n, c in enumerate(cases)])
+    numbered = [{"doc_id": c[0], "text": c[1], "n_chars": n} for n, c in enumerate(cases)]
+    docs = table(spark, "documents", numbered)
     rows = rows_of(dedup_lines(with_bystanders(docs, "n_lines")).orderBy(F.col("n_chars")))
     assert [(r["text"], r["n_lines"], r["n_lines_removed"]) for r in rows] == [c[2:] for c in cases]
     assert bystanders_are_untouched(rows)

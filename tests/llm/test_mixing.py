@@ -55,7 +55,7 @@ def test_the_extra_copy_has_the_probability_of_the_fraction_and_reruns_agree(spa
         assign_copies(rows, weights, F.lit(1), seeds=[7]) for rows in (docs, docs.repartition(5))
     )
     assert_same_rows(first, second)
-    counts = {(s, copies): n for s, copies, n in first.groupBy("source", "copies").count().collect()}
+    counts = {row[:2]: row[2] for row in first.groupBy("source", "copies").count().collect()}
     expected = {("a", 2): 7_500, ("a", 3): 2_500, ("b", 0): 12_500, ("b", 1): 7_500}
     assert counts == pytest.approx(expected, rel=0.05)
 

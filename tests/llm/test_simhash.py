@@ -48,7 +48,8 @@ def clustered_fingerprints() -> np.ndarray:
 
 def test_the_sample_corpus_matches_brute_force(spark, corpus, documents):
     rows = sorted(rows_of(queries.simhash_groups(spark, corpus)), key=lambda row: row["doc_id"])
-    expected = [fingerprint_by_hand(d["text"]) for d in sorted(documents, key=lambda d: d["doc_id"])]
+    in_order = sorted(documents, key=lambda doc: doc["doc_id"])
+    expected = [fingerprint_by_hand(doc["text"]) for doc in in_order]
     assert [row["fingerprint"] for row in rows] == [f"{value:016x}" for value in expected]
     assert {row["doc_id"]: row["component_id"] for row in rows} == groups_by_hand(expected)
     assert len({row["component_id"] for row in rows}) < len(set(expected))

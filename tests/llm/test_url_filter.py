@@ -4,15 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
 from tests.helpers import rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, write_corpus
 from voicetally.llm import queries
 from voicetally.llm.url_filter import MINED_RULES, judge_urls, mine_block_rules
 
 LISTED_CASES = [
-    ("https://WWW.Example.ORG/es/1?x=/de/#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+    ("https://M.Example.ORG/es/1?x=/de/#y", "m.example.org", "/es/1", "example.org/es/", "block"),
     ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
     ("http://example.org/en/21", "example.org", "/en/21", "org/", "allow"),
     ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
@@ -49,7 +47,8 @@ def test_mined_rules_and_their_matches_are_those_of_brute_force(spark):
     subsets = {url: [c for n in (1, 2, 3) for c in combinations(t, n)] for url, _, t in examples}
     seen = Counter(items for url, _, _ in examples for items in subsets[url])
     bad = Counter(items for url, blocked, _ in examples if blocked for items in subsets[url])
-    expected = {items: n / seen[items] for items, n in bad.items() if n >= 9 and n / seen[items] >= 0.7}
+    confidences = {items: count / seen[items] for items, count in bad.items() if count >= 9}
+    expected = {items: share for items, share in confidences.items() if share >= 0.7}
 
     rows = [*(example[:2] for example in examples), ("http://a.net/", None)]
     labelled = spark.createDataFrame(rows, "url string, blocked boolean")
@@ -73,7 +72,9 @@ def test_a_frequent_url_with_many_tokens_gives_few_rules(spark):
 def test_pages_learn_from_the_labels_of_the_documents_that_they_show(spark, tmp_path):
     hosts = ("casino.example.net", "news.example.net", "shop.example.net")
     tables = {
-        "pages": [{"page_id": n, "url": f"http://{hosts[n % 3]}/en/{n + 100}.html"} for n in range(60)],
+        "pages": [
+            {"page_id": n, "url": f"http://{hosts[n % 3]}/en/{n + 100}.html"} for n in range(60)
+        ],
         "labels": [{"doc_id": n + 100, "quality": 1, "toxic": int(n % 3 == 0)} for n in range(30)],
     }
     rows = rows_of(queries.url_verdicts(spark, write_corpus(tmp_path, tables)))

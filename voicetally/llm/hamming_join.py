@@ -42,7 +42,7 @@ def _pieces(part: np.ndarray) -> list[np.ndarray]:
 
 
 def correlated_parts(agreement: np.ndarray, count: int) -> list[np.ndarray]:
-    """`count` near-equal groups of bit positions. Each grows by the bit most akin to its members."""
+    """`count` near-equal groups of bit positions. Each grows by the bit most akin to it."""
     kinship = np.abs(agreement - np.diag(np.diag(agreement)))
     free, parts = list(range(BITS)), []
     for size in map(len, np.array_split(free, count)):
@@ -168,7 +168,8 @@ def hamming_links(nodes: DataFrame, max_distance: int, parts: int | None = None)
         for batch in batches:
             yield from index.entries(batch["node"].to_numpy())
 
-    entries = nodes.mapInArrow(place, "bucket bigint, node bigint, indexed boolean, probing boolean")
+    schema = "bucket bigint, node bigint, indexed boolean, probing boolean"
+    entries = nodes.mapInArrow(place, schema)
     plan = plan_tiles(entries, F.lit(1), TILE_FINGERPRINTS)
     near = f"filter(indexed, other -> other < node AND bit_count(other ^ node) <= {max_distance})"
     verified = f"transform(probing, node -> struct(node AS node, {near} AS near))"

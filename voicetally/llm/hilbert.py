@@ -35,7 +35,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curves:
-    """Each curve has a projection and a shift of its own, so they tear different neighbours apart."""
+    """Each curve has its own projection and shift, so they tear different neighbours apart."""
 
     axes: Axes
     projections: np.ndarray
@@ -43,7 +43,7 @@ class Curves:
 
     @classmethod
     def draw(cls, axes: Axes, count: int, seed: int) -> "Curves":
-        """Orthogonal projections [dimension, curve, axis], scaled to give the data a spread of 1."""
+        """Orthogonal projections [dimension, curve, axis], under which the spread is 1."""
         random, width = np.random.default_rng(seed), len(axes.mean)
         drawn = random.normal(size=(count, max(width, CURVE_DIMENSIONS), CURVE_DIMENSIONS))
         projections = np.linalg.qr(drawn).Q[:, :width].transpose(2, 0, 1)

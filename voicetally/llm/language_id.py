@@ -50,7 +50,7 @@ def _scales(present: np.ndarray) -> np.ndarray:
 def _products(texts: pa.Array, columns: np.ndarray) -> np.ndarray:
     """The texts' scaled presence vectors times `columns` [slot, column], a few texts at a time."""
     presences = map(gram_presence, slices(texts, TEXTS_AT_ONCE))
-    return np.vstack([present.astype(np.float32) @ columns * _scales(present) for present in presences])
+    return np.vstack([rows.astype(np.float32) @ columns * _scales(rows) for rows in presences])
 
 
 def _readable(text: str) -> Column:
@@ -85,7 +85,7 @@ class LanguageModel:
         with a null language, or without a letter, are passed over. Repeated rows count once.
         """
         spark = labelled.sparkSession
-        rows = labelled.select(F.col(language).alias("lang"), _readable(text).alias("text")).dropna()
+        rows = labelled.select(language, _readable(text)).toDF("lang", "text").dropna()
         sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
         sizes = dict(sizes.limit(landmarks + 1).collect())
         if len(sizes) > landmarks:

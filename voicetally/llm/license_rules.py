@@ -21,7 +21,10 @@ EQUIVALENTS = (
     (r"[^\p{L}\p{N}.]+|(?<!\d)\.|\.(?!\d)", " "),
     (r"(?<=\b|gpl)v(?=\d)|(?<=gpl)(?=\d)|\b(?:the|a|an|version|ver|v|gnu)\b", " "),
     (r" +", " "),
-    (r"\b(?:released|distributed|available|provided|published|shared|offered) under\b", "licensed under"),
+    (
+        r"\b(?:released|distributed|available|provided|published|shared|offered) under\b",
+        "licensed under",
+    ),
     (r"\b(under|to) terms (?:and conditions )?of\b", "$1"),
     (r"\b(?:lesser|library) general public license\b", "lgpl"),
     (r"\baffero general public license\b", "agpl"),
@@ -116,7 +119,7 @@ SENTENCES = {
     "unencumbered": r"this is free and unencumbered software",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining copy",
     "mit-notice": r"above copyright notice and this permission notice shall be included in all",
-    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any",
     "isc-notice": r"provided that above copyright notice and this permission notice appear in all",
     "zlib-grant": r"permission is granted to anyone to use this software for any purpose including",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification",
@@ -142,7 +145,10 @@ RULES = (
     Rule("0BSD", "permissive", f"{_HEADER} isc-grant no-warranty"),
     Rule("Zlib", "permissive", f"{_HEADER} no-warranty zlib-grant"),
     Rule("Unlicense", "public_domain", "unencumbered public-domain"),
-    *(Rule(f"{n.license}-or-later", n.category, f"{_HEADER} under-{n.license} or-later") for n in _GNU),
+    *(
+        Rule(f"{n.license}-or-later", n.category, f"{_HEADER} under-{n.license} or-later")
+        for n in _GNU
+    ),
     *(Rule(n.license, n.category, f"{_HEADER} under-{n.license}") for n in _NAMED),
     Rule("LicenseRef-Public-Domain", "public_domain", "public-domain"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "all-rights-reserved"),

@@ -67,11 +67,13 @@ def normalise(sentence: Column) -> Column:
 
 
 def sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
-    """The identifiers of the text's legal sentences, in order. A run-on sentence may have several."""
+    """The identifiers of the text's legal sentences, in order. A long one may have several."""
 
     def identify(sentence: Column) -> Column:
-        starts = F.array(*(F.regexp_instr(sentence, F.lit(rf"\b(?:{p})\b")) for p in sentences.values()))
-        hits = F.arrays_zip(starts.alias("start"), literal([*sentences], "array<string>").alias("id"))
+        patterns = (F.lit(rf"\b(?:{pattern})\b") for pattern in sentences.values())
+        starts = F.array(*(F.regexp_instr(sentence, pattern) for pattern in patterns))
+        names = literal([*sentences], "array<string>")
+        hits = F.arrays_zip(starts.alias("start"), names.alias("id"))
         known = F.sort_array(F.filter(hits, lambda hit: hit["start"] > 0))["id"]
         fallback = F.when(sentence.contains("licens"), F.array(F.lit(UNKNOWN))).otherwise(F.array())
         return let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(fallback))
@@ -82,7 +84,7 @@ def sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
 
 
 def _matched_rules(ids: Column, rules: Sequence[Rule]) -> Column:
-    """(license, strictness) per match. Each rule in turn puts its number in place of its sentences."""
+    """The rule of each match. Each rule in turn puts its number in place of its sentences."""
 
     def pattern(rule: Rule) -> str:
         steps = rule.sentences.split()
@@ -102,5 +104,6 @@ def _matched_rules(ids: Column, rules: Sequence[Rule]) -> Column:
     )
     sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
     marked = F.aggregate(table, sequence, lambda s, r: F.regexp_replace(s, r["pattern"], r["mark"]))
-    numbers = F.regexp_extract_all(F.when(F.size(ids) > 0, marked).otherwise(""), F.lit(r"\[(\d+)]"))
+    marks = F.when(F.size(ids) > 0, marked).otherwise("")
+    numbers = F.regexp_extract_all(marks, F.lit(r"\[(\d+)]"))
     return F.transform(numbers, lambda number: table[number.cast("int")])

@@ -195,7 +195,8 @@ def _without_crowds(
 def _cut_again(members: DataFrame, max_edits: int) -> DataFrame:
     """New entries for the `rest` of each member, less the ends common to its `parent` bucket."""
     extremes = members.withColumn("back", F.reverse("rest")).groupBy("bucket").agg(
-        *(F.expr(f"{end}({way}) AS {end}_{way}") for end in ("min", "max") for way in ("rest", "back")),
+        *(F.min(way).alias(f"min_{way}") for way in ("rest", "back")),
+        *(F.max(way).alias(f"max_{way}") for way in ("rest", "back")),
         F.min(F.length("rest")).alias("shortest"),
     )
     # What the first and the last of sorted strings begin with, all of them do.

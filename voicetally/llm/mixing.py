@@ -71,7 +71,7 @@ def assign_copies(
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, **settings) -> DataFrame:
-    """Each row of `docs`, unchanged, as many times as `assign_copies` says with these `settings`."""
+    """Each row of `docs`, unchanged, as often as `assign_copies` says with these `settings`."""
     doc_id, source = settings.pop("doc_id", "doc_id"), settings.pop("source", "source")
     packed = docs.select(
         F.col(doc_id).alias("doc_id"),

@@ -61,7 +61,8 @@ def nearest_neighbours(
         placed = store(_with_places(nodes, Curves.draw(axes, curves, seed), store))
         reach = max(fit_reach(placed, wanted, recall), wanted)
         page = max(min(4 * reach, PAGE_NUMBERS // len(axes.mean)), 1)
-        matches = _best(_search_windows(_windows(placed, reach, page, store), wanted, reach), wanted)
+        windows = _windows(placed, reach, page, store)
+        matches = _best(_search_windows(windows, wanted, reach), wanted)
         listed = matches.selectExpr("query", "node = query AS own", "explode(ids) AS id", "score")
         in_order = F.sort_array(F.collect_list(F.struct(-F.col("score"), "id", "score", "own")))
         answers = listed.groupBy(F.col("query").alias("node")).agg(
@@ -195,7 +196,7 @@ def _as_table(
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
-    """Each query's `count` best distinct matches. Tasks drop their worse ones before the shuffle."""
+    """Each query's `count` best distinct matches. Tasks drop the others before the shuffle."""
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0], "node")
     ranked = matches.withColumn("rank", F.dense_rank().over(order))
     return ranked.where(F.col("rank") <= count).distinct()

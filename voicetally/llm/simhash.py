@@ -56,7 +56,7 @@ def near_duplicate_groups(
     """One row (doc_id, fingerprint, component_id) per row of `docs`.
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and `component_id` is
-    the smallest id that links lead to. Equal fingerprints are merged first, and no text is shuffled.
+    the smallest id that links lead to. Equal fingerprints are merged first; no text is shuffled.
 
     A text with too few words is one shingle. One without words, or null, has the fingerprint zero,
     which links like any other. A tied bit is 0. A null id names no group, so a group with no other
@@ -66,7 +66,8 @@ def near_duplicate_groups(
         docs.select(F.col(doc_id).alias("id"), simhash(text, shingle_words).alias("node"))
     )
     nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("first_id")))
-    groups = nodes.join(smallest_reachable(nodes, hamming_links(nodes, max_distance)), "node", "left")
+    links = hamming_links(nodes, max_distance)
+    groups = nodes.join(smallest_reachable(nodes, links), "node", "left")
     return join_lookup(prints, groups, ["node"]).select(
         F.col("id").alias(doc_id),
         F.col("node").alias("fingerprint"),

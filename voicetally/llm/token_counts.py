@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
 from pathlib import Path
@@ -34,7 +34,8 @@ def read_merges(path: str) -> MergeTable:
     """The merges of a byte-level BPE tokenizer in the `tokenizer.json` format."""
     described = json.loads(Path(path).read_text(encoding="utf-8"))
     splitter = described["pre_tokenizer"] or {}
-    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or described["normalizer"]:
+    is_plain = not (splitter.get("add_prefix_space") or described["normalizer"])
+    if splitter.get("type") != "ByteLevel" or not is_plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
     # The format spells a visible byte as itself, and the others as the characters from U+0100 on.
@@ -88,12 +89,12 @@ def count_tokens(docs: DataFrame, table: MergeTable, text: str = "text") -> Data
 
     @F.arrow_udf("bigint")
     def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = shared_ranks.value
-        remembered = lru_cache(REMEMBERED_WORDS)(lambda word: tokens_in_word(word, ranks))
+        merge = partial(tokens_in_word, ranks=shared_ranks.value)
+        remembered = lru_cache(REMEMBERED_WORDS)(merge)
         for word_lists in batches:
             uses = word_lists.flatten().dictionary_encode()
             sizes = [
-                remembered(word) if len(word) <= REMEMBERED_WORD_BYTES else tokens_in_word(word, ranks)
+                (remembered if len(word) <= REMEMBERED_WORD_BYTES else merge)(word)
                 for word in uses.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
             ]
             running = np.cumulative_sum(np.int64(sizes)[uses.indices], include_initial=True)

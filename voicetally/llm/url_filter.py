@@ -73,12 +73,11 @@ def mine_block_rules(
     Too few bad rows give no rules.
     """
     spark = labelled.sparkSession
-    rows = labelled.select(url_tokens(text_or_empty(url)).alias("tokens"), F.col(blocked).alias("b"))
+    rows = labelled.select(url_tokens(text_or_empty(url)), blocked).toDF("tokens", "is_bad")
     counts = F.sum("rows").alias("rows"), F.sum("bad").alias("bad")
     with interim_tables(spark) as store:
-        examples = store(
-            rows.groupBy("tokens").agg(F.count("b").alias("rows"), F.count_if("b").alias("bad"))
-        )
+        tallies = F.count("is_bad").alias("rows"), F.count_if("is_bad").alias("bad")
+        examples = store(rows.groupBy("tokens").agg(*tallies))
         total, bad = examples.agg(*counts).fillna(0).first()
         needed = max(min_count, math.ceil(min_support * total), 1)
         if bad < needed:
@@ -119,11 +118,14 @@ def judge_urls(
     best = _matches(pages.select(tokens.alias("tokens")).distinct(), mined).groupBy("tokens")
     best = best.agg(F.min(order).alias("best")).withColumnRenamed("tokens", "key")
 
-    chosen = F.lit(None).cast("struct<name: string, verdict: string>")
-    for rule in sorted(listed, key=lambda r: (len(r.host + r.path), r.verdict == BLOCK, r)):
+    def if_fitting(rule: ListedRule) -> Column:
         fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
         named = F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
-        chosen = F.when(fits, F.struct(*named)).otherwise(chosen)
+        return F.when(fits, F.struct(*named))
+
+    in_turn = sorted(listed, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
+    no_rule = F.lit(None).cast("struct<name: string, verdict: string>")
+    chosen = F.coalesce(*map(if_fitting, in_turn), no_rule)
 
     def results(fact: Column) -> dict[str, Column]:
         return {
@@ -139,7 +141,7 @@ def judge_urls(
 
 
 def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each bad row, as `items`, the `size` frequent tokens with the greatest share of bad rows."""
+    """For each bad row, the `size` frequent tokens with the greatest share of bad rows."""
     uses = examples.where("bad > 0").select(
         F.md5(F.array_join("tokens", " ")).alias("example"), F.col("bad").alias("repeats"), "tokens"
     )
@@ -148,7 +150,8 @@ def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
     baskets = join_lookup(uses, frequent, ["token"]).groupBy("example", "repeats")
     baskets = baskets.agg(F.slice(telling["token"], 1, size).alias("items"))
     # FP-growth takes no weights. A much repeated basket is written out in runs, by many tasks.
-    runs = baskets.selectExpr("items", "explode(sequence(repeats, 1, -10000)) AS left").hint("rebalance")
+    starts = F.expr("explode(sequence(repeats, 1, -10000)) AS left")
+    runs = baskets.select("items", starts).hint("rebalance")
     return runs.selectExpr("items", "explode(sequence(1, least(left, 10000)))").select("items")
 
 
