@@ -63,7 +63,7 @@ class TreeBuilder(HTMLParser):
 @cache
 def tree(source):
     builder = TreeBuilder()
-    builder.feed(source)
+    builder.feed(source if "</html>" in source else re.sub(r"(</?|&#?[A-Za-z0-9]*)\Z", "", source))
     builder.close()
     return builder.path[0]
 

@@ -42,6 +42,8 @@ _DIV = re.compile(r"<(/?)div(?=[\s/>])(.*)>", re.ASCII | re.DOTALL | re.IGNORECA
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _LONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _END_TAG = "end"
+# The start of a tag or character reference at the very end, which would otherwise pass for text.
+_UNFINISHED = r"(?:</?|&#?[A-Za-z0-9]*+)\z"
 
 _SPAN = pa.struct({"offset": "int32", "size": "int32"})
 _DIVS = pa.list_(
@@ -143,8 +145,10 @@ def outline(page: Column, selectors: dict[str, Selector], notice: str) -> Column
         for batch in batches:
             yield pa.array([None if s is None else scan(s) for s in batch.to_pylist()], result)
 
+    is_cut_off = ~page.contains("</html>")
+    whole = F.when(is_cut_off, F.regexp_replace(page, _UNFINISHED, "")).otherwise(page)
     # The result is deterministic; saying otherwise keeps filters from scanning the page again.
-    return scan_pages.asNondeterministic()(F.make_valid_utf8(page))
+    return scan_pages.asNondeterministic()(F.make_valid_utf8(whole))
 
 
 def text_at(text: Column, span: Column) -> Column:

@@ -151,6 +151,11 @@ def read_pages(pages: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
     and the page's `text`, from which `item_text` takes the items of the last four.
     """
     scanned = pages.withColumn("divs", outline(F.col("html"), SELECTORS, NOT_FOUND_NOTICE))
+    return interpret(scanned, rules)
+
+
+def interpret(scanned: DataFrame, rules: ReadingRules = STANDARD) -> DataFrame:
+    """The columns of `read_pages`, in place of a page's `html` and the `divs` found in it."""
     columns = _detail_columns() | {"sections": _sections_column(rules), "text": F.col("divs.text")}
     return scanned.withColumns(columns).drop("html", "divs")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voicetally.operators import page_audits, pages
+from voicetally.operators.restyled import read_restored
 from voicetally.operators.salvage import salvage
 from voicetally.sources.inputs import Inputs
 
@@ -63,3 +64,10 @@ def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def damaged_page_salvage(spark: SparkSession, folder: str) -> DataFrame:
     """The details and answers that can be recovered from cut-off, restyled or rejected pages."""
     return salvage(Inputs(spark, folder).spread("raw_pages"))
+
+
+def restored_page_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole answers on the pages in the site's new markup, read through its class aliases."""
+    inputs = Inputs(spark, folder)
+    restored = read_restored(inputs.spread("restyled_pages"), inputs["class_aliases"])
+    return pages.answers(pages.sections(pages.distinct_profiles(restored)))

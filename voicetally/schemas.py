@@ -95,6 +95,8 @@ DASHBOARD_REQUESTS = table_schema(
     optional=("max_words", "max_font", "random_state"),
 )
 
+CLASS_ALIASES = table_schema(alias=STRING, standard=STRING)
+
 STOP_WORDS = table_schema(word=STRING, origin=STRING)
 
 WORD_TAGS = table_schema(word=STRING, tag=STRING, weight=BIGINT)

@@ -7,6 +7,8 @@ from voicetally.session import configure
 
 INPUT_SCHEMAS = {
     "raw_pages": schemas.RAW_PAGES,
+    "restyled_pages": schemas.RAW_PAGES,
+    "class_aliases": schemas.CLASS_ALIASES,
     "crawl_ranges": schemas.CRAWL_RANGES,
     "load_payloads": schemas.LOAD_PAYLOADS,
     "recipients": schemas.RECIPIENTS,
