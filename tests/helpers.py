@@ -90,22 +90,6 @@ def stopped_at(table: str) -> Iterator[None]:
             yield
 
 
-@contextmanager
-def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for the code inside."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after a `collect`, the one that really ran."""
     with redirect_stdout(io.StringIO()) as printed:

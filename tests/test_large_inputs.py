@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import answer
 from tests.by_hand import basics, texts
-from tests.helpers import assert_same_rows, column, frame, plan_of, rows_of, sql_settings
+from tests.helpers import assert_same_rows, column, frame, plan_of, rows_of
 from voicetally.operators import aggregate, centrality, cloud, components, frontier, wordings
 from voicetally.operators.answers import joined_answers, with_details
 from voicetally.operators.legacy_aggregate import legacy_groups, legacy_pieces
@@ -20,6 +20,7 @@ from voicetally.operators.stop_words import StopWords, cleaned_both_ways
 from voicetally.operators.tagging import DictionaryTagger, tag_answers
 from voicetally.plans import aggregates
 from voicetally.queries import common, dashboard
+from voicetally.session import sql_settings
 
 
 @pytest.fixture(autouse=True)

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.helpers import column, rows_of, sql_settings, stopped_at
+from tests.helpers import column, rows_of, stopped_at
 from voicetally.operators.joins import sum_by
 from voicetally.schemas import BIGINT, STRING, table_schema
 from voicetally.scratch import SHARED_FOLDER_SETTING, interim_tables, materialize
+from voicetally.session import sql_settings
 from voicetally.sources.files import Files
 from voicetally.sources.tables import KeyedTable, Mark, Table
 from voicetally.sources.warehouse import Warehouse

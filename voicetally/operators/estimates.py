@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from voicetally.functions import text
 from voicetally.operators.answers import with_details
 from voicetally.operators.stop_words import StopWords
+from voicetally.scratch import materialize
+from voicetally.session import sql_settings
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 REGISTER_BITS = 13
@@ -13,6 +15,19 @@ REGISTER_BITS = 13
 TRACKED_WORDS = 6_000
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 10_000
+# The memory that a task's sketches may take, and about what one tracked word takes of it.
+TASK_BYTES = 128 * 1024 * 1024
+TRACKED_WORD_BYTES = 80
+
+
+def _sketched(sketches: DataFrame, sketch_bytes: int) -> DataFrame:
+    """Run an aggregation with as many sketches in a task as fit within `TASK_BYTES`.
+
+    Beyond that number of groups, by default 128, a task sorts its rows instead.
+    """
+    groups = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    with sql_settings(sketches.sparkSession, {groups: str(TASK_BYTES // sketch_bytes)}):
+        return materialize(sketches)
 
 
 def _distinct(column: str) -> Column:
@@ -31,6 +46,7 @@ def group_sizes(responses: DataFrame, recipients: DataFrame) -> DataFrame:
         "group", F.explode_outer(text.tokens("response")).alias("token")
     )
     vocabularies = tokens.groupBy("group").agg(_distinct("token").alias("vocabulary_estimate"))
+    vocabularies = _sketched(vocabularies, 2**REGISTER_BITS)
     return sizes.select("*", group).join(vocabularies, "group").drop("group")
 
 
@@ -44,6 +60,7 @@ def frequent_words(responses: DataFrame, stop_words: StopWords, share: float = 0
         F.count("*").alias("total_tokens"),
         F.expr(f"approx_top_k(word, {candidates}, {TRACKED_WORDS}) AS commonest"),
     )
+    sketches = _sketched(sketches, TRACKED_WORDS * TRACKED_WORD_BYTES)
     words = sketches.selectExpr("question", "inline(commonest) AS (word, estimate)", "total_tokens")
     return words.where(F.col("estimate") >= F.col("total_tokens") * share)
 
