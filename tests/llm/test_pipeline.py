@@ -48,6 +48,18 @@ def test_odd_and_empty_tables(outcomes, query):
     assert len(odd) == len(samples.odd_tables()[QUERIES[query]]) if QUERIES[query] else len(odd)
 
 
+def test_each_stage_copes_with_odd_rows_and_other_columns_by_itself(spark, odd_corpus):
+    stored = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    docs = samples.with_bystanders(stored, "score", "n_lines_removed", "copies", "token_ids")
+    with ThreadPoolExecutor(5) as pool:
+        stages = dict(corpus_pipeline.STAGES).values()
+        results = pool.map(lambda stage: stage(spark, docs, odd_corpus).toArrow(), stages)
+    known, cleaned, distinct, mixed, encoded = results
+    assert all(rows.column_names == stored.columns for rows in (known, cleaned, distinct, mixed))
+    assert [rows["text"].null_count for rows in (known, cleaned, distinct)] == [0, 2, 1]
+    assert len(encoded) == stored.count()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path):
     prose = documents[:150]
     longest = max(prose, key=lambda doc: len(set(doc["text"].split())))

@@ -86,7 +86,7 @@ class PartIndex:
 
     @classmethod
     def fit(cls, nodes: DataFrame, max_distance: int, parts: int | None = None) -> "PartIndex":
-        """Gather the statistics of all fingerprints; only fixed-size sums reach the driver."""
+        """Gather the statistics of all fingerprints; only sums of a fixed size are collected."""
         size = max(nodes.count(), 2)
         # A part should have about as many values as there are fingerprints.
         count = parts or max(2, min(round(BITS / math.log2(size)), max_distance))

@@ -17,8 +17,8 @@ def sum_over(
 ) -> np.ndarray:
     """The sum of `term` over all batches of `rows`.
 
-    Each task adds up its own batches and Spark adds up the tasks cell by cell, so the driver
-    receives one array of `shape`, however many rows and tasks there are.
+    Each task adds up its own batches and Spark adds up the tasks cell by cell, so only one
+    array of `shape` is collected, however many rows and tasks there are.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,7 +92,7 @@ def _with_targets(sources: DataFrame, total: float, max_rate: float) -> DataFram
     """Add `target`: the weight times a common level, but at most the source's ceiling.
 
     Each pass gives what the full sources cannot take to the others, which raises the level, until
-    no more sources fill up. A pass brings only its sums to the driver.
+    no more sources fill up. A pass collects only its three sums.
     """
     ceiling = F.col("source_size") * float(max_rate)
     level, filled = 0.0, None
