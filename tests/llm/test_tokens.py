@@ -51,7 +51,8 @@ def encoding(codec) -> tiktoken.Encoding:
 def test_every_code_point_is_classed_as_the_libraries_do(spark, pattern):
     everything = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000)
     plain = library_encoding([bytes([byte]) for byte in range(256)], pattern)
-    found = with_ids(spark, [everything]).select(F.array_join(split_for_bpe(F.col("text"), pattern), ""))
+    matches = split_for_bpe(F.col("text"), pattern)
+    found = with_ids(spark, [everything]).select(F.array_join(matches, ""))
     assert found.first()[0] == bytes(plain.encode_ordinary(everything)).decode()
 
 
@@ -78,7 +79,7 @@ def test_counts_of_odd_texts(spark, merges, tokenizer):
     assert len(rows) == 2 * len(ODD_TEXTS) and bystanders_are_untouched(rows)
     for row in rows:
         assert row["n_tokens"] == len(tokenizer.encode(row["text"] or "", add_special_tokens=False))
-    assert "Exchange" not in plan_of(counted)
+    assert "Exchange" not in plan_of(counted) and counted.where("n_tokens = 0").count() == 4
 
 
 def test_other_kinds_of_tokenizer_are_refused():
@@ -87,7 +88,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_digests_of_the_sample_corpus(spark, corpus, documents, encoding):
-    found = {row["doc_id"]: row for row in rows_of(queries.encoded_document_digests(spark, corpus))}
+    digests = queries.encoded_document_digests(spark, corpus)
+    assert plan_of(digests).count(") ArrowEvalPython") == 2
+    found = {row["doc_id"]: row for row in rows_of(digests)}
     assert len(found) == len(documents)
     for doc in documents:
         ids = encoding.encode_ordinary(doc["text"])
@@ -100,7 +103,7 @@ def test_digests_of_the_sample_corpus(spark, corpus, documents, encoding):
 
 
 @pytest.mark.parametrize("dictionary_words", [0, 900])
-def test_odd_texts_round_trip_whatever_fits_the_dictionary(spark, codec, encoding, dictionary_words):
+def test_odd_texts_round_trip_at_any_dictionary_size(spark, codec, encoding, dictionary_words):
     docs = with_bystanders(with_ids(spark, [*ODD_TEXTS, "x"]), "token_ids")
     encoded = codec.encode(materialize(docs), dictionary_words=dictionary_words)
     rows = rows_of(encoded.withColumn("decoded", codec.decode(F.col("token_ids"))))
@@ -111,11 +114,12 @@ def test_odd_texts_round_trip_whatever_fits_the_dictionary(spark, codec, encodin
     assert "Exchange" not in plan_of(encoded)
 
 
-def test_every_token_of_another_vocabulary_merges_into_itself(spark):
+def test_every_word_of_another_vocabulary_merges_into_itself(spark):
     tokens = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    words = spark.createDataFrame(list(enumerate(tokens)), "rank int, token binary")
-    ids = BytePairCodec(spark, tokens).word_ids(F.col("token"))
-    assert words.where(ids != F.array("rank")).isEmpty()
+    listed = spark.createDataFrame(list(enumerate(tokens)), "rank int, token binary")
+    words = listed.selectExpr("rank", "string(token) AS text").where("is_valid_utf8(text)")
+    encoded = BytePairCodec(spark, tokens, pattern="(?s).+").encode(words)
+    assert encoded.where("token_ids = array(rank)").count() == words.count() > 45_000
 
 
 def test_decoding_passes_over_null_and_unknown_ids(spark, codec):

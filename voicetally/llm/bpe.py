@@ -1,25 +1,27 @@
 """Byte-level BPE: Spark's higher-order functions fold the ranked merges over distinct words.
 
-While a word is being merged, each of its tokens is one character, whose code point is the rank
+Until a text is fully encoded, each of its tokens is one character, whose code point is the rank
 plus `_FIRST_SYMBOL`. Such a symbol is always four bytes long and sorts by rank, and one `replace`
 merges all uses of a pair from left to right.
 """
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voicetally.llm.columns import let, literal
+from voicetally.llm.columns import let, literal, with_derived
 from voicetally.llm.words import SPLIT_PATTERN, split_for_bpe, text_or_empty
-from voicetally.scratch import interim_tables
+from voicetally.scratch import interim_tables, new_folder
+from voicetally.sources.files import Files, open_with_arrow
 
-# Every task gets the dictionary of encoded words. These two bound it to about 35 MB in practice,
+# Every task reads the dictionary of encoded words. These two bound it to about 35 MB in practice,
 # and to 170 MB if every word had the greatest length and merged nowhere.
 DICTIONARY_WORDS = 1_000_000
 DICTIONARY_WORD_BYTES = 32
@@ -59,22 +61,36 @@ class BytePairCodec:
         """
         words = split_for_bpe(text_or_empty(text), self.pattern)
         uses = docs.select(F.explode(words).alias("word"))
-        dictionary = docs.sparkSession.sparkContext.broadcast(self._dictionary(uses, dictionary_words))
+        system, folder = open_with_arrow(self._write_dictionary(uses, dictionary_words))
 
-        @F.arrow_udf("array<struct<ids: array<int>, rare: string>>")
-        def look_up(word_lists: pa.Array) -> pa.Array:
-            return _stretches(word_lists, dictionary.value)
+        @F.arrow_udf("array<struct<symbols: string, rare: string>>")
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            dictionary = pq.read_table(folder, filesystem=system, use_threads=False)
+            return (_stretches(word_lists, dictionary) for word_lists in batches)
 
         def completed(stretch: Column) -> Column:
-            with_rare = F.concat(stretch["ids"], self.word_ids(stretch["rare"]))
-            return F.when(stretch["rare"].isNull(), stretch["ids"]).otherwise(with_rare)
+            return F.concat_ws("", stretch["symbols"], self._fold(stretch["rare"]))
 
-        # The look-up is deterministic; saying otherwise keeps each use of the ids from folding anew.
+        # It is deterministic; saying otherwise keeps each use of the ids from folding anew.
         stretches = look_up.asNondeterministic()(words)
-        return docs.withColumn("token_ids", F.flatten(F.transform(stretches, completed)))
+        symbols = F.array_join(F.transform(stretches, completed), "")
+        return with_derived(docs, symbols, lambda encoded: {"token_ids": _ranks(encoded)})
 
-    def word_ids(self, word: Column) -> Column:
-        """The ids of one word: its bytes, merged by the lowest-ranked pair until none is left."""
+    def decode(self, ids: Column) -> Column:
+        """The tokens' bytes, concatenated; null for null. Null and unknown ids add nothing."""
+        pieces, nothing = pa.array([*self.tokens, b""]), len(self.tokens)
+
+        @F.arrow_udf("binary")
+        def concatenate(id_lists: pa.Array) -> pa.Array:
+            numbers = id_lists.flatten().fill_null(-1).to_numpy()
+            chosen = pieces.take(np.where(numbers < 0, nothing, numbers.clip(max=nothing)))
+            lists = pa.ListArray.from_arrays(_offsets(id_lists), chosen, mask=id_lists.is_null())
+            return pc.binary_join(lists, b"")
+
+        return concatenate(ids)
+
+    def _fold(self, word: Column) -> Column:
+        """A word's symbols: its bytes, merged by the lowest-ranked pair until none is left."""
         as_latin = F.decode(word.cast("binary"), "ISO-8859-1")
         symbols = F.translate(as_latin, bytes(range(256)).decode("latin-1"), self._byte_symbols)
 
@@ -89,15 +105,8 @@ class BytePairCodec:
             after = let(self._best_merge(now["symbols"]), lambda best: merge(now["symbols"], best))
             return F.when(now["done"], now).otherwise(after)
 
-        def ranks(last: Column) -> Column:
-            return F.transform(F.split(last["symbols"], ""), lambda s: F.ascii(s) - _FIRST_SYMBOL)
-
         steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
-        return F.aggregate(steps, state(symbols, False), step, ranks)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that `ids` stand for; null for null. Null and unknown ids add nothing."""
-        return concatenate_pieces(ids, self.tokens)
+        return F.aggregate(steps, state(symbols, False), step, lambda last: last["symbols"])
 
     def _best_merge(self, symbols: Column) -> Column:
         """The lowest-ranked merge of two neighbours, as its result and then the two; or null."""
@@ -114,9 +123,10 @@ class BytePairCodec:
 
         return F.array_min(let(symbols.cast("binary"), merges_in))
 
-    def _dictionary(self, uses: DataFrame, most: int) -> pa.Table:
-        """(word, ids) for as many of the commonest words as fit within `most`."""
+    def _write_dictionary(self, uses: DataFrame, most: int) -> str:
+        """Store (word, symbols) for at most `most` of the commonest words, and say where."""
         spark = uses.sparkSession
+        folder = new_folder(spark, "dictionary")
         counts = uses.where(F.octet_length("word") <= DICTIONARY_WORD_BYTES).groupBy("word").count()
         with interim_tables(spark) as store:
             # On this scale even the largest corpus has only a few hundred levels.
@@ -128,21 +138,31 @@ class BytePairCodec:
                     levels.append(level)
             common = words.where(F.col("level").isin(levels))
             spread = common.repartition(spark.sparkContext.defaultParallelism)
-            return spread.select("word", self.word_ids(F.col("word")).alias("ids")).toArrow()
+            spread.select("word", self._fold(F.col("word")).alias("symbols")).write.parquet(folder)
+        return Files(spark, folder).qualified(folder)
 
 
-def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The `pieces` with the given ids, joined into one binary value."""
-    table, nothing = pa.array([*pieces, b""]), len(pieces)
+def packed(ids: Column) -> Column:
+    """A list of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
 
     @F.arrow_udf("binary")
-    def concatenate(id_lists: pa.Array) -> pa.Array:
-        numbers = id_lists.flatten().fill_null(-1).to_numpy()
-        chosen = table.take(np.where(numbers < 0, nothing, numbers.clip(max=nothing)))
-        lists = pa.ListArray.from_arrays(_offsets(id_lists), chosen, mask=id_lists.is_null())
-        return pc.binary_join(lists, b"")
+    def pack(id_lists: pa.Array) -> pa.Array:
+        numbers = id_lists.flatten().to_numpy().astype("<u4")
+        return pa.array([part.tobytes() for part in np.split(numbers, _offsets(id_lists)[1:-1])])
+
+    return pack(ids)
+
+
+def _ranks(symbols: Column) -> Column:
+    """A string of symbols as the list of their ids."""
+
+    @F.arrow_udf("array<int>")
+    def ranks(strings: pa.Array) -> pa.Array:
+        code_points = np.frombuffer("".join(strings.to_pylist()).encode("utf-32-le"), "<i4")
+        offsets = np.cumulative_sum(pc.binary_length(strings), include_initial=True)
+        return pa.ListArray.from_arrays(offsets // _SYMBOL_BYTES, code_points - _FIRST_SYMBOL)
 
-    return concatenate(ids)
+    return ranks(symbols)
 
 
 def _offsets(lists: pa.Array) -> np.ndarray:
@@ -151,16 +171,18 @@ def _offsets(lists: pa.Array) -> np.ndarray:
 
 
 def _stretches(word_lists: pa.Array, dictionary: pa.Table) -> pa.Array:
-    """Each text as stretches: the `ids` of a run of known words, then any `rare` word after it."""
+    """Each text as stretches: the `symbols` of a run of known words, then any `rare` word."""
     words, text_offsets = word_lists.flatten(), _offsets(word_lists)
-    needed = dictionary.filter(pc.is_in(dictionary["word"], words))
-    ids = needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
-    is_rare = ids.is_null().to_numpy(zero_copy_only=False)
+    uses = words.dictionary_encode()
+    needed = dictionary.filter(pc.is_in(dictionary["word"], uses.dictionary))
+    places = pc.index_in(uses.dictionary, needed["word"]).take(uses.indices)
+    is_rare = places.is_null().to_numpy(zero_copy_only=False)
     cuts = np.union1d(text_offsets, np.flatnonzero(is_rare) + 1)
-    runs = pa.ListArray.from_arrays(_offsets(ids)[cuts], ids.flatten())
+    symbols = needed["symbols"].combine_chunks().take(places).fill_null("")
+    runs = pc.binary_join(pa.ListArray.from_arrays(cuts, symbols), "")
     last_words = cuts[1:] - 1
     rare = words.take(pa.array(last_words, mask=~is_rare[last_words]))
-    stretches = pa.StructArray.from_arrays([runs, rare], ["ids", "rare"])
+    stretches = pa.StructArray.from_arrays([runs, rare], ["symbols", "rare"])
     return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), stretches)
 
 

@@ -1,11 +1,9 @@
 """Each corpus operator with its production settings, as a function of ``(spark, folder)``."""
 
-import struct
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voicetally.llm.bpe import BytePairCodec, concatenate_pieces, read_ranks
+from voicetally.llm.bpe import BytePairCodec, packed, read_ranks
 from voicetally.llm.corpus import read_table, tokenizer_file
 from voicetally.llm.embedding_dedup import near_duplicate_vectors
 from voicetally.llm.language_id import LanguageModel
@@ -15,7 +13,14 @@ from voicetally.llm.mixing import assign_copies, weights_in_turn
 from voicetally.llm.neighbours import nearest_neighbours
 from voicetally.llm.simhash import near_duplicate_groups
 from voicetally.llm.token_counts import count_tokens, read_merges
-from voicetally.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_block_rules, path_of
+from voicetally.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    ListedRule,
+    judge_urls,
+    mine_block_rules,
+    path_of,
+)
 from voicetally.llm.words import text_or_empty, word_count
 from voicetally.operators.joins import join_lookup
 from voicetally.scratch import materialize
@@ -84,13 +89,12 @@ def encoded_document_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's token ids, and of the bytes that they decode to."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file(RANKS_FILE)))
     encoded = codec.encode(spread(read_table(spark, folder, "documents")))
-    ids = F.col("token_ids")
-    little_endian = [struct.pack("<I", rank) for rank in range(len(codec.tokens))]
+    as_stored, decoded = packed(F.col("token_ids")), codec.decode(F.col("token_ids"))
     return encoded.select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(concatenate_pieces(ids, little_endian), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        (F.octet_length(as_stored) / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(as_stored, 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
     )
 
 
