@@ -25,9 +25,9 @@ from voicetally.scratch import interim_tables, materialize
 
 # One side of a tile holds about this many numbers, and the grid aims at cells half as large.
 TILE_NUMBERS = 2**21
-LEAF_POINTS = 64
-# Added to budgets, so that rounding cannot lose a pair that is right at the limit.
-SLACK = 1e-9
+LEAF_POINTS = 128
+# Added to budgets, so that searching in single precision loses no pair that is right at the limit.
+SLACK = 1e-5
 
 
 def near_duplicate_vectors(
@@ -97,7 +97,7 @@ class Block:
     def visits(self, coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, cell, whether the row lies in it) for the cells within the budget of each row.
 
-        Of two rows in different cells only one need travel, so cells before a row's own are left out.
+        Of two rows only one need travel, so the cells before a row's own are left out.
         """
         row = np.arange(len(coordinates))
         home, cell, spent = np.zeros_like(row), np.zeros_like(row), np.zeros(len(row))
@@ -115,14 +115,15 @@ class Block:
         self, coordinates: np.ndarray, residents: np.ndarray, visitors: np.ndarray
     ) -> Iterator[np.ndarray]:
         """Runs of (resident, visitor) within the budget, found through a k-d tree's leaves."""
-        points = coordinates[:, self.axes]
-        squares, visiting = (points**2).sum(axis=1), points[visitors]
-        for leaf in _leaves(points, residents):
-            gaps = visiting - visiting.clip(points[leaf].min(axis=0), points[leaf].max(axis=0))
-            close = visitors[np.vecdot(gaps, gaps) <= self.budget + SLACK]
-            distances = squares[leaf, None] + squares[close] - 2 * points[leaf] @ points[close].T
-            near, far = np.nonzero(distances <= self.budget + SLACK)
-            yield from slices(np.column_stack([leaf[near], close[far]]), 4096)
+        points, limit = coordinates[:, self.axes].astype(np.float32, order="C"), self.budget + SLACK
+        squares, ones = np.vecdot(points, points), np.ones(len(points), np.float32)
+        # The product of a row of each is the squared distance of their two points.
+        left = np.column_stack([-2 * points, squares, ones])
+        right = np.column_stack([points, ones, squares])
+        for leaf, close in _leaves(points, residents, visitors, limit):
+            within = np.flatnonzero(left[leaf] @ right.take(close, axis=0).T <= limit)
+            resident, visitor = np.divmod(within, len(close))
+            yield from slices(np.column_stack([leaf[resident], close[visitor]]), 2048)
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,7 @@ class SubspaceJoin:
 
     @classmethod
     def fit(cls, nodes: DataFrame, min_cosine: float, block_axes: int) -> "SubspaceJoin":
-        """Deal the principal axes out in turn, so that all blocks tell vectors apart equally well."""
+        """Deal the principal axes out in turn, so that all blocks are equally selective."""
         axes = Axes.fit(nodes)
         width = len(axes.mean)
         count = math.ceil(width / block_axes)
@@ -186,6 +187,8 @@ class SubspaceJoin:
             # Two vectors of one cell meet twice.
             a, b = pairs[~at_home[pairs[:, 1]] | (nodes[pairs[:, 0]] < nodes[pairs[:, 1]])].T
             linked = np.vecdot(vectors[a], vectors[b]) / (norms[a] * norms[b]) >= self.min_cosine
+            if not linked.any():
+                continue
             a, b = a[linked], b[linked]
             own = self._first_block(coordinates[a] - coordinates[b]) == number
             a, b = a[own], b[own]
@@ -206,11 +209,17 @@ def _even_edges(spread: float, slabs: int) -> np.ndarray:
     return np.array([-np.inf, *cuts, np.inf])
 
 
-def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """`rows` in compact groups, by halving them along their widest axis again and again."""
-    if len(rows) > LEAF_POINTS:
-        widest = np.ptp(points[rows], axis=0).argmax()
-        for half in np.array_split(rows[points[rows, widest].argsort()], 2):
-            yield from _leaves(points, half)
-    elif len(rows):
-        yield rows
+def _leaves(
+    points: np.ndarray, rows: np.ndarray, others: np.ndarray, limit: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`rows`, halved along their widest axis into small boxes, each with the `others` near it."""
+    if len(rows) and len(others):
+        low, high = points[rows].min(axis=0), points[rows].max(axis=0)
+        outside = points.take(others, axis=0)
+        outside -= outside.clip(low, high)
+        near = others[np.einsum("ij,ij->i", outside, outside) <= limit]
+        if len(rows) > LEAF_POINTS:
+            for half in np.array_split(rows[points[rows, (high - low).argmax()].argsort()], 2):
+                yield from _leaves(points, half, near, limit)
+        elif len(near):
+            yield rows, near
