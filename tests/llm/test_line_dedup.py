@@ -103,11 +103,13 @@ def test_the_sample_corpus_matches_brute_force(spark, data_dir):
 def test_odd_rows(spark):
     long_line = "".join(random.Random(0).choices("abcdefg ", k=200_000))
     many_lines = "\n".join(map(str, range(30_000)))
+    blank_lines = "\n".join(" " * length for length in (30, 30, 31))
     cases = [
         (None, LINE, LINE, 1, 0),
         (1, None, None, 0, 0),
         (2, "", "", 0, 0),
         (3, f"\n{LINE}!\n \nyes\nyet\nyes\n", "\n \nyes\nyet\n", 7, 2),
+        (3, blank_lines, blank_lines, 3, 0),
         (4, "twice\nyes", "twice", 2, 1),
         (4, "twice\nyes", "twice", 2, 1),
         (4, "same id", "same id", 1, 0),

@@ -116,11 +116,12 @@ def dedup_lines(
 
 def _distinct_lines(texts: DataFrame, max_edits: int, shortest: int) -> DataFrame:
     """One `node` per distinct line, with its first `place` and its buckets but not its text."""
-    uses = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line")).select(
-        F.struct("key", "number").alias("place"), "line", F.length("line").alias("length")
-    )
-    # Two hashes make 128 bits. A blank line is told apart by its place, so it is never a repeat.
-    blank_at = F.when(~F.col("line").rlike(NOT_SPACE), F.col("place"))
+    # A blank line is never a repeat: it has no length to cut, and its place tells it apart.
+    length = F.when(F.col("line").rlike(NOT_SPACE), F.length("line")).alias("length")
+    blank_at = F.when(F.isnull("length"), F.col("place"))
+    uses = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    uses = uses.select(F.struct("key", "number").alias("place"), "line", length)
+    # Two hashes make 128 bits.
     identity = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line", blank_at) for seed in (1, 2)}
     buckets = {"segments": [], "substrings": []}
     for probe in Probe.all(max_edits):
