@@ -32,6 +32,11 @@ MIT_NOTICE = """# The above copyright notice and this permission notice shall be
 # all copies or substantial portions of the Software.
 """
 AS_IS = '# THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+ZLIB = """This software is provided 'as-is'. In no event will the authors be held liable.
+Permission is granted to anyone to use this software for any purpose, including commercial ones."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies."""
 GNU = """This library is free software; you can redistribute it and/or modify it under the terms of
 the GNU Lesser General Public License as published by the Free Software Foundation; either
 version 2.1 of the License, or (at your option) any later version."""
@@ -59,6 +64,8 @@ CASES = [
     (BSD + ADVERTISING + ENDORSEMENT, ["BSD-4-Clause"], "permissive"),
     (MIT_GRANT + MIT_NOTICE + AS_IS, ["MIT"], "permissive"),
     (MIT_GRANT + AS_IS, ["MIT-0"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    (ISC, ["ISC"], "permissive"),
     (MIT_NOTICE + MIT_GRANT, [], "unknown"),
     ("Licensed under ISC. Licensed under the GPL. Licensed under ISC.", ["ISC", "GPL"], "copyleft"),
     ("This is not licensed under the MIT License.", [], "unknown"),

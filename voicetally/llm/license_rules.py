@@ -10,7 +10,7 @@ from typing import NamedTuple
 # Only a sentence with one of these words is looked at.
 LEGAL_WORDS = (
     r"(?i)licen[cs]|copyright|©|reserved|permission|redistribut|warrant|domain|commons"
-    r"|gpl|\b(?:mit|bsd|isc|mpl|apache|cc0?)\b|advertising"
+    r"|advertising|endorse|gpl|apache|(?-i:MIT|BSD|ISC|MPL|EPL|CC|[Aa][Ss][ -][Ii][Ss]['\"])"
 )
 
 # Wordings that mean the same, in the order in which they are rewritten.
