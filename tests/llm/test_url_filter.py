@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from tests.helpers import rows_of
+from tests.helpers import column, rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, write_corpus
 from voicetally.llm import queries
 from voicetally.llm.url_filter import MINED_RULES, judge_urls, mine_block_rules
@@ -40,7 +40,8 @@ def test_the_longest_listed_rule_decides_and_else_a_mined_one(spark):
 def test_mined_rules_and_their_matches_are_those_of_brute_force(spark):
     chance, examples = random.Random(0), []
     for _ in range(900):
-        host, paths = chance.choice("abcde"), chance.sample("pqrstu", 2)
+        host = chance.choice("abcde")
+        paths = chance.sample("ijklmnopqrstu", chance.choice([2, 11]))
         risk = 0.9 if host == "a" or (host == "b" and "p" in paths) else 0.1
         tokens = sorted([f"host:{host}", "host:net", *(f"path:{path}" for path in paths)])
         examples.append((f"http://{host}.net/{'/7/'.join(paths)}", chance.random() < risk, tokens))
@@ -48,7 +49,12 @@ def test_mined_rules_and_their_matches_are_those_of_brute_force(spark):
     seen = Counter(items for url, _, _ in examples for items in subsets[url])
     bad = Counter(items for url, blocked, _ in examples if blocked for items in subsets[url])
     confidences = {items: count / seen[items] for items, count in bad.items() if count >= 9}
-    expected = {items: share for items, share in confidences.items() if share >= 0.7}
+    confident = {items: share for items, share in confidences.items() if share >= 0.7}
+    expected = {
+        items: share
+        for items, share in confident.items()
+        if len(items) == 1 or not any((item,) in confident for item in items)
+    }
 
     rows = [*(example[:2] for example in examples), ("http://a.net/", None)]
     labelled = spark.createDataFrame(rows, "url string, blocked boolean")
@@ -62,11 +68,12 @@ def test_mined_rules_and_their_matches_are_those_of_brute_force(spark):
         assert row["verdict"] == ("block" if fitting else "allow")
 
 
-def test_a_frequent_url_with_many_tokens_gives_few_rules(spark):
-    long_url = "http://spam.net/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rows = [(long_url, True)] * 12_000 + [("http://good.net/", False), (None, True)] * 6_000
+def test_frequent_urls_with_many_tokens_give_few_rules(spark):
+    words = ["".join(letters) for letters in combinations("abcdefghijklmnopqrst", 3)]
+    spam, mixed = (f"http://a.net/{'/'.join(half)}" for half in (words[::2], words[1::2]))
+    rows = [(spam, True), (mixed, True), (mixed, False), (mixed, False), (None, True)] * 20
     mined = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
-    assert mined.count() == 8 + 28 + 56
+    assert column(mined, "items") == [[f"path:{word}"] for word in words[::2]]
 
 
 def test_pages_learn_from_the_labels_of_the_documents_that_they_show(spark, tmp_path):

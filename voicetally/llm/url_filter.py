@@ -17,6 +17,8 @@ from voicetally.scratch import interim_tables, materialize
 
 ALLOW, BLOCK = "allow", "block"
 MINED_RULES = "items array<string>, anchor string, support double, confidence double"
+# FP-growth lists every subset of a frequent basket, so a basket takes only a few runs this long.
+RUN_TOKENS = 3
 
 
 class ListedRule(NamedTuple):
@@ -56,7 +58,6 @@ def mine_block_rules(
     min_count: int = 5,
     min_confidence: float = 0.7,
     max_items: int = 3,
-    tokens_per_url: int = 8,
     url: str = "url",
     blocked: str = "blocked",
 ) -> DataFrame:
@@ -66,8 +67,8 @@ def mine_block_rules(
     `min_support` of all rows. A rule stays if at least `min_confidence` of the rows that it fits
     are bad. Its `anchor` is its rarest token.
 
-    A frequent URL with n tokens has 2 ** n combinations. So a bad URL proposes combinations of
-    its `tokens_per_url` most telling tokens, and these are then counted on whole URLs.
+    Redundant rules are not formed: a token that is a rule by itself is combined with no other, and
+    of tokens that occur in exactly the same rows, only the first is.
 
     Rows with a null label are passed over, a null URL has no tokens, and repeated rows all count.
     Too few bad rows give no rules.
@@ -82,22 +83,27 @@ def mine_block_rules(
         needed = max(min_count, math.ceil(min_support * total), 1)
         if bad < needed:
             return spark.createDataFrame([], MINED_RULES)
-
-        uses = examples.withColumn("token", F.explode("tokens"))
-        frequent = store(uses.groupBy("token").agg(*counts).where(F.col("bad") >= needed))
-        baskets = store(_baskets(examples, frequent, tokens_per_url))
+        confidence = F.try_divide("bad", "rows").alias("confidence")
+        is_supported, is_confident = F.col("bad") >= needed, confidence >= min_confidence
+
+        example = F.xxhash64("tokens").alias("example")
+        uses = examples.select("*", example).withColumn("token", F.explode("tokens")).drop("tokens")
+        frequent = uses.groupBy("token").agg(*counts, F.bit_xor("example").alias("occurs_in"))
+        frequent = store(frequent.where(is_supported))
+        combinable = frequent.where(~is_confident).groupBy("occurs_in").agg(F.min("token"))
+        chosen = join_lookup(uses, combinable.toDF("occurs_in", "token"), ["token"], "semi")
+        baskets = store(_baskets(chosen, max_items, needed))
         model = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed)).fit(baskets)
-        proposed = model.freqItemsets.where(F.size("items") <= max_items)
+        combinations = model.freqItemsets.where(F.size("items").between(2, max_items)).drop("freq")
+        proposed = combinations.union(frequent.where(is_confident).select(F.array("token")))
         members = proposed.selectExpr("sort_array(items) AS items", "explode(items) AS token")
         rarest = F.min(F.struct("rows", "token"))["token"].alias("anchor")
         anchored = store(join_lookup(members, frequent, ["token"]).groupBy("items").agg(rarest))
 
-        rules = _matches(examples, anchored).groupBy("items", "anchor")
-        rules = rules.agg(
-            (F.sum("bad") / total).alias("support"),
-            (F.sum("bad") / F.sum("rows")).alias("confidence"),
-        )
-        return materialize(rules.where(F.col("confidence") >= min_confidence))
+        counted = _matches(examples, anchored).groupBy("items", "anchor").agg(*counts)
+        support = (F.col("bad") / total).alias("support")
+        rules = counted.where(is_supported & is_confident)
+        return materialize(rules.select("items", "anchor", support, confidence))
 
 
 def judge_urls(
@@ -140,19 +146,25 @@ def judge_urls(
     return with_facts(pages, tokens, materialize(best), results)
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each bad row, the `size` frequent tokens with the greatest share of bad rows."""
-    uses = examples.where("bad > 0").select(
-        F.md5(F.array_join("tokens", " ")).alias("example"), F.col("bad").alias("repeats"), "tokens"
-    )
-    uses = uses.select("example", "repeats", F.explode("tokens").alias("token"))
-    telling = F.sort_array(F.collect_list(F.struct(-F.col("bad") / F.col("rows"), "token")))
-    baskets = join_lookup(uses, frequent, ["token"]).groupBy("example", "repeats")
-    baskets = baskets.agg(F.slice(telling["token"], 1, size).alias("items"))
-    # FP-growth takes no weights. A much repeated basket is written out in runs, by many tasks.
-    starts = F.expr("explode(sequence(repeats, 1, -10000)) AS left")
-    runs = baskets.select("items", starts).hint("rebalance")
-    return runs.selectExpr("items", "explode(sequence(1, least(left, 10000)))").select("items")
+def _baskets(uses: DataFrame, max_items: int, enough: int) -> DataFrame:
+    """Baskets of `items`, in which each bad row has every combination of `max_items` of its tokens.
+
+    An ordinary URL is one basket. A long one is cut into runs, and gives a basket for every choice
+    of `max_items` runs. That can only count too much, and the rules are counted again afterwards.
+    """
+    tokens = F.sort_array(F.collect_set("token")).alias("tokens")
+    baskets = uses.where("bad > 0").groupBy("example", "bad").agg(tokens)
+    baskets = baskets.withColumns({"items": F.array(), "run": F.lit(-1)})
+    runs = F.greatest(F.ceil(F.size("tokens") / RUN_TOKENS).cast("int"), F.lit(max_items))
+    for to_choose in range(max_items, 0, -1):
+        later_runs = F.sequence(F.col("run") + 1, runs - to_choose)
+        baskets = baskets.withColumn("run", F.explode(later_runs))
+        run = F.slice("tokens", F.col("run") * RUN_TOKENS + 1, RUN_TOKENS)
+        baskets = baskets.withColumn("items", F.concat("items", run))
+    # FP-growth takes no weights, so a basket is repeated, in blocks that many tasks write out.
+    starts = F.expr(f"explode(sequence(least(bad, {enough}), 1, -10000)) AS left")
+    blocks = baskets.select("items", starts).hint("rebalance")
+    return blocks.selectExpr("items", "explode(sequence(1, least(left, 10000)))").select("items")
 
 
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
