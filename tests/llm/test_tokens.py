@@ -38,8 +38,8 @@ def merges():
 
 
 @pytest.fixture(scope="module")
-def codec(spark) -> BytePairCodec:
-    return BytePairCodec(spark, read_ranks(tokenizer_file(queries.RANKS_FILE)))
+def codec() -> BytePairCodec:
+    return BytePairCodec(read_ranks(tokenizer_file(queries.RANKS_FILE)))
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +118,7 @@ def test_every_word_of_another_vocabulary_merges_into_itself(spark):
     tokens = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     listed = spark.createDataFrame(list(enumerate(tokens)), "rank int, token binary")
     words = listed.selectExpr("rank", "string(token) AS text").where("is_valid_utf8(text)")
-    encoded = BytePairCodec(spark, tokens, pattern="(?s).+").encode(words)
+    encoded = BytePairCodec(tokens, pattern="(?s).+").encode(words)
     assert encoded.where("token_ids = array(rank)").count() == words.count() > 45_000
 
 

@@ -6,14 +6,16 @@ merges all uses of a pair from left to right.
 """
 
 import base64
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.llm.columns import let, literal, with_derived
@@ -28,8 +30,6 @@ DICTIONARY_WORD_BYTES = 32
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
-# Spark searches a map from the front, so a large map is kept as a hashed list of maps this small.
-_BUCKET_ENTRIES = 4
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -42,11 +42,11 @@ def read_ranks(path: str) -> list[bytes]:
 class BytePairCodec:
     """Encodes and decodes with `tokens`, a vocabulary from BPE training in the order of rank."""
 
-    def __init__(self, spark: SparkSession, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         self.tokens, self.pattern = tokens, pattern
         symbols = {token: chr(_FIRST_SYMBOL + rank) for rank, token in enumerate(tokens)}
         self._byte_symbols = "".join(symbols[bytes([byte])] for byte in range(256))
-        self._rank_map = _hashed(spark, _merges(symbols))
+        self._rank_map = _rank_map(symbols)
 
     def encode(
         self, docs: DataFrame, text: str = "text", dictionary_words: int = DICTIONARY_WORDS
@@ -68,12 +68,14 @@ class BytePairCodec:
             dictionary = pq.read_table(folder, filesystem=system, use_threads=False)
             return (_stretches(word_lists, dictionary) for word_lists in batches)
 
-        def completed(stretch: Column) -> Column:
-            return F.concat_ws("", stretch["symbols"], self._fold(stretch["rare"]))
+        def completed(rank_map: Column, stretches: Column) -> Column:
+            return F.transform(
+                stretches, lambda s: F.concat_ws("", s["symbols"], self._fold(rank_map, s["rare"]))
+            )
 
         # It is deterministic; saying otherwise keeps each use of the ids from folding anew.
         stretches = look_up.asNondeterministic()(words)
-        symbols = F.array_join(F.transform(stretches, completed), "")
+        symbols = F.array_join(self._with_rank_map(completed, stretches), "")
         return with_derived(docs, symbols, lambda encoded: {"token_ids": _ranks(encoded)})
 
     def decode(self, ids: Column) -> Column:
@@ -89,7 +91,12 @@ class BytePairCodec:
 
         return concatenate(ids)
 
-    def _fold(self, word: Column) -> Column:
+    def _with_rank_map(self, use: Callable[[Column, Column], Column], value: Column) -> Column:
+        """`use(rank_map, value)`. Deep in an expression, the literal would bloat plan texts."""
+        rank_map = literal([self._rank_map], "array<array<binary>>")
+        return F.element_at(F.zip_with(rank_map, F.array(value), use), 1)
+
+    def _fold(self, rank_map: Column, word: Column) -> Column:
         """A word's symbols: its bytes, merged by the lowest-ranked pair until none is left."""
         as_latin = F.decode(word.cast("binary"), "ISO-8859-1")
         symbols = F.translate(as_latin, bytes(range(256)).decode("latin-1"), self._byte_symbols)
@@ -97,32 +104,28 @@ class BytePairCodec:
         def state(symbols: Column, done: bool) -> Column:
             return F.struct(symbols.alias("symbols"), F.lit(done).alias("done"))
 
-        def merge(symbols: Column, best: Column) -> Column:
-            merged = F.replace(symbols, F.substring(best, 2, 2), F.substring(best, 1, 1))
-            return F.when(best.isNull(), state(symbols, True)).otherwise(state(merged, False))
+        def merge_of(pair: Column) -> Column:
+            """What follows the pair in its bucket, from "=" on; or else the whole bucket."""
+            bucket = F.get(rank_map, (F.crc32(pair) % len(self._rank_map)).cast("int"))
+            return F.call_function("substring_index", bucket.cast("string"), pair, F.lit(-1))
 
         def step(now: Column, _: Column) -> Column:
-            after = let(self._best_merge(now["symbols"]), lambda best: merge(now["symbols"], best))
+            def merge_best(pairs: Column, merges: Column) -> Column:
+                best = F.array_min(merges)
+                pair = F.element_at(pairs, F.array_position(merges, best).cast("int"))
+                merged = F.replace(now["symbols"], pair, F.substring(best, 2, 1))
+                is_over = ~best.startswith("=")
+                return F.when(is_over, state(now["symbols"], True)).otherwise(state(merged, False))
+
+            after = let(
+                _neighbours(now["symbols"]),
+                lambda pairs: let(F.transform(pairs, merge_of), partial(merge_best, pairs)),
+            )
             return F.when(now["done"], now).otherwise(after)
 
         steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
         return F.aggregate(steps, state(symbols, False), step, lambda last: last["symbols"])
 
-    def _best_merge(self, symbols: Column) -> Column:
-        """The lowest-ranked merge of two neighbours, as its result and then the two; or null."""
-        rank_map = literal(self._rank_map, "array<map<string, string>>")
-
-        def merges_in(raw: Column) -> Column:
-            last = F.greatest(F.octet_length(raw) - _SYMBOL_BYTES, F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
-            pairs = F.transform(starts, lambda start: F.substring(raw, start, 2 * _SYMBOL_BYTES))
-            return F.transform(
-                pairs.cast("array<string>"),
-                lambda pair: rank_map[_bucket(pair, len(self._rank_map))][pair],
-            )
-
-        return F.array_min(let(symbols.cast("binary"), merges_in))
-
     def _write_dictionary(self, uses: DataFrame, most: int) -> str:
         """Store (word, symbols) for at most `most` of the commonest words, and say where."""
         spark = uses.sparkSession
@@ -138,7 +141,8 @@ class BytePairCodec:
                     levels.append(level)
             common = words.where(F.col("level").isin(levels))
             spread = common.repartition(spark.sparkContext.defaultParallelism)
-            spread.select("word", self._fold(F.col("word")).alias("symbols")).write.parquet(folder)
+            symbols = self._with_rank_map(self._fold, F.col("word"))
+            spread.select("word", symbols.alias("symbols")).write.parquet(folder)
         return Files(spark, folder).qualified(folder)
 
 
@@ -153,6 +157,17 @@ def packed(ids: Column) -> Column:
     return pack(ids)
 
 
+def _neighbours(symbols: Column) -> Column:
+    """Each two neighbouring symbols; a lone symbol stands for itself."""
+
+    def pairs_in(raw: Column) -> Column:
+        last = F.greatest(F.octet_length(raw) - _SYMBOL_BYTES, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+        return F.transform(starts, lambda start: F.substring(raw, start, 2 * _SYMBOL_BYTES))
+
+    return let(symbols.cast("binary"), pairs_in).cast("array<string>")
+
+
 def _ranks(symbols: Column) -> Column:
     """A string of symbols as the list of their ids."""
 
@@ -186,25 +201,19 @@ def _stretches(word_lists: pa.Array, dictionary: pa.Table) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), stretches)
 
 
-def _merges(symbols: dict[bytes, str]) -> dict[str, str]:
-    """For each pair of symbols that makes a later token: that token's symbol, then the pair."""
-    merges = {}
+def _rank_map(symbols: dict[bytes, str]) -> list[str]:
+    """Hashed buckets, in base 64, with "pair=merged;" for each pair that makes a later token.
+
+    Spark would search a map of its own from the front. A bucket starts with "~", so a pair that is
+    not found in it sorts after all that are.
+    """
+    entries = []
     for token, merged in symbols.items():
         for cut in range(1, len(token)):
             pair = symbols.get(token[:cut], merged) + symbols.get(token[cut:], merged)
             if max(pair) < merged:
-                merges[pair] = merged + pair
-    return merges
-
-
-def _bucket(key: Column | str, buckets: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
-def _hashed(spark: SparkSession, entries: dict[str, str]) -> list[dict[str, str]]:
-    """`entries`, each in its `_bucket`."""
-    buckets = [{} for _ in range(len(entries) // _BUCKET_ENTRIES + 1)]
-    keys = spark.range(1).select(F.explode(literal([*entries], "array<string>")).alias("key"))
-    for key, bucket in keys.select("key", _bucket("key", len(buckets))).collect():
-        buckets[bucket][key] = entries[key]
-    return buckets
+                entries.append(f"{pair}={merged};".encode())
+    buckets = [b"~"] * (len(entries) + 1)
+    for entry in entries:
+        buckets[zlib.crc32(entry[: 2 * _SYMBOL_BYTES]) % len(buckets)] += entry
+    return [base64.b64encode(bucket).decode() for bucket in buckets]

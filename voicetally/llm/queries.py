@@ -87,7 +87,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_document_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of each document's token ids, and of the bytes that they decode to."""
-    codec = BytePairCodec(spark, read_ranks(tokenizer_file(RANKS_FILE)))
+    codec = BytePairCodec(read_ranks(tokenizer_file(RANKS_FILE)))
     encoded = codec.encode(spread(read_table(spark, folder, "documents")))
     as_stored, decoded = packed(F.col("token_ids")), codec.decode(F.col("token_ids"))
     return encoded.select(
