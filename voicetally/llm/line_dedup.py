@@ -8,7 +8,7 @@ nearly the same place. Everything here is a built-in Spark function.
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voicetally.functions.text import NOT_SPACE
@@ -23,6 +23,8 @@ TILE_LINES = 256
 LINE_CHARACTERS = 2_000
 # A bucket whose indexed lines fill more than this many tiles is cut again.
 CROWDED_TILES = 8
+# Where there are crowds, a line is first compared with this many to each side in sorted order.
+SORTED_NEIGHBOURS = 16
 
 
 class Probe(NamedTuple):
@@ -92,8 +94,12 @@ def dedup_lines(
         lines = store(_distinct_lines(texts, max_edits, max(min_length, max_edits + 1)))
         entries = _bucket_entries(lines, store)
         wording = store(_with_wording(lines.join(entries, "node", "semi"), texts))
-        entries = _without_crowds(entries, wording, max_edits, store)
-        repeats = _near_repeats(entries.join(wording, "node"), max_edits)
+        uncrowded = _without_crowds(entries, wording, max_edits, store)
+        known = wording.select("node").limit(0)
+        if uncrowded is not entries:
+            known = store(_repeats_of_neighbours(wording, max_edits))
+        wording = wording.join(known.withColumn("is_known", F.lit(True)), "node", "left")
+        repeats = known.union(_near_repeats(uncrowded.join(wording, "node"), max_edits))
         kept = materialize(
             lines.join(repeats, "node", "anti")
             .groupBy("place.key")
@@ -170,6 +176,7 @@ def _without_crowds(
 
     Lines made from one template share a segment without being near. Two near lines stay near
     when what they share is cut out, so the same join is applied to the rest, as long as that pays.
+    Without any crowd, the result is `entries` itself.
     """
     # The rows that a bucket sends to its tiles.
     work = (F.count("*") * F.ceil(F.count_if("indexed") / TILE_LINES)).alias("work")
@@ -225,11 +232,34 @@ def _cut_again(members: DataFrame, max_edits: int) -> DataFrame:
     return cores.select(F.col("bucket").alias("parent"), "node", F.inline(entries))
 
 
+def _has_earlier_copy(line: str, others: str, max_edits: int) -> str:
+    """SQL for whether one of the `others` is an earlier near copy. It stops at the first."""
+    return f"""exists({others}, earlier ->
+        bit_count(earlier.parities ^ {line}.parities) <= {4 * max_edits}
+        AND earlier.place < {line}.place
+        AND {edit_distance("earlier.line", f"{line}.line", max_edits)} <= {max_edits}
+    )"""
+
+
+def _repeats_of_neighbours(wording: DataFrame, max_edits: int) -> DataFrame:
+    """The `node` of each line with an earlier near copy close by in sorted order.
+
+    In a dense crowd, such as lines that differ by a counter, that is nearly every line. Those
+    need not search their many buckets, though they stay in them for others to find.
+    """
+    item = F.struct("place", "parities", "line")
+    ordered = wording.repartitionByRange("line").withColumn("slice", F.spark_partition_id())
+    around = Window.partitionBy("slice").orderBy("line")
+    close_by = F.collect_list(item).over(around.rowsBetween(-SORTED_NEIGHBOURS, SORTED_NEIGHBOURS))
+    compared = ordered.select("node", item.alias("later"), close_by.alias("others"))
+    return compared.where(_has_earlier_copy("later", "others", max_edits)).select("node")
+
+
 def _near_repeats(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The `node` of each line with an earlier near copy. The search stops at the first one."""
+    """The `node` of each line with an earlier near copy, unless that `is_known` already."""
     entries = entries.withColumns({"probing": F.lit(True), "shifted": ~F.col("indexed")})
     plan = plan_tiles(entries, F.ceil(F.length("line") / LINE_CHARACTERS), TILE_LINES)
-    item = F.struct("node", "place", "shifted", "parities", "line")
+    item = F.struct("node", "place", "shifted", "is_known", "parities", "line")
     tiles = pack_tiles(deal_tiles(entries, plan), item)
     # Lines that share a segment probe for each other. A shifted probe goes one way only, so the
     # later of its two lines may be the indexed one.
@@ -237,9 +267,6 @@ def _near_repeats(entries: DataFrame, max_edits: int) -> DataFrame:
         struct(probing AS lines, indexed AS others),
         struct(indexed AS lines, filter(probing, probe -> probe.shifted) AS others)
     ))"""
-    repeats = f"""filter(lines, later -> exists(others, earlier ->
-        bit_count(earlier.parities ^ later.parities) <= {4 * max_edits}
-        AND earlier.place < later.place
-        AND {edit_distance("earlier.line", "later.line", max_edits)} <= {max_edits}
-    ))"""
+    is_repeat = _has_earlier_copy("later", "others", max_edits)
+    repeats = f"filter(lines, later -> later.is_known IS NULL AND {is_repeat})"
     return tiles.selectExpr(both_ways).select(F.explode(F.expr(repeats)["node"]).alias("node"))
