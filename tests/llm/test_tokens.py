@@ -90,6 +90,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_digests_of_the_sample_corpus(spark, corpus, documents, encoding):
     digests = queries.encoded_document_digests(spark, corpus)
     assert plan_of(digests).count(") ArrowEvalPython") == 2
+    # The rank map stands in the fold itself, and is not copied into each row.
+    assert "zip_with(array(Subquery" in plan_of(digests)
     found = {row["doc_id"]: row for row in rows_of(digests)}
     assert len(found) == len(documents)
     for doc in documents:

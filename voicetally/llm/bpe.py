@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voicetally.llm.columns import let, literal, with_derived
+from voicetally.llm.columns import let, with_derived
 from voicetally.llm.words import SPLIT_PATTERN, split_for_bpe, text_or_empty
 from voicetally.scratch import interim_tables, new_folder
 from voicetally.sources.files import Files, open_with_arrow
@@ -30,6 +30,7 @@ DICTIONARY_WORD_BYTES = 32
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
+_BUCKETS = 2**17
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -75,8 +76,8 @@ class BytePairCodec:
 
         # It is deterministic; saying otherwise keeps each use of the ids from folding anew.
         stretches = look_up.asNondeterministic()(words)
-        symbols = F.array_join(self._with_rank_map(completed, stretches), "")
-        return with_derived(docs, symbols, lambda encoded: {"token_ids": _ranks(encoded)})
+        encoded = self._with_rank_map(docs, "token_ids", completed, stretches)
+        return encoded.withColumn("token_ids", _ranks(F.array_join("token_ids", "")))
 
     def decode(self, ids: Column) -> Column:
         """The tokens' bytes, concatenated; null for null. Null and unknown ids add nothing."""
@@ -91,10 +92,19 @@ class BytePairCodec:
 
         return concatenate(ids)
 
-    def _with_rank_map(self, use: Callable[[Column, Column], Column], value: Column) -> Column:
-        """`use(rank_map, value)`. Deep in an expression, the literal would bloat plan texts."""
-        rank_map = literal([self._rank_map], "array<array<binary>>")
-        return F.element_at(F.zip_with(rank_map, F.array(value), use), 1)
+    def _with_rank_map(
+        self, rows: DataFrame, name: str, use: Callable[[Column, Column], Column], value: Column
+    ) -> DataFrame:
+        """Add `use(rank_map, value)` as the column `name`.
+
+        The literal comes as a table of one value, which the optimiser puts in its place. Written
+        out in the expression, it would add megabytes to every plan text that Spark keeps.
+        """
+
+        def apply(rank_map: Column) -> dict[str, Column]:
+            return {name: F.element_at(F.zip_with(F.array(rank_map), F.array(value), use), 1)}
+
+        return with_derived(rows, rows.sparkSession.createDataFrame(self._rank_map).scalar(), apply)
 
     def _fold(self, rank_map: Column, word: Column) -> Column:
         """A word's symbols: its bytes, merged by the lowest-ranked pair until none is left."""
@@ -106,8 +116,8 @@ class BytePairCodec:
 
         def merge_of(pair: Column) -> Column:
             """What follows the pair in its bucket, from "=" on; or else the whole bucket."""
-            bucket = F.get(rank_map, (F.crc32(pair) % len(self._rank_map)).cast("int"))
-            return F.call_function("substring_index", bucket.cast("string"), pair, F.lit(-1))
+            bucket = F.get(rank_map, (F.crc32(pair) % _BUCKETS).cast("int"))
+            return F.call_function("substring_index", bucket, pair, F.lit(-1))
 
         def step(now: Column, _: Column) -> Column:
             def merge_best(pairs: Column, merges: Column) -> Column:
@@ -141,8 +151,8 @@ class BytePairCodec:
                     levels.append(level)
             common = words.where(F.col("level").isin(levels))
             spread = common.repartition(spark.sparkContext.defaultParallelism)
-            symbols = self._with_rank_map(self._fold, F.col("word"))
-            spread.select("word", symbols.alias("symbols")).write.parquet(folder)
+            folded = self._with_rank_map(spread, "symbols", self._fold, F.col("word"))
+            folded.select("word", "symbols").write.parquet(folder)
         return Files(spark, folder).qualified(folder)
 
 
@@ -201,19 +211,16 @@ def _stretches(word_lists: pa.Array, dictionary: pa.Table) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), stretches)
 
 
-def _rank_map(symbols: dict[bytes, str]) -> list[str]:
-    """Hashed buckets, in base 64, with "pair=merged;" for each pair that makes a later token.
+def _rank_map(symbols: dict[bytes, str]) -> pa.Table:
+    """One list of hashed buckets, with "pair=merged;" for each pair that makes a later token.
 
     Spark would search a map of its own from the front. A bucket starts with "~", so a pair that is
     not found in it sorts after all that are.
     """
-    entries = []
+    buckets = [b"~"] * _BUCKETS
     for token, merged in symbols.items():
         for cut in range(1, len(token)):
             pair = symbols.get(token[:cut], merged) + symbols.get(token[cut:], merged)
             if max(pair) < merged:
-                entries.append(f"{pair}={merged};".encode())
-    buckets = [b"~"] * (len(entries) + 1)
-    for entry in entries:
-        buckets[zlib.crc32(entry[: 2 * _SYMBOL_BYTES]) % len(buckets)] += entry
-    return [base64.b64encode(bucket).decode() for bucket in buckets]
+                buckets[zlib.crc32(pair.encode()) % _BUCKETS] += f"{pair}={merged};".encode()
+    return pa.table({"rank_map": pa.array([buckets], pa.list_(pa.string()))})
