@@ -6,7 +6,7 @@ from itertools import combinations
 
 from tests.helpers import column, rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, write_corpus
-from voicetally.llm import queries
+from voicetally.llm import queries, url_filter
 from voicetally.llm.url_filter import MINED_RULES, judge_urls, mine_block_rules
 
 LISTED_CASES = [
@@ -37,7 +37,8 @@ def test_the_longest_listed_rule_decides_and_else_a_mined_one(spark):
     assert Counter(found) == Counter(LISTED_CASES * 2) and bystanders_are_untouched(rows)
 
 
-def test_mined_rules_and_their_matches_are_those_of_brute_force(spark):
+def test_mined_rules_and_their_matches_are_those_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", 0)
     chance, examples = random.Random(0), []
     for _ in range(900):
         host = chance.choice("abcde")

@@ -19,6 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 MINED_RULES = "items array<string>, anchor string, support double, confidence double"
 # FP-growth lists every subset of a frequent basket, so a basket takes only a few runs this long.
 RUN_TOKENS = 3
+# Rules that take up to this many bytes are sent to every task. More are joined instead.
+BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 class ListedRule(NamedTuple):
@@ -173,6 +175,8 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     The inverted index lists a rule under its anchor alone, so a row meets it at most once, and
     the tokens that nearly all URLs have lead to few rules.
     """
+    size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    index = F.broadcast(rules) if size <= BROADCAST_BYTES else rules.hint("merge")
     probes = token_sets.withColumn("anchor", F.explode("tokens"))
     complete = F.forall("items", lambda item: F.array_contains("tokens", item))
-    return probes.join(rules, "anchor").where(complete)
+    return probes.join(index, "anchor").where(complete)
