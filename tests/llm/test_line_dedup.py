@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import column, plan_of, rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, with_ids
-from voicetally.llm import line_dedup, queries
+from voicetally.llm import line_dedup, long_lines, queries
 from voicetally.llm.edit_distance import edit_distance, pair_parities
 from voicetally.llm.line_dedup import dedup_lines
 
@@ -24,9 +24,18 @@ def edited(line: str, edits: int, chance: random.Random) -> str:
 def is_within(a: str, b: str, edits: int) -> bool:
     if a == b or edits == 0 or abs(len(a) - len(b)) > edits:
         return a == b
-    same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    steps = ((1, 1), (1, 0), (0, 1))
-    return any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in steps)
+    # How far into `a` each diagonal of the distance table gets with the edits spent so far.
+    reached = {0: -1}
+    for spent in range(edits + 1):
+        before, reached = reached, {}
+        for shift in range(max(-spent, -len(a)), min(spent, len(b)) + 1):
+            steps = ((shift, 1), (shift + 1, 1), (shift - 1, 0))
+            end = min(len(a), len(b) - shift)
+            n = min(end, max(before[origin] + step for origin, step in steps if origin in before))
+            while n < end and a[n] == b[n + shift]:
+                n += 1
+            reached[shift] = n
+    return reached[len(b) - len(a)] == len(a)
 
 
 def by_brute_force(texts: list[str], max_edits: int = 2, min_length: int = 20) -> list[str]:
@@ -35,7 +44,8 @@ def by_brute_force(texts: list[str], max_edits: int = 2, min_length: int = 20) -
         kept = []
         for line in text.split("\n"):
             is_new, is_long = line not in seen, len(line) >= min_length
-            is_near = is_new and is_long and any(is_within(line, x, max_edits) for x in long_ones)
+            edits = max(max_edits, len(line) // 20)
+            is_near = is_new and is_long and any(is_within(line, x, edits) for x in long_ones)
             if not line.strip() or (is_new and not is_near):
                 kept.append(line)
             seen.add(line)
@@ -92,6 +102,31 @@ def test_lines_from_templates_are_spread_over_small_buckets_and_lose_no_link(spa
     assert largest[0] <= 32
 
 
+def test_a_long_line_with_one_swapped_word_is_a_repeat(spark):
+    lines = [f"{LINE}, {word} and {LINE}" for word in ("goats", "sheep", "a herd of cattle")]
+    docs = with_ids(spark, lines)
+    assert texts_of(dedup_lines(docs)) == [lines[0], "", lines[2]]
+    assert texts_of(dedup_lines(docs, edit_percent=0)) == lines
+
+
+def test_long_lines_around_their_threshold_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "PASS_CHARACTERS", 60_000)
+    monkeypatch.setattr(long_lines, "CROWD_LINES", 5)
+    chance, lines = random.Random(5), []
+    for length in [*range(54, 140), 179, 180, 379, 380, 400, 700, 1_500]:
+        base, edits = "".join(chance.choices("abcdé🙂 ", k=length)), length // 20
+        lines += [base, base[edits:], edited(base, edits + 2, chance)]
+        # One edit in each segment but one, or in all of them.
+        for new, cut in (("", 1), ("x", 0), ("y", 1)):
+            line, spared = base, chance.randint(0, edits + 1)
+            for segment in sorted({*range(edits + 1)} - {spared}, reverse=True):
+                place = segment * length // (edits + 1) + chance.randrange(15)
+                line = line[:place] + new + line[place + cut :]
+            lines.append(line)
+    chance.shuffle(lines)
+    assert texts_of(dedup_lines(with_ids(spark, lines))) == by_brute_force(lines)
+
+
 def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     cleaned = queries.documents_without_repeated_lines(spark, folder)

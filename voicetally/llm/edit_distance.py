@@ -5,6 +5,8 @@ The functions take and return SQL, in which bit arithmetic reads better than in
 
 # The band of 2 * limit + 1 diagonals must fit a signed 64-bit number, with room for a carry.
 GREATEST_LIMIT = 30
+# Spark's distance walks a string from its start for every row, which is slow beyond this length.
+HUGE_LENGTH = 5_000
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -24,6 +26,22 @@ def edit_distance(a: str, b: str, limit: int) -> str:
     )"""
 
 
+def is_within(a: str, b: str, limit: str) -> str:
+    """Whether two strings are at most `limit` edits apart, which may be any number for each row.
+
+    Such a band need not fit 64 bits, so Spark's own banded distance does the work. Huge strings
+    try the widest bit-parallel band first.
+    """
+    narrow = edit_distance("core.a", "core.b", GREATEST_LIMIT)
+    near = f"""(length(core.a) > {HUGE_LENGTH} AND {narrow} <= least({limit}, {GREATEST_LIMIT}))
+        OR levenshtein(core.a, core.b, int({limit})) >= 0"""
+    return f"""if(
+        abs(length({a}) - length({b})) > {limit},
+        false,
+        {_let("core", _without_common_ends(a, b), near)}
+    )"""
+
+
 def pair_parities(text: str) -> str:
     """64 bits that tell which hashed character pairs a text holds an odd number of times.
 

@@ -2,9 +2,11 @@
 
 Near repeats are found by the partition join of Li, Deng, Wang and Feng (2011). A line is cut
 into one more segment than edits are allowed, so a near copy holds one of them unchanged, at
-nearly the same place. Everything here is a built-in Spark function.
+nearly the same place. Lines long enough to be allowed more edits are left to `long_lines`.
+Everything here is a built-in Spark function.
 """
 
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from voicetally.functions.text import NOT_SPACE
 from voicetally.llm.columns import let, with_facts
 from voicetally.llm.edit_distance import common_start, edit_distance, pair_parities
+from voicetally.llm.long_lines import long_repeats
 from voicetally.llm.tiles import deal_tiles, pack_tiles, plan_tiles
 from voicetally.operators.joins import join_lookup
 from voicetally.scratch import Store, interim_tables, materialize
@@ -76,22 +79,29 @@ def dedup_lines(
     min_length: int = 20,
     doc_id: str = "doc_id",
     text: str = "text",
+    edit_percent: int = 5,
 ) -> DataFrame:
     """Rewrite `text` without its repeated lines, and add `n_lines` and `n_lines_removed`.
 
     Lines end at line feeds, and are ordered by `doc_id` and then by place. A line goes if any
     earlier one, in its own document too, is within `max_edits` insertions, deletions and
-    substitutions. Among short lines a few edits make a different line, so those of fewer than
-    `min_length` characters match only when equal. Blank lines always stay.
+    substitutions, or within `edit_percent` of the line's own length if that is more. Among short
+    lines a few edits make a different line, so those of fewer than `min_length` characters match
+    only when equal. Blank lines always stay.
 
     A null text stays null, and like an empty one has no lines. A null id comes first. Different
     texts with one id are ordered by their hash. Rows with the same id and text are one document,
     and each gets its result.
     """
+    if not 0 <= edit_percent < 100:
+        raise ValueError("edit_percent must be between 0 and 99")
+    shortest = max(min_length, max_edits + 1)
+    # The length from which the share allows more than `max_edits`. No string reaches 2**31.
+    long_from = math.ceil(100 * (max_edits + 1) / edit_percent) if edit_percent else 2**31
     document = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
     texts = docs.select(document.alias("key"), F.col(text).alias("text")).where("text != ''")
     with interim_tables(docs.sparkSession) as store:
-        lines = store(_distinct_lines(texts, max_edits, max(min_length, max_edits + 1)))
+        lines = store(_distinct_lines(texts, max_edits, shortest, long_from))
         entries = _bucket_entries(lines, store)
         wording = store(_with_wording(lines.join(entries, "node", "semi"), texts))
         uncrowded = _without_crowds(entries, wording, max_edits, store)
@@ -100,6 +110,9 @@ def dedup_lines(
             known = store(_repeats_of_neighbours(wording, max_edits))
         wording = wording.join(known.withColumn("is_known", F.lit(True)), "node", "left")
         repeats = known.union(_near_repeats(uncrowded.join(wording, "node"), max_edits))
+        edits = F.expr(f"bigint(length) * {edit_percent} DIV 100").alias("edits")
+        longer = lines.where("line IS NOT NULL").select("node", "place", "line", "length", edits)
+        repeats = repeats.union(long_repeats(longer, long_from, edit_percent, store))
         kept = materialize(
             lines.join(repeats, "node", "anti")
             .groupBy("place.key")
@@ -120,8 +133,12 @@ def dedup_lines(
     return with_facts(docs, document, kept, rewritten)
 
 
-def _distinct_lines(texts: DataFrame, max_edits: int, shortest: int) -> DataFrame:
-    """One `node` per distinct line, with its first `place` and its buckets but not its text."""
+def _distinct_lines(texts: DataFrame, max_edits: int, shortest: int, long_from: int) -> DataFrame:
+    """One `node` per distinct line, with its first `place` and its `length`.
+
+    A line that can be near a short one has its buckets, and one that can be near a long one its
+    text as `line`.
+    """
     # A blank line is never a repeat: it has no length to cut, and its place tells it apart.
     length = F.when(F.col("line").rlike(NOT_SPACE), F.length("line")).alias("length")
     blank_at = F.when(F.isnull("length"), F.col("place"))
@@ -132,9 +149,16 @@ def _distinct_lines(texts: DataFrame, max_edits: int, shortest: int) -> DataFram
     buckets = {"segments": [], "substrings": []}
     for probe in Probe.all(max_edits):
         buckets["segments" if probe.is_own else "substrings"].append(probe.bucket("line", shortest))
-    lists = (F.array(*keys).cast("array<bigint>").alias(name) for name, keys in buckets.items())
+    lists = (
+        F.when(F.col("length") < long_from + max_edits, F.array(*keys))
+        .cast("array<bigint>")
+        .alias(name)
+        for name, keys in buckets.items()
+    )
+    line = F.when(F.col("length") >= max(shortest, long_from - max_edits - 1), F.col("line"))
+    use = F.struct("place", "length", line.alias("line"), *lists)
     return (
-        uses.withColumns(identity | {"use": F.struct("place", *lists)})
+        uses.withColumns(identity | {"use": use})
         .groupBy(*identity)
         .agg(F.min("use").alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "first.*")

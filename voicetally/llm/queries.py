@@ -68,7 +68,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the lines that came before, exactly or within two edits."""
+    """Each document's text without the lines that came before, within 5% or two edits."""
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
