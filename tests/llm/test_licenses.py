@@ -51,6 +51,13 @@ CASES = [
         ["CC-BY-SA-3.0"],
         "copyleft",
     ),
+    ("Available under cc-by-nc-4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("Some text. released under bsd-3-clause", ["BSD-3-Clause"], "permissive"),
+    ("Subject to the terms and conditions of\nthe mpl 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Governed by our house rules or mit.", ["MIT"], "permissive"),
+    ("Released under Zlib. Offered under BSL-1.0.", ["Zlib", "BSL-1.0"], "permissive"),
+    (MIT_GRANT + "The software is provided as is.", ["MIT-0"], "permissive"),
+    ("under " * 100_000, [], "none"),
     ("License: GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
     ("Distributed under the GNU Affero General Public License v3.", ["AGPL-3.0"], "copyleft"),
     ("// SPDX-License-Identifier: GPL-2.0-only OR MIT", ["GPL-2.0", "MIT"], "copyleft"),

@@ -7,10 +7,14 @@ after the `EQUIVALENTS`. Licences go by their SPDX identifiers.
 from itertools import product
 from typing import NamedTuple
 
-# Only a sentence with one of these words is looked at.
+# Only a sentence with one of these words is looked at. A short name in lower case, which may be an
+# everyday word like the German "mit", counts after a word that can begin a grant.
 LEGAL_WORDS = (
     r"(?i)licen[cs]|copyright|©|reserved|permission|redistribut|warrant|domain|commons"
     r"|advertising|endorse|gpl|apache|(?-i:MIT|BSD|ISC|MPL|EPL|CC|[Aa][Ss][ -][Ii][Ss]['\"])"
+    r"|unencumbered|as(?<![a-z]as)[^\p{L}\p{N}]++is(?![a-z])"
+    r"|\A(?s:(?>.*?(?:under|subject|governed))"
+    r".*?[^a-z](?:mit|bsd|isc|mpl|epl|cc|zlib|bsl)(?![a-z]))"
 )
 
 # Wordings that mean the same, in the order in which they are rewritten.
