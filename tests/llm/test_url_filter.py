@@ -46,16 +46,18 @@ def test_mined_rules_and_their_matches_are_those_of_brute_force(spark, monkeypat
         risk = 0.9 if host == "a" or (host == "b" and "p" in paths) else 0.1
         tokens = sorted([f"host:{host}", "host:net", *(f"path:{path}" for path in paths)])
         examples.append((f"http://{host}.net/{'/7/'.join(paths)}", chance.random() < risk, tokens))
-    subsets = {url: [c for n in (1, 2, 3) for c in combinations(t, n)] for url, _, t in examples}
+    sizes = range(1, 14)
+    subsets = {url: [c for n in sizes for c in combinations(t, n)] for url, _, t in examples}
     seen = Counter(items for url, _, _ in examples for items in subsets[url])
     bad = Counter(items for url, blocked, _ in examples if blocked for items in subsets[url])
     confidences = {items: count / seen[items] for items, count in bad.items() if count >= 9}
     confident = {items: share for items, share in confidences.items() if share >= 0.7}
-    expected = {
-        items: share
-        for items, share in confident.items()
-        if len(items) == 1 or not any((item,) in confident for item in items)
-    }
+
+    def is_redundant(items: tuple[str, ...]) -> bool:
+        shorter = [1] if len(items) == 3 else range(1, len(items))
+        return any(part in confident for n in shorter for part in combinations(items, n))
+
+    expected = {items: share for items, share in confident.items() if not is_redundant(items)}
 
     rows = [*(example[:2] for example in examples), ("http://a.net/", None)]
     labelled = spark.createDataFrame(rows, "url string, blocked boolean")
@@ -69,6 +71,16 @@ def test_mined_rules_and_their_matches_are_those_of_brute_force(spark, monkeypat
         assert row["verdict"] == ("block" if fitting else "allow")
 
 
+def test_urls_that_only_five_tokens_together_set_apart_are_blocked(spark):
+    paths = [letters for n in (4, 5) for letters in combinations("vwxyz", n)]
+    rows = [(f"http://a.net/{'/'.join(path)}", len(path) == 5) for path in paths] * 10
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    mined = mine_block_rules(labelled)
+    assert column(mined, "items") == [[f"path:{letter}" for letter in "vwxyz"]]
+    judged = rows_of(judge_urls(labelled, [], mined))
+    assert all((row["verdict"] == "block") == row["blocked"] for row in judged)
+
+
 def test_frequent_urls_with_many_tokens_give_few_rules(spark):
     words = ["".join(letters) for letters in combinations("abcdefghijklmnopqrst", 3)]
     spam, mixed = (f"http://a.net/{'/'.join(half)}" for half in (words[::2], words[1::2]))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ ALLOW, BLOCK = "allow", "block"
 MINED_RULES = "items array<string>, anchor string, support double, confidence double"
 # FP-growth lists every subset of a frequent basket, so a basket takes only a few runs this long.
 RUN_TOKENS = 3
+# FP-growth proposes combinations of up to this many tokens. Longer ones are grown from those.
+SEED_ITEMS = 3
 # Rules that take up to this many bytes are sent to every task. More are joined instead.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -59,7 +62,6 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.7,
-    max_items: int = 3,
     url: str = "url",
     blocked: str = "blocked",
 ) -> DataFrame:
@@ -67,10 +69,11 @@ def mine_block_rules(
 
     FP-growth finds the token combinations in at least `min_count` bad rows that are also the share
     `min_support` of all rows. A rule stays if at least `min_confidence` of the rows that it fits
-    are bad. Its `anchor` is its rarest token.
+    are bad. It may have any number of tokens, and its `anchor` is the rarest.
 
     Redundant rules are not formed: a token that is a rule by itself is combined with no other, and
-    of tokens that occur in exactly the same rows, only the first is.
+    of tokens that occur in exactly the same rows, only the first is. Beyond `SEED_ITEMS` tokens, no
+    rule contains another.
 
     Rows with a null label are passed over, a null URL has no tokens, and repeated rows all count.
     Too few bad rows give no rules.
@@ -94,17 +97,31 @@ def mine_block_rules(
         frequent = store(frequent.where(is_supported))
         combinable = frequent.where(~is_confident).groupBy("occurs_in").agg(F.min("token"))
         chosen = join_lookup(uses, combinable.toDF("occurs_in", "token"), ["token"], "semi")
-        baskets = store(_baskets(chosen, max_items, needed))
+        baskets = store(_baskets(chosen, SEED_ITEMS, needed))
         model = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed)).fit(baskets)
-        combinations = model.freqItemsets.where(F.size("items").between(2, max_items)).drop("freq")
+        combinations = model.freqItemsets.where(F.size("items").between(2, SEED_ITEMS)).drop("freq")
         proposed = combinations.union(frequent.where(is_confident).select(F.array("token")))
-        members = proposed.selectExpr("sort_array(items) AS items", "explode(items) AS token")
-        rarest = F.min(F.struct("rows", "token"))["token"].alias("anchor")
-        anchored = store(join_lookup(members, frequent, ["token"]).groupBy("items").agg(rarest))
 
-        counted = _matches(examples, anchored).groupBy("items", "anchor").agg(*counts)
+        def count_supported(sets: DataFrame) -> DataFrame:
+            members = sets.selectExpr("sort_array(items) AS items", "explode(items) AS token")
+            rarest = F.min(F.struct("rows", "token"))["token"].alias("anchor")
+            anchored = store(join_lookup(members, frequent, ["token"]).groupBy("items").agg(rarest))
+            counted = _matches(examples, anchored).groupBy("items", "anchor").agg(*counts)
+            return store(counted.where(is_supported))
+
+        seeds = count_supported(proposed)
+        rules, unsure = seeds.where(is_confident), seeds.where(~is_confident)
+        growing = unsure.where(F.size("items") == 2)
+        for size in count(3):
+            longer = store(_one_token_longer(growing))
+            if longer.isEmpty():
+                break
+            if size > SEED_ITEMS:
+                level = count_supported(longer)
+                rules, unsure = rules.union(level.where(is_confident)), level.where(~is_confident)
+            # A token that shuts out no good row raises the confidence of no longer set either.
+            growing = unsure.join(longer, "items").where("rows - bad < fewest_good")
         support = (F.col("bad") / total).alias("support")
-        rules = counted.where(is_supported & is_confident)
         return materialize(rules.select("items", "anchor", support, confidence))
 
 
@@ -169,6 +186,20 @@ def _baskets(uses: DataFrame, max_items: int, enough: int) -> DataFrame:
     return blocks.selectExpr("items", "explode(sequence(1, least(left, 10000)))").select("items")
 
 
+def _one_token_longer(sets: DataFrame) -> DataFrame:
+    """The `items` that are one of the `sets` whichever token is left out.
+
+    `fewest_good` is the least number of good rows that one of those sets fits.
+    """
+    ends = sets.selectExpr("slice(items, 2, size(items)) AS rest", "items[0] AS first")
+    paired = ends.join(ends.toDF("rest", "second"), "rest").where("first < second")
+    longer = paired.selectExpr("concat(array(first, second), rest) AS items")
+    parts = longer.selectExpr("*", "explode(transform(items, t -> array_remove(items, t))) AS part")
+    found = join_lookup(parts, sets.selectExpr("items AS part", "rows - bad AS good"), ["part"])
+    tallies = found.groupBy("items").agg(F.count("*"), F.min("good"))
+    return tallies.toDF("items", "parts", "fewest_good").where("parts = size(items)").drop("parts")
+
+
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose `items` are among its `tokens`.
 
