@@ -1,6 +1,7 @@
 """The stages build on each other, and every query copes with odd rows and with none."""
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import pytest
 
@@ -91,4 +92,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path)
     tokens = read_ranks(tokenizer_file(queries.RANKS_FILE))
     for row in results[-1]:
         assert b"".join(tokens[n] for n in row["token_ids"]).decode() == texts[row["doc_id"]]
+        assert row["decoded_sha256"] == sha256(texts[row["doc_id"]].encode()).hexdigest()
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
