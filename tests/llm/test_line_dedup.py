@@ -10,6 +10,7 @@ from tests.llm.samples import bystanders_are_untouched, table, with_bystanders,
 from voicetally.llm import line_dedup, long_lines, queries
 from voicetally.llm.edit_distance import edit_distance, pair_parities
 from voicetally.llm.line_dedup import dedup_lines
+from voicetally.scratch import materialize
 
 LINE = "a line that is long enough to be matched loosely"
 
@@ -127,6 +128,54 @@ def test_long_lines_around_their_threshold_match_brute_force(spark, monkeypatch)
     assert texts_of(dedup_lines(with_ids(spark, lines))) == by_brute_force(lines)
 
 
+def long_line_rows(spark, lines: list[str], percent: int = 5):
+    rows = [(n, n, line, len(line), len(line) * percent // 100) for n, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "node long, place long, line string, length int, edits long")
+
+
+def candidates(spark, lines: list[str], percent: int = 5) -> set[tuple[int, int]]:
+    rows = long_line_rows(spark, lines, percent)
+    turn = long_lines.Pass(long_lines._bands(60, max(map(len, lines)), percent))
+    asking = rows.where("length >= 60")
+    return {*map(tuple, long_lines._candidates(asking, rows, turn, percent).collect())}
+
+
+def test_long_lines_that_only_share_a_short_phrase_are_not_paired(spark):
+    chance = random.Random(6)
+    rests = ["".join(chance.choices("abcdefghijklmnop", k=180)) for _ in range(200)]
+    assert len(candidates(spark, [f"as we all know, {rest}" for rest in rests])) < 200
+
+
+@pytest.mark.parametrize("percent", [2, 5, 12, 40])
+def test_a_near_line_is_paired_wherever_its_edits_fall(spark, percent):
+    chance, lines = random.Random(percent), []
+    for _ in range(300):
+        line = copy = "".join(chance.choices("abcdefghé🙂", k=chance.randint(60, 160)))
+        edits = len(line) * percent // 100
+        for segment in sorted(chance.sample(range(edits + 1), edits), reverse=True):
+            place = int((segment + chance.random()) * len(line) / (edits + 1))
+            new, cut = chance.choice([("", 1), ("x", 0), ("y", 1)])
+            copy = copy[:place] + new + copy[place + cut :]
+        lines += [line, copy, edited(line, edits, chance)]
+    near = {(n, n + step) for n in range(0, len(lines), 3) for step in (1, 2)}
+    assert near <= candidates(spark, lines, percent)
+
+
+def test_lines_of_one_length_take_several_passes_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "PASS_CHARACTERS", 2_500)
+    monkeypatch.setattr(long_lines, "BATCH_CHARACTERS", 50_000)
+    chance, passes, batches = random.Random(7), [], []
+    lines = [*dict.fromkeys(edited(f"{LINE} and then {LINE}", 5, chance) for _ in range(60))]
+    search, compare = long_lines._candidates, long_lines._compared
+    monkeypatch.setattr(long_lines, "_candidates", lambda *a: passes.append(a) or search(*a))
+    monkeypatch.setattr(
+        long_lines, "_compared", lambda *a: batches.append(a[0].count()) or compare(*a)
+    )
+    repeats = long_lines.long_repeats(long_line_rows(spark, lines), 60, 5, materialize)
+    assert column(repeats, "node") == [n for n, x in enumerate(by_brute_force(lines)) if not x]
+    assert len(passes) >= 3 and len(batches) > 1 and max(batches) < 600
+
+
 def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     cleaned = queries.documents_without_repeated_lines(spark, folder)
