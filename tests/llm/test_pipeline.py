@@ -12,6 +12,7 @@ from voicetally.llm import queries
 from voicetally.llm.bpe import read_ranks
 from voicetally.llm.corpus import tokenizer_file
 from voicetally.scratch import materialize
+from voicetally.sources.files import Files
 
 # Each query, and the table for whose every row it gives one.
 QUERIES = {
@@ -94,3 +95,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path)
         assert b"".join(tokens[n] for n in row["token_ids"]).decode() == texts[row["doc_id"]]
         assert row["decoded_sha256"] == sha256(texts[row["doc_id"]].encode()).hexdigest()
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
+
+
+def test_a_stages_result_is_removed_once_the_next_is_stored(spark, odd_corpus, monkeypatch):
+    given, present = [], []
+
+    def passed_on(_, docs, folder):
+        given.append(docs.inputFiles()[0])
+        present.append(sum(map(Files(spark, folder).exists, given[1:])))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", passed_on)] * 5)
+    result = corpus_pipeline.run(spark, odd_corpus)
+    assert present == [0, 1, 1, 1, 1]
+    assert_same_rows(result, spark.read.parquet(f"{odd_corpus}/documents.parquet"))
