@@ -27,6 +27,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# As Python objects, a page and its divs take many times its size. So much source is held at once.
+HANDFUL_CHARACTERS = 500_000
+
 # Everything that is not text. A quoted attribute may hold a ">", and a page may end anywhere.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+(?:>|\Z)"""
 _MARKUP = re.compile(
@@ -122,6 +125,19 @@ class DivScanner:
         return found | {"text": b"".join(texts)}
 
 
+def _handfuls(pages: pa.Array) -> Iterator[list[str | None]]:
+    """The pages in order, in lists that end once they hold `HANDFUL_CHARACTERS`."""
+    sources, size = [], 0
+    for page in pages:
+        sources.append(source := page.as_py())
+        size += len(source or "")
+        if size >= HANDFUL_CHARACTERS:
+            yield sources
+            sources, size = [], 0
+    if sources:
+        yield sources
+
+
 def outline(page: Column, selectors: dict[str, Selector], notice: str) -> Column:
     """A struct of what `DivScanner.scan` finds, and `has_notice`: whether the page shows `notice`.
 
@@ -143,7 +159,8 @@ def outline(page: Column, selectors: dict[str, Selector], notice: str) -> Column
                 return dict.fromkeys(selectors, ()) | {"has_notice": False, "fault": repr(error)}
 
         for batch in batches:
-            yield pa.array([None if s is None else scan(s) for s in batch.to_pylist()], result)
+            for sources in _handfuls(batch):
+                yield pa.array([None if s is None else scan(s) for s in sources], result)
 
     is_cut_off = ~page.contains("</html>")
     whole = F.when(is_cut_off, F.regexp_replace(page, _UNFINISHED, "")).otherwise(page)
