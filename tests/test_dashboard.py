@@ -18,6 +18,7 @@ from tests.helpers import (
     stopped_at,
 )
 from voicetally.operators.audiences import Audiences
+from voicetally.operators.stop_words import StopWords
 from voicetally.plans import aggregates, editions
 from voicetally.plans.dashboard import Dashboard, single_request
 from voicetally.queries.dashboard import result_cache_keys
@@ -66,6 +67,36 @@ def test_a_published_month_is_whole_and_served_without_any_answer(
     assert scanned == {"cells", "words", "word_classes", "stems", "pairs", "entries", "results"}
 
 
+def test_a_later_month_counts_only_the_appended_answers(spark, filled, dashboard, tables, tagger):
+    dashboard.publish(tagger, "202312")
+    late = [answer(0, "late goat"), answer(0, "goat goat", question="A new question?", usdollar=7)]
+    filled.responses.append(frame(spark, "responses", late))
+    edition = restarted(dashboard).publish(tagger, "202401")
+    own_words = filled.table(f"{edition.folder}/words", editions.PARTS["words"]).read()
+    assert {*column(own_words, "word")} == {"late", "goat"}
+
+    asked = [request(1), request(2, "cloud"), request(3, questions=["A new question?"])]
+    state = dict(responses=tables["responses"] + late, dashboard_requests=asked, load_payloads=[])
+    served = restarted(dashboard).serve(frame(spark, "dashboard_requests", asked), tagger)
+    assert_same_rows(served, texts.dashboard_monthly_serve(tables | state))
+    assert_same_rows(dashboard.dataset("202401"), texts.dashboard_dataset(tables | state))
+    assert_same_rows(dashboard.dataset("202312"), texts.dashboard_dataset(tables))
+
+
+def test_any_other_change_has_all_answers_counted_anew(filled, dashboard, tagger, monkeypatch):
+    first = dashboard.publish(tagger, "202312")
+    assert dashboard._next_edition().base == first
+    fewer_stop_words = StopWords(dashboard.stop_words.table.limit(1))
+    assert Dashboard(filled, fewer_stop_words)._next_edition().base is None
+    with monkeypatch.context() as patch:
+        patch.setattr(editions, "MOST_LAYERS", 1)
+        assert dashboard._next_edition().base is None
+    for table in (filled.responses, filled.recipients, filled.name_genders):
+        before = dashboard._new_edition()
+        table.replace(table.read().limit(1))
+        assert not dashboard._new_edition().can_build_on(before)
+
+
 def test_a_narrow_selection_reaches_the_files_of_the_counters(dashboard):
     edition = dashboard.edition()
     one_cell = edition.cells().selectExpr("0 AS edition", "cell", "1 AS request_id").limit(1)

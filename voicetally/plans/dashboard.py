@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -146,11 +147,14 @@ class Dashboard:
         self.cloud_cache = ResultCache(warehouse.spark, f"{self.folder}/clouds", CLOUD)
 
     def publish(self, tagger: DictionaryTagger, month: str | None = None) -> Edition:
-        """Store the whole edition of a YYYYMM month, by default this one, and then show it."""
+        """Store the whole edition of a YYYYMM month, by default this one, and then show it.
+
+        If answers were only appended since the last published month, only those are counted.
+        """
         month = month or _this_month()
-        edition = self._stored_edition(month) or self._new_edition()
+        edition = self._stored_edition(month) or self._next_edition()
         edition.complete(tagger)
-        return self._stored_edition(month) or self._announce(edition, month)
+        return self._stored_edition(month) or self._announce(edition, month, self.stop_words.digest)
 
     def edition(self, month: str | None = None) -> Edition:
         """The edition of a YYYYMM month, by default this one."""
@@ -236,18 +240,34 @@ class Dashboard:
 
     def _new_edition(self) -> Edition:
         versions = {name: getattr(self.warehouse, name).version().number for name in SOURCE_TABLES}
-        return self._open_edition(f"{self.name}/editions/{uuid.uuid4().hex}", versions)
-
-    def _open_edition(self, folder: str, versions: dict[str, int]) -> Edition:
-        return Edition(self.warehouse, folder, versions, self.stop_words, self.keep_enrollment)
+        folder = f"{self.name}/editions/{uuid.uuid4().hex}"
+        return self._open_edition({"folder": folder, "versions": versions})
+
+    def _next_edition(self) -> Edition:
+        """A new edition, on the last month's if that is whole and has the same stop words."""
+        edition, names = self._new_edition(), self.files.names(f"{self.folder}/months")
+        last = self._description(names[-1].removesuffix(".json")) if names else None
+        if not last or last.get("completed_with") != self.stop_words.digest:
+            return edition
+        base = self._open_edition(last)
+        return replace(edition, base=base) if edition.can_build_on(base) else edition
+
+    def _open_edition(self, described: dict) -> Edition:
+        base = self._open_edition(described["base"]) if "base" in described else None
+        state = described["folder"], described["versions"]
+        return Edition(self.warehouse, *state, self.stop_words, self.keep_enrollment, base)
+
+    def _description(self, month: str) -> dict | None:
+        path = self._month_file(month)
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else None
 
     def _stored_edition(self, month: str) -> Edition | None:
-        if not self.files.exists(self._month_file(month)):
-            return None
-        return self._open_edition(**json.loads(self.files.read_text(self._month_file(month))))
+        described = self._description(month)
+        return self._open_edition(described) if described else None
 
-    def _announce(self, edition: Edition, month: str) -> Edition:
-        description = json.dumps({"folder": edition.folder, "versions": edition.versions})
+    def _announce(self, edition: Edition, month: str, completed_with: str | None = None) -> Edition:
+        """Show an edition. One that is whole names the digest of the stop words that it used."""
+        description = json.dumps(edition.description() | {"completed_with": completed_with})
         self.files.publish_text(self._month_file(month), description)
         return edition
 

@@ -4,10 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voicetally.operators import cloud, selections
+from voicetally.operators.aggregate import mark_extended
 from voicetally.operators.answers import gendered_profiles, joined_answers
 from voicetally.operators.joins import join_lookup
 from voicetally.operators.selections import CELL
@@ -17,9 +18,12 @@ from voicetally.operators.word_counts import count_cleaned_tokens
 from voicetally.plans.aggregates import aggregate_parts
 from voicetally.schemas import AGGREGATE_PARTS, BIGINT, STRING, table_schema
 from voicetally.sources.inputs import spread
+from voicetally.sources.tables import TableReplaced
 from voicetally.sources.warehouse import Warehouse
 
 SOURCE_TABLES = ("responses", "recipients", "name_genders")
+# An edition is read from at most this many layers. The one after that counts all answers anew.
+MOST_LAYERS = 12
 
 PARTS = {
     "dataset": AGGREGATE_PARTS,
@@ -49,6 +53,9 @@ class Edition:
 
     A part is stored the first time that it is asked for, and only read after that. Counters are
     kept per cell and in the order of the cells, so a narrow selection reads few of them.
+
+    An edition with a `base` stores the texts and counters of the answers appended since, as a layer
+    on those of the base. So a cell and word may have several rows, which add up.
     """
 
     warehouse: Warehouse
@@ -56,6 +63,27 @@ class Edition:
     versions: dict[str, int]
     stop_words: StopWords
     keep_enrollment: bool
+    base: "Edition | None" = None
+
+    @property
+    def layers(self) -> int:
+        return self.base.layers + 1 if self.base else 1
+
+    def description(self) -> dict:
+        """What it takes to find the edition again."""
+        own = {"folder": self.folder, "versions": self.versions}
+        return own | {"base": self.base.description()} if self.base else own
+
+    def can_build_on(self, earlier: "Edition") -> bool:
+        """Whether answers were only appended since, and there is room for another layer."""
+        before, now = earlier.versions["responses"], self.versions["responses"]
+        if before > now or earlier.versions | {"responses": now} != self.versions:
+            return False
+        try:
+            self.warehouse.responses.read_version(now, after=before)
+        except TableReplaced:
+            return False
+        return earlier.layers < MOST_LAYERS
 
     def complete(self, tagger: DictionaryTagger) -> None:
         """Store every part, after which the edition no longer needs the warehouse's tables."""
@@ -65,16 +93,26 @@ class Edition:
 
     def dataset(self) -> DataFrame:
         """The shown groups of the aggregate, in parts of bounded size."""
-        return self._part(
-            "dataset", lambda: aggregate_parts(self._responses, self._profiles, self.stop_words)
+        own = self._part(
+            "dataset", lambda: aggregate_parts(self._added, self._profiles, self.stop_words)
         )
+        return mark_extended(self.base.dataset(), own) if self.base else own
 
     def cells(self) -> DataFrame:
-        """Each combination of filter values with its size, numbered in their order."""
+        """Each combination of filter values with its size, numbered in their order.
+
+        The cells of the `base` keep their numbers, and new ones come after them.
+        """
 
         def build() -> DataFrame:
             sizes = selections.count_cells(joined_answers(self._responses, self._profiles))
-            return sizes.orderBy(*CELL).withColumn("cell", F.monotonically_increasing_id())
+            cells = sizes.orderBy(*CELL).withColumn("cell", F.monotonically_increasing_id())
+            if not self.base:
+                return cells
+            known = self.base.cells().select(_cell_values(), F.col("cell").alias("known"))
+            unused = F.coalesce(known.agg(F.max("known") + 1).scalar(), F.lit(0))
+            cells = cells.select("*", _cell_values()).join(known, "values", "left")
+            return cells.withColumn("cell", F.coalesce("known", F.col("cell") + unused))
 
         return self._part("cells", build)
 
@@ -116,28 +154,40 @@ class Edition:
         return table.read()
 
     def _counters(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self._part(name, lambda: build().sortWithinPartitions("cell"))
+        own = self._part(name, lambda: build().sortWithinPartitions("cell"))
+        return getattr(self.base, name)().union(own) if self.base else own
 
-    def _frozen(self, table: str) -> DataFrame:
-        return getattr(self.warehouse, table).read_version(self.versions[table])
+    def _frozen(self, table: str, after: int = 0) -> DataFrame:
+        return getattr(self.warehouse, table).read_version(self.versions[table], after)
 
     @cached_property
     def _responses(self) -> DataFrame:
         return selections.below_cap(self._frozen("responses"), self.keep_enrollment)
 
+    @cached_property
+    def _added(self) -> DataFrame:
+        """Those of the `_responses` that the `base` lacks."""
+        counted = self.base.versions["responses"] if self.base else 0
+        return selections.below_cap(self._frozen("responses", counted), self.keep_enrollment)
+
     @cached_property
     def _profiles(self) -> DataFrame:
         return gendered_profiles(self._frozen("recipients"), self._frozen("name_genders"))
 
     @cached_property
     def _answers(self) -> DataFrame:
-        """The shown answers, as (cell, response)."""
-        # A struct as the key lets the answers without an amount find their cell too.
-        values = F.struct(*CELL).alias("values")
-        answers = joined_answers(spread(self._responses), self._profiles).select(values, "response")
-        return join_lookup(answers, self.cells().select(values, "cell"), ["values"]).drop("values")
+        """The shown answers of this layer, as (cell, response)."""
+        values = _cell_values()
+        answers = joined_answers(spread(self._added), self._profiles).select(values, "response")
+        placed = join_lookup(answers, self.cells().select(values, "cell"), ["values"])
+        return placed.drop("values")
 
     @cached_property
     def _neighbours(self) -> DataFrame:
         cleaned = self.stop_words.clean(self._answers)
         return cloud.count_neighbours(cleaned, "cleaned", self.stop_words, ["cell"])
+
+
+def _cell_values() -> Column:
+    """A struct as the key lets the answers without an amount find their cell too."""
+    return F.struct(*CELL).alias("values")

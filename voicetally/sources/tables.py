@@ -107,9 +107,9 @@ class Table:
         """The current rows; none if the table does not exist. Later writes do not show."""
         return self._scan(self.locations(), self.schema)
 
-    def read_version(self, number: int) -> DataFrame:
-        """The rows as they were in an earlier version."""
-        return self._scan([*map(self._locate, self._load_version(number).folders)], self.schema)
+    def read_version(self, number: int, after: int = 0) -> DataFrame:
+        """The rows as they were in an earlier version, or those appended `after` an older one."""
+        return self._read_after(self._load_version(after), self._load_version(number))[0]
 
     def read_with_provenance(self) -> DataFrame:
         return self._scan_with_provenance(self.version().folders)
@@ -161,8 +161,8 @@ class Table:
         self._write(before, staying.unionByName(rows, allowMissingColumns=True), mark, touched)
         return rows.count()
 
-    def _read_after(self, earlier: Version) -> tuple[DataFrame, Mark]:
-        now, seen = self.version(), len(earlier.folders)
+    def _read_after(self, earlier: Version, now: Version | None = None) -> tuple[DataFrame, Mark]:
+        now, seen = now or self.version(), len(earlier.folders)
         if now.folders[:seen] != earlier.folders:
             raise TableReplaced(f"{self.path} was replaced; rebuild the tables that follow it")
         appended = [self._locate(folder) for folder in now.folders[seen:]]
