@@ -11,6 +11,7 @@ from voicetally.operators.ranking import top_per_group, with_rank
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import DictionaryTagger, classify
 from voicetally.scratch import materialize
+from voicetally.sources.inputs import in_portions
 
 
 def rank_words(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +49,7 @@ def count_word_classes(
 
 
 def _count_uses_and_users(uses: DataFrame, *keys: str) -> DataFrame:
-    per_recipient = uses.groupBy(*keys, "recipient_id").count()
+    per_recipient = in_portions(uses, *keys, "recipient_id").groupBy(*keys, "recipient_id").count()
     return per_recipient.groupBy(*keys).agg(
         F.sum("count").alias("occurrences"), F.count("*").alias("recipients")
     )
