@@ -1,8 +1,10 @@
 """Work that is heavy on memory gets more tasks as its input grows, and gives the same results."""
 
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests.helpers import assert_same_rows, plan_of, rows_of
+from voicetally.models import topics
 from voicetally.operators import word_counts
 from voicetally.sources import inputs as sources
 
@@ -31,3 +33,17 @@ def test_uses_per_recipient_are_counted_in_portions(answers, stop_words, tagger,
     nouns = word_counts.top_nouns_by_band(answers, stop_words, tagger)
     assert ", 10), REPARTITION_BY_NUM" in plan_of(nouns)
     assert_same_rows(nouns, expected)
+
+
+def test_topics_are_fitted_in_portions(answers, stop_words, monkeypatch):
+    cut_into(10, answers, monkeypatch)
+    shares, fit = [], KMeans.fit
+
+    def measured(means, rows):
+        tasks = rows.selectExpr("spark_partition_id() AS task")
+        shares.extend(tasks.groupBy("task").count().collect())
+        return fit(means, rows)
+
+    monkeypatch.setattr(KMeans, "fit", measured)
+    assert topics.assign_topics(answers, stop_words, topics=2).count() == 600
+    assert sum(size for _, size in shares) == 600 and max(size for _, size in shares) < 200
