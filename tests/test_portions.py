@@ -47,3 +47,11 @@ def test_topics_are_fitted_in_portions(answers, stop_words, monkeypatch):
     monkeypatch.setattr(KMeans, "fit", measured)
     assert topics.assign_topics(answers, stop_words, topics=2).count() == 600
     assert sum(size for _, size in shares) == 600 and max(size for _, size in shares) < 200
+
+
+def test_the_word_index_is_counted_in_portions(answers, stop_words, monkeypatch):
+    expected = rows_of(word_counts.word_index(answers, stop_words, ["age"]))
+    cut_into(10, answers, monkeypatch)
+    index = word_counts.word_index(answers, stop_words, ["age"])
+    assert ", 10), REPARTITION_BY_NUM" in plan_of(index)
+    assert_same_rows(index, expected)

@@ -11,7 +11,7 @@ from voicetally.operators.ranking import top_per_group, with_rank
 from voicetally.operators.stop_words import StopWords
 from voicetally.operators.tagging import DictionaryTagger, classify
 from voicetally.scratch import materialize
-from voicetally.sources.inputs import in_portions
+from voicetally.sources.inputs import in_ordered_portions, in_portions
 
 
 def rank_words(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +67,7 @@ def word_index(answers: DataFrame, stop_words: StopWords, by: Sequence[str]) ->
     An answer's distinct tokens are listed behind all its tokens, so that one aggregation counts
     both and answers need no id.
     """
+    answers = in_ordered_portions(answers, *by, F.xxhash64("response"))
     tokens = stop_words.clean(answers).select(*by, text.tokens("cleaned").alias("tokens"))
     uses = tokens.selectExpr(
         *by, "size(tokens) AS size", "posexplode(tokens || array_distinct(tokens)) AS (place, word)"
