@@ -5,7 +5,7 @@ from pyspark.ml.clustering import KMeans
 
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from voicetally.models import topics
-from voicetally.operators import word_counts
+from voicetally.operators import audiences, word_counts
 from voicetally.sources import inputs as sources
 
 
@@ -49,6 +49,17 @@ def test_topics_are_fitted_in_portions(answers, stop_words, monkeypatch):
     assert sum(size for _, size in shares) == 600 and max(size for _, size in shares) < 200
 
 
+def test_multiplied_counters_are_added_up_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "TASK_ROWS", 500)
+    matches = spark.range(80).selectExpr("0 AS edition", "id % 2 AS cell", "id DIV 2 AS request_id")
+    counters = spark.range(200).selectExpr(
+        "0 AS edition", "id % 2 AS cell", "id DIV 2 AS word", "1L AS occurrences"
+    )
+    sums = audiences.Audiences.of(matches).add_up(counters, "word")
+    assert sums.rdd.getNumPartitions() == 16
+    assert sorted(sums.collect()) == [(r, word, 2) for r in range(40) for word in range(100)]
+
+
 def test_the_word_index_is_counted_in_portions(answers, stop_words, monkeypatch):
     expected = rows_of(word_counts.word_index(answers, stop_words, ["age"]))
     cut_into(10, answers, monkeypatch)

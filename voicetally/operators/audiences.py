@@ -4,6 +4,7 @@ The cells that exactly the same selections take form an audience. Counters are f
 audience, and only these sums are multiplied out to the selections.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ AUDIENCE = ["audience_high", "audience_low"]
 CELL_KEY = ["edition", "cell"]
 # Up to this many selected cells are named in the scan, which then skips the files of all others.
 LISTED_CELLS = 2_000
+# A task adds up at most about this many multiplied rows, which bounds the counters that it holds.
+TASK_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -42,10 +45,17 @@ class Audiences:
         Equal keys are brought together first, so the multiplied rows need not be shuffled.
         """
         selected = join_lookup(self._pruned(counters), self.cells, CELL_KEY).drop(*CELL_KEY)
-        sums = sum_by(selected, *AUDIENCE, *keys).repartition(*keys)
+        sums = sum_by(selected, *AUDIENCE, *keys).repartition(self._tasks(selected), *keys)
         multiplied = join_lookup(sums, self.members, AUDIENCE, "left")
         return sum_by(multiplied.drop(*AUDIENCE), "request_id", *keys)
 
+    def _tasks(self, selected: DataFrame) -> int:
+        """Enough tasks for the multiplied rows. Spark would go by their size before that."""
+        sizes = join_lookup(self.members, selected.groupBy(*AUDIENCE).count(), AUDIENCE)
+        rows = sizes.agg(F.sum("count")).first()[0] or 0
+        cores = selected.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(rows / TASK_ROWS))
+
     def _pruned(self, counters: DataFrame) -> DataFrame:
         listed = self.cells.select("cell").limit(LISTED_CELLS + 1).collect()
         if len(listed) > LISTED_CELLS:

@@ -17,7 +17,7 @@ from voicetally.operators.tagging import DictionaryTagger, classify
 from voicetally.operators.word_counts import count_cleaned_tokens
 from voicetally.plans.aggregates import aggregate_parts
 from voicetally.schemas import AGGREGATE_PARTS, BIGINT, STRING, table_schema
-from voicetally.sources.inputs import spread
+from voicetally.sources.inputs import in_ordered_portions, spread
 from voicetally.sources.tables import TableReplaced
 from voicetally.sources.warehouse import Warehouse
 
@@ -180,7 +180,7 @@ class Edition:
         values = _cell_values()
         answers = joined_answers(spread(self._added), self._profiles).select(values, "response")
         placed = join_lookup(answers, self.cells().select(values, "cell"), ["values"])
-        return placed.drop("values")
+        return in_ordered_portions(placed.drop("values"), "cell", F.xxhash64("response"))
 
     @cached_property
     def _neighbours(self) -> DataFrame:
