@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import column, plan_of, rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, with_ids
-from voicetally.llm import line_dedup, long_lines, queries
+from voicetally.llm import line_dedup, line_families, long_lines, queries
 from voicetally.llm.edit_distance import edit_distance, pair_parities
 from voicetally.llm.line_dedup import dedup_lines
 from voicetally.scratch import materialize
@@ -176,6 +176,42 @@ def test_lines_of_one_length_take_several_passes_and_batches(spark, monkeypatch)
     assert len(passes) >= 3 and len(batches) > 1 and max(batches) < 600
 
 
+def quotes_and_variants() -> list[str]:
+    """Made-up lines: many quote one passage, and many are one line with letters garbled."""
+    chance = random.Random(8)
+    rests = ["".join(chance.choices("abcdefghijklmnoé🙂", k=110)) for _ in range(100)]
+    lines = [f"{rest[:50]}{LINE}{rest[50:]}" for rest in rests]
+    lines += [edited(lines[0], chance.randint(2, 11), chance) for _ in range(40)]
+    chance.shuffle(lines)
+    return [*dict.fromkeys(lines)]
+
+
+def test_lines_that_quote_a_passage_or_vary_a_line_are_not_all_paired(spark, monkeypatch):
+    lines, pairs, compare = quotes_and_variants(), [], long_lines._compared
+    monkeypatch.setattr(
+        long_lines, "_compared", lambda *a: pairs.append(a[0].count()) or compare(*a)
+    )
+    repeats = long_lines.long_repeats(long_line_rows(spark, lines), 60, 5, materialize)
+    assert column(repeats, "node") == [n for n, x in enumerate(by_brute_force(lines)) if not x]
+    assert sum(pairs) < len(lines)
+
+
+def test_near_lines_of_different_families_are_found(spark, monkeypatch):
+    lines, find = quotes_and_variants(), line_families.find_families
+    batches, compare = [], long_lines._compared
+    monkeypatch.setattr(long_lines, "BATCH_CHARACTERS", 40_000)
+    monkeypatch.setattr(
+        long_lines, "_compared", lambda *a: batches.append(a[0].count()) or compare(*a)
+    )
+    monkeypatch.setattr(
+        line_families, "find_families", lambda *a: find(*a).withColumn("family", F.col("node"))
+    )
+    repeats = long_lines.long_repeats(long_line_rows(spark, lines), 60, 5, materialize)
+    expected = [n for n, x in enumerate(by_brute_force(lines)) if not x]
+    assert column(repeats, "node") == expected != []
+    assert max(batches) < 300
+
+
 def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     cleaned = queries.documents_without_repeated_lines(spark, folder)
