@@ -11,6 +11,7 @@ from voicetally.llm import line_dedup, line_families, long_lines, queries
 from voicetally.llm.edit_distance import edit_distance, pair_parities
 from voicetally.llm.line_dedup import dedup_lines
 from voicetally.scratch import materialize
+from voicetally.session import sql_settings
 
 LINE = "a line that is long enough to be matched loosely"
 
@@ -212,6 +213,16 @@ def test_near_lines_of_different_families_are_found(spark, monkeypatch):
     assert max(batches) < 300
 
 
+def test_a_pass_shuffles_its_pieces_once_and_without_their_leads(spark):
+    rows, met = long_line_rows(spark, [LINE * 2]), []
+    turn = long_lines.Pass(long_lines._bands(60, 100, 5), part=1, parts=2)
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with sql_settings(spark, shuffled):
+        long_lines._candidates(rows, rows, turn, 5, lambda pieces: met.append(pieces) or pieces)
+        plan = met[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate explode") == 2 and "lead" not in plan
+
+
 def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     cleaned = queries.documents_without_repeated_lines(spark, folder)
