@@ -177,6 +177,25 @@ def test_lines_of_one_length_take_several_passes_and_batches(spark, monkeypatch)
     assert len(passes) >= 3 and len(batches) > 1 and max(batches) < 600
 
 
+def test_no_plan_grows_with_the_number_of_passes(spark, monkeypatch):
+    lines = [f"{LINE}, {word} and {LINE}" for word in ("goats", "sheep")]
+    rows = materialize(long_line_rows(spark, lines))
+
+    def most_scans(pass_characters: int) -> int:
+        monkeypatch.setattr(long_lines, "PASS_CHARACTERS", pass_characters)
+        scans = []
+
+        def store(step):
+            scans.append(plan_of(step).count("ReadSchema"))
+            return materialize(step)
+
+        assert column(long_lines.long_repeats(rows, 60, 5, store), "node") == [1]
+        return max(scans)
+
+    monkeypatch.setattr(long_lines, "PAIRED_PIECES", 100)
+    assert most_scans(40) == most_scans(1_000)
+
+
 def quotes_and_variants() -> list[str]:
     """Made-up lines: many quote one passage, and many are one line with letters garbled."""
     chance = random.Random(8)
