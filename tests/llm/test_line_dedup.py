@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import column, plan_of, rows_of
 from tests.llm.samples import bystanders_are_untouched, table, with_bystanders, with_ids
+from voicetally.llm import edit_distance as distances
 from voicetally.llm import line_dedup, line_families, long_lines, queries
 from voicetally.llm.edit_distance import edit_distance, pair_parities
 from voicetally.llm.line_dedup import dedup_lines
@@ -74,6 +75,23 @@ def test_the_banded_distance_is_levenshteins(spark, limit):
         assert banded == min(exact, limit + 1) and flipped <= 4 * exact
 
 
+def test_stretches_settle_long_near_copies_and_never_a_far_one(spark):
+    chance = random.Random(9)
+    lines = ["".join(chance.choices("abcdé🙂 ", k=chance.randint(0, 1_200))) for _ in range(300)]
+    pairs = [(x, edited(x, chance.randint(0, len(x) // 9), chance), True) for x in lines]
+    pairs += [(x, edited(x, 30, chance), False) for x in ("", "a" * 900, "ab" * 450)]
+    pairs += [(x, f"{x[50:]}!", False) for x in lines[:40]]
+    rows = spark.createDataFrame(pairs, "x string, y string, scattered boolean").selectExpr(
+        "scattered",
+        "levenshtein(x, y) - length(x) DIV 20 AS excess",
+        f"{distances.is_within_by_stretches('x', 'y', 'length(x) DIV 20')} AS settled",
+        f"{distances.is_within('x', 'y', 'length(x) DIV 20')} AS near",
+    )
+    for scattered, excess, settled, near in rows.collect():
+        assert near == (excess <= 0)
+        assert (scattered and excess < -3) <= settled <= near
+
+
 @pytest.mark.parametrize("max_edits, tile_lines", [(0, 256), (2, 4), (3, 256)])
 def test_crowds_of_near_copies_match_brute_force(spark, monkeypatch, max_edits, tile_lines):
     monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
