@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from voicetally.models import topics
 from voicetally.operators import audiences, word_counts
+from voicetally.session import sql_settings
 from voicetally.sources import inputs as sources
 
 
@@ -60,6 +61,27 @@ def test_multiplied_counters_are_added_up_in_portions(spark, monkeypatch):
     assert sorted(sums.collect()) == [(r, word, 2) for r in range(40) for word in range(100)]
 
 
+def test_a_counter_is_summed_once_per_panel_and_reaches_every_selection(spark):
+    takes = [(r % 2, cell, r) for r in range(600) for cell in range(9) if (r + 1) >> cell & 1]
+    words = {cell: [None, "goat", "goat", f"only{cell}"] for cell in range(10)}
+    counted = [(e, c, word, 2**55 + c, e) for e in (0, 1) for c in words for word in words[c]]
+    expected = {}
+    for edition, cell, request in takes:
+        for word in words[cell]:
+            many, few = expected.get((request, word), (0, 0))
+            expected[request, word] = many + 2**55 + cell, few + edition
+
+    matches = spark.createDataFrame(takes, "edition int, cell long, request_id long")
+    columns = "edition int, cell long, word string, many long, few long"
+    seated = audiences.Audiences.of(matches)
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        sums = seated.per_panel(spark.createDataFrame(counted, columns), "word")
+        # Each of the four panels has the two common words, and one for each cell that it takes.
+        assert sums.count() == sum(2 + cells for cells in (9, 7, 8, 6))
+        rows = seated.per_request(sums).collect()
+    assert {row[:2]: row[2:] for row in rows} == expected and len(rows) == len(expected)
+
+
 def test_the_word_index_is_counted_in_portions(answers, stop_words, monkeypatch):
     expected = rows_of(word_counts.word_index(answers, stop_words, ["age"]))
     cut_into(10, answers, monkeypatch)

@@ -1,60 +1,100 @@
 """Add up counters per cell for many overlapping dashboard selections at once.
 
-The cells that exactly the same selections take form an audience. Counters are first summed per
-audience, and only these sums are multiplied out to the selections.
+The selections have seats on panels. A cell's audience on a panel has a bit for each seat that
+takes the cell. So a counter is shuffled once per panel and added for all seats side by side,
+instead of being copied for every selection.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voicetally.operators.joins import join_lookup, sum_by
+from voicetally.operators.joins import join_lookup
+from voicetally.operators.ranking import with_rank
 from voicetally.scratch import materialize
 
-# An audience is named by 128 hash bits of its set of selections, held in two columns.
-AUDIENCE = ["audience_high", "audience_low"]
+# This bounds the lists of counters, however many selections there are.
+PANEL_SEATS = 256
 # What names a cell among those of all editions.
 CELL_KEY = ["edition", "cell"]
 # Up to this many selected cells are named in the scan, which then skips the files of all others.
 LISTED_CELLS = 2_000
-# A task adds up at most about this many multiplied rows, which bounds the counters that it holds.
-TASK_ROWS = 5_000_000
+# A task adds up at most about this many rows times seats. It holds one batch of them at a time.
+TASK_ROWS = 50_000_000
 
 
 @dataclass(frozen=True)
 class Audiences:
-    """The selected `cells` with their audience, and each audience's selections as `members`."""
+    """The selected `cells` with their audience per panel, and the selections as `members`.
+
+    No panel has more than `seats` members.
+    """
 
     cells: DataFrame
     members: DataFrame
+    seats: int
 
     @classmethod
     def of(cls, matches: DataFrame) -> "Audiences":
-        """Divide cells by the selections that take them, given as (edition, cell, request_id)."""
+        """Seat the selections, given with the cells they take as (edition, cell, request_id)."""
         matches = materialize(matches.select(*CELL_KEY, "request_id"))
-        names = (F.bit_xor(F.xxhash64(F.lit(half), "request_id")).alias(half) for half in AUDIENCE)
-        cells = materialize(matches.groupBy(*CELL_KEY).agg(*names))
-        members = join_lookup(matches, cells, CELL_KEY).drop(*CELL_KEY).distinct()
-        return cls(cells, materialize(members))
+        # Each edition fills panels of its own, so that its cells meet as few as possible.
+        requests = matches.groupBy("request_id").agg(F.min("edition").alias("edition"))
+        members = materialize(
+            with_rank(requests, ["request_id"], "number", ["edition"]).selectExpr(
+                "request_id",
+                f"shiftleft(bigint(edition), 32) + (number - 1) DIV {PANEL_SEATS} AS panel",
+                f"int((number - 1) % {PANEL_SEATS}) AS seat",
+            )
+        )
+        seats = (members.agg(F.max("seat")).first()[0] or 0) + 1
+        bits = (
+            F.expr(f"bit_or(if(seat DIV 64 = {n}, shiftleft(1L, seat % 64), 0L))")
+            for n in range(math.ceil(seats / 64))
+        )
+        seated = join_lookup(matches, members, ["request_id"]).groupBy(*CELL_KEY, "panel")
+        return cls(materialize(seated.agg(F.array(*bits).alias("audience"))), members, seats)
 
     def add_up(self, counters: DataFrame, *keys: str) -> DataFrame:
-        """Turn counters per cell and `keys` into counters per `request_id` and `keys`.
+        """Turn counters per cell and `keys` into counters per `request_id` and `keys`."""
+        return self.per_request(self.per_panel(counters, *keys))
+
+    def per_panel(self, counters: DataFrame, *keys: str) -> DataFrame:
+        """One row per `panel` and `keys`, with its `audience` and each counter as a list by seat.
 
-        Equal keys are brought together first, so the multiplied rows need not be shuffled.
+        Equal keys are brought together first, so no list is shuffled half filled.
         """
-        selected = join_lookup(self._pruned(counters), self.cells, CELL_KEY).drop(*CELL_KEY)
-        sums = sum_by(selected, *AUDIENCE, *keys).repartition(self._tasks(selected), *keys)
-        multiplied = join_lookup(sums, self.members, AUDIENCE, "left")
-        return sum_by(multiplied.drop(*AUDIENCE), "request_id", *keys)
+        names, keys = counters.drop(*CELL_KEY, *keys).columns, ["panel", *keys]
+        selected = join_lookup(self._pruned(counters), self.cells, CELL_KEY)
+        ordered = (
+            selected.repartition(self._tasks(selected), *keys)
+            .withColumn("key_hash", F.xxhash64(*keys))
+            .sortWithinPartitions("key_hash", *keys)
+            .select(*keys, "audience", *names)
+        )
+        lists = ordered.withColumns({name: F.array(name).cast("array<bigint>") for name in names})
+        return ordered.mapInArrow(partial(_sum_runs, keys=keys, seats=self.seats), lists.schema)
+
+    def per_request(self, sums: DataFrame) -> DataFrame:
+        """Rows of `per_panel`, once for each `request_id` of their audience, with its counters."""
+        own = (
+            f"{name}[seat] AS {name}" if kind.startswith("array") else name
+            for name, kind in sums.drop("panel", "audience").dtypes
+        )
+        is_present = "getbit(audience[shiftright(seat, 6)], seat & 63) = 1"
+        seated = join_lookup(sums, self.members, ["panel"]).where(is_present)
+        return seated.selectExpr("request_id", *own)
 
     def _tasks(self, selected: DataFrame) -> int:
-        """Enough tasks for the multiplied rows. Spark would go by their size before that."""
-        sizes = join_lookup(self.members, selected.groupBy(*AUDIENCE).count(), AUDIENCE)
-        rows = sizes.agg(F.sum("count")).first()[0] or 0
+        """Enough tasks for the counters of all seats. Spark would go by the size of the rows."""
         cores = selected.sparkSession.sparkContext.defaultParallelism
-        return max(cores, math.ceil(rows / TASK_ROWS))
+        return max(cores, math.ceil(selected.count() * self.seats / TASK_ROWS))
 
     def _pruned(self, counters: DataFrame) -> DataFrame:
         listed = self.cells.select("cell").limit(LISTED_CELLS + 1).collect()
@@ -62,3 +102,46 @@ class Audiences:
             return counters
         numbers = ", ".join(f"{row.cell}L" for row in listed)
         return counters.where(f"cell IN ({numbers or 'NULL'})")
+
+
+def _sum_runs(
+    batches: Iterable[pa.RecordBatch], keys: list[str], seats: int
+) -> Iterator[pa.RecordBatch]:
+    """One row for each run of equal `keys`. A batch's last run may go on in the next batch."""
+    held_keys, held = None, {}
+    for batch in filter(len, batches):
+        runs, sums = _sum_batch(batch, keys, seats)
+        if held and held_keys.equals(runs[:1]):
+            sums["audience"][:1] |= held.pop("audience")
+            for name, earlier in held.items():
+                sums[name][:1] += earlier
+        elif held:
+            yield _with_lists(held_keys, held)
+        yield _with_lists(runs[:-1], {name: rows[:-1] for name, rows in sums.items()})
+        held_keys, held = runs[-1:], {name: rows[-1:] for name, rows in sums.items()}
+    if held:
+        yield _with_lists(held_keys, held)
+
+
+def _sum_batch(
+    batch: pa.RecordBatch, keys: list[str], seats: int
+) -> tuple[pa.RecordBatch, dict[str, np.ndarray]]:
+    """The `keys` of each run, and for the audience and each counter a matrix with a row per run."""
+    codes = [batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    audience = batch["audience"].flatten().to_numpy().reshape(len(batch), -1)
+    bits = np.unpackbits(audience.view(np.uint8), axis=1, count=seats, bitorder="little")
+    by_seat = np.ascontiguousarray(bits.T)
+    sums = {"audience": np.bitwise_or.reduceat(audience, starts)}
+    for name in batch.schema.names[len(keys) + 1 :]:
+        counts = batch[name].fill_null(0).to_numpy().astype(np.int64)
+        sums[name] = np.array([np.add.reduceat(counts * taken, starts) for taken in by_seat]).T
+    return batch.select(keys).take(starts), sums
+
+
+def _with_lists(rows: pa.RecordBatch, matrices: dict[str, np.ndarray]) -> pa.RecordBatch:
+    lists = [
+        pa.ListArray.from_arrays(np.arange(0, m.size + 1, m.shape[1], dtype=np.int32), m.ravel())
+        for m in matrices.values()
+    ]
+    return pa.record_batch([*rows.columns, *lists], names=[*rows.schema.names, *matrices])

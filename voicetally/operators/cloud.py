@@ -121,10 +121,23 @@ def _may_be_phrase(as_first: str) -> Column:
     return F.expr(f"2 * occurrences * (1 + ln(pairs / {as_first})) > {PHRASE_SCORE}")
 
 
+def with_word_totals(pairs: DataFrame, stems: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the `as_first` of each pair's first stem and the `as_second` of its second.
+
+    These may be lists with the counters of many clouds, which then share one lookup.
+    """
+    for place in ("first", "second"):
+        totals = stems.select(*by, F.col("stem").alias(place), f"as_{place}")
+        # Stored lists of counters are far too small a guide to the size of their broadcast.
+        pairs = join_lookup(pairs, totals.hint("shuffle_hash"), [*by, place])
+    return pairs
+
+
 def phrases(stems: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The pairs of terms that follow each other far more often than chance would have it.
 
     Most pairs are too rare for that whatever their words' totals, and leave before each join.
+    Of pairs that come `with_word_totals`, only the phrases are joined, to get their names.
     `stems` is read three times.
     """
     if by:
@@ -134,8 +147,9 @@ def phrases(stems: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataF
         sized = pairs.withColumn("pairs", stems.agg(F.sum("as_first")).scalar())
     candidates = sized.where(_may_be_phrase("occurrences"))
     for place in ("first", "second"):
+        lacking = {f"as_{place}"} - {*pairs.columns}
         words = stems.select(
-            *by, F.col("stem").alias(place), _term().alias(f"{place}_term"), f"as_{place}"
+            *by, F.col("stem").alias(place), _term().alias(f"{place}_term"), *lacking
         )
         candidates = join_lookup(candidates, words, [*by, place])
     return (

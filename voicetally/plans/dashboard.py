@@ -102,9 +102,11 @@ class Analyst:
         sizes = materialize(with_earliest(keyed, "key", "counted_for"))
         counted = sizes.where("request_id = counted_for")
         audiences = Audiences.of(self._for_requests(match_cells, counted))
+        stems = materialize(audiences.per_panel(self._of_all(lambda e, _: e.stems()), "stem"))
+        pairs = audiences.per_panel(self._of_all(lambda e, _: e.pairs()), "first", "second")
         terms = cloud.top_terms(
-            audiences.add_up(self._of_all(lambda edition, _: edition.stems()), "stem"),
-            audiences.add_up(self._of_all(lambda edition, _: edition.pairs()), "first", "second"),
+            audiences.per_request(stems),
+            audiences.per_request(cloud.with_word_totals(pairs, stems, ["panel"])),
             by=["request_id"],
             count=count,
         )
