@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm import samples
 from voicetally.llm import queries
 from voicetally.llm.bpe import read_ranks
@@ -97,6 +97,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path)
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
 
 
+def test_encoding_and_decoding_take_one_python_worker_per_task(spark, odd_corpus):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, odd_corpus)
+    assert plan_of(encoded).count(") ArrowEvalPython") == 1
+
+
 def test_a_stages_result_is_removed_once_the_next_is_stored(spark, odd_corpus, monkeypatch):
     given, present = [], []
 
